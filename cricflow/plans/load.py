@@ -84,15 +84,10 @@ def store_matches(store: TableStore, matches: DataFrame) -> DataFrame:
 def store_balls(
     store: TableStore, deliveries: DataFrame, wickets: DataFrame, match_ids: DataFrame
 ) -> DataFrame:
-    """Store the cleaned balls and report what cleaning had to repair.
-
-    A match's balls are stored together, so later aggregates shrink them before shuffling.
-    Rebalancing, unlike repartitioning, splits a match that is too large for one file.
-    """
+    """Store the cleaned balls and report what cleaning had to repair."""
     repairs = Observation()
-    balls = silver.attach_dismissals(silver.clean_balls(deliveries, match_ids, repairs), wickets)
-    by_match = balls.hint("rebalance", "match_id").sortWithinPartitions(*BALL_KEY)
-    stored = store.replace("silver_deliveries", by_match)
+    balls = silver.clean_balls(deliveries, match_ids, wickets, repairs)
+    stored = store.replace("silver_deliveries", balls)
     _report_repairs(store, "silver_deliveries", stored, repairs)
     return stored
 

@@ -72,7 +72,7 @@ class Tables:
     @_table
     def silver_deliveries(self) -> DataFrame:
         """Cleaned balls with their dismissals."""
-        return silver.attach_dismissals(self.balls, self.source("wickets"))
+        return silver.clean_balls(self.source("deliveries"), self.match_ids, self.source("wickets"))
 
     @_table
     def silver_innings(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cricflow.features.overs import score_features
 from cricflow.models import score, styles, win
-from cricflow.models.registry import ModelRegistry
+from cricflow.models.registry import ModelFolder, ModelRegistry
 from cricflow.models.training import Settings
 from cricflow.plans.feature_store import build_features
 from cricflow.plans.runs import Run
@@ -26,6 +26,15 @@ _SUMMARY_SCHEMA = (
 )
 
 
+def train_model(name: str, store: TableStore, folder: ModelFolder, settings: Settings) -> DataFrame:
+    """Train the named model on the store's features, save it in ``folder`` and return its rows."""
+    if name == WIN_MODEL:
+        return win.train(store.read("match_features"), folder, settings)
+    if name == SCORE_MODEL:
+        return score.train(score_features(store.read("match_features")), folder, settings)
+    return styles.train(store.read("player_features"), folder, settings.seed)
+
+
 def weekly_retrain(
     spark: SparkSession, warehouse_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
@@ -44,12 +53,7 @@ def weekly_retrain(
 
     def train(name: str) -> dict:
         folder = registry.version(name, run.id)
-        if name == WIN_MODEL:
-            win.train(store.read("match_features"), folder, settings)
-        elif name == SCORE_MODEL:
-            score.train(score_features(store.read("match_features")), folder, settings)
-        else:
-            styles.train(store.read("player_features"), folder, settings.seed)
+        train_model(name, store, folder, settings)
         return folder.read_report("metrics")
 
     def promote() -> dict:

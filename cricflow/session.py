@@ -21,6 +21,10 @@ SESSION_SETTINGS = {
     SPLIT_HOT_JOIN_KEYS: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and micro-batches repeat the same stages; these let them share the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -16,7 +16,8 @@ from cricflow.functions.cricket import (
 from cricflow.functions.numeric import total
 from cricflow.functions.text import iso_date, strip
 from cricflow.operators.combine import left_join_null_safe, union_all
-from cricflow.operators.selection import keep_first
+from cricflow.operators.selection import keep_first, keep_first_together
+from cricflow.operators.skew import split_hot_keys
 from cricflow.sources.schemas import EXTRAS_COLUMNS, RUNS_COLUMNS
 
 # What a missing value in the match file stands for.
@@ -33,6 +34,8 @@ MATCH_DEFAULTS = {
 
 BALL_NAME_COLUMNS = ["batting_team", "batter", "bowler", "non_striker"]
 
+_DISMISSAL_COLUMNS = ["is_wicket", "wicket_kind", "wicket_player_out", "wicket_fielders"]
+
 
 def is_mens_match() -> Column:
     """Whether a row of the match file belongs in the warehouse."""
@@ -69,15 +72,32 @@ def clean_matches(matches: DataFrame, repairs: Observation | None = None) -> Dat
 
 
 def clean_balls(
-    deliveries: DataFrame, match_ids: DataFrame, repairs: Observation | None = None
+    deliveries: DataFrame,
+    match_ids: DataFrame,
+    wickets: DataFrame | None = None,
+    repairs: Observation | None = None,
 ) -> DataFrame:
     """The first copy of every ball of the given matches, with runs defaulted and capped.
 
+    With ``wickets``, each ball also gets the first dismissal recorded at its position.
     ``repairs`` receives the numbers of capped runs and of overs out of range.
+
+    An ordinary match ends up in one partition, where most later steps want it. A match with too
+    many rows for that sheds its copies in the map tasks and is spread out by ball.
     """
     counts = RUNS_COLUMNS + EXTRAS_COLUMNS
-    wanted = deliveries.join(match_ids, "match_id", "left_semi")
-    balls = keep_first(wanted, [*BALL_KEY, "batter", "bowler"]).fillna(0, counts)
+    columns = ["row_id", *BALL_KEY, *BALL_NAME_COLUMNS, *counts]
+    identity = [*BALL_KEY, "batter", "bowler"]
+
+    def joined(rows: DataFrame) -> DataFrame:
+        return (rows if wickets is None else _with_dismissals(rows, wickets)).join(
+            match_ids, "match_id"
+        )
+
+    ordinary, hot = split_hot_keys(deliveries, "match_id")
+    balls = keep_first_together(joined(ordinary), identity)
+    if hot is not None:
+        balls = balls.unionByName(joined(keep_first(hot, identity)))
     if repairs is not None:
         in_range = F.col("over_number").between(0, OVERS_PER_INNINGS - 1)
         balls = balls.observe(
@@ -85,20 +105,11 @@ def clean_balls(
             F.count_if(F.col("runs_batter") > MOST_RUNS_OFF_THE_BAT).alias("runs_capped"),
             F.count_if(~in_range).alias("overs_out_of_range"),
         )
-    capped = balls.withColumn("runs_batter", F.least("runs_batter", F.lit(MOST_RUNS_OFF_THE_BAT)))
-    return capped.select("row_id", *BALL_KEY, *BALL_NAME_COLUMNS, *counts)
-
-
-def attach_dismissals(balls: DataFrame, wickets: DataFrame) -> DataFrame:
-    """Give each ball the first dismissal recorded at its position, if there is one."""
-    dismissals = keep_first(wickets, BALL_KEY).select(
-        *BALL_KEY,
-        F.lit(1).alias("is_wicket"),
-        F.col("kind").alias("wicket_kind"),
-        F.col("player_out").alias("wicket_player_out"),
-        F.col("fielders").alias("wicket_fielders"),
+    return (
+        balls.select(*columns, *([] if wickets is None else _DISMISSAL_COLUMNS))
+        .fillna(0, counts)
+        .withColumn("runs_batter", F.least("runs_batter", F.lit(MOST_RUNS_OFF_THE_BAT)))
     )
-    return left_join_null_safe(balls, dismissals, BALL_KEY).fillna({"is_wicket": 0})
 
 
 def clean_innings(innings: DataFrame, match_ids: DataFrame) -> DataFrame:
@@ -131,3 +142,12 @@ def extract_counts(sources: Mapping[str, DataFrame]) -> DataFrame:
 
     counts = union_all(tallies(name, source) for name, source in sources.items())
     return counts.withColumn("dropped_rows", F.col("raw_rows") - F.col("male_rows"))
+
+
+def _with_dismissals(balls: DataFrame, wickets: DataFrame) -> DataFrame:
+    dismissals = (
+        keep_first(wickets, BALL_KEY)
+        .select(*BALL_KEY, F.lit(1), "kind", "player_out", "fielders")
+        .toDF(*BALL_KEY, *_DISMISSAL_COLUMNS)
+    )
+    return left_join_null_safe(balls, dismissals, BALL_KEY).fillna({"is_wicket": 0})
