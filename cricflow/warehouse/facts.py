@@ -52,7 +52,7 @@ _TEAM_ROLES = (
 )
 
 # For each id column of a fact, its dimension and the columns it resolves to.
-_FOREIGN_KEYS = {
+FOREIGN_KEYS = {
     **{f"{role}_id": ("dim_teams", [role]) for role in _TEAM_ROLES},
     **{f"{role}_id": ("dim_players", [role]) for role in ("batter", "bowler", "non_striker")},
     "venue_id": ("dim_venues", ["venue_name", "city"]),
@@ -177,9 +177,9 @@ def resolve_ids(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     """A fact table for reading: every id replaced, in place, by the names or date behind it."""
     columns = []
     for column in facts.columns:
-        if column in _FOREIGN_KEYS:
+        if column in FOREIGN_KEYS:
             facts = facts.join(_members(dimensions, column), column, "left")
-            columns += _FOREIGN_KEYS[column][1]
+            columns += FOREIGN_KEYS[column][1]
         else:
             columns.append(column)
     return facts.select(*columns)
@@ -187,7 +187,7 @@ def resolve_ids(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
 
 def _members(dimensions: Mapping[str, DataFrame], foreign_key: str) -> DataFrame:
     """A dimension's ids and natural keys, under the names that a foreign key gives them."""
-    dimension, names = _FOREIGN_KEYS[foreign_key]
+    dimension, names = FOREIGN_KEYS[foreign_key]
     id_column, natural_key = DIMENSION_KEYS[dimension]
     return dimensions[dimension].select(id_column, *natural_key).toDF(foreign_key, *names)
 

@@ -1,12 +1,14 @@
 """Fixtures shared by all tests."""
 
 import os
+import shutil
 
 import pytest
 
+from cricflow.plans.daily import daily_refresh
 from cricflow.session import CHECKPOINT_DIR, build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import mixed_tables
+from tests.support import write_folder
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +36,17 @@ def small_dir() -> str:
 def data_dir() -> str:
     """A data folder with about three hundred matches."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(small_dir, tmp_path_factory) -> str:
+    """The small data with nulls and awkward rows mixed in."""
+    return write_folder(tmp_path_factory.mktemp("awkward"), **mixed_tables(small_dir))
+
+
+@pytest.fixture(scope="session")
+def loaded_dir(spark, awkward_dir, tmp_path_factory) -> str:
+    """The awkward data together with the warehouse and features that were stored from it."""
+    folder = str(shutil.copytree(awkward_dir, tmp_path_factory.mktemp("loaded") / "data"))
+    daily_refresh(spark, folder, folder)
+    return folder
