@@ -32,21 +32,17 @@ def form(balls: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def averages_by_venue(balls: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each batter's runs per dismissal at every ground where they faced a ball."""
-    per_match = (
-        players.batting_events(balls)
-        .groupBy("player_name", "match_id")
+def averages_by_venue(subtotals: DataFrame, matches: DataFrame) -> DataFrame:
+    """From ``career_subtotals``, runs per dismissal at every ground where a batter faced a ball."""
+    return (
+        subtotals.where("NOT is_bowling")
+        .join(matches.where(F.isnotnull("venue")), "match_id")
+        .groupBy("player_name", F.col("venue").alias("venue_name"))
         .agg(
             F.sum("runs").alias("total_runs"),
-            F.count("runs").alias("balls_faced"),
-            F.count_if("is_out").alias("dismissals"),
+            F.sum("balls").alias("balls_faced"),
+            F.sum("wickets").alias("dismissals"),
         )
-    )
-    return (
-        per_match.join(matches.where(F.isnotnull("venue")), "match_id")
-        .groupBy("player_name", F.col("venue").alias("venue_name"))
-        .agg(*[F.sum(name).alias(name) for name in ("total_runs", "balls_faced", "dismissals")])
         .where(F.col("balls_faced") > 0)
         .withColumn("batting_average", ratio("total_runs", "dismissals", F.col("total_runs")))
     )

@@ -64,7 +64,7 @@ def batting_form(spark: SparkSession, data_dir: str) -> DataFrame:
 def venue_batting_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batting averages, ground by ground."""
     tables = Tables(spark, data_dir)
-    return batting.averages_by_venue(tables.silver_deliveries, tables.silver_matches)
+    return batting.averages_by_venue(tables.career_subtotals, tables.silver_matches)
 
 
 def best_batting_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +94,7 @@ def player_phase_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allrounder_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """One figure for the batting and bowling of each all-rounder."""
-    tables = Tables(spark, data_dir)
-    return players.allrounder_index(tables.agg_player_batting, tables.agg_player_bowling)
+    return players.allrounder_index(*Tables(spark, data_dir).careers())
 
 
 def style_matchups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,7 @@ def stats_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of the player or team that each request asks for."""
     tables = Tables(spark, data_dir)
     return search.first_records(
-        tables.source("stat_lookups"),
-        tables.agg_player_batting,
-        tables.agg_player_bowling,
-        tables.agg_team_performance,
+        tables.source("stat_lookups"), *tables.careers(), tables.agg_team_performance
     )
 
 
@@ -32,6 +29,4 @@ def head_to_head_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six career figures of the two players that each request names."""
     tables = Tables(spark, data_dir)
-    return search.compare_players(
-        tables.source("stat_lookups"), tables.agg_player_batting, tables.agg_player_bowling
-    )
+    return search.compare_players(tables.source("stat_lookups"), *tables.careers())

@@ -42,8 +42,8 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
     def side(is_test: str) -> Column:
         return F.when(F.col(is_test), "test").otherwise("train")
 
-    complete = complete_rows(Tables(spark, data_dir).match_features)
-    rows = splits.with_match_split(win.split_rows(complete.select(*OVER_KEY, win.LABEL), seed), seed)
+    labelled = complete_rows(Tables(spark, data_dir).match_features).select(*OVER_KEY, win.LABEL)
+    rows = splits.with_match_split(win.split_rows(labelled, seed), seed)
     return rows.select(
         *OVER_KEY,
         win.LABEL,

@@ -18,7 +18,9 @@ _RANGE = "_range"
 
 
 def _with_ranges(frame: DataFrame, within: Sequence[str], order: Ordering) -> DataFrame:
-    return frame.repartitionByRange(*within, *order).withColumn(_RANGE, F.spark_partition_id())
+    # Finding the borders takes a pass of its own, which must not compute the rows a second time.
+    ranges = checkpoint(frame).repartitionByRange(*within, *order)
+    return ranges.withColumn(_RANGE, F.spark_partition_id())
 
 
 def running_totals(

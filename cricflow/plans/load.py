@@ -54,10 +54,11 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str) ->
         lambda: _report_extract(store, sources),
     )
     stored = {"silver_matches": matches, "silver_deliveries": balls, "silver_innings": innings}
+    subtotals = players.career_subtotals(balls)
     stored |= store.replace_all(
         {
-            "agg_player_batting": players.batting_careers(balls, matches),
-            "agg_player_bowling": players.bowling_careers(balls),
+            "agg_player_batting": players.batting_careers(subtotals, matches),
+            "agg_player_bowling": players.bowling_careers(subtotals),
             "agg_team_performance": teams.team_performance(sides, matches, innings),
             "dim_teams": dimensions.teams(sides),
             "dim_players": dimensions.players(balls),

@@ -37,6 +37,7 @@ class Tables:
         self.spark = spark
         self.store = TableStore(spark, folder)
         self.frames: dict[str, DataFrame] = {}
+        self._pinned: set[str] = set()
 
     def source(self, name: str) -> DataFrame:
         """A raw source table."""
@@ -46,11 +47,20 @@ class Tables:
 
     def pin(self, *names: str) -> "Tables":
         """Compute the named tables now, side by side, for a caller that reads them repeatedly."""
-        derived = {name: getattr(self, name) for name in names if not self.store.has(name)}
-        steps = [partial(checkpoint, frame) for frame in derived.values()]
-        self.frames.update(zip(derived, in_parallel(self.spark, *steps)))
+        due = [name for name in names if name not in self._pinned and not self.store.has(name)]
+        if {"agg_player_batting", "agg_player_bowling"} <= set(due):
+            self.pin("career_subtotals")
+        steps = [partial(checkpoint, getattr(self, name)) for name in due]
+        self.frames.update(zip(due, in_parallel(self.spark, *steps)))
+        self._pinned.update(due)
         return self
 
+    def careers(self) -> tuple[DataFrame, DataFrame]:
+        """The batting and the bowling careers, which share one pass over the balls if derived."""
+        if not self.store.has("agg_player_batting"):
+            self.pin("career_subtotals")
+        return self.agg_player_batting, self.agg_player_bowling
+
     @_table
     def match_ids(self) -> DataFrame:
         """The ids of the warehouse's matches; finding them needs no cleaning."""
@@ -104,15 +114,20 @@ class Tables:
         """The date dimension."""
         return dimensions.dates(self.silver_matches)
 
+    @_table
+    def career_subtotals(self) -> DataFrame:
+        """The per-match figures behind both careers."""
+        return players.career_subtotals(self.silver_deliveries)
+
     @_table
     def agg_player_batting(self) -> DataFrame:
         """Batting careers."""
-        return players.batting_careers(self.silver_deliveries, self.silver_matches)
+        return players.batting_careers(self.career_subtotals, self.silver_matches)
 
     @_table
     def agg_player_bowling(self) -> DataFrame:
         """Bowling careers."""
-        return players.bowling_careers(self.silver_deliveries)
+        return players.bowling_careers(self.career_subtotals)
 
     @_table
     def agg_team_performance(self) -> DataFrame:
@@ -134,4 +149,4 @@ class Tables:
     @_table
     def player_features(self) -> DataFrame:
         """Training rows of the playing-style model."""
-        return player_inputs.player_features(self.agg_player_batting, self.agg_player_bowling)
+        return player_inputs.player_features(*self.careers())

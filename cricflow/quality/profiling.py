@@ -1,17 +1,18 @@
 """What a table looks like: nulls, repeated rows and the spread of its numbers."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cricflow.functions.numeric import is_finite, percentage, total
+from cricflow.operators.combine import union_all
+from cricflow.operators.ordered import running_totals
+from cricflow.session import checkpoint
+from cricflow.sources.batch import small_frame
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 1000
-
 
 def table_profile(name: str, table: DataFrame, ignore: str = "row_id") -> DataFrame:
     """Per column, its share of nulls and the table's share of repeated rows, from one scan.
@@ -47,22 +48,36 @@ def table_profile(name: str, table: DataFrame, ignore: str = "row_id") -> DataFr
     )
 
 
-def numeric_distribution(name: str, table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, range, mean and approximate quantiles of each column's finite values."""
+def numeric_distributions(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count, range, mean and quantiles of the finite values in every column of the tables.
 
-    def summary(column: str) -> Column:
-        number = F.col(column).cast("double")
-        value = F.when(is_finite(number), number)
-        quantiles = F.percentile_approx(value, list(QUANTILES.values()), QUANTILE_ACCURACY)
-        return F.struct(
-            F.lit(name).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.count(value).alias("value_count"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.avg(value).alias("mean_value"),
-            *[quantiles[place].alias(label) for place, label in enumerate(QUANTILES)],
-        )
+    Cricket's numbers take few values, so counting each is far cheaper than feeding every row to
+    a sketch, and it makes the quantiles exact.
+    """
+    column = ["table_name", "column_name"]
+    values = union_all(
+        table.select(F.lit(name).alias("table_name"), *[table[c].cast("double") for c in table.columns])
+        .unpivot("table_name", table.columns, "column_name", "value")
+        for name, table in tables.items()
+    )
+    counts = checkpoint(values.where(is_finite("value")).groupBy(*column, "value").count())
+    sizes = counts.groupBy(*column).agg(F.sum("count").alias("value_count"))
 
-    summaries = table.agg(F.array(*map(summary, columns)).alias("summaries"))
-    return summaries.select(F.inline("summaries"))
+    def quantile(share: float) -> Column:
+        return F.min(F.when(F.col("up_to") >= share * F.col("value_count"), F.col("value")))
+
+    summaries = (
+        running_totals(counts, ["value"], {"up_to": F.col("count")}, column)
+        # One row per column.
+        .join(F.broadcast(sizes), column)
+        .groupBy(*sizes.columns)
+        .agg(
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("mean_value"),
+            *[quantile(share).alias(name) for name, share in QUANTILES.items()],
+        )
+    )
+    names = [(name, c) for name, table in tables.items() for c in table.columns]
+    wanted = small_frame(counts.sparkSession, names, "table_name string, column_name string")
+    return wanted.join(summaries, column, "left").fillna({"value_count": 0})

@@ -64,9 +64,8 @@ def dq_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_numeric_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of the runs, wickets, balls and margins in the raw files."""
     tables = Tables(spark, data_dir)
-    return union_all(
-        profiling.numeric_distribution(name, tables.source(name), columns)
-        for name, columns in KEY_NUMBERS.items()
+    return profiling.numeric_distributions(
+        {name: tables.source(name).select(*columns) for name, columns in KEY_NUMBERS.items()}
     )
 
 

@@ -153,7 +153,8 @@ def _search_cells(queries: DataFrame, vectors: DataFrame, count: int) -> DataFra
     def every(parts: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
 
-    grid = checkpoint(cuts(queries, "rows").join(cuts(vectors, "columns"), "cell"))
+    # One row per cell, and there are no more cells than pivots.
+    grid = F.broadcast(checkpoint(cuts(queries, "rows").join(cuts(vectors, "columns"), "cell")))
     asking = queries.join(grid, "cell").select(
         "cell",
         own("query_id", "rows").alias("row"),
@@ -161,12 +162,13 @@ def _search_cells(queries: DataFrame, vectors: DataFrame, count: int) -> DataFra
         "query_id",
         "embedding",
     )
+    # Queries and vectors may be one table; the alias tells Spark that these are other columns.
     stored = vectors.join(grid, "cell").select(
         "cell",
         every("rows").alias("row"),
         own("vec_id", "columns").alias("column"),
         "vec_id",
-        "embedding",
+        F.col("embedding").alias("embedding"),
     )
 
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:

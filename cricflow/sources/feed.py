@@ -1,7 +1,9 @@
 """The live sources: file and Kafka streams, JSON-lines logs, and the payloads they carry."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,14 @@ CONDITIONS_TOPIC = "venue_conditions"
 TOPICS = (BALL_TOPIC, "match_state", "player_updates", CONDITIONS_TOPIC)
 
 _MOST_KAFKA_PARTITIONS = 2**16
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
+
+# What a list, object, truth value or number looks like once Spark has read it as text.
+_COULD_BE_NO_TEXT = r'\A(?:[\[{"]|(?:true|false|[-+.\deE]+)\z)'
 
 
 def file_stream(
@@ -67,26 +76,55 @@ def with_payload_fields(messages: DataFrame, fields: Mapping[str, str]) -> DataF
     A payload is well formed if it is exactly one JSON object. A field is null if it is absent,
     of another JSON type, or a number that its column cannot hold; nothing is coerced.
     """
-    # Spark stops reading after the first JSON value. Followed by a seal inside a list, a payload
-    # with anything after its object no longer parses as these two elements.
-    seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    schema = f"array<struct<{ddl(dict.fromkeys(fields, 'variant'))}, _seal bigint>>"
-
-    def only_object(parts: Column) -> Column:
-        return F.when((F.size(parts) == 2) & (F.get(parts, 1)["_seal"] == seal), F.get(parts, 0))
+    texts = [name for name, kind in fields.items() if kind == "string"]
+    decimals = [name for name, kind in fields.items() if kind == "double"]
+
+    def strictly(event: Column) -> Column:
+        typed = [_typed(event[name], kind).alias(name) for name, kind in fields.items()]
+        return F.when(event.isNotNull(), F.struct(*typed))
+
+    def settled(event: Column) -> Column:
+        # Read straight into its columns' types, a payload may fail over one field of the wrong
+        # type, or have a number turned into text. Only those are read again, with JSON's types.
+        doubts = [event[name].rlike(_COULD_BE_NO_TEXT) for name in texts]
+        doubts += [~is_finite(event[name]) for name in decimals]
+        second_reading = _bind(_only_object(dict.fromkeys(fields, "variant")), strictly)
+        is_doubtful = reduce(or_, doubts, event.isNull())
+        return F.when(is_doubtful, second_reading).otherwise(event.dropFields("_seal"))
 
     # Behind a one-row generator the text is parsed once, however many fields and filters use it.
-    parsed = F.explode(F.transform(F.array(F.from_json(sealed, schema, _STRICT_JSON)), only_object))
+    parsed = F.explode(F.array(_bind(_only_object(fields), settled)))
     event = F.col("_event")
-    columns = {name: _typed(event[name], kind) for name, kind in fields.items()}
     return (
         messages.withColumn("_event", parsed)
-        .withColumns({"is_well_formed": event.isNotNull(), **columns})
+        .withColumns({"is_well_formed": event.isNotNull(), **{name: event[name] for name in fields}})
         .drop("_event")
     )
 
 
+def _only_object(fields: Mapping[str, str]) -> Column:
+    """The payload's fields, or null unless it is one JSON object that reads without any error."""
+    # Spark stops reading after the first JSON value. Followed by a seal inside a list, a payload
+    # with anything after its object no longer parses as these two elements.
+    seal = F.xxhash64("payload")
+    sealed = F.concat(
+        F.lit('{"parts":['), "payload", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")
+    )
+    schema = f"parts array<struct<{ddl(fields)}, _seal bigint>>, unreadable string"
+
+    def first_part(parsed: Column) -> Column:
+        parts = parsed["parts"]
+        is_whole = (F.size(parts) == 2) & (F.get(parts, 1)["_seal"] == seal)
+        return F.when(parsed["unreadable"].isNull() & is_whole, F.get(parts, 0))
+
+    return _bind(F.from_json(sealed, schema, _STRICT_JSON), first_part)
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _typed(value: Column, kind: str) -> Column:
     json_type = F.schema_of_variant(value)
     converted = value.try_cast(kind)

@@ -40,11 +40,17 @@ class UpsertTable:
     """One row per key. Keys are never null, and files are sorted by them for pruning.
 
     Every write takes an optional ``version``, normally the stream's batch id. A version that is
-    already stored is ignored; without one, the write becomes the next version.
+    already stored is ignored; without one, the write becomes the next version. A table that is
+    ``insert_only`` takes nothing but ``insert_new``, and is then read without a shuffle.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        insert_only: bool = False,
     ):
         split_hot_join_keys(spark)
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -52,6 +58,7 @@ class UpsertTable:
         self.path = path
         self.keys = list(keys)
         self.columns = list(schema.names)
+        self._insert_only = insert_only
         self._stored_schema = schema.toNullable().add(_VERSION, "long").add(_DELETED, "boolean")
 
     @property
@@ -68,7 +75,7 @@ class UpsertTable:
             low, high = matching.agg(F.min(leading), F.max(leading)).first()
             rows = rows.where(F.col(leading).between(low, high))
             rows = rows.join(matching, matching.columns, "left_semi")
-        if len(folders) > 1:
+        if len(folders) > 1 and not self._insert_only:
             rows = self._newest(rows)
         return rows.where(~F.col(_DELETED)).select(*self.columns)
 
@@ -95,7 +102,9 @@ class UpsertTable:
 
         def changed(rows: DataFrame) -> DataFrame:
             stored = checkpoint(self.read(rows.select(*self.keys)))
-            return combine(stored.unionByName(rows)).select(*self.columns).subtract(stored)
+            rivals = stored.unionByName(rows.join(stored, self.keys, "left_semi"))
+            revised = combine(rivals).select(*self.columns).subtract(stored)
+            return revised.unionByName(rows.join(stored, self.keys, "left_anti"))
 
         self._write(combine(rows), changed, version)
 

@@ -1,6 +1,7 @@
 """Jobs on the raw feed: landing ball messages, a scoreboard per match, and the feed's pulse."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,9 +59,9 @@ class BallIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema, key = ddl(self._COLUMNS), ["message_id"]
-        self.pending = UpsertTable(spark, f"{folder}/raw_ball_events", schema, key)
-        self.failed = UpsertTable(spark, f"{folder}/failed_messages", f"{schema}, payload string", key)
+        table = partial(UpsertTable, spark, keys=["message_id"], insert_only=True)
+        self.pending = table(f"{folder}/raw_ball_events", ddl(self._COLUMNS))
+        self.failed = table(f"{folder}/failed_messages", ddl({**self._COLUMNS, "payload": "string"}))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Parse and stamp the batch, and append the messages that are not stored yet."""
@@ -146,6 +147,7 @@ class FeedRate(StreamJob):
             f"{folder}/seen_messages",
             "message_id bigint, topic string, received_at timestamp",
             ["message_id"],
+            insert_only=True,
         )
         self.minutes = UpsertTable(
             spark,

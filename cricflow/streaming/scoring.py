@@ -124,14 +124,13 @@ def win_probabilities(
         F.col("score").alias("current_score"),
         F.col("wickets").alias("current_wickets"),
         "target_runs",
-        F.col("target_runs").alias("known_target"),
     )
     return win.predict(model, requests, performance).select(
         "ball.*",
         "batting_team",
         F.col("current_score").alias("score"),
         F.col("current_wickets").alias("wickets"),
-        F.col("known_target").alias("target"),
+        F.col("target_runs").alias("target"),
         F.col("batting_team_win_probability").alias("win_probability"),
     )
 

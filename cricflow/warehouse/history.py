@@ -42,7 +42,9 @@ class HistoryLoad(StreamJob):
         columns = {name: SOURCE_COLUMNS["deliveries"][name] for name in BALL_COLUMNS}
         schema = f"{ddl(columns)}, source string, status string, ingested_at timestamp"
         self.balls = UpsertTable(spark, f"{folder}/raw_deliveries", schema, BALL_KEY)
-        self.rejected = UpsertTable(spark, f"{folder}/rejected_deliveries", schema, ["row_id"])
+        self.rejected = UpsertTable(
+            spark, f"{folder}/rejected_deliveries", schema, ["row_id"], insert_only=True
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the rows that have a full position and set the others aside."""

@@ -37,25 +37,48 @@ def player_figures(balls: DataFrame, *grain: Column | str) -> DataFrame:
     )
 
 
-def batting_events(balls: DataFrame) -> DataFrame:
-    """A row for the batter of each ball, with its ``runs``, and one for the player it dismissed.
+def career_subtotals(balls: DataFrame) -> DataFrame:
+    """What careers are summed from, for batting and bowling alike, out of one pass and shuffle.
 
-    The dismissed player need not be the one on strike; their row has ``is_out`` and no runs.
+    Per player and ``is_bowling``, a row for each match holds the figures, and a row for each
+    batting ``team`` only its ``team_balls``. A batter's ``wickets`` are their dismissals, on
+    strike or not; ``runs`` is null in a match where they were out without facing a ball.
     """
-    faced = F.col("role") == 0
-    involved = F.posexplode(F.array("batter", "wicket_player_out")).alias("role", "player_name")
-    return (
-        balls.select("*", involved)
+    faced, bowled, was_out = (F.col("role") == number for number in range(3))
+    involved = F.posexplode(F.array("batter", "bowler", "wicket_player_out"))
+    events = (
+        balls.select("*", involved.alias("role", "player_name"))
         .where(F.isnotnull("player_name"))
-        .select(
-            "player_name",
-            "match_id",
-            "over_number",
-            F.when(faced, F.col("batting_team")).alias("team"),
-            F.when(faced, F.col("runs_batter")).alias("runs"),
-            (~faced).alias("is_out"),
+        .withColumns(
+            {
+                "is_bowling": bowled,
+                "team": F.when(~was_out, F.col("batting_team")),
+                "scored": F.when(faced, F.col("runs_batter")).when(bowled, F.col("runs_total")),
+                "fell": F.when(was_out, 1).when(bowled, F.col("is_wicket")).otherwise(0),
+            }
         )
     )
+    scored = F.col("scored")
+    early, late = F.when(in_powerplay(), scored), F.when(at_death(), scored)
+    figures = {
+        "runs": F.sum(scored),
+        "balls": F.count(scored),
+        "wickets": F.sum("fell"),
+        "dots": F.count_if(scored == 0),
+        "fours": F.count_if(scored == 4),
+        "sixes": F.count_if(scored == 6),
+        "powerplay_runs": F.sum(early),
+        "powerplay_balls": F.count(early),
+        "death_runs": F.sum(late),
+        "death_balls": F.count(late),
+    }
+    side = ["player_name", "is_bowling"]
+    per_match = F.grouping("match_id") == 0
+    grouped = events.groupingSets([[*side, "match_id"], [*side, "team"]], *side, "match_id", "team")
+    return grouped.agg(
+        F.count("*").alias("team_balls"),
+        *[F.when(per_match, figure).alias(name) for name, figure in figures.items()],
+    )
 
 
 def match_scores(balls: DataFrame) -> DataFrame:
@@ -110,30 +133,18 @@ def consistency_score() -> Column:
     return 1 / (1 + F.zeroifnull(score_deviation()))
 
 
-def batting_careers(balls: DataFrame, matches: DataFrame) -> DataFrame:
-    """Career batting statistics of everyone who faced a ball."""
-    runs = F.col("runs")
-    subtotals = _match_and_team_subtotals(
-        batting_events(balls),
-        {
-            "score": F.sum(runs),
-            "balls": F.count(runs),
-            "outs": F.count_if("is_out"),
-            "dots": F.count_if(runs == 0),
-            "fours": F.count_if(runs == 4),
-            "sixes": F.count_if(runs == 6),
-            **_phase_subtotals(runs),
-        },
-    )
+def batting_careers(subtotals: DataFrame, matches: DataFrame) -> DataFrame:
+    """Career batting statistics of everyone who faced a ball, from ``career_subtotals``."""
+    scores = subtotals.where("NOT is_bowling").withColumnRenamed("runs", "score")
     scored, faced = F.sum("score"), F.sum("balls")
-    careers = with_recent_scores(subtotals, matches).groupBy("player_name")
+    careers = with_recent_scores(scores, matches).groupBy("player_name")
     return careers.agg(
         _most_frequent_team().alias("team_name"),
         F.count("score").alias("matches_played"),
         F.count("score").alias("innings_batted"),
         scored.alias("total_runs"),
         faced.alias("balls_faced"),
-        ratio(scored, F.sum("outs"), default=scored).alias("batting_average"),
+        ratio(scored, F.sum("wickets"), default=scored).alias("batting_average"),
         strike_rate(scored, faced).alias("strike_rate"),
         F.max("score").alias("highest_score"),
         F.sum("fours").alias("fours"),
@@ -147,22 +158,11 @@ def batting_careers(balls: DataFrame, matches: DataFrame) -> DataFrame:
     ).where(F.col("balls_faced") > 0)
 
 
-def bowling_careers(balls: DataFrame) -> DataFrame:
+def bowling_careers(subtotals: DataFrame) -> DataFrame:
     """Career bowling statistics. Byes count against the bowler and run-outs for them."""
-    runs = F.col("runs_total")
-    bowled = balls.where(F.isnotnull("bowler"))
-    subtotals = _match_and_team_subtotals(
-        bowled.withColumnsRenamed({"bowler": "player_name", "batting_team": "team"}),
-        {
-            "conceded": F.sum(runs),
-            "balls": F.count("*"),
-            "wickets": F.sum("is_wicket"),
-            "dots": F.count_if(runs == 0),
-            **_phase_subtotals(runs),
-        },
-    )
-    conceded, balls_bowled, wickets = F.sum("conceded"), F.sum("balls"), F.sum("wickets")
-    return subtotals.groupBy("player_name").agg(
+    conceded, balls_bowled, wickets = F.sum("runs"), F.sum("balls"), F.sum("wickets")
+    careers = subtotals.where("is_bowling").groupBy("player_name")
+    return careers.agg(
         _most_frequent_team().alias("most_faced_team"),
         F.count("match_id").alias("matches_played"),
         F.count("match_id").alias("innings_bowled"),
@@ -178,27 +178,6 @@ def bowling_careers(balls: DataFrame) -> DataFrame:
     )
 
 
-def _phase_subtotals(runs: Column) -> dict[str, Column]:
-    return {
-        "powerplay_runs": F.sum(F.when(in_powerplay(), runs)),
-        "powerplay_balls": F.count(F.when(in_powerplay(), runs)),
-        "death_runs": F.sum(F.when(at_death(), runs)),
-        "death_balls": F.count(F.when(at_death(), runs)),
-    }
-
-
-def _match_and_team_subtotals(events: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-    """In one shuffle, a player's ``measures`` per match and their ``team_balls`` per team."""
-    subtotals = events.groupingSets(
-        [["player_name", "match_id"], ["player_name", "team"]], "player_name", "match_id", "team"
-    )
-    per_match = F.grouping("match_id") == 0
-    return subtotals.agg(
-        F.count("*").alias("team_balls"),
-        *[F.when(per_match, measure).alias(name) for name, measure in measures.items()],
-    )
-
-
 def _most_frequent_team() -> Column:
     candidate = F.struct((-F.col("team_balls")).alias("rank"), "team")
     return F.coalesce(F.min(F.when(F.isnotnull("team"), candidate))["team"], F.lit(UNKNOWN))

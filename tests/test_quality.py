@@ -54,7 +54,7 @@ def test_distributions_agree_with_the_sorted_values(spark, data_dir):
 
 def test_a_column_without_finite_values_has_no_distribution(spark):
     table = small_frame(spark, [[None], [float("nan")], [float("inf")]], "x double")
-    assert records(profiling.numeric_distribution("t", table, ["x"])) == [("t", "x", 0, *[None] * 7)]
+    assert records(profiling.numeric_distributions({"t": table})) == [("t", "x", 0, *[None] * 7)]
 
 
 def test_only_a_shifted_feature_calls_for_retraining(spark):
