@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cricflow.functions.cricket import INNINGS_KEY, is_regular_innings, run_rate
 from cricflow.functions.numeric import ratio, total
 from cricflow.operators.ordered import with_position
+from cricflow.operators.skew import skew_join
 from cricflow.warehouse import players
 
 
@@ -36,7 +37,7 @@ def averages_by_venue(subtotals: DataFrame, matches: DataFrame) -> DataFrame:
     """From ``career_subtotals``, runs per dismissal at every ground where a batter faced a ball."""
     return (
         subtotals.where("NOT is_bowling")
-        .join(matches.where(F.isnotnull("venue")), "match_id")
+        .transform(skew_join, matches.where(F.isnotnull("venue")), "match_id")
         .groupBy("player_name", F.col("venue").alias("venue_name"))
         .agg(
             F.sum("runs").alias("total_runs"),

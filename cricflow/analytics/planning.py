@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cricflow.functions.cricket import has_winner
 from cricflow.functions.numeric import flag, ratio, total
 from cricflow.operators.ordered import totals_before_day
+from cricflow.operators.skew import skew_join
 from cricflow.session import checkpoint
 from cricflow.warehouse.dimensions import line_ups
 from cricflow.warehouse.players import player_figures
@@ -42,7 +43,7 @@ def fatigue(balls: DataFrame, matches: DataFrame, as_of: date | None = None) ->
     load = LOAD_PER_MATCH + F.col("balls_bowled") + LOAD_PER_BALL_FACED * F.col("balls_faced")
     loads = (
         player_figures(balls.withColumn("is_wicket", F.lit(0)), "match_id")
-        .join(ages, "match_id")
+        .transform(skew_join, ages, "match_id")
         .groupBy("player_name", "as_of")
         .agg(
             F.min(days_ago).alias("rest_days"),

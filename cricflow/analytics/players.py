@@ -13,6 +13,7 @@ from cricflow.functions.cricket import (
 from cricflow.functions.numeric import percentage
 from cricflow.operators.scaling import Scaling
 from cricflow.operators.selection import keep_first
+from cricflow.operators.skew import skew_join
 from cricflow.session import checkpoint
 from cricflow.warehouse.players import player_figures
 
@@ -94,7 +95,7 @@ def style_matchups(balls: DataFrame, profiles: DataFrame) -> DataFrame:
     return (
         duels.select(F.inline(views), "balls", "wickets")
         .where(F.isnotnull("player_name"))
-        .join(styles, "opponent", "left")
+        .transform(skew_join, styles, "opponent", "left")
         .groupBy("player_name", "side", F.coalesce(style, F.lit("unknown")).alias("opponent_style"))
         .agg(*[F.sum(name).alias(name) for name in ("balls", "runs", "wickets")])
         .withColumn("runs_per_100_balls", strike_rate("runs", "balls"))

@@ -158,7 +158,9 @@ def margin_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely a match's totals follow each other and the ground's average."""
     tables = Tables(spark, data_dir)
-    return matches.score_correlation(tables.silver_matches, tables.silver_innings, tables.dim_venues)
+    return matches.score_correlation(
+        tables.silver_matches, tables.silver_innings, tables.dim_venues
+    )
 
 
 def bowling_rotation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,4 +184,6 @@ def player_fatigue_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_predictability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How one-sided each match looked before it began."""
     tables = Tables(spark, data_dir)
-    return planning.predictability(tables.silver_matches, tables.silver_sides, tables.over_snapshots)
+    return planning.predictability(
+        tables.silver_matches, tables.silver_sides, tables.over_snapshots
+    )

@@ -22,6 +22,7 @@ from cricflow.functions.cricket import (
 )
 from cricflow.functions.numeric import ratio, total
 from cricflow.operators.selection import top_per_group
+from cricflow.operators.skew import skew_join
 from cricflow.session import checkpoint
 from cricflow.warehouse.dimensions import line_ups, opponent_of
 
@@ -60,10 +61,11 @@ def bowling_rotations(fixtures: DataFrame, balls: DataFrame, sides: DataFrame) -
     # Per phase: its balls, and the runs and wickets that came of them.
     outcomes = {f"{kind}_{n}": f"balls_{n}" for kind in ("runs", "wickets") for n in PHASES}
     sums = [F.sum(name).alias(name) for name in dict.fromkeys([*outcomes, *outcomes.values()])]
-    records = checkpoint(_spells(balls, sides).groupBy("team_name", "bowler", "opponent").agg(*sums))
+    spells = _spells(balls, sides)
+    records = checkpoint(spells.groupBy("team_name", "bowler", "opponent").agg(*sums))
 
     league = records.agg(
-        *[ratio(F.sum(name), F.sum(balls), 0.0).alias(name) for name, balls in outcomes.items()]
+        *[ratio(F.sum(name), F.sum(bowled), 0.0).alias(name) for name, bowled in outcomes.items()]
     ).first()
     careers = records.groupBy("team_name", "bowler").agg(*sums)
     most_used = [sum(F.col(f"balls_{phase}") for phase in PHASES).desc(), "bowler"]
@@ -71,8 +73,8 @@ def bowling_rotations(fixtures: DataFrame, balls: DataFrame, sides: DataFrame) -
         "team_name",
         "bowler",
         *[
-            _pulled(name, balls, F.lit(league[name]), PRIOR_BALLS).alias(f"usual_{name}")
-            for name, balls in outcomes.items()
+            _pulled(name, bowled, F.lit(league[name]), PRIOR_BALLS).alias(f"usual_{name}")
+            for name, bowled in outcomes.items()
         ],
     )
 
@@ -85,7 +87,7 @@ def bowling_rotations(fixtures: DataFrame, balls: DataFrame, sides: DataFrame) -
     options = (
         fixtures.select("team_name", "opponent")
         .distinct()
-        .join(attack, "team_name")
+        .transform(skew_join, attack, "team_name")
         .join(records, ["team_name", "bowler", "opponent"], "left")
         .groupBy("team_name", "opponent")
         .agg(F.sort_array(F.collect_list(option)).alias("options"))
@@ -138,7 +140,8 @@ def batting_orders(cards: DataFrame) -> DataFrame:
     par_runs = F.sum(F.col("innings") * F.element_at(F.lit(par), F.col("place")))
     quality = _pulled(F.sum("runs"), F.greatest(par_runs, F.lit(0.0)), F.lit(1.0), PRIOR_RUNS)
     expected = [
-        _pulled(at(n, "runs"), at(n, "innings"), quality * par[n - 1], PRIOR_INNINGS) for n in places
+        _pulled(at(n, "runs"), at(n, "innings"), quality * par[n - 1], PRIOR_INNINGS)
+        for n in places
     ]
     batters = records.groupBy("team_name", "player_name").agg(
         F.sum("innings").alias("innings"), F.array(*expected).alias("expected")
@@ -181,12 +184,12 @@ def _spells(balls: DataFrame, sides: DataFrame) -> DataFrame:
         balls.where(is_regular_innings() & F.isnotnull("bowler"))
         .groupBy("match_id", "bowler", F.col("batting_team").alias("opponent"))
         .agg(*by_phase)
-        .join(line_ups(sides), "match_id")
+        .transform(skew_join, line_ups(sides), "match_id")
         .withColumn("team_name", opponent_of("opponent"))
         .where(F.isnotnull("team_name"))
     )
 
 
 def _pulled(amount: Column | str, exposure: Column | str, prior: Column, weight: float) -> Column:
-    """``amount`` per ``exposure``, as if ``weight`` more exposure had gone at the ``prior`` rate."""
+    """``amount`` per ``exposure``, as if ``weight`` more of it had gone at the ``prior`` rate."""
     return (F.zeroifnull(amount) + prior * weight) / (F.zeroifnull(exposure) + weight)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cricflow.functions.cricket import run_rate, strike_rate
 from cricflow.functions.numeric import flag, percentage
 from cricflow.operators.ordered import trailing_totals
+from cricflow.operators.skew import skew_join
 from cricflow.warehouse.players import player_figures
 
 FORM_MATCHES = 5
@@ -26,7 +27,7 @@ def team_form(sides: DataFrame, matches: DataFrame) -> DataFrame:
 def appearances(balls: DataFrame, matches: DataFrame) -> DataFrame:
     """Every player's batting and bowling figures in each dated match."""
     dates = matches.where(F.isnotnull("match_date")).select("match_id", "match_date")
-    return player_figures(balls, "match_id").join(dates, "match_id")
+    return skew_join(player_figures(balls, "match_id"), dates, "match_id")
 
 
 def with_previous_matches(played: DataFrame, matches: int = FORM_MATCHES) -> DataFrame:

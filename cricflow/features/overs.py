@@ -16,6 +16,7 @@ from cricflow.functions.cricket import (
 )
 from cricflow.functions.numeric import flag, ratio, round_half_even
 from cricflow.operators.ordered import totals_before_day
+from cricflow.operators.skew import skew_join
 from cricflow.session import checkpoint
 from cricflow.warehouse.dimensions import line_ups, opponent_of
 from cricflow.warehouse.teams import with_win_rate
@@ -47,12 +48,12 @@ def over_snapshots(balls: DataFrame) -> DataFrame:
     )
     is_first = F.col("innings_number") == 1
     first_total = F.sum(F.when(is_first, F.col("runs"))).over(Window.partitionBy("match_id"))
+    target = F.when(is_first, 0).otherwise(F.zeroifnull(first_total) + 1)
     innings = Window.partitionBy(*INNINGS_KEY).orderBy("over_number")
     so_far = innings.rowsBetween(Window.unboundedPreceding, 0)
     whole = innings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # The window over the match comes first: those over its innings then reuse its shuffle.
-    chases = overs.withColumn("target", F.when(is_first, 0).otherwise(F.zeroifnull(first_total) + 1))
-    states = chases.select(
+    states = overs.withColumn("target", target).select(
         *OVER_KEY,
         F.min_by("batting_team", "row_id").over(whole).alias("batting_team"),
         phase_number().alias("match_phase"),
@@ -117,7 +118,7 @@ def match_features(
     lacks_average = F.isnull("venue") | (average == 0)
     decided = (
         matches.where(has_winner())
-        .join(_average_by_ground_name(matches, venues), "venue", "left")
+        .transform(skew_join, _average_by_ground_name(matches, venues), "venue", "left")
         .select(
             "match_id",
             "winner",

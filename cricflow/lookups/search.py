@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cricflow.analytics.rankings import top_venues
 from cricflow.functions.text import ascii_lower
 from cricflow.operators.combine import union_all
+from cricflow.operators.skew import skew_join
 from cricflow.operators.substring import find_needles
 from cricflow.session import checkpoint
 
@@ -60,7 +61,7 @@ def first_records(
         .groupBy("section", "needle")
         .agg(F.min(record).alias("record"))
     )
-    answered = requests.join(answers, ["section", "needle"], "left")
+    answered = skew_join(requests, answers, ["section", "needle"], "left")
     return answered.select("lookup_id", "section", "record.*")
 
 
@@ -106,24 +107,26 @@ def wins_for_rivalries(lookups: DataFrame, matches: DataFrame) -> DataFrame:
         wins_where_first_fits("toss_winner"), ["first", "winner"]
     )
     # A winner that fits both terms is counted twice; its count as the first team has every win.
-    wins = by_first.unionByName(by_second).groupBy(*terms, "winner").agg(F.max("wins").alias("wins"))
-    return requests.join(wins, terms).select("lookup_id", "winner", "wins")
+    counts = by_first.unionByName(by_second)
+    wins = counts.groupBy(*terms, "winner").agg(F.max("wins").alias("wins"))
+    return skew_join(requests, wins, terms).select("lookup_id", "winner", "wins")
 
 
 def compare_players(lookups: DataFrame, batting: DataFrame, bowling: DataFrame) -> DataFrame:
     """For each comparison request, one row per metric with the values of both exact names."""
     metrics = [*COMPARED_BATTING, *COMPARED_BOWLING]
     values = F.array(*[F.col(metric).cast("double") for metric in metrics])
+    careers = batting.select("player_name", *COMPARED_BATTING).join(
+        bowling.select("player_name", *COMPARED_BOWLING), "player_name", "full"
+    )
     sides = (
         lookups.where(F.col("kind") == "compare")
         .select("*", F.posexplode(F.array("term", "other_term")).alias("side", "player_name"))
-        .join(batting.select("player_name", *COMPARED_BATTING), "player_name", "left")
-        .join(bowling.select("player_name", *COMPARED_BOWLING), "player_name", "left")
+        .transform(skew_join, careers, "player_name", "left")
         .select("*", F.explode(F.map_from_arrays(F.lit(metrics), values)).alias("metric", "value"))
     )
-    return sides.groupBy(
-        "lookup_id", "metric", F.col("term").alias("player_a"), F.col("other_term").alias("player_b")
-    ).agg(
+    names = [F.col("term").alias("player_a"), F.col("other_term").alias("player_b")]
+    return sides.groupBy("lookup_id", "metric", *names).agg(
         F.max(F.when(F.col("side") == 0, F.col("value"))).alias("value_a"),
         F.max(F.when(F.col("side") == 1, F.col("value"))).alias("value_b"),
     )

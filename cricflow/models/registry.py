@@ -73,7 +73,8 @@ class ModelRegistry:
 
     def latest(self, name: str) -> ModelFolder:
         """The newest version that holds a model, for models that pass no promotion gate."""
-        for version in reversed(files.list_names(self._store.spark, f"{self._store.folder}/{name}")):
+        versions = files.list_names(self._store.spark, f"{self._store.folder}/{name}")
+        for version in reversed(versions):
             if self.version(name, version).has_model:
                 return self.version(name, version)
         raise MissingModelError(f"No version of {name} has been trained")

@@ -101,7 +101,8 @@ def train(features: DataFrame, folder: ModelFolder, seed: int = SEED) -> DataFra
             *BATTING_FEATURES,
         ),
     )
-    folder.save_report("model", {"features": STYLE_FEATURES, "centres": centres, **asdict(style_map)})
+    model = {"features": STYLE_FEATURES, "centres": centres, **asdict(style_map)}
+    folder.save_report("model", model)
     folder.save_report("cluster_summary", [row.asDict() for row in summarise(clusters).collect()])
     parameters = {"clusters": len(STYLES), "restarts": RESTARTS, "seed": seed}
     folder.save_report("metrics", {"rows": count, "parameters": parameters, "inertia": inertia})

@@ -68,9 +68,8 @@ def training_set(
     if they are laid out alike, whatever cluster and files they came from.
     """
     count = rows.count()
-    tasks = max(
-        min(math.ceil(count / _SMALL_TASK_ROWS), _SMALL_TASKS), math.ceil(count / _LARGE_TASK_ROWS), 1
-    )
+    small_tasks = min(math.ceil(count / _SMALL_TASK_ROWS), _SMALL_TASKS)
+    tasks = max(small_tasks, math.ceil(count / _LARGE_TASK_ROWS), 1)
     laid_out = rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
     return checkpoint(assembler(features).transform(laid_out).select("features", *others))
 

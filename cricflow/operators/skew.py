@@ -1,4 +1,6 @@
-"""Find the keys that hold too many rows for one task."""
+"""Find, and join on, keys that hold too many rows for one task."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,3 +26,16 @@ def split_hot_keys(frame: DataFrame, key: str) -> tuple[DataFrame, DataFrame | N
         return keyed, None
     is_hot = F.col(key).isin(hot)
     return keyed.where(~is_hot), keyed.where(is_hot)
+
+
+def skew_join(
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join in which a key that is hot in ``rows`` is spread over several tasks.
+
+    Spark broadcasts ``table`` if it is small, and otherwise splits hot keys, but only when both
+    sides come straight from a shuffle. A table that was aggregated by the same keys does not, so
+    its keys are recomputed here, which makes Spark shuffle it afresh.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)

@@ -24,7 +24,8 @@ def daily_refresh(
         return {"amount": sum(table.row_count for table in tables), "failures": 0}
 
     def features() -> dict:
-        rows = dict(build_features(spark, warehouse_dir).select("feature_set", "row_count").collect())
+        summary = build_features(spark, warehouse_dir)
+        rows = dict(summary.select("feature_set", "row_count").collect())
         return {"amount": rows["match_features"] + rows["player_features"], "failures": 0}
 
     def quality_gate() -> dict:

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cricflow.functions.cricket import BALL_KEY
 from cricflow.functions.numeric import total
 from cricflow.operators.combine import union_all
 from cricflow.quality import checks

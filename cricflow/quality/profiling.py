@@ -56,8 +56,9 @@ def numeric_distributions(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     column = ["table_name", "column_name"]
     values = union_all(
-        table.select(F.lit(name).alias("table_name"), *[table[c].cast("double") for c in table.columns])
-        .unpivot("table_name", table.columns, "column_name", "value")
+        table.select(*[F.col(number).cast("double") for number in table.columns])
+        .unpivot([], table.columns, "column_name", "value")
+        .withColumn("table_name", F.lit(name))
         for name, table in tables.items()
     )
     counts = checkpoint(values.where(is_finite("value")).groupBy(*column, "value").count())
@@ -78,6 +79,6 @@ def numeric_distributions(tables: Mapping[str, DataFrame]) -> DataFrame:
             *[quantile(share).alias(name) for name, share in QUANTILES.items()],
         )
     )
-    names = [(name, c) for name, table in tables.items() for c in table.columns]
+    names = [(name, number) for name, table in tables.items() for number in table.columns]
     wanted = small_frame(counts.sparkSession, names, "table_name string, column_name string")
     return wanted.join(summaries, column, "left").fillna({"value_count": 0})

@@ -58,7 +58,9 @@ def dq_unknown_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and repeats in every column of the raw match files."""
     tables = Tables(spark, data_dir)
-    return union_all(profiling.table_profile(name, tables.source(name)) for name in PROFILED_SOURCES)
+    return union_all(
+        profiling.table_profile(name, tables.source(name)) for name in PROFILED_SOURCES
+    )
 
 
 def dq_numeric_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,9 @@ def number_in_file_order(records: DataFrame, name: str) -> DataFrame:
     return with_position(placed, list(place), name=name).drop(*place)
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A frame of a few summary rows, such as a job's report, built without running a task."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

@@ -95,11 +95,8 @@ def with_payload_fields(messages: DataFrame, fields: Mapping[str, str]) -> DataF
     # Behind a one-row generator the text is parsed once, however many fields and filters use it.
     parsed = F.explode(F.array(_bind(_only_object(fields), settled)))
     event = F.col("_event")
-    return (
-        messages.withColumn("_event", parsed)
-        .withColumns({"is_well_formed": event.isNotNull(), **{name: event[name] for name in fields}})
-        .drop("_event")
-    )
+    columns = {"is_well_formed": event.isNotNull(), **{name: event[name] for name in fields}}
+    return messages.withColumn("_event", parsed).withColumns(columns).drop("_event")
 
 
 def _only_object(fields: Mapping[str, str]) -> Column:

@@ -34,7 +34,8 @@ RECENT_EVENTS = 5
 
 def ball_messages(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Each distinct ball message with the given fields, its ``status`` and a failure ``reason``."""
-    distinct = messages.where(F.col("topic") == BALL_TOPIC).select("message_id", "payload").distinct()
+    copies = messages.where(F.col("topic") == BALL_TOPIC).groupBy("message_id")
+    distinct = copies.agg(F.max("payload").alias("payload"))
     is_incomplete = F.greatest(*[F.isnull(name) for name in REQUIRED_FIELDS])
     reason = F.when(~F.col("is_well_formed"), "malformed").when(is_incomplete, "missing_field")
     status = F.when(reason.isNull(), "pending").otherwise("failed")
@@ -60,8 +61,9 @@ class BallIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         table = partial(UpsertTable, spark, keys=["message_id"], insert_only=True)
-        self.pending = table(f"{folder}/raw_ball_events", ddl(self._COLUMNS))
-        self.failed = table(f"{folder}/failed_messages", ddl({**self._COLUMNS, "payload": "string"}))
+        schema = ddl(self._COLUMNS)
+        self.pending = table(f"{folder}/raw_ball_events", schema)
+        self.failed = table(f"{folder}/failed_messages", f"{schema}, payload string")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Parse and stamp the batch, and append the messages that are not stored yet."""
@@ -152,7 +154,8 @@ class FeedRate(StreamJob):
         self.minutes = UpsertTable(
             spark,
             f"{folder}/feed_minutes",
-            "topic string, window_start timestamp, message_count bigint, last_received_at timestamp",
+            "topic string, window_start timestamp, "
+            "message_count bigint, last_received_at timestamp",
             self._MINUTE,
         )
 

@@ -147,7 +147,8 @@ def _increments() -> dict[str, Column]:
 def _with_totals(balls: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*INNINGS_KEY).orderBy("over_number", "ball_in_over")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    return balls.withColumns({name: F.sum(step).over(so_far) for name, step in _increments().items()})
+    totals = {name: F.sum(step).over(so_far) for name, step in _increments().items()}
+    return balls.withColumns(totals)
 
 
 def _place() -> Column:

@@ -94,9 +94,8 @@ class CombinedBalls:
     def merge_live(self, live_balls: DataFrame) -> None:
         """Store, out of all live balls so far, those at positions that the history lacks."""
         history = self._store.read(f"{self._TABLE}/source=batch").select(*BALL_KEY)
-        overlap = history.join(live_balls.select("match_id").distinct(), "match_id", "left_semi")
         unknown = F.lit(None).cast("string")
-        gaps = first_copies(live_balls).join(overlap.distinct(), BALL_KEY, "left_anti")
+        gaps = first_copies(live_balls).join(history.distinct(), BALL_KEY, "left_anti")
         aligned = gaps.withColumns(
             {
                 "is_wicket": flag(F.col("is_wicket")),

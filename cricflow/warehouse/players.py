@@ -1,12 +1,11 @@
 """Players' batting and bowling figures, per match or other grain and over whole careers."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cricflow.functions.cricket import UNKNOWN, at_death, in_powerplay, run_rate, strike_rate
 from cricflow.functions.numeric import percentage, ratio, total
+from cricflow.operators.skew import skew_join
 
 # Weights of a batter's latest scores in the form index, newest first.
 FORM_WEIGHTS = (5, 4, 3, 2, 1)
@@ -100,7 +99,7 @@ def with_recent_scores(scores: DataFrame, matches: DataFrame) -> DataFrame:
         batted.desc(), F.desc("match_date"), F.desc("match_id")
     )
     is_recent = batted & (F.row_number().over(newest_first) <= len(FORM_WEIGHTS))
-    dated = scores.join(matches.select("match_id", "match_date"), "match_id", "left")
+    dated = skew_join(scores, matches.select("match_id", "match_date"), "match_id", "left")
     return dated.withColumn(
         "recent_score", F.when(is_recent, F.struct("match_date", "match_id", "score"))
     )

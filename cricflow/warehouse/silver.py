@@ -17,7 +17,7 @@ from cricflow.functions.numeric import total
 from cricflow.functions.text import iso_date, strip
 from cricflow.operators.combine import left_join_null_safe, union_all
 from cricflow.operators.selection import keep_first, keep_first_together
-from cricflow.operators.skew import split_hot_keys
+from cricflow.operators.skew import skew_join, split_hot_keys
 from cricflow.sources.schemas import EXTRAS_COLUMNS, RUNS_COLUMNS
 
 # What a missing value in the match file stands for.
@@ -90,9 +90,8 @@ def clean_balls(
     identity = [*BALL_KEY, "batter", "bowler"]
 
     def joined(rows: DataFrame) -> DataFrame:
-        return (rows if wickets is None else _with_dismissals(rows, wickets)).join(
-            match_ids, "match_id"
-        )
+        rows = rows if wickets is None else _with_dismissals(rows, wickets)
+        return skew_join(rows, match_ids, "match_id")
 
     ordinary, hot = split_hot_keys(deliveries, "match_id")
     balls = keep_first_together(joined(ordinary), identity)
@@ -114,15 +113,15 @@ def clean_balls(
 
 def clean_innings(innings: DataFrame, match_ids: DataFrame) -> DataFrame:
     """The first row of every innings of the given matches, with missing totals as zero."""
-    kept = keep_first(innings.join(match_ids, "match_id", "left_semi"), INNINGS_KEY)
+    kept = keep_first(innings, INNINGS_KEY).join(match_ids, "match_id")
     totals = ["total_runs", "total_wickets", "total_balls", *EXTRAS_COLUMNS]
     return kept.fillna(0, totals).select(*innings.columns)
 
 
 def clean_sides(match_teams: DataFrame, match_ids: DataFrame) -> DataFrame:
     """One row per match and named team, with the number of ``listings`` the file has for it."""
-    named = match_teams.where(F.isnotnull("team")).join(match_ids, "match_id", "left_semi")
-    return named.groupBy("match_id", "team").agg(F.count("*").alias("listings"))
+    named = match_teams.where(F.isnotnull("team")).groupBy("match_id", "team")
+    return skew_join(named.agg(F.count("*").alias("listings")), match_ids, "match_id")
 
 
 def extract_counts(sources: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cricflow.functions.cricket import run_rate
 from cricflow.functions.numeric import percentage, ratio, round_half_even
+from cricflow.operators.skew import skew_join
 
 # The win percentage assumed for a team without a record.
 EVEN_WIN_RATE = 50.0
@@ -51,4 +52,4 @@ def team_performance(sides: DataFrame, matches: DataFrame, innings: DataFrame) -
 def with_win_rate(frame: DataFrame, performance: DataFrame, team: str, name: str) -> DataFrame:
     """Add, as ``name``, the win percentage of the team in column ``team``."""
     rates = performance.select(F.col("team_name").alias(team), F.col("win_pct").alias(name))
-    return frame.join(rates, team, "left").fillna({name: EVEN_WIN_RATE})
+    return skew_join(frame, rates, team, "left").fillna({name: EVEN_WIN_RATE})

@@ -1,6 +1,8 @@
 """Helpers to build small inputs and to compare results with expectations."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -26,6 +28,22 @@ _ARROW_TYPES = {
 _NUMBERED_BY = ("row_id", "message_id", "request_id", "question_id", "lookup_id", "vec_id")
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def numbered_rows(table: str, rows: list[dict]) -> list[dict]:
     """Rows of a source table, numbered in order unless they bring their own id."""
     first = next(iter(SOURCE_COLUMNS[table]))

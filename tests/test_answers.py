@@ -60,7 +60,8 @@ def test_parts_are_the_records_that_a_question_calls_for(loaded_dir, parts):
         for part, (heading, content) in zip(found, expected):
             parsed = json.loads(part.part_text.removeprefix(f"{heading}: "))
             assert part.heading == heading
-            assert (parsed if isinstance(parsed, list) else [parsed]) == [*map(pytest.approx, content)]
+            listed = parsed if isinstance(parsed, list) else [parsed]
+            assert listed == [pytest.approx(record) for record in content]
 
 
 def test_offline_answers_quote_the_parts(spark, loaded_dir, parts):

@@ -8,7 +8,8 @@ from tests.support import records, source, write_folder
 
 
 def test_snapshots_by_hand(spark, tmp_path):
-    first = [ball(1, 1, over, 1, runs) for over, runs in [(0, 6), (1, 8), (4, 10), (5, 2), (7, 134)]]
+    runs_by_over = {0: 6, 1: 8, 4: 10, 5: 2, 7: 134}
+    first = [ball(1, 1, over, 1, runs) for over, runs in runs_by_over.items()]
     chase = [ball(1, 2, 9, 1, 70), ball(1, 2, 19, 1, 10)]
     folder = write_folder(tmp_path, matches=[match(1)], deliveries=first + chase)
     *setting, halfway, last = sorted(Tables(spark, folder).over_snapshots.collect())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cricflow.functions import cricket, numeric, text
 from cricflow.sources.batch import small_frame
+from tests.support import settings
 
 
 @pytest.fixture
@@ -53,11 +54,8 @@ def test_timestamps_are_utc_in_any_session_zone(spark, evaluate):
         "2026-01-05T24:00:00",
         "2026-01-05T14:03:07.1234567",
     ]
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
-    try:
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
         parsed = evaluate(text.utc_timestamp("x"), "string", values)
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert parsed == [datetime(2026, 1, 5, 14, 3, 7, 250000, UTC), None, None, None]
 
 

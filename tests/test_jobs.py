@@ -137,8 +137,9 @@ def test_retrained_models_serve_the_command_line(spark, loaded_dir, tmp_path):
 
     requests = pq.read_table(f"{folder}/prediction_requests.parquet").num_rows
     for target, column in (("win", "batting_team_win_probability"), ("score", "predicted_score")):
-        assert cli.main(["predict", target, folder, folder, "--output", f"{tmp_path}/{target}"]) == 0
-        assert len(pq.read_table(tmp_path / target)[column].drop_null()) == requests
+        output = f"{tmp_path}/{target}"
+        assert cli.main(["predict", target, folder, folder, "--output", output]) == 0
+        assert len(pq.read_table(output)[column].drop_null()) == requests
 
 
 def test_the_command_line_lists_and_runs_queries(spark, loaded_dir, capsys):

@@ -127,7 +127,8 @@ def test_the_win_model_is_the_same_when_reloaded_or_retrained(spark, tables, win
     original = win_folder.read("predictions").select(*columns)
     reloaded = win.with_probabilities(win_folder.load_model(), complete_rows(tables.match_features))
     assert_same_rows(reloaded.select(*columns), original)
-    again = win.train(tables.match_features.repartition(5), ModelFolder.scratch(spark, "win"), SMALL)
+    reordered = tables.match_features.repartition(5)
+    again = win.train(reordered, ModelFolder.scratch(spark, "win"), SMALL)
     assert_same_rows(again.select(*columns), original)
 
 
@@ -145,7 +146,8 @@ def test_easy_chases_get_better_chances_than_hard_ones(tables, win_folder):
 def test_cross_validation_tests_every_row_once(spark, tables, win_folder):
     folds = win.cross_validate(tables.match_features, win_folder, SMALL).toPandas()
     assert folds.fold.tolist() == [0, 1, 2, 3, 4]
-    assert set(folds.total_rows) == {folds.test_rows.sum()} == {win_folder.read("predictions").count()}
+    assert set(folds.total_rows) == {folds.test_rows.sum()}
+    assert folds.test_rows.sum() == win_folder.read("predictions").count()
     assert folds.mean_auc[0] == round(folds.auc.mean(), 4) > 0.80
     assert win_folder.read_report("cross_validation")["std_auc"] == round(folds.auc.std(ddof=0), 4)
 
@@ -188,7 +190,8 @@ def test_the_score_model_explains_held_out_totals(spark, tables):
 def test_nine_rows_train_no_score_model(spark, tables):
     rows = score.usable_rows(score_features(tables.match_features)).limit(9)
     assert score.train(rows, ModelFolder.scratch(spark, "score"), SMALL).isEmpty()
-    assert score.predict(None, source(spark, "prediction_requests", [{}])).first()[-4:] == (None,) * 4
+    request = source(spark, "prediction_requests", [{}])
+    assert score.predict(None, request).first()[-4:] == (None,) * 4
 
 
 def lloyd_cost(points: np.ndarray, seed: int) -> float:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cricflow.operators import ordered, selection, skew, substring
 from cricflow.operators.scaling import Scaling
 from cricflow.sources.batch import small_frame
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, records, settings
 
 
 @pytest.fixture
@@ -20,9 +20,8 @@ def rows(spark):
     keys = ["hot"] * 6 + ["a", "b", "c", "d", "z", None]
     values = [(chance.choice(keys), n, chance.randint(-3, 9)) for n in range(300)]
     chance.shuffle(values)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield small_frame(spark, [*values, ("single", 300, 1)], "key string, row_id long, value int")
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        yield small_frame(spark, [*values, ("one", 300, 1)], "key string, row_id long, value int")
 
 
 def test_running_totals_cross_range_borders(rows):
@@ -74,6 +73,21 @@ def test_hot_keys_are_split_off_without_losing_rows(spark, rows, monkeypatch):
     assert_same_rows(ordinary.union(hot), rows.dropna())
 
 
+def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, capsys):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    joined = skew.skew_join(rows, rows.groupBy("key").count(), "key").groupBy("key").max()
+    thresholds = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    }
+    with settings(spark, thresholds):
+        assert joined.toArrow().num_rows == 40_001
+        joined.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("broadcast_limit", [substring.BROADCAST_STEMS, 0])
 def test_needles_are_found_wherever_they_lie(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(substring, "BROADCAST_STEMS", broadcast_limit)

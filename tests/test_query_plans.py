@@ -5,6 +5,7 @@ import re
 import pytest
 
 from cricflow.catalog import all_queries
+from tests.support import settings
 
 
 @pytest.fixture
@@ -35,9 +36,6 @@ def test_leaderboards_are_cut_before_they_are_shuffled(plan_of):
 
 @pytest.mark.parametrize("name", ["match_features", "head_to_head", "venue_search"])
 def test_joins_stay_equi_joins_when_no_table_is_small(spark, plan_of, name):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    try:
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         plan = plan_of(name)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan)

@@ -28,8 +28,9 @@ def cheapest_by_search(cost: np.ndarray) -> float:
     def rest(bowled: tuple, previous: int) -> float:
         if sum(bowled) == 20:
             return 0.0
+        phase = PHASE_OF_OVER[sum(bowled)]
         options = [
-            cost[n, PHASE_OF_OVER[sum(bowled)]] + rest((*bowled[:n], overs + 1, *bowled[n + 1 :]), n)
+            cost[n, phase] + rest((*bowled[:n], overs + 1, *bowled[n + 1 :]), n)
             for n, overs in enumerate(bowled)
             if overs < 4 and n != previous
         ]

@@ -1,4 +1,5 @@
 import json
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -16,7 +17,8 @@ FIELDS = {"n": "int", "big": "bigint", "rate": "double", "name": "string", "out"
 
 
 def test_awkward_text_survives_csv(spark, tmp_path):
-    texts = ['a,"b"', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf", "cr\r", "\n", " é\t", "2.10"]
+    texts = ['a,"b"', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf", "cr\r", "\n"]
+    texts += [" é\t", "2.10"]
     rows = [{"result_text": text, "city": text, "result_margin": 0.1} for text in texts]
     rows += [{"venue": "#1", "result_margin": float("nan")}, {"venue": "null"}]
     path = str(tmp_path / "matches.csv")
@@ -88,7 +90,8 @@ def test_damaged_payloads_are_judged_as_a_json_parser_would(spark, chance):
 
     def damaged() -> str:
         at = chance.randrange(len(intact))
-        return intact[:at] + chance.choice(["", *'"\\,:{}[]0 e']) + intact[at + chance.randint(0, 2) :]
+        noise = chance.choice(["", *'"\\,:{}[]0 e'])
+        return intact[:at] + noise + intact[at + chance.randint(0, 2) :]
 
     def is_object(text: str) -> bool:
         try:
@@ -108,7 +111,7 @@ def test_an_event_log_is_numbered_by_line(spark, tmp_path):
 
 
 def test_kafka_records_get_distinct_ids(spark):
-    places = [(topic, part, offset) for topic in feed.TOPICS for part in (0, 1) for offset in (0, 1)]
+    places = list(product(feed.TOPICS, range(2), range(2)))
     schema = "topic string, partition int, offset long, timestamp timestamp, value binary"
     arrived = batch.small_frame(spark, [(*place, NOON, b"{}") for place in places], schema)
     messages = records(feed.kafka_messages(arrived), "message_id", "payload")

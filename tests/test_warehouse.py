@@ -3,7 +3,6 @@
 import random
 from datetime import timedelta
 
-import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -88,7 +87,8 @@ def test_every_id_of_the_star_exists_once_in_its_dimension(spark, loaded_dir, tm
     for name, (id_column, _) in facts.DIMENSION_KEYS.items():
         ids = store.read(name).toArrow()[id_column].to_pylist()
         assert len(set(ids)) == len(ids) and None not in ids
-        assert_same_rows(store.read(name), facts.with_ids(name, getattr(tables, name).repartition(3)))
+        reordered = getattr(tables, name).repartition(3)
+        assert_same_rows(store.read(name), facts.with_ids(name, reordered))
         known[name] = {None, *ids}
     for fact in ("fact_ball_events", "fact_match_results"):
         stored = store.read(fact).toArrow()
@@ -118,12 +118,14 @@ def test_ball_files_are_loaded_once_and_the_earliest_row_wins(spark, tmp_path):
     inbox, folder = tmp_path / "inbox", str(tmp_path / "warehouse")
     first = [ball(1, 1, 0, 1, row_id=5), ball(1, 1, 0, 2, row_id=6), ball(1, 1, None, 1, row_id=7)]
     write_source(inbox / "first.parquet", "deliveries", first)
-    before = dict(records(history.load_new_ball_files(spark, inbox, folder), "row_id", "ingested_at"))
+    balls = history.load_new_ball_files(spark, inbox, folder)
+    before = dict(records(balls, "row_id", "ingested_at"))
 
     write_source(inbox / "again.parquet", "deliveries", first)
     write_source(inbox / "second.parquet", "deliveries", [ball(1, 1, 0, 1, 9, row_id=2)])
     balls = history.load_new_ball_files(spark, inbox, folder)
-    assert records(balls, "row_id", "runs_batter", "status") == [(2, 9, "pending"), (6, 1, "pending")]
+    assert records(balls, "row_id", "runs_batter") == [(2, 9), (6, 1)]
+    assert set(records(balls, "source", "status")) == {("batch", "pending")}
     assert dict(records(balls, "row_id", "ingested_at"))[6] == before[6]
 
     history.load_new_ball_files(spark, inbox, folder)
