@@ -18,6 +18,7 @@ from cricflow.plans.load import load_warehouse
 from cricflow.plans.star import StarSchema
 from cricflow.plans.tables import Tables
 from cricflow.quality import checks
+from cricflow.quality.queries import feature_drift_psi
 from cricflow.retrieval.passages import PassageIndex, pages_as_documents
 from cricflow.session import build_session
 from cricflow.sources import feed
@@ -36,13 +37,15 @@ ARGUMENTS = {
     "data": {"help": "folder of source tables, each <table>.parquet or <table>.csv"},
     "warehouse": {"help": "folder of stored tables, reports and models"},
     "inbox": {"help": "folder in which Parquet files arrive"},
-    "source": {"help": "folder in which Parquet files arrive, or kafka://host:port"},
+    "source": {"help": "folder in which files arrive, or kafka://host:port"},
     "folder": {"help": "folder to save the model in"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "see the command list"},
     "model": {"choices": list(weekly.HEADLINE_METRICS)},
     "target": {"choices": ["win", "score"]},
     "job": {"choices": list(FEED_JOBS)},
     "--seed": {"type": int, "default": SEED},
+    "--if-drifted": {"action": "store_true", "help": "only if a key feature has drifted"},
+    "--lines": {"action": "store_true", "help": "the files are JSON lines of ball events"},
     "--follow": {"action": "store_true", "help": "keep running instead of ending once caught up"},
     "--win-model": {"action": "store_true", "help": "also score balls with the production model"},
 }
@@ -63,8 +66,11 @@ def daily(spark: SparkSession, data: str, warehouse: str) -> DataFrame:
     return daily_refresh(spark, data, warehouse)
 
 
-def retrain(spark: SparkSession, warehouse: str, seed: int) -> DataFrame:
+def retrain(spark: SparkSession, warehouse: str, seed: int, if_drifted: bool) -> DataFrame | None:
     """Retrain all three models and promote a good win model; resumes a stopped run."""
+    if if_drifted and feature_drift_psi(spark, warehouse).where("retrain").isEmpty():
+        log.info("No feature has drifted; the models stay as they are")
+        return None
     return weekly.weekly_retrain(spark, warehouse, Settings(seed=seed))
 
 
@@ -125,10 +131,14 @@ def live(spark: SparkSession, inbox: str, warehouse: str, win_model: bool, follo
     (job.follow if follow else job.catch_up)(feed.file_stream(spark, inbox, "live_balls"))
 
 
-def live_feed(spark: SparkSession, job: str, source: str, warehouse: str, follow: bool) -> None:
+def live_feed(
+    spark: SparkSession, job: str, source: str, warehouse: str, lines: bool, follow: bool
+) -> None:
     """Stream raw feed messages into the raw ball table, the live board or the rate monitor."""
     if source.startswith("kafka://"):
         stream = feed.kafka_stream(spark, source.removeprefix("kafka://"))
+    elif lines:
+        stream = feed.event_log_stream(spark, source)
     else:
         stream = feed.file_stream(spark, source, "feed_messages")
     chosen = FEED_JOBS[job](spark, warehouse)

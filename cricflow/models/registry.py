@@ -32,10 +32,14 @@ class ModelFolder(TableStore):
         """Save the members together with all preparation of their inputs."""
         model.write().overwrite().save(f"{self.folder}/model")
 
-    def load_model(self) -> PipelineModel:
-        """The saved model."""
+    def require_model(self) -> None:
+        """End with an error unless there is a model."""
         if not self.has_model:
             raise MissingModelError(f"No trained model in {self.folder}")
+
+    def load_model(self) -> PipelineModel:
+        """The saved model."""
+        self.require_model()
         return PipelineModel.load(f"{self.folder}/model")
 
 
@@ -43,26 +47,23 @@ class ModelRegistry:
     """The model versions under ``<warehouse>/models``."""
 
     def __init__(self, spark: SparkSession, warehouse_dir: str):
-        self._store = TableStore(spark, f"{warehouse_dir}/models")
+        self._spark = spark
+        self._folder = f"{warehouse_dir}/models"
 
     def version(self, name: str, version: str) -> ModelFolder:
         """The folder of one version, whether or not it exists yet."""
-        return ModelFolder(self._store.spark, f"{self._store.folder}/{name}/{version}")
+        return ModelFolder(self._spark, f"{self._folder}/{name}/versions/{version}")
 
     def stages(self, name: str) -> dict:
         """The model's ``production`` version, if any, and its ``archived`` ones, oldest first."""
-        if self._store.has_report(name):
-            return self._store.read_report(name)
-        return {"production": None, "archived": []}
+        return self._promotions(name).latest({"production": None, "archived": []})
 
     def promote(self, name: str, version: str) -> None:
         """Put a version into production and archive its predecessor, in one step."""
         stages = self.stages(name)
         if stages["production"] != version:
-            retired = [stages["production"]] if stages["production"] else []
-            self._store.save_report(
-                name, {"production": version, "archived": stages["archived"] + retired}
-            )
+            archived = stages["archived"] + ([stages["production"]] if stages["production"] else [])
+            self._promotions(name).append({"production": version, "archived": archived})
 
     def production(self, name: str) -> ModelFolder:
         """The version in production."""
@@ -73,8 +74,10 @@ class ModelRegistry:
 
     def latest(self, name: str) -> ModelFolder:
         """The newest version that holds a model, for models that pass no promotion gate."""
-        versions = files.list_names(self._store.spark, f"{self._store.folder}/{name}")
-        for version in reversed(versions):
+        for version in reversed(files.list_names(self._spark, f"{self._folder}/{name}/versions")):
             if self.version(name, version).has_model:
                 return self.version(name, version)
         raise MissingModelError(f"No version of {name} has been trained")
+
+    def _promotions(self, name: str) -> files.Journal:
+        return files.Journal(self._spark, f"{self._folder}/{name}/promotions")

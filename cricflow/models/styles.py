@@ -7,7 +7,7 @@ from itertools import permutations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cricflow.functions.numeric import round_half_even
@@ -88,19 +88,7 @@ def train(features: DataFrame, folder: ModelFolder, seed: int = SEED) -> DataFra
     centres, inertia = _best_centres(points, seed) if count else ([[0.0] * len(_Z_COLUMNS)], None)
     log.info("Sum of squared distances to the centres: %s", inertia)
 
-    cluster = _nearest(centres)
-    clusters = folder.replace(
-        "player_clusters",
-        points.select(
-            "player_name",
-            "team_name",
-            cluster.alias("cluster_id"),
-            F.lit(list(STYLES))[cluster].alias("cluster_label"),
-            "pca_x",
-            "pca_y",
-            *BATTING_FEATURES,
-        ),
-    )
+    clusters = folder.replace("player_clusters", _with_styles(points, centres))
     model = {"features": STYLE_FEATURES, "centres": centres, **asdict(style_map)}
     folder.save_report("model", model)
     folder.save_report("cluster_summary", [row.asDict() for row in summarise(clusters).collect()])
@@ -109,6 +97,14 @@ def train(features: DataFrame, folder: ModelFolder, seed: int = SEED) -> DataFra
     return clusters
 
 
+def predict(folder: ModelFolder, features: DataFrame) -> DataFrame:
+    """The style and place on the map of any players, by the saved centres and projection."""
+    folder.require_model()
+    model = folder.read_report("model")
+    style_map = StyleMap(Scaling(**model["scaling"]), model["directions"])
+    return _with_styles(style_map.place(features), model["centres"])
+
+
 def summarise(clusters: DataFrame) -> DataFrame:
     """Each style's size, mean batting figures and first few names; no rows without players."""
     styles = [] if clusters.isEmpty() else enumerate(STYLES)
@@ -155,11 +151,15 @@ def _best_centres(points: DataFrame, seed: int) -> tuple[list[list[float]], floa
     return list(max(permutations(centres), key=resemblance)), cost
 
 
-def _nearest(centres: list[list[float]]) -> Column:
+def _with_styles(points: DataFrame, centres: list[list[float]]) -> DataFrame:
     distances = F.array(
         *[
             sum((F.col(name) - value) ** 2 for name, value in zip(_Z_COLUMNS, centre))
             for centre in centres
         ]
     )
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    label = F.lit(list(STYLES))[F.col("cluster_id")].alias("cluster_label")
+    return points.withColumn("cluster_id", nearest).select(
+        "player_name", "team_name", "cluster_id", label, "pca_x", "pca_y", *BATTING_FEATURES
+    )

@@ -1,6 +1,8 @@
 """Pick the first rows of a table or of each of its groups."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,8 +34,8 @@ def keep_first_together(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     later windows and aggregates on that key need no shuffle of their own.
     """
     in_order = Window.partitionBy(keys[0]).orderBy(*keys[1:], "row_id")
-    rest = F.struct(*keys[1:])
-    is_copy = rest.eqNullSafe(F.lag(rest).over(in_order))
+    repeats = [F.col(key).eqNullSafe(F.lag(key).over(in_order)) for key in keys[1:]]
+    is_copy = reduce(and_, repeats, F.row_number().over(in_order) > 1)
     return frame.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
 
 

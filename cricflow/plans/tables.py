@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cricflow.features import overs
 from cricflow.features import players as player_inputs
+from cricflow.operators.skew import skew_join
 from cricflow.session import checkpoint, in_parallel
 from cricflow.sources.batch import read_source
 from cricflow.sources.store import TableStore
@@ -74,6 +75,13 @@ class Tables:
             return self.silver_deliveries
         return silver.clean_balls(self.source("deliveries"), self.match_ids)
 
+    @_table
+    def balls_with_copies(self) -> DataFrame:
+        """Balls for readers that only ask who played; copies change nothing there and may stay."""
+        if self.store.has("silver_deliveries"):
+            return self.silver_deliveries
+        return skew_join(self.source("deliveries"), self.match_ids, "match_id")
+
     @_table
     def silver_matches(self) -> DataFrame:
         """Cleaned matches."""
@@ -102,7 +110,7 @@ class Tables:
     @_table
     def dim_players(self) -> DataFrame:
         """The player dimension."""
-        return dimensions.players(self.balls)
+        return dimensions.players(self.balls_with_copies)
 
     @_table
     def dim_venues(self) -> DataFrame:

@@ -27,7 +27,7 @@ def question_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which teams and batters each question names."""
     tables = Tables(spark, data_dir)
     asked = tables.source("questions")
-    batters = tables.balls.select(F.col("batter").alias("player_name")).distinct()
+    batters = tables.balls_with_copies.select(F.col("batter").alias("player_name")).distinct()
     named = questions.mentions(questions.distinct_texts(asked), tables.dim_teams, batters)
     return questions.for_each_question(asked, named)
 

@@ -5,9 +5,9 @@ WITH texts AS MATERIALIZED (
     SELECT 'team' AS entity_type, team_name AS entity_name, lower(team_name) AS needle
     FROM dim_teams
     UNION ALL
-    SELECT 'player', player_name, piece
+    SELECT 'player', player_name, lower(piece)
     FROM (SELECT player_name,
-                 unnest(regexp_split_to_array(lower(player_name), '[\t-\r\x85\pZ]+')) AS piece
+                 unnest(regexp_split_to_array(player_name, '[\t-\r\x85\pZ]+')) AS piece
           FROM batting_milestones)
     WHERE length(piece) > 2
 )

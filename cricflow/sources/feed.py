@@ -38,6 +38,16 @@ def file_stream(
     return reader.parquet(re.sub(r"([^/]+)/*\Z", r"{\1}", str(path)))
 
 
+def event_log_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the JSON-lines files of ball events that arrive in a folder, as feed messages.
+
+    A line's id is its hash, so a line that is delivered again is the same message.
+    """
+    return spark.readStream.text(str(folder)).select(
+        F.xxhash64("value").alias("message_id"), *_line_as_message()
+    )
+
+
 def kafka_stream(spark: SparkSession, servers: str) -> DataFrame:
     """Stream the feed's topics as feed messages; needs Spark's Kafka connector."""
     options = {
@@ -62,11 +72,7 @@ def kafka_messages(records: DataFrame) -> DataFrame:
 
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     """JSON-lines files of ball events as feed messages, numbered in file order."""
-    lines = spark.read.text(path).select(
-        F.lit(BALL_TOPIC).alias("topic"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("payload"),
-    )
+    lines = spark.read.text(path).select(*_line_as_message())
     return number_in_file_order(lines, "message_id").select(*SOURCE_COLUMNS["feed_messages"])
 
 
@@ -99,15 +105,21 @@ def with_payload_fields(messages: DataFrame, fields: Mapping[str, str]) -> DataF
     return messages.withColumn("_event", parsed).withColumns(columns).drop("_event")
 
 
+def _line_as_message() -> list[Column]:
+    return [
+        F.lit(BALL_TOPIC).alias("topic"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("payload"),
+    ]
+
+
 def _only_object(fields: Mapping[str, str]) -> Column:
     """The payload's fields, or null unless it is one JSON object that reads without any error."""
     # Spark stops reading after the first JSON value. Followed by a seal inside a list, a payload
     # with anything after its object no longer parses as these two elements.
-    seal = F.xxhash64("payload")
-    sealed = F.concat(
-        F.lit('{"parts":['), "payload", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")
-    )
-    schema = f"parts array<struct<{ddl(fields)}, _seal bigint>>, unreadable string"
+    seal = F.hex(F.xxhash64("payload"))
+    sealed = F.concat(F.lit('{"parts":['), "payload", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    schema = f"parts array<struct<{ddl(fields)}, _seal string>>, unreadable string"
 
     def first_part(parsed: Column) -> Column:
         parts = parsed["parts"]

@@ -2,12 +2,13 @@
 
 import json
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -42,11 +43,13 @@ def write_json(spark: SparkSession, path: str, document: dict | list) -> None:
     finally:
         stream.close()
 
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    overwrite[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(draft, hadoop.Path(path), overwrite)
+    _, target = _locate(spark, path)
+    if file_system.exists(target) or not file_system.rename(draft, target):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, target, overwrite)
 
 
 def read_json(spark: SparkSession, path: str) -> dict | list:
@@ -57,3 +60,38 @@ def read_json(spark: SparkSession, path: str) -> dict | list:
         return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
+
+
+class Journal:
+    """The successive states of something, as numbered JSON documents with a single writer.
+
+    Few file systems replace a file in one step. Nothing is replaced here, so a stop at any
+    moment leaves either the old state or the new one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self.folder = folder
+
+    def latest(self, default: dict | list) -> dict | list:
+        """The newest state, or ``default`` before the first."""
+        length = self._length()
+        return read_json(self._spark, self._path(length - 1)) if length else default
+
+    def append(self, state: dict | list) -> None:
+        """Make ``state`` the newest."""
+        write_json(self._spark, self._path(self._length()), state)
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:012d}.json"
+
+    def _length(self) -> int:
+        """Found by bisection, since listing would slow down with every state ever written."""
+
+        def is_free(number: int) -> bool:
+            return not exists(self._spark, self._path(number))
+
+        limit = 0
+        while not is_free(limit):
+            limit = 2 * limit + 1
+        return bisect_left(range(limit), True, lo=(limit + 1) // 2, key=is_free)

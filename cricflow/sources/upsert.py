@@ -1,7 +1,7 @@
 """A keyed Parquet sink for ``foreachBatch`` and other repeated merges.
 
-A merge writes only the rows it changes, to a new folder, and then publishes that folder with a
-marker file. Readers take the newest published version of each key. So a stopped merge is
+A merge writes only the rows it changes, to a new folder, and then adds that folder to the table's
+published list. Readers take the newest published version of each key. So a stopped merge is
 invisible, a replayed batch is skipped, and a batch costs what it touches, not the whole table.
 One job writes to a table at a time.
 """
@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 from cricflow.operators.combine import union_all
 from cricflow.operators.selection import keep_first
 from cricflow.session import checkpoint, split_hot_join_keys
-from cricflow.sources import files
 from cricflow.sources.batch import small_frame
+from cricflow.sources.files import Journal
 
 # After this many versions their folders are rewritten as one, and likewise after this many such
 # rewrites, so the number of folders to read grows with the logarithm of the number of batches.
@@ -29,11 +29,11 @@ _DELETED = "_deleted"
 
 
 class _Folder(NamedTuple):
-    """A published folder, holding the changes of versions ``first`` to ``last``."""
+    """A folder of changes up to ``version``, whose rows have been through so many ``rewrites``."""
 
-    first: int
-    last: int
     name: str
+    version: int
+    rewrites: int
 
 
 class UpsertTable:
@@ -59,12 +59,13 @@ class UpsertTable:
         self.keys = list(keys)
         self.columns = list(schema.names)
         self._insert_only = insert_only
+        self._published = Journal(spark, f"{path}/published")
         self._stored_schema = schema.toNullable().add(_VERSION, "long").add(_DELETED, "boolean")
 
     @property
     def version(self) -> int:
         """The newest published version, or -1 before the first."""
-        return max((folder.last for folder in self._folders()), default=-1)
+        return max((folder.version for folder in self._folders()), default=-1)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those equal to a row of ``matching`` in its key columns."""
@@ -81,7 +82,7 @@ class UpsertTable:
 
     def changes_after(self, version: int) -> DataFrame:
         """The rows that versions after ``version`` wrote; a key may come more than once."""
-        rows = self._scan([folder for folder in self._folders() if folder.last > version])
+        rows = self._scan([folder for folder in self._folders() if folder.version > version])
         return rows.where((F.col(_VERSION) > version) & ~F.col(_DELETED)).select(*self.columns)
 
     def insert_new(self, rows: DataFrame, version: int | None = None) -> None:
@@ -123,41 +124,32 @@ class UpsertTable:
     def _write(
         self, rows: DataFrame, changes: Callable[[DataFrame], DataFrame], version: int | None
     ) -> None:
-        current = self.version
+        folders = self._folders()
+        current = folders[-1].version if folders else -1
         version = current + 1 if version is None else version
         if version <= current:
             return
         rows = rows.select(*self.columns)
-        if current >= 0:
+        if folders:
             rows = changes(checkpoint(rows))
         if _DELETED not in rows.columns:
             rows = rows.withColumn(_DELETED, F.lit(False))
-        self._publish(rows.withColumn(_VERSION, F.lit(version).cast("long")), version, version)
-
-        span = 1
-        while (version + 1) % (span * FOLDERS_PER_REWRITE) == 0:
-            span *= FOLDERS_PER_REWRITE
-        if span > 1:
-            recent = self._scan([f for f in self._folders() if f.first > version - span])
-            rewritten = self._newest(recent).repartitionByRange(*self.keys)
-            self._publish(rewritten, version - span + 1, version)
-
-    def _publish(self, rows: DataFrame, first: int, last: int) -> None:
-        name = f"{first:012d}-{last:012d}-{uuid.uuid4().hex}"
+        folders.append(self._save(rows.withColumn(_VERSION, F.lit(version).cast("long")), version))
+
+        count = FOLDERS_PER_REWRITE
+        while len(folders) >= count and folders[-count].rewrites == folders[-1].rewrites:
+            merged = self._newest(self._scan(folders[-count:])).repartitionByRange(*self.keys)
+            folders[-count:] = [self._save(merged, version, folders[-1].rewrites + 1)]
+        self._published.append([folder._asdict() for folder in folders])
+
+    def _save(self, rows: DataFrame, version: int, rewrites: int = 0) -> _Folder:
+        name = f"{version:012d}-{uuid.uuid4().hex}"
         rows.sortWithinPartitions(*self.keys).write.parquet(f"{self.path}/data/{name}")
-        files.touch(self.spark, f"{self.path}/published/{name}")
+        return _Folder(name, version, rewrites)
 
     def _folders(self) -> list[_Folder]:
-        """The published folders, oldest first, without those that a rewrite covers."""
-        published = [
-            _Folder(*map(int, name.split("-")[:2]), name)
-            for name in files.list_names(self.spark, f"{self.path}/published")
-        ]
-        current = []
-        for folder in sorted(published, key=lambda folder: (folder.first, -folder.last)):
-            if not current or folder.last > current[-1].last:
-                current.append(folder)
-        return current
+        """The published folders, oldest first."""
+        return [_Folder(**folder) for folder in self._published.latest([])]
 
     def _scan(self, folders: list[_Folder]) -> DataFrame:
         if not folders:

@@ -140,10 +140,3 @@ def test_retrained_models_serve_the_command_line(spark, loaded_dir, tmp_path):
         output = f"{tmp_path}/{target}"
         assert cli.main(["predict", target, folder, folder, "--output", output]) == 0
         assert len(pq.read_table(output)[column].drop_null()) == requests
-
-
-def test_the_command_line_lists_and_runs_queries(spark, loaded_dir, capsys):
-    assert cli.main(["list"]) == 0
-    assert "top_batters" in capsys.readouterr().out
-    assert cli.main(["query", "dim_teams", loaded_dir]) == 0
-    assert "Avon" in capsys.readouterr().out

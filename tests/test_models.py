@@ -215,6 +215,7 @@ def test_styles_match_local_k_means_and_singular_vectors(spark, tables):
     assert cost <= 1.1 * min(lloyd_cost(points, seed) for seed in range(10))
     assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == labels).mean() >= 0.98
     assert folder.read_report("metrics")["inertia"] == approx(cost)
+    assert_same_rows(styles.predict(folder, tables.player_features), folder.read("player_clusters"))
 
     for axis, direction in zip(("pca_x", "pca_y"), np.linalg.svd(points).Vh):
         sign = np.sign(direction[np.abs(direction).argmax()])

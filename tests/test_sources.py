@@ -127,6 +127,13 @@ def test_a_report_replaces_the_one_before(spark, tmp_path):
     assert files.list_names(spark, f"{tmp_path}/reports") == ["outcome.json"]
 
 
+def test_a_journal_finds_its_newest_state_at_any_length(spark, tmp_path):
+    journal = files.Journal(spark, str(tmp_path))
+    for number in range(20):
+        assert journal.latest([-1]) == [number - 1]
+        journal.append([number])
+
+
 def test_a_half_written_table_counts_as_missing(spark, tmp_path):
     (tmp_path / "dim_teams" / "_temporary").mkdir(parents=True)
     with pytest.raises(MissingTableError):

@@ -12,8 +12,8 @@ from cricflow.models import win
 from cricflow.models.registry import ModelFolder
 from cricflow.models.training import Settings
 from cricflow.plans.tables import Tables
-from cricflow.sources import files
 from cricflow.sources.feed import file_stream
+from cricflow.sources.files import Journal
 from cricflow.streaming import balls, messages
 from tests.awkward import ball
 from tests.support import assert_same_rows, defined_rows, records, source, write_source
@@ -30,15 +30,15 @@ def deliver_shuffled(data_dir: str, table: str, inbox) -> None:
 
 def run_with_a_stop(make_job, stream, last_table: str, monkeypatch):
     """Stop the job just before its second batch publishes a table, then resume with a new one."""
-    touch = files.touch
+    publish = Journal.append
 
-    def touch_or_stop(spark, path):
-        if f"/{last_table}/published/{1:012d}" in path:
+    def publish_or_stop(journal, folders):
+        if journal.folder.endswith(f"/{last_table}/published") and folders[-1]["version"] == 1:
             raise InterruptedError
-        touch(spark, path)
+        publish(journal, folders)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(files, "touch", touch_or_stop)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupt"):
+        patch.setattr(Journal, "append", publish_or_stop)
         make_job().catch_up(stream)
     job = make_job()
     job.catch_up(stream)

@@ -41,7 +41,7 @@ def test_a_stopped_merge_leaves_the_table_as_it_was(spark, table, monkeypatch):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "touch", stop)
+        patch.setattr(files, "write_json", stop)
         table.merge(batch, add_up)
     assert records(table.read()) == [(1, "a", 1)]
     table.merge(batch, add_up)
