@@ -1,8 +1,6 @@
 """Pick the first rows of a table or of each of its groups."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,18 +25,6 @@ def keep_first(frame: DataFrame, keys: Sequence[str], order: Ordering = ("row_id
     return top_per_group(frame, keys, order, 1, "_place").drop("_place")
 
 
-def keep_first_together(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``keep_first`` that shuffles by the leading key alone, which therefore must not be hot.
-
-    It sorts once instead of twice and leaves the rows of a leading key together and in order, so
-    later windows and aggregates on that key need no shuffle of their own.
-    """
-    in_order = Window.partitionBy(keys[0]).orderBy(*keys[1:], "row_id")
-    repeats = [F.col(key).eqNullSafe(F.lag(key).over(in_order)) for key in keys[1:]]
-    is_copy = reduce(and_, repeats, F.row_number().over(in_order) > 1)
-    return frame.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
-
-
 def top_rows(frame: DataFrame, order: Ordering, count: int) -> DataFrame:
     """The first ``count`` rows, with their ``position`` from 1 as the first column.
 

@@ -70,7 +70,7 @@ class Tables:
 
     @_table
     def balls(self) -> DataFrame:
-        """Cleaned balls for readers that need no dismissals, and so no join to find them."""
+        """Cleaned balls for readers that need no dismissals."""
         if self.store.has("silver_deliveries"):
             return self.silver_deliveries
         return silver.clean_balls(self.source("deliveries"), self.match_ids)

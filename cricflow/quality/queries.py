@@ -19,7 +19,7 @@ KEY_NUMBERS = {
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the eleven warehouse checks, which is also saved as JSON."""
     tables = Tables(spark, data_dir)
-    # No check looks at dismissals, so the balls go without the join that finds them.
+    # No check looks at dismissals, so the balls go without them.
     checked = {
         name: tables.balls if name == "silver_deliveries" else getattr(tables, name)
         for name in checks.COUNTED_TABLES

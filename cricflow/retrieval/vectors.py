@@ -37,10 +37,11 @@ _TRIAL_DEPTH = 10
 
 def usable(rows: DataFrame, dimensions: int) -> DataFrame:
     """The rows whose embedding has a direction: the right length, finite, and not all zero."""
-    # Sorting puts nulls first and NaN last, so the two ends vouch for every entry.
-    ends = [F.try_element_at(F.sort_array("embedding"), F.lit(at)) for at in (1, -1)]
-    magnitude = F.abs(ends[0]).cast("double") + F.abs(ends[1])
-    return rows.where((F.size("embedding") == dimensions) & is_finite(magnitude) & (magnitude > 0))
+    # Looking for NaN gives null, not false, where an entry is null.
+    all_numbers = ~F.array_contains("embedding", F.lit(float("nan")).cast("float"))
+    magnitude = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    has_direction = all_numbers & is_finite(magnitude) & (magnitude > 0)
+    return rows.where((F.size("embedding") == dimensions) & has_direction)
 
 
 def nearest(queries: DataFrame, vectors: DataFrame, count: int = NEIGHBOURS) -> DataFrame:

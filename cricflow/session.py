@@ -12,18 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-SPLIT_HOT_JOIN_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
+# What the jobs ask of any session, unless it has a value of its own.
+SQL_DEFAULTS = {
+    # Split a hot join key even where that costs a following aggregate a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A ball compresses to under ten bytes, so a megabyte of them is worth a task.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Jobs and micro-batches repeat the same stages; this lets them share the compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    SPLIT_HOT_JOIN_KEYS: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Jobs and micro-batches repeat the same stages; these let them share the compiled code.
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
@@ -33,17 +39,16 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     builder = SparkSession.builder.appName("cricflow")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
-
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_defaults(spark)
+    return spark
 
-def split_hot_join_keys(spark: SparkSession) -> None:
-    """Have Spark split a hot join key even when an aggregate on that key follows the join.
 
-    By default Spark prefers saving the aggregate's shuffle, which leaves a hot match or team in
-    one task. A value that the session sets explicitly is kept.
-    """
-    if spark.conf.get(SPLIT_HOT_JOIN_KEYS, None) is None:
-        spark.conf.set(SPLIT_HOT_JOIN_KEYS, "true")
+def apply_defaults(spark: SparkSession) -> None:
+    """Give the session those of ``SQL_DEFAULTS`` that it does not set itself."""
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cricflow.operators.ordered import with_position
-from cricflow.session import checkpoint, scratch_folder, split_hot_join_keys
+from cricflow.session import apply_defaults, checkpoint, scratch_folder
 from cricflow.sources import files
 from cricflow.sources.schemas import SOURCE_COLUMNS, ddl
 
@@ -35,7 +35,7 @@ class SourceError(RuntimeError):
 
 def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read ``<table>.parquet`` from the folder, or else ``<table>.csv``; each may be a folder."""
-    split_hot_join_keys(spark)
+    apply_defaults(spark)
     parquet, csv = f"{folder}/{table}.parquet", f"{folder}/{table}.csv"
     if files.exists(spark, parquet):
         return spark.read.schema(ddl(SOURCE_COLUMNS[table])).parquet(parquet)
@@ -49,7 +49,7 @@ def read_checked_source(spark: SparkSession, folder: str, table: str) -> DataFra
     parquet = f"{folder}/{table}.parquet"
     if not files.exists(spark, parquet):
         return read_source(spark, folder, table)
-    split_hot_join_keys(spark)
+    apply_defaults(spark)
     schema = _schema_for_header(table, spark.read.parquet(parquet).columns)
     return _as_declared(spark.read.schema(schema).parquet(parquet), table)
 

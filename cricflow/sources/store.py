@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cricflow.session import in_parallel, scratch_folder, split_hot_join_keys
+from cricflow.session import apply_defaults, in_parallel, scratch_folder
 from cricflow.sources import files
 
 
@@ -17,7 +17,7 @@ class TableStore:
     """Tables live in ``<folder>/<name>`` and reports in ``<folder>/reports/<name>.json``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        split_hot_join_keys(spark)
+        apply_defaults(spark)
         self.spark = spark
         self.folder = str(folder)
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from cricflow.operators.combine import union_all
 from cricflow.operators.selection import keep_first
-from cricflow.session import checkpoint, split_hot_join_keys
+from cricflow.session import apply_defaults, checkpoint
 from cricflow.sources.batch import small_frame
 from cricflow.sources.files import Journal
 
@@ -52,7 +52,7 @@ class UpsertTable:
         keys: Sequence[str],
         insert_only: bool = False,
     ):
-        split_hot_join_keys(spark)
+        apply_defaults(spark)
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.spark = spark
         self.path = path
@@ -104,7 +104,7 @@ class UpsertTable:
         def changed(rows: DataFrame) -> DataFrame:
             stored = checkpoint(self.read(rows.select(*self.keys)))
             rivals = stored.unionByName(rows.join(stored, self.keys, "left_semi"))
-            revised = combine(rivals).select(*self.columns).subtract(stored)
+            revised = self._unlike(combine(rivals), stored)
             return revised.unionByName(rows.join(stored, self.keys, "left_anti"))
 
         self._write(combine(rows), changed, version)
@@ -117,10 +117,15 @@ class UpsertTable:
         def changed(rows: DataFrame) -> DataFrame:
             stored = checkpoint(self.read(groups))
             gone = stored.join(rows, self.keys, "left_anti").withColumn(_DELETED, F.lit(True))
-            return union_all([rows.subtract(stored).withColumn(_DELETED, F.lit(False)), gone])
+            return union_all([self._unlike(rows, stored).withColumn(_DELETED, F.lit(False)), gone])
 
         self._write(rows, changed, version)
 
+    def _unlike(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """The rows that are not stored already just as they are."""
+        whole = F.struct(*self.columns).alias("row")
+        return rows.select(whole).join(stored.select(whole), "row", "left_anti").select("row.*")
+
     def _write(
         self, rows: DataFrame, changes: Callable[[DataFrame], DataFrame], version: int | None
     ) -> None:

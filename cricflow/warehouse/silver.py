@@ -1,8 +1,10 @@
 """Cleaning: men's matches only, one row per thing, with defaults for what is missing."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cricflow.functions.cricket import (
@@ -16,7 +18,7 @@ from cricflow.functions.cricket import (
 from cricflow.functions.numeric import total
 from cricflow.functions.text import iso_date, strip
 from cricflow.operators.combine import left_join_null_safe, union_all
-from cricflow.operators.selection import keep_first, keep_first_together
+from cricflow.operators.selection import keep_first
 from cricflow.operators.skew import skew_join, split_hot_keys
 from cricflow.sources.schemas import EXTRAS_COLUMNS, RUNS_COLUMNS
 
@@ -34,7 +36,14 @@ MATCH_DEFAULTS = {
 
 BALL_NAME_COLUMNS = ["batting_team", "batter", "bowler", "non_striker"]
 
-_DISMISSAL_COLUMNS = ["is_wicket", "wicket_kind", "wicket_player_out", "wicket_fielders"]
+# Rows at one position are copies of one ball if they also agree in these.
+_PLAYERS = ("batter", "bowler")
+
+_DISMISSAL_NAMES = {
+    "kind": "wicket_kind",
+    "player_out": "wicket_player_out",
+    "fielders": "wicket_fielders",
+}
 
 
 def is_mens_match() -> Column:
@@ -82,21 +91,21 @@ def clean_balls(
     With ``wickets``, each ball also gets the first dismissal recorded at its position.
     ``repairs`` receives the numbers of capped runs and of overs out of range.
 
-    An ordinary match ends up in one partition, where most later steps want it. A match with too
-    many rows for that sheds its copies in the map tasks and is spread out by ball.
+    An ordinary match's balls and dismissals go to one partition, where most later steps want
+    them. A match with too many rows for that sheds its copies in the map tasks and is spread out.
     """
     counts = RUNS_COLUMNS + EXTRAS_COLUMNS
-    columns = ["row_id", *BALL_KEY, *BALL_NAME_COLUMNS, *counts]
-    identity = [*BALL_KEY, "batter", "bowler"]
-
-    def joined(rows: DataFrame) -> DataFrame:
-        rows = rows if wickets is None else _with_dismissals(rows, wickets)
-        return skew_join(rows, match_ids, "match_id")
-
-    ordinary, hot = split_hot_keys(deliveries, "match_id")
-    balls = keep_first_together(joined(ordinary), identity)
+    rows = deliveries.select("row_id", *BALL_KEY, *BALL_NAME_COLUMNS, *counts)
+    rows = rows.withColumn("is_wicket", F.lit(0))
+    if wickets is not None:
+        details = [F.col(name).alias(new) for name, new in _DISMISSAL_NAMES.items()]
+        dismissals = wickets.select("row_id", *BALL_KEY, F.lit(1).alias("is_wicket"), *details)
+        rows = union_all([rows, dismissals])
+
+    ordinary, hot = split_hot_keys(rows, "match_id")
+    balls = _settle_by_match(ordinary.join(match_ids, "match_id"))
     if hot is not None:
-        balls = balls.unionByName(joined(keep_first(hot, identity)))
+        balls = balls.unionByName(skew_join(_settle_by_ball(hot), match_ids, "match_id"))
     if repairs is not None:
         in_range = F.col("over_number").between(0, OVERS_PER_INNINGS - 1)
         balls = balls.observe(
@@ -104,11 +113,9 @@ def clean_balls(
             F.count_if(F.col("runs_batter") > MOST_RUNS_OFF_THE_BAT).alias("runs_capped"),
             F.count_if(~in_range).alias("overs_out_of_range"),
         )
-    return (
-        balls.select(*columns, *([] if wickets is None else _DISMISSAL_COLUMNS))
-        .fillna(0, counts)
-        .withColumn("runs_batter", F.least("runs_batter", F.lit(MOST_RUNS_OFF_THE_BAT)))
-    )
+    columns = [name for name in rows.columns if wickets is not None or name != "is_wicket"]
+    capped = F.least("runs_batter", F.lit(MOST_RUNS_OFF_THE_BAT))
+    return balls.select(*columns).fillna(0, counts).withColumn("runs_batter", capped)
 
 
 def clean_innings(innings: DataFrame, match_ids: DataFrame) -> DataFrame:
@@ -143,10 +150,30 @@ def extract_counts(sources: Mapping[str, DataFrame]) -> DataFrame:
     return counts.withColumn("dropped_rows", F.col("raw_rows") - F.col("male_rows"))
 
 
-def _with_dismissals(balls: DataFrame, wickets: DataFrame) -> DataFrame:
-    dismissals = (
-        keep_first(wickets, BALL_KEY)
-        .select(*BALL_KEY, F.lit(1), "kind", "player_out", "fielders")
-        .toDF(*BALL_KEY, *_DISMISSAL_COLUMNS)
-    )
+def _dismissal_columns(rows: DataFrame) -> list[str]:
+    return [name for name in ("is_wicket", *_DISMISSAL_NAMES.values()) if name in rows.columns]
+
+
+def _settle_by_match(rows: DataFrame) -> DataFrame:
+    """From mixed balls and dismissals, first copies with their dismissal, in one shuffle and sort.
+
+    At each position the dismissals sort first, and every ball's copies follow that ball.
+    """
+    at_position = Window.partitionBy(*BALL_KEY).orderBy(F.desc("is_wicket"), *_PLAYERS, "row_id")
+    so_far = at_position.rowsBetween(Window.unboundedPreceding, 0)
+    repeats = [
+        F.col(name).eqNullSafe(F.lag(name).over(at_position)) for name in ("is_wicket", *_PLAYERS)
+    ]
+    settled = {
+        "_kept": (F.col("is_wicket") == 0) & ~reduce(and_, repeats),
+        **{name: F.first(name).over(so_far) for name in _dismissal_columns(rows)},
+    }
+    return rows.repartition("match_id").withColumns(settled).where("_kept").drop("_kept")
+
+
+def _settle_by_ball(rows: DataFrame) -> DataFrame:
+    """The same as ``_settle_by_match``, without bringing a match or a position into one task."""
+    details = _dismissal_columns(rows)
+    balls = keep_first(rows.where("is_wicket = 0").drop(*details), [*BALL_KEY, *_PLAYERS])
+    dismissals = keep_first(rows.where("is_wicket = 1"), BALL_KEY).select(*BALL_KEY, *details)
     return left_join_null_safe(balls, dismissals, BALL_KEY).fillna({"is_wicket": 0})

@@ -56,12 +56,11 @@ def test_totals_before_a_day_leave_that_day_out(spark):
     assert records(totals) == expected
 
 
-def test_both_ways_to_keep_first_rows_agree(rows):
+def test_the_first_row_is_kept_also_for_null_keys(rows):
     with_nulls = rows.withColumn("value", F.nullif("value", F.lit(0)))
-    together = selection.keep_first_together(with_nulls, ["key", "value"])
+    kept = selection.keep_first(with_nulls, ["key", "value"])
     firsts = with_nulls.groupBy("key", "value").agg(F.min("row_id").alias("row_id"))
-    assert_same_rows(together, firsts.select(*rows.columns))
-    assert_same_rows(together, selection.keep_first(with_nulls, ["key", "value"]))
+    assert_same_rows(kept, firsts.select(*rows.columns))
 
 
 def test_hot_keys_are_split_off_without_losing_rows(spark, rows, monkeypatch):

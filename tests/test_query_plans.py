@@ -24,9 +24,11 @@ def test_scans_read_only_what_is_needed(plan_of):
     assert columns == ["row_id", "match_id", "gender", "venue", "toss_winner", "winner"]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 @pytest.mark.parametrize("name", ["over_snapshots", "ball_progression"])
-def test_cleaning_and_windows_share_one_shuffle_of_the_balls(plan_of, name):
-    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(name))
+def test_cleaning_and_windows_share_one_shuffle_of_the_balls(spark, plan_of, name, broadcast_limit):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(name))
     assert sum(bool(re.search(r"\b(runs_total|runs|sum)#", columns)) for columns in shuffled) == 1
 
 
