@@ -14,6 +14,20 @@ def stats_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def player_stat_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full batting and bowling career for each player request."""
+    tables = Tables(spark, data_dir)
+    batting, bowling = tables.careers()
+    return search.whole_records(tables.source("stat_lookups"), "player", bat=batting, bowl=bowling)
+
+
+def team_stat_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full record for each team request."""
+    tables = Tables(spark, data_dir)
+    lookups = tables.source("stat_lookups")
+    return search.whole_records(lookups, "team", record=tables.agg_team_performance)
+
+
 def venue_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grounds that each request could mean."""
     tables = Tables(spark, data_dir)

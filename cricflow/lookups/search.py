@@ -65,6 +65,32 @@ def first_records(
     return answered.select("lookup_id", "section", "record.*")
 
 
+def whole_records(lookups: DataFrame, kind: str, **tables: DataFrame) -> DataFrame:
+    """For each request of a kind, the whole first row that fits in each of the given tables.
+
+    A row's columns are prefixed with its table's keyword, and are null if no name fits.
+    """
+    name = f"{kind}_name"
+    requests = lookups.where(F.col("kind") == kind).withColumn("needle", ascii_lower("term"))
+    records = checkpoint(
+        union_all(
+            table.select(F.col(name).alias("name"), F.struct(*table.columns).alias(prefix))
+            for prefix, table in tables.items()
+        )
+    )
+    firsts = [
+        F.min_by(prefix, F.when(F.isnotnull(prefix), F.col("name"))).alias(prefix)
+        for prefix in tables
+    ]
+    answers = fitting_names(records, requests).join(records, "name").groupBy("needle").agg(*firsts)
+    columns = [
+        F.col(prefix)[column].alias(f"{prefix}_{column}")
+        for prefix, table in tables.items()
+        for column in table.columns
+    ]
+    return skew_join(requests, answers, "needle", "left").select("lookup_id", *columns)
+
+
 def search_venues(lookups: DataFrame, venues: DataFrame) -> DataFrame:
     """For each ground request, all grounds that fit; without a term, the ten busiest."""
     requests = lookups.where(F.col("kind") == "venue").select(

@@ -6,7 +6,6 @@ application has none for the data.
 """
 
 import logging
-from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
@@ -22,10 +21,13 @@ from cricflow.models.registry import MissingModelError, ModelFolder
 from cricflow.models.training import SEED, Settings, complete_rows, fingerprint
 from cricflow.operators.scaling import Scaling
 from cricflow.plans.tables import Tables
-from cricflow.session import checkpoint, shared_folder
+from cricflow.session import checkpoint, scratch_folder, shared_folder
+from cricflow.sources.files import Journal
 
 log = logging.getLogger(__name__)
 
+_TRAINERS = {"win": win.train, "score": score.train}
+
 
 def scaled_win_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The win model's complete training rows as standard scores; the scaling is saved."""
@@ -42,8 +44,7 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
     def side(is_test: str) -> Column:
         return F.when(F.col(is_test), "test").otherwise("train")
 
-    labelled = complete_rows(Tables(spark, data_dir).match_features).select(*OVER_KEY, win.LABEL)
-    rows = splits.with_match_split(win.split_rows(labelled, seed), seed)
+    rows = splits.with_match_split(win.split_rows(_labels(spark, data_dir), seed), seed)
     return rows.select(
         *OVER_KEY,
         win.LABEL,
@@ -53,16 +54,22 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
     )
 
 
+def label_distribution(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """How many wins and losses the win model's training rows and its test rows hold."""
+    return win.label_counts(win.split_rows(_labels(spark, data_dir), seed))
+
+
 def train_win_model(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Train and save the win model; return its probability for every training and test row."""
-    features = checkpoint(Tables(spark, data_dir).match_features)
-    return win.train(features, _folder_for("win", features, seed), Settings(seed=seed))
+    features = Tables(spark, data_dir).match_features
+    return _model_folder("win", features, seed, retrain=True).read("predictions")
 
 
 def cross_validate_win_model(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The win model's AUC on each of five folds."""
     features = checkpoint(Tables(spark, data_dir).match_features)
-    return win.cross_validate(features, _folder_for("win", features, seed), Settings(seed=seed))
+    saved = _trainings("win", features, seed).latest({"folder": scratch_folder(spark, "win")})
+    return win.cross_validate(features, ModelFolder(spark, saved["folder"]), Settings(seed=seed))
 
 
 def win_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,14 +100,14 @@ def predict_win_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_score_model(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Train and save the score model; return its projection for every training and test row."""
-    features = checkpoint(score_features(Tables(spark, data_dir).match_features))
-    return score.train(features, _folder_for("score", features, seed), Settings(seed=seed))
+    features = score_features(Tables(spark, data_dir).match_features)
+    return _model_folder("score", features, seed, retrain=True).read("predictions")
 
 
 def predict_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final score to expect from the match state of each request."""
     tables = Tables(spark, data_dir)
-    folder = _saved("score", score_features(tables.match_features), score.train)
+    folder = _model_folder("score", score_features(tables.match_features))
     answers = score.predict(load_or_warn(folder), tables.source("prediction_requests"))
     return answers.select("request_id", "batting_team", *score.SCORES, "prediction_range")
 
@@ -131,7 +138,7 @@ def next_match_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_win_model(tables: Tables) -> ModelFolder:
     """The folder of this application's win model for the tables, trained now if need be."""
-    return _saved("win", tables.match_features, win.train)
+    return _model_folder("win", tables.match_features)
 
 
 def load_or_warn(folder: ModelFolder) -> PipelineModel | None:
@@ -143,14 +150,24 @@ def load_or_warn(folder: ModelFolder) -> PipelineModel | None:
         return None
 
 
-def _folder_for(name: str, features: DataFrame, seed: int = SEED) -> ModelFolder:
-    spark = features.sparkSession
-    return ModelFolder(spark, f"{shared_folder(spark)}/{name}-{seed}-{fingerprint(features)}")
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complete_rows(Tables(spark, data_dir).match_features).select(*OVER_KEY, win.LABEL)
 
 
-def _saved(name: str, features: DataFrame, train: Callable) -> ModelFolder:
-    features = checkpoint(features)
-    folder = _folder_for(name, features)
-    if not folder.is_finished:
-        train(features, folder)
+def _trainings(name: str, features: DataFrame, seed: int = SEED) -> Journal:
+    """The record of where this application has saved the model for exactly these rows."""
+    spark = features.sparkSession
+    return Journal(spark, f"{shared_folder(spark)}/models/{name}-{seed}-{fingerprint(features)}")
+
+
+def _model_folder(
+    name: str, features: DataFrame, seed: int = SEED, retrain: bool = False
+) -> ModelFolder:
+    spark, features = features.sparkSession, checkpoint(features)
+    trainings = _trainings(name, features, seed)
+    if not retrain and (saved := trainings.latest({})):
+        return ModelFolder(spark, saved["folder"])
+    folder = ModelFolder.scratch(spark, name)
+    _TRAINERS[name](features, folder, Settings(seed=seed))
+    trainings.append({"folder": folder.folder})
     return folder

@@ -18,15 +18,10 @@ class ModelFolder(TableStore):
     there was too little data to fit a model.
     """
 
-    @property
-    def is_finished(self) -> bool:
-        """Whether a training ran to its end here, with or without a model."""
-        return self.has_report("metrics")
-
     @property
     def has_model(self) -> bool:
         """Whether a finished training left a model."""
-        return self.is_finished and self.read_report("metrics")["rows"] > 0
+        return self.has_report("metrics") and self.read_report("metrics")["rows"] > 0
 
     def save_model(self, model: PipelineModel) -> None:
         """Save the members together with all preparation of their inputs."""

@@ -29,6 +29,19 @@ def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse at a glance: its numbers of matches, balls, batters and teams."""
+    tables = Tables(spark, data_dir)
+    return checks.row_counts(
+        {
+            "matches": tables.match_ids,
+            "balls": tables.balls,
+            "batters": tables.balls_with_copies.select("batter").dropna().distinct(),
+            "teams": tables.dim_teams,
+        }
+    )
+
+
 def dq_raw_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules applied to the raw balls, and whether the batch would be let in."""
     tables = Tables(spark, data_dir)

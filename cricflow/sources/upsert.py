@@ -39,8 +39,8 @@ class _Folder(NamedTuple):
 class UpsertTable:
     """One row per key. Keys are never null, and files are sorted by them for pruning.
 
-    Every write takes an optional ``version``, normally the stream's batch id. A version that is
-    already stored is ignored; without one, the write becomes the next version. A table that is
+    Every write takes an optional ``version``, normally the stream's batch id. Writing the newest
+    version again is ignored; without one, the write becomes the next version. A table that is
     ``insert_only`` takes nothing but ``insert_new``, and is then read without a shuffle.
     """
 
@@ -73,8 +73,9 @@ class UpsertTable:
         rows = self._scan(folders)
         if matching is not None:
             leading = matching.columns[0]
-            low, high = matching.agg(F.min(leading), F.max(leading)).first()
-            rows = rows.where(F.col(leading).between(low, high))
+            # Literal bounds let the scan skip files. Through Arrow, a timestamp keeps its zone.
+            bounds = matching.agg(F.min(leading), F.max(leading)).toArrow().to_pylist()[0]
+            rows = rows.where(F.col(leading).between(*bounds.values()))
             rows = rows.join(matching, matching.columns, "left_semi")
         if len(folders) > 1 and not self._insert_only:
             rows = self._newest(rows)
@@ -132,7 +133,12 @@ class UpsertTable:
         folders = self._folders()
         current = folders[-1].version if folders else -1
         version = current + 1 if version is None else version
-        if version <= current:
+        if version < current:
+            raise ValueError(
+                f"{self.path} is at version {current}, so {version} is no replay; "
+                "the stream's checkpoint may have been lost"
+            )
+        if version == current:
             return
         rows = rows.select(*self.columns)
         if folders:

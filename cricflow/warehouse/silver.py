@@ -103,7 +103,7 @@ def clean_balls(
         rows = union_all([rows, dismissals])
 
     ordinary, hot = split_hot_keys(rows, "match_id")
-    balls = _settle_by_match(ordinary.join(match_ids, "match_id"))
+    balls = _settle_by_match(skew_join(ordinary, match_ids, "match_id"))
     if hot is not None:
         balls = balls.unionByName(skew_join(_settle_by_ball(hot), match_ids, "match_id"))
     if repairs is not None:

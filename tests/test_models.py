@@ -55,6 +55,9 @@ def test_splits_are_exact_fifths(spark, loaded_dir):
     for _, stratum in rows.groupby("match_winner"):
         sizes = [*np.bincount(stratum.fold, minlength=5), (stratum.row_split == "test").sum()]
         assert sizes == approx([len(stratum) / 5] * 6, abs=1)
+    counted = rows.groupby([rows.row_split == "test", "match_winner"]).size()
+    distribution = records(queries.label_distribution(spark, loaded_dir))
+    assert distribution == [(*group, size) for group, size in counted.items()]
     matches = rows[["match_id", "match_split"]].drop_duplicates()
     assert matches.match_id.is_unique
     assert (matches.match_split == "test").sum() == approx(len(matches) / 5, abs=1)

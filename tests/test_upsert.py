@@ -20,8 +20,10 @@ def add_up(rows):
 def test_a_replayed_version_is_not_applied_twice(spark, table):
     batch = small_frame(spark, [(1, "a", 2), (1, "a", 3)], SCHEMA)
     assert records(table.read()) == []
-    for version in (0, 1, 1, 0):
+    for version in (0, 0, 1, 1):
         table.merge(batch, add_up, version)
+    with pytest.raises(ValueError, match="checkpoint"):
+        table.merge(batch, add_up, 0)
     assert records(table.read()) == [(1, "a", 10)]
 
 
