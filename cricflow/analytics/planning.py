@@ -41,6 +41,7 @@ def fatigue(balls: DataFrame, matches: DataFrame, as_of: date | None = None) ->
     )
     days_ago = F.when(F.col("days_ago") >= 0, F.col("days_ago"))
     load = LOAD_PER_MATCH + F.col("balls_bowled") + LOAD_PER_BALL_FACED * F.col("balls_faced")
+    # Wickets add no load, so the balls need not come with their dismissals.
     loads = (
         player_figures(balls.withColumn("is_wicket", F.lit(0)), "match_id")
         .transform(skew_join, ages, "match_id")

@@ -121,6 +121,7 @@ def batting_orders(cards: DataFrame) -> DataFrame:
 
     A player is expected to make, at a place, what anyone makes there, scaled by how they compare
     with others in the places they have had, and adjusted by their own record at that place.
+    Each place counts only as often as innings get that far down the order.
     """
     records = checkpoint(
         cards.where(F.isnotnull("team"))
@@ -136,11 +137,14 @@ def batting_orders(cards: DataFrame) -> DataFrame:
     def at(place: int, measure: str) -> Column:
         return total(measure, where=F.col("place") == place)
 
-    par = list(records.agg(*[ratio(at(n, "runs"), at(n, "innings"), 0.0) for n in places]).first())
+    par, reach = records.agg(
+        F.array(*[ratio(at(n, "runs"), at(n, "innings"), 0.0) for n in places]),
+        F.array(*[F.least(ratio(at(n, "innings"), at(1, "innings")), F.lit(1.0)) for n in places]),
+    ).first()
     par_runs = F.sum(F.col("innings") * F.element_at(F.lit(par), F.col("place")))
     quality = _pulled(F.sum("runs"), F.greatest(par_runs, F.lit(0.0)), F.lit(1.0), PRIOR_RUNS)
     expected = [
-        _pulled(at(n, "runs"), at(n, "innings"), quality * par[n - 1], PRIOR_INNINGS)
+        reach[n - 1] * _pulled(at(n, "runs"), at(n, "innings"), quality * par[n - 1], PRIOR_INNINGS)
         for n in places
     ]
     batters = records.groupBy("team_name", "player_name").agg(

@@ -96,6 +96,14 @@ def gate(spark: SparkSession, data: str, warehouse: str) -> DataFrame:
     return checks.gate_raw_batch(deliveries, matches, TableStore(spark, warehouse))
 
 
+def check(spark: SparkSession, warehouse: str) -> None:
+    """Check the stored tables, save the report, and fail if a check does."""
+    report = checks.check_warehouse(TableStore(spark, warehouse))
+    for outcome in report["checks"]:
+        log.info("%(status)s %(check_name)s: %(detail)s", outcome)
+    checks.enforce_gate(report["failed"])
+
+
 def star(spark: SparkSession, warehouse: str) -> None:
     """Store both fact tables and their dimensions in the warehouse's folder 'star'."""
     schema = StarSchema(Tables(spark, warehouse), TableStore(spark, f"{warehouse}/star"))
@@ -166,6 +174,7 @@ COMMANDS: tuple[Callable, ...] = (
     train,
     predict,
     gate,
+    check,
     star,
     add_balls,
     add_profiles,

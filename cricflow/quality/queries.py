@@ -1,10 +1,13 @@
 """Quality reports on a data folder."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cricflow.operators.combine import union_all
 from cricflow.plans.tables import Tables
 from cricflow.quality import checks, drift, integrity, profiling
+from cricflow.sources.batch import SourceError
 from cricflow.sources.store import TableStore
 
 PROFILED_SOURCES = ("matches", "deliveries", "innings", "wickets", "match_teams")
@@ -19,11 +22,11 @@ KEY_NUMBERS = {
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the eleven warehouse checks, which is also saved as JSON."""
     tables = Tables(spark, data_dir)
-    # No check looks at dismissals, so the balls go without them.
-    checked = {
-        name: tables.balls if name == "silver_deliveries" else getattr(tables, name)
-        for name in checks.COUNTED_TABLES
-    }
+    checked = {}
+    for name in checks.COUNTED_TABLES:
+        # A table that is neither stored nor derivable is left out, and so reported as missing.
+        with suppress(SourceError):
+            checked[name] = tables.balls if name == "silver_deliveries" else getattr(tables, name)
     report = checks.warehouse_report(spark, checked)
     checks.save_checks(TableStore.scratch(spark, "quality"), "dq_report", report)
     return report

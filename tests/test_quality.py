@@ -35,6 +35,7 @@ def test_missing_tables_fail_and_empty_ones_warn(spark, tmp_path):
     report = checks.check_warehouse(store)
     assert (report["passed"], report["warnings"], report["failed"]) == (1, 1, 9)
     assert store.read_report("dq_report") == report
+    assert queries.dq_report(spark, str(tmp_path)).toArrow().to_pylist() == report["checks"]
 
 
 def test_distributions_agree_with_the_sorted_values(spark, data_dir):
