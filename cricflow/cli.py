@@ -162,7 +162,7 @@ def combine(spark: SparkSession, warehouse: str) -> None:
 
 
 def query(spark: SparkSession, name: str, data: str) -> DataFrame:
-    """Run a query on a folder of source tables, stored tables or both."""
+    """Run a query on a data folder or on a warehouse."""
     return all_queries()[name](spark, data)
 
 

@@ -42,6 +42,7 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str) ->
     opening = [partial(read_checked_source, spark, source_dir, name) for name in MATCH_FILES]
     sources = dict(zip(MATCH_FILES, in_parallel(spark, *opening)))
     store = TableStore(spark, warehouse_dir)
+    store.note_source_dir(source_dir)
 
     ids = silver.mens_match_ids(sources["matches"])
     matches, balls, innings, sides, _ = in_parallel(

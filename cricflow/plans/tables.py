@@ -43,7 +43,7 @@ class Tables:
     def source(self, name: str) -> DataFrame:
         """A raw source table."""
         if name not in self.frames:
-            self.frames[name] = read_source(self.spark, self.store.folder, name)
+            self.frames[name] = read_source(self.spark, self.store.source_dir, name)
         return self.frames[name]
 
     def pin(self, *names: str) -> "Tables":

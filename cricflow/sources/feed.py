@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cricflow.functions.numeric import is_finite
-from cricflow.sources.batch import number_in_file_order
+from cricflow.sources import files
+from cricflow.sources.batch import SourceError, number_in_file_order
 from cricflow.sources.schemas import SOURCE_COLUMNS, ddl
 
 BALL_TOPIC = "ball_events"
@@ -31,6 +32,8 @@ def file_stream(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or one file, as a source table."""
+    if not files.exists(spark, path):
+        raise SourceError(f"Found nothing to stream at {path}")
     reader = spark.readStream.schema(ddl(SOURCE_COLUMNS[table]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

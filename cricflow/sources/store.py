@@ -26,6 +26,17 @@ class TableStore:
         """An empty store on shared storage."""
         return cls(spark, scratch_folder(spark, label))
 
+    @property
+    def source_dir(self) -> str:
+        """Where the source tables are: the folder last loaded from, or else this one."""
+        elsewhere = self.has_report("origin") and self.read_report("origin")["source_dir"]
+        return elsewhere or self.folder
+
+    def note_source_dir(self, source_dir: str) -> None:
+        """Record where a load read from. The store's own folder is left open, so it can move."""
+        source, own = (files.absolute(self.spark, path) for path in (source_dir, self.folder))
+        self.save_report("origin", {"source_dir": None if source == own else source})
+
     def has(self, name: str) -> bool:
         """Whether the table's last write finished."""
         return files.exists(self.spark, f"{self.folder}/{name}/_SUCCESS")

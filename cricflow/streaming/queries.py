@@ -8,6 +8,7 @@ from cricflow.models.queries import load_or_warn, saved_win_model
 from cricflow.plans.tables import Tables
 from cricflow.session import scratch_folder
 from cricflow.sources.feed import file_stream
+from cricflow.sources.store import TableStore
 from cricflow.streaming import balls, reports
 from cricflow.streaming.job import StreamJob
 from cricflow.streaming.messages import BallIngest, FeedRate, LiveBoard
@@ -82,7 +83,8 @@ def scores_by_pitch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _caught_up(job: Job, data_dir: str, table: str) -> Job:
-    job.catch_up(file_stream(job.spark, f"{data_dir}/{table}.parquet", table))
+    source_dir = TableStore(job.spark, data_dir).source_dir
+    job.catch_up(file_stream(job.spark, f"{source_dir}/{table}.parquet", table))
     return job
 
 

@@ -25,6 +25,8 @@ def test_failures_end_with_a_status_and_a_message(spark, awkward_dir, tmp_path,
     assert "2 data quality check(s) failed" in caplog.text
     assert main(["features", str(tmp_path)]) == 1
     assert "No finished table silver_deliveries" in caplog.text
+    assert main(["add-balls", f"{tmp_path}/nowhere", str(tmp_path)]) == 1
+    assert "nothing to stream" in caplog.text
 
 
 def test_without_drift_nothing_is_retrained(spark, tmp_path):

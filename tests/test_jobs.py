@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cricflow import cli
+from cricflow.analytics.queries import player_awards
 from cricflow.models.registry import MissingModelError, ModelRegistry
 from cricflow.models.training import Settings
 from cricflow.plans import daily, load, weekly
@@ -63,6 +64,7 @@ def test_a_load_from_csv_replaces_an_older_broken_warehouse(spark, small_dir, lo
     extracted = defined_rows(small_dir, "extract_stats").to_pylist()
     assert sorted(store.read_report("extract_stats"), key=str) == sorted(extracted, key=str)
     assert len(store.read_report("dq_report")["checks"]) == 11
+    assert_same_rows(player_awards(spark, folder), defined_rows(small_dir, "player_awards"))
 
 
 def test_a_missing_source_stops_the_load_before_it_writes(spark, small_dir, tmp_path):
