@@ -9,13 +9,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cricflow.operators.ordered import with_position
-from cricflow.session import apply_defaults, checkpoint, scratch_folder
+from cricflow.session import apply_defaults, scratch_folder
 from cricflow.sources import files
 from cricflow.sources.schemas import SOURCE_COLUMNS, ddl
 
 # Headers that some exports use, and the declared columns they stand for.
 HEADER_ALIASES = {"over": "over_number", "method": "result_method"}
 
+# The session setting for whether CSV values may hold line breaks. If not, files can be split.
+CSV_LINE_BREAKS = "spark.cricflow.csvLineBreaks"
+
 # A file may go without the columns that start like this.
 _OPTIONAL_COLUMNS = ("row_id", "review_", "replacement_")
 
@@ -54,14 +57,14 @@ def read_checked_source(spark: SparkSession, folder: str, table: str) -> DataFra
     return _as_declared(spark.read.schema(schema).parquet(parquet), table)
 
 
-def read_csv(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read CSV files with a header; a record that does not fit the schema ends with an error.
 
     The text is parsed once, in full, into Parquet on shared storage. Read lazily, Spark would
     skip the columns and rows a query does not need, and their errors with them. Each file is one
-    task unless ``multiline`` is off, which is safe when no value holds a line break.
+    task unless ``CSV_LINE_BREAKS`` is set to false.
     """
-    options = {**_CSV_DIALECT, "multiLine": multiline}
+    options = {**_CSV_DIALECT, "multiLine": spark.conf.get(CSV_LINE_BREAKS, "true")}
     schema = _schema_for_header(table, spark.read.options(**options).csv(path).columns)
     records = spark.read.options(**options).csv(path, schema, enforceSchema=False, mode="FAILFAST")
     declared = _as_declared(records, table)
@@ -82,8 +85,7 @@ def number_in_file_order(records: DataFrame, name: str) -> DataFrame:
         "_block": F.col("_metadata.file_block_start"),
         "_line": F.monotonically_increasing_id(),
     }
-    placed = checkpoint(records.withColumns(place))
-    return with_position(placed, list(place), name=name).drop(*place)
+    return with_position(records.withColumns(place), list(place), name=name).drop(*place)
 
 
 def small_frame(

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from cricflow.retrieval import answers, queries, questions
-from tests.support import defined_rows, records, source
+from tests.support import defined_rows, records, settings, source
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +100,12 @@ def test_a_failing_language_model_falls_back_question_by_question(spark):
     offline = records(answers.offline_answers(asked, contexts))
     assert records(answers.generated_answers(asked, contexts, refuse)) == offline
     assert records(answers.generated_answers(asked, contexts, None)) == offline
+
+
+def test_the_session_names_the_language_model(spark, loaded_dir, monkeypatch):
+    # A made-up model that replies with its prompt.
+    monkeypatch.setattr(answers, "parrot", lambda: str, raising=False)
+    with settings(spark, {queries.LANGUAGE_MODEL: "cricflow.retrieval.answers:parrot"}):
+        replies = queries.answer_questions_generated(spark, loaded_dir).collect()
+    assert len(replies) == defined_rows(loaded_dir, "question_intents").num_rows
+    assert all(reply.source == "model" and reply.context in reply.answer for reply in replies)

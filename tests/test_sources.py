@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from cricflow.session import shared_folder
 from cricflow.sources import batch, feed, files
 from cricflow.sources.store import MissingTableError, TableStore
+from tests import support
 from tests.awkward import NOON, message
 from tests.support import assert_same_rows, records, source
 
@@ -38,6 +39,15 @@ def test_csv_columns_go_by_header_and_rows_by_file_order(spark, tmp_path):
     ]
 
 
+def test_a_split_csv_file_is_still_numbered_in_line_order(spark, tmp_path):
+    lines = [f"lbw,{number},1,0,1,A," for number in range(1, 2001)]
+    (tmp_path / "wickets.csv").write_text("\n".join([WICKET_HEADER, *lines]))
+    splitting = {batch.CSV_LINE_BREAKS: False, "spark.sql.files.maxPartitionBytes": "4k"}
+    with support.settings(spark, splitting):
+        wickets = batch.read_source(spark, str(tmp_path), "wickets")
+    assert records(wickets, "row_id", "match_id") == [(n, n) for n in range(1, 2001)]
+
+
 @pytest.mark.parametrize("record", ["seven,Avon", "7", "7,Avon,Brent"])
 def test_a_record_that_does_not_fit_ends_the_read(spark, tmp_path, record):
     (tmp_path / "match_teams.csv").write_text(f"match_id,team\n1,Avon\n{record}\n")
