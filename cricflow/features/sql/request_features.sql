@@ -9,7 +9,7 @@ WITH states AS (
            if(innings = 2, (required - rate) / greatest(remaining / 6, 1), 0) AS pressure
     FROM prediction_requests
 )
-SELECT request_id, innings - 1 AS innings_number_enc, overs AS over_number,
+SELECT request_id, try(innings - 1) AS innings_number_enc, overs AS over_number,
        CASE WHEN overs < 6 THEN 0 WHEN overs >= 16 THEN 2 ELSE 1 END AS match_phase,
        score AS current_score, fallen AS current_wickets,
        round_even(round(100 * rate, 7), 0) / 100 AS current_run_rate,

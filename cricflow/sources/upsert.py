@@ -18,7 +18,7 @@ from cricflow.operators.combine import union_all
 from cricflow.operators.selection import keep_first
 from cricflow.session import apply_defaults, checkpoint
 from cricflow.sources.batch import small_frame
-from cricflow.sources.files import Journal
+from cricflow.sources.files import Journal, list_names
 
 # After this many versions their folders are rewritten as one, and likewise after this many such
 # rewrites, so the number of folders to read grows with the logarithm of the number of batches.
@@ -122,6 +122,18 @@ class UpsertTable:
 
         self._write(rows, changed, version)
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder, which is then read without a shuffle."""
+        folders = self._folders()
+        if len(folders) > 1:
+            self._published.append([self._rewrite(folders)._asdict()])
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that are safe to delete once no merge or older read is running."""
+        used = {folder.name for folder in self._folders()}
+        names = list_names(self.spark, f"{self.path}/data")
+        return [f"{self.path}/data/{name}" for name in names if name not in used]
+
     def _unlike(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         """The rows that are not stored already just as they are."""
         whole = F.struct(*self.columns).alias("row")
@@ -149,10 +161,13 @@ class UpsertTable:
 
         count = FOLDERS_PER_REWRITE
         while len(folders) >= count and folders[-count].rewrites == folders[-1].rewrites:
-            merged = self._newest(self._scan(folders[-count:])).repartitionByRange(*self.keys)
-            folders[-count:] = [self._save(merged, version, folders[-1].rewrites + 1)]
+            folders[-count:] = [self._rewrite(folders[-count:])]
         self._published.append([folder._asdict() for folder in folders])
 
+    def _rewrite(self, folders: list[_Folder]) -> _Folder:
+        merged = self._newest(self._scan(folders)).repartitionByRange(*self.keys)
+        return self._save(merged, folders[-1].version, folders[0].rewrites + 1)
+
     def _save(self, rows: DataFrame, version: int, rewrites: int = 0) -> _Folder:
         name = f"{version:012d}-{uuid.uuid4().hex}"
         rows.sortWithinPartitions(*self.keys).write.parquet(f"{self.path}/data/{name}")

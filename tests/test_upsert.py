@@ -59,3 +59,15 @@ def test_rewrites_bound_the_folders_and_keep_deletions(spark, table, monkeypatch
     assert records(table.read()) == [(1, "fourth", 0), (2, "kept", 0)]
     assert records(table.changes_after(2)) == [(1, "fourth", 0)]
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 1
+
+
+def test_compacting_keeps_rows_and_version_and_names_what_it_left_behind(spark, table):
+    for runs in (1, 2):
+        table.merge(small_frame(spark, [(1, "a", runs), (runs, "b", 1)], SCHEMA), add_up)
+    before = records(table.read())
+    assert table.unused_folders() == []
+    table.compact()
+    assert (records(table.read()), table.version) == (before, 1)
+    unused = table.unused_folders()
+    assert len(unused) == 2
+    assert not any(folder in path for folder in unused for path in table.read().inputFiles())
