@@ -40,12 +40,18 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def write_json(spark: SparkSession, path: str, document: dict | list) -> None:
-    """Write a document under a hidden name and rename it, so that no reader sees half of it."""
+    """Write a small document as JSON."""
+    text = json.dumps(document, indent=2, ensure_ascii=False, default=str)
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file under a hidden name and rename it, so that no reader sees half of it."""
     folder, _, name = path.rpartition("/")
     file_system, draft = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
     stream = file_system.create(draft)
     try:
-        stream.write(json.dumps(document, indent=2, ensure_ascii=False, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
 
