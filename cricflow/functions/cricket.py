@@ -8,6 +8,7 @@ from cricflow.functions.numeric import as_column, ratio
 INNINGS_KEY = ["match_id", "innings_number"]
 OVER_KEY = [*INNINGS_KEY, "over_number"]
 BALL_KEY = [*OVER_KEY, "ball_in_over"]
+PLAYING_ORDER = ["over_number", "ball_in_over"]
 
 BALLS_PER_OVER = 6
 OVERS_PER_INNINGS = 20

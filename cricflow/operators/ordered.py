@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cricflow.operators.combine import left_join_null_safe, union_all
 from cricflow.operators.selection import Ordering
+from cricflow.operators.skew import skew_join
 from cricflow.session import checkpoint
 
 _RANGE = "_range"
@@ -49,6 +50,22 @@ def running_totals(
     return joined.withColumns(sums).drop(_RANGE, *carried.values())
 
 
+def running_totals_by_group(
+    frame: DataFrame,
+    within: Sequence[str],
+    order: Ordering,
+    totals: Mapping[str, Column],
+    hot: DataFrame | None,
+) -> DataFrame:
+    """The ``running_totals`` of non-null values, by a plain window except for the ``hot`` keys."""
+    so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {name: F.sum(value).over(so_far) for name, value in totals.items()}
+    if hot is None:
+        return frame.withColumns(sums)
+    ordinary, crowded = (skew_join(frame, hot, hot.columns, how) for how in ("anti", "semi"))
+    return ordinary.withColumns(sums).unionByName(running_totals(crowded, order, totals, within))
+
+
 def with_position(
     frame: DataFrame, order: Ordering, within: Sequence[str] = (), name: str = "position"
 ) -> DataFrame:

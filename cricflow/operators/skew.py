@@ -5,27 +5,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cricflow.session import checkpoint
+
 # The session setting for the number of rows above which a key is hot, and its default.
 HOT_KEY_ROWS = "spark.cricflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
-# Any key beyond the largest this many holds less than a thousandth of the rows.
-MOST_HOT_KEYS = 1024
+# Tables of fixed-width rows are broadcast up to this many rows, and joined by shuffling beyond.
+BROADCAST_ROWS = 500_000
 
 
-def split_hot_keys(frame: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys and, if there are any, those of hot keys; null keys are dropped.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count a stored table of fixed-width rows, and mark it for broadcast if they are few."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def hot_keys(frame: DataFrame, key: str) -> DataFrame | None:
+    """The table of all hot values of a numeric ``key``, or None if there are none.
 
     Counting reads the key column only and is done in the map tasks for the most part.
     """
     limit = int(frame.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    keyed = frame.where(F.isnotnull(key))
-    crowded = keyed.groupBy(key).count().where(F.col("count") > limit)
-    hot = [row[key] for row in crowded.orderBy(F.desc("count"), key).take(MOST_HOT_KEYS)]
-    if not hot:
+    counts = frame.where(F.isnotnull(key)).groupBy(key).count()
+    crowded = counts.where(F.col("count") > limit).select(key)
+    return None if crowded.isEmpty() else broadcast_if_small(checkpoint(crowded))
+
+
+def split_hot_keys(frame: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys and, if there are any, those of hot keys; null keys are dropped."""
+    keyed, hot = frame.where(F.isnotnull(key)), hot_keys(frame, key)
+    if hot is None:
         return keyed, None
-    is_hot = F.col(key).isin(hot)
-    return keyed.where(~is_hot), keyed.where(is_hot)
+    return skew_join(keyed, hot, key, "anti"), skew_join(keyed, hot, key, "semi")
 
 
 def skew_join(

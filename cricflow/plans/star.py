@@ -22,7 +22,11 @@ class StarSchema:
         self._store_dimensions(facts.DIMENSION_KEYS)
         tables = self._tables
         rows = facts.ball_facts(
-            tables.silver_deliveries, tables.silver_matches, tables.silver_sides, self._dimensions
+            tables.silver_deliveries,
+            tables.silver_matches,
+            tables.silver_sides,
+            self._dimensions,
+            tables.hot_matches(),
         )
         return facts.resolve_ids(self._store.replace("fact_ball_events", rows), self._dimensions)
 

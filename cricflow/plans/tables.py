@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cricflow.features import overs
 from cricflow.features import players as player_inputs
-from cricflow.operators.skew import skew_join
+from cricflow.operators.skew import hot_keys, skew_join
 from cricflow.session import checkpoint, in_parallel
 from cricflow.sources.batch import read_source
 from cricflow.sources.store import TableStore
@@ -62,6 +62,11 @@ class Tables:
             self.pin("career_subtotals")
         return self.agg_player_batting, self.agg_player_bowling
 
+    def hot_matches(self) -> DataFrame | None:
+        """The ids of the matches with too many balls for one task, if there are any."""
+        stored = self.store.has("silver_deliveries")
+        return hot_keys(self.silver_deliveries if stored else self.source("deliveries"), "match_id")
+
     @_table
     def match_ids(self) -> DataFrame:
         """The ids of the warehouse's matches; finding them needs no cleaning."""

@@ -1,7 +1,6 @@
 """What live balls say about their match. Each function reads one row per ball position.
 
-Copies are gone by then, so an innings brings one row per over and ball number to a window,
-however often its balls were sent.
+An innings is summed in one task, unless its match has too many balls for that.
 """
 
 from pyspark.ml import PipelineModel
@@ -13,6 +12,7 @@ from cricflow.functions.cricket import (
     BALLS_PER_INNINGS,
     BALLS_PER_OVER,
     INNINGS_KEY,
+    PLAYING_ORDER,
     WICKETS_PER_INNINGS,
     completed_overs,
     is_regular_innings,
@@ -21,6 +21,8 @@ from cricflow.functions.cricket import (
 )
 from cricflow.functions.numeric import flag, round_half_even
 from cricflow.models import win
+from cricflow.operators.ordered import running_totals_by_group
+from cricflow.operators.skew import hot_keys, skew_join
 from cricflow.warehouse.players import player_figures
 
 # Extras after which the ball is bowled again.
@@ -71,13 +73,14 @@ def match_results(balls: DataFrame) -> DataFrame:
 
     was_over = is_over(*[F.col(name) - steps[name] for name in ("wickets", "legal_balls")])
     in_first, in_second = F.col("innings_number") == 1, F.col("innings_number") == 2
-    first_score = F.max_by("score", F.when(in_first, _place())).over(Window.partitionBy("match_id"))
     played = _with_totals(balls.where(is_regular_innings())).where(~was_over)
+    closing_score = F.max_by("score", _place())
+    targets = played.where(in_first).groupBy("match_id").agg((closing_score + 1).alias("target"))
 
     state = F.struct("score", "wickets", "batting_team", "bowling_team")
     ends = is_over(F.col("wickets"), F.col("legal_balls")) | (F.col("score") >= F.col("target"))
     matches = (
-        played.withColumn("target", first_score + 1)
+        skew_join(played, targets, "match_id", "left")
         .groupBy("match_id", "target")
         .agg(
             F.max_by(state, F.when(in_first, _place())).alias("first"),
@@ -113,10 +116,12 @@ def win_probabilities(
     balls: DataFrame, model: PipelineModel | None, performance: DataFrame
 ) -> DataFrame:
     """The batting side's chance after each ball, asked of the model as a prediction request."""
-    runs = _increments()["score"]
-    # The window over the match comes first: the one over its innings then reuses its shuffle.
-    chases = balls.where(is_regular_innings()).withColumn("target_runs", _target(runs))
-    requests = _with_totals(chases).select(
+    first_innings = balls.where(F.col("innings_number") == 1).groupBy("match_id")
+    targets = first_innings.agg(
+        F.lit(2).alias("innings_number"), (F.sum(_increments()["score"]) + 1).alias("target_runs")
+    )
+    states = _with_totals(balls.where(is_regular_innings()))
+    requests = skew_join(states, targets, INNINGS_KEY, "left").select(
         F.struct(*BALL_KEY).alias("ball"),
         "innings_number",
         "batting_team",
@@ -145,14 +150,12 @@ def _increments() -> dict[str, Column]:
 
 
 def _with_totals(balls: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(*INNINGS_KEY).orderBy("over_number", "ball_in_over")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.sum(step).over(so_far) for name, step in _increments().items()}
-    return balls.withColumns(totals)
+    hot = hot_keys(balls, "match_id")
+    return running_totals_by_group(balls, INNINGS_KEY, PLAYING_ORDER, _increments(), hot)
 
 
 def _place() -> Column:
-    return F.struct("over_number", "ball_in_over")
+    return F.struct(*PLAYING_ORDER)
 
 
 def _target(runs: Column) -> Column:

@@ -6,18 +6,20 @@ needs no join to compute it where the member is certain to exist.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cricflow.functions.cricket import (
     BALL_KEY,
     BALLS_PER_OVER,
     INNINGS_KEY,
+    PLAYING_ORDER,
     is_regular_innings,
     phase_name,
     run_rate,
 )
 from cricflow.functions.numeric import as_column, flag
+from cricflow.operators.ordered import running_totals_by_group
 from cricflow.operators.selection import keep_first
 from cricflow.sources.schemas import RUNS_COLUMNS
 from cricflow.warehouse.dimensions import line_ups, opponent_of
@@ -73,34 +75,33 @@ def with_ids(name: str, dimension: DataFrame) -> DataFrame:
     return dimension.select(member_id(*natural_key).alias(id_column), "*")
 
 
-def ball_progression(balls: DataFrame) -> DataFrame:
+def ball_progression(balls: DataFrame, hot_matches: DataFrame | None = None) -> DataFrame:
     """The first ball at every known position, with the innings' score, wickets and rate so far.
 
-    Copies are removed before the window, so however many rows a match has, an innings brings
-    only one per over and ball number.
+    An innings is summed in one task, unless its match is among the ``hot_matches``.
     """
     placed = keep_first(balls.dropna(subset=BALL_KEY), BALL_KEY)
-    in_order = Window.partitionBy(*INNINGS_KEY).orderBy("over_number", "ball_in_over")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    is_legal = (F.col("extras_wides") <= 0) & (F.col("extras_noballs") <= 0)
     totals = {
-        "cumulative_score": F.sum("runs_total").over(so_far),
-        "cumulative_wickets": F.sum("is_wicket").over(so_far),
-        "legal_balls": F.count_if(is_legal).over(so_far),
+        "cumulative_score": F.col("runs_total"),
+        "cumulative_wickets": F.col("is_wicket"),
+        "legal_balls": flag((F.col("extras_wides") <= 0) & (F.col("extras_noballs") <= 0)),
     }
-    return placed.withColumns(totals).withColumn(
-        "current_run_rate", run_rate("cumulative_score", "legal_balls")
-    )
+    summed = running_totals_by_group(placed, INNINGS_KEY, PLAYING_ORDER, totals, hot_matches)
+    return summed.withColumn("current_run_rate", run_rate("cumulative_score", "legal_balls"))
 
 
 def ball_facts(
-    balls: DataFrame, matches: DataFrame, sides: DataFrame, dimensions: Mapping[str, DataFrame]
+    balls: DataFrame,
+    matches: DataFrame,
+    sides: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    hot_matches: DataFrame | None = None,
 ) -> DataFrame:
     """One fact per ball position: dimension ids, outcome flags, phase and running score."""
     setting = matches.select("match_id", *_place_and_day()).join(
         line_ups(sides), "match_id", "left"
     )
-    facts = ball_progression(balls).join(setting, "match_id")
+    facts = ball_progression(balls, hot_matches).join(setting, "match_id")
     facts = _with_known_ids(facts, dimensions, "batting_team", "non_striker")
     extras = [F.when(F.col(column) > 0, kind) for kind, column in EXTRAS_TYPES.items()]
     return facts.select(

@@ -77,7 +77,8 @@ def agg_team_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ball_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoreboard after each ball of the match files."""
-    balls = facts.ball_progression(Tables(spark, data_dir).silver_deliveries)
+    tables = Tables(spark, data_dir)
+    balls = facts.ball_progression(tables.silver_deliveries, tables.hot_matches())
     return balls.select(*BALL_KEY, "row_id", *facts.PROGRESSION_COLUMNS)
 
 

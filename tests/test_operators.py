@@ -63,13 +63,15 @@ def test_the_first_row_is_kept_also_for_null_keys(rows):
     assert_same_rows(kept, firsts.select(*rows.columns))
 
 
-def test_hot_keys_are_split_off_without_losing_rows(spark, rows, monkeypatch):
+@pytest.mark.parametrize("broadcast_rows", [skew.BROADCAST_ROWS, 0])
+def test_every_hot_key_is_split_off_without_losing_rows(spark, monkeypatch, broadcast_rows):
+    rows = spark.range(9000).selectExpr("nullif(if(id < 6000, id % 2000, id), 8999) AS key", "id")
     assert skew.split_hot_keys(rows, "key")[1] is None
-    monkeypatch.setattr(skew, "DEFAULT_HOT_KEY_ROWS", 5)
-    monkeypatch.setattr(skew, "MOST_HOT_KEYS", 1)
+    monkeypatch.setattr(skew, "DEFAULT_HOT_KEY_ROWS", 2)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
     ordinary, hot = skew.split_hot_keys(rows, "key")
-    assert set(records(hot, "key")) == {("hot",)}
-    assert_same_rows(ordinary.union(hot), rows.dropna())
+    assert_same_rows(hot, rows.where("key < 2000"))
+    assert_same_rows(ordinary, rows.where("key >= 2000"))
 
 
 def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, capsys):
