@@ -32,6 +32,8 @@ log = logging.getLogger("cricflow")
 
 FEED_JOBS = {"ingest": messages.BallIngest, "board": messages.LiveBoard, "rate": messages.FeedRate}
 
+EXPECTED_ERRORS = (SourceError, MissingTableError, MissingModelError, checks.QualityGateError)
+
 # Every argument once; a command takes those that its function has parameters for.
 ARGUMENTS = {
     "data": {"help": "folder of source tables, each <table>.parquet or <table>.csv"},
@@ -200,7 +202,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     output, file_format = options.pop("output"), options.pop("format")
     try:
         result = command(SparkSession.getActiveSession() or build_session(), **options)
-    except (SourceError, MissingTableError, MissingModelError, checks.QualityGateError) as error:
+    except EXPECTED_ERRORS as error:
         log.error("%s", error)
         return 1
     if result is not None:

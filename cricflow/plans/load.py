@@ -37,12 +37,13 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str) ->
     """Replace the warehouse's tables and reports; return a row count and check figure for each.
 
     All sources are opened before anything is written, so a missing one leaves the warehouse as
-    it was. Every table is replaced whole, which makes a second or a resumed load safe.
+    it was. Every table is replaced whole, which makes a second or a resumed load safe. Feature
+    tables of earlier loads are not served any more.
     """
     opening = [partial(read_checked_source, spark, source_dir, name) for name in MATCH_FILES]
     sources = dict(zip(MATCH_FILES, in_parallel(spark, *opening)))
     store = TableStore(spark, warehouse_dir)
-    store.note_source_dir(source_dir)
+    store.begin_load(source_dir)
 
     ids = silver.mens_match_ids(sources["matches"])
     matches, balls, innings, sides, _ = in_parallel(

@@ -31,7 +31,8 @@ class Tables:
     """Lazy access to every warehouse and feature table of a folder.
 
     On a folder of source files each table is a plan over those files. On a folder that the load
-    and feature jobs have written, it is the stored table, so reports skip the cleaning.
+    and feature jobs have written, it is the stored table, so reports skip the cleaning. A table
+    that a later load has outdated is derived afresh.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -22,11 +22,10 @@ KEY_NUMBERS = {
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the eleven warehouse checks, which is also saved as JSON."""
     tables = Tables(spark, data_dir)
-    checked = {}
-    for name in checks.COUNTED_TABLES:
-        # A table that is neither stored nor derivable is left out, and so reported as missing.
-        with suppress(SourceError):
-            checked[name] = tables.balls if name == "silver_deliveries" else getattr(tables, name)
+    if tables.store.is_warehouse:
+        checked = checks.stored_tables(tables.store)
+    else:
+        checked = _derivable_tables(tables)
     report = checks.warehouse_report(spark, checked)
     checks.save_checks(TableStore.scratch(spark, "quality"), "dq_report", report)
     return report
@@ -94,3 +93,12 @@ def feature_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which key features have moved enough in the last year to call for retraining."""
     tables = Tables(spark, data_dir)
     return drift.feature_drift(tables.match_features, tables.silver_matches)
+
+
+def _derivable_tables(tables: Tables) -> dict[str, DataFrame]:
+    """The checked tables of a folder of source files; one whose source is missing is left out."""
+    found = {}
+    for name in checks.COUNTED_TABLES:
+        with suppress(SourceError):
+            found[name] = tables.balls if name == "silver_deliveries" else getattr(tables, name)
+    return found

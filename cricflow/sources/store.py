@@ -1,20 +1,27 @@
 """A folder of Parquet tables that are replaced as a whole, and the reports about them."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cricflow.session import apply_defaults, in_parallel, scratch_folder
 from cricflow.sources import files
+from cricflow.sources.upsert import UpsertTable
 
 
 class MissingTableError(LookupError):
-    """A table was never stored, or its last write did not finish."""
+    """A table was never stored, its last write did not finish, or a load has outdated it."""
 
 
 class TableStore:
-    """Tables live in ``<folder>/<name>`` and reports in ``<folder>/reports/<name>.json``."""
+    """Tables live in ``<folder>/<name>`` and reports in ``<folder>/reports/<name>.json``.
+
+    In a warehouse, every table is stamped with the load it was made from. A table of an earlier
+    load counts as missing, so nothing stale is ever served.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         apply_defaults(spark)
@@ -26,32 +33,71 @@ class TableStore:
         """An empty store on shared storage."""
         return cls(spark, scratch_folder(spark, label))
 
+    @property
+    def is_warehouse(self) -> bool:
+        """Whether a load has ever begun here."""
+        return self.has_report("origin")
+
+    @property
+    def load_id(self) -> str | None:
+        """A name that changes whenever the warehouse takes in new data."""
+        return self._origin().get("load_id")
+
     @property
     def source_dir(self) -> str:
         """Where the source tables are: the folder last loaded from, or else this one."""
-        elsewhere = self.has_report("origin") and self.read_report("origin")["source_dir"]
-        return elsewhere or self.folder
-
-    def note_source_dir(self, source_dir: str) -> None:
-        """Record where a load read from. The store's own folder is left open, so it can move."""
+        return self._origin().get("source_dir") or self.folder
+
+    def begin_load(
+        self,
+        source_dir: str,
+        unaffected: Iterable[str] = (),
+        merged: Mapping[str, UpsertTable] | None = None,
+    ) -> None:
+        """Record where new data comes from, which makes all but the ``unaffected`` tables stale.
+
+        The ``merged`` tables, each from ``merged_table``, are from now on read under their names.
+        The store's own folder is recorded nowhere, so it can move.
+        """
         source, own = (files.absolute(self.spark, path) for path in (source_dir, self.folder))
-        self.save_report("origin", {"source_dir": None if source == own else source})
+        before = self._origin()
+        layouts = {name: [t.schema.toDDL(), t.keys] for name, t in (merged or {}).items()}
+        origin = {
+            "source_dir": None if source == own else source,
+            "load_id": uuid.uuid4().hex,
+            "kept_from": {name: _valid_load(before, name) for name in unaffected},
+            "merged": layouts,
+        }
+        self.save_report("origin", origin)
+
+    def merged_table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> UpsertTable:
+        """A table of this store that is updated row by row instead of being replaced."""
+        return UpsertTable(self.spark, f"{self.folder}/merged/{name}", schema, keys)
 
     def has(self, name: str) -> bool:
-        """Whether the table's last write finished."""
-        return files.exists(self.spark, f"{self.folder}/{name}/_SUCCESS")
+        """Whether the table's last write finished, and belongs to the current load."""
+        origin = self._origin()
+        if name in origin.get("merged", {}):
+            return True
+        load_id = _valid_load(origin, name)
+        marks = ["_SUCCESS", f"_load-{load_id}"] if load_id else ["_SUCCESS"]
+        return all(files.exists(self.spark, f"{self.folder}/{name}/{mark}") for mark in marks)
 
     def read(self, name: str) -> DataFrame:
         """The stored table."""
+        if layout := self._origin().get("merged", {}).get(name):
+            return self.merged_table(name, *layout).read()
         if not self.has(name):
-            raise MissingTableError(f"No finished table {name} in {self.folder}")
+            raise MissingTableError(f"No finished table {name} of the last load in {self.folder}")
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of the table's earlier rows, and return the stored table."""
-        path = f"{self.folder}/{name}"
+        path, load_id = f"{self.folder}/{name}", _valid_load(self._origin(), name)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(path, mode="overwrite")
+        if load_id:
+            files.touch(self.spark, f"{path}/_load-{load_id}")
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -73,3 +119,11 @@ class TableStore:
 
     def _report_path(self, name: str) -> str:
         return f"{self.folder}/reports/{name}.json"
+
+    def _origin(self) -> dict:
+        return self.read_report("origin") if self.is_warehouse else {}
+
+
+def _valid_load(origin: dict, table: str) -> str | None:
+    """The load whose stamp a table must bear."""
+    return origin.get("kept_from", {}).get(table, origin.get("load_id"))

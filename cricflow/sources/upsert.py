@@ -27,6 +27,9 @@ FOLDERS_PER_REWRITE = 16
 _VERSION = "_version"
 _DELETED = "_deleted"
 
+# Where Spark tells a micro-batch the id of its stream, which is kept in the stream's checkpoint.
+_STREAM_ID = "sql.streaming.queryId"
+
 
 class _Folder(NamedTuple):
     """A folder of changes up to ``version``, whose rows have been through so many ``rewrites``."""
@@ -34,14 +37,20 @@ class _Folder(NamedTuple):
     name: str
     version: int
     rewrites: int
+    stream: str | None = None
+
+
+class ForeignBatchError(ValueError):
+    """A batch's number cannot be compared with the table's versions."""
 
 
 class UpsertTable:
     """One row per key. Keys are never null, and files are sorted by them for pruning.
 
     Every write takes an optional ``version``, normally the stream's batch id. Writing the newest
-    version again is ignored; without one, the write becomes the next version. A table that is
-    ``insert_only`` takes nothing but ``insert_new``, and is then read without a shuffle.
+    version again is ignored; without one, the write becomes the next version. Batch ids start
+    over with a new checkpoint, so a table refuses those of any stream but its own. A table that
+    is ``insert_only`` takes nothing but ``insert_new``, and is then read without a shuffle.
     """
 
     def __init__(
@@ -57,6 +66,7 @@ class UpsertTable:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.schema = schema.toNullable()
         self.columns = list(schema.names)
         self._insert_only = insert_only
         self._published = Journal(spark, f"{path}/published")
@@ -68,7 +78,10 @@ class UpsertTable:
         return max((folder.version for folder in self._folders()), default=-1)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those equal to a row of ``matching`` in its key columns."""
+        """The current rows, or only those equal to a row of ``matching``.
+
+        That frame has key columns, or others that never change for a key.
+        """
         folders = self._folders()
         rows = self._scan(folders)
         if matching is not None:
@@ -81,10 +94,15 @@ class UpsertTable:
             rows = self._newest(rows)
         return rows.where(~F.col(_DELETED)).select(*self.columns)
 
-    def changes_after(self, version: int) -> DataFrame:
+    def changes_after(self, version: int, with_deleted: bool = False) -> DataFrame:
         """The rows that versions after ``version`` wrote; a key may come more than once."""
         rows = self._scan([folder for folder in self._folders() if folder.version > version])
-        return rows.where((F.col(_VERSION) > version) & ~F.col(_DELETED)).select(*self.columns)
+        rows = rows.where(F.col(_VERSION) > version)
+        return (rows if with_deleted else rows.where(~F.col(_DELETED))).select(*self.columns)
+
+    def put(self, rows: DataFrame, version: int | None = None) -> None:
+        """Store the rows, one per key, without looking at what they replace."""
+        self._write(rows, None, version)
 
     def insert_new(self, rows: DataFrame, version: int | None = None) -> None:
         """Add the rows, one per key, whose key is not stored yet."""
@@ -113,7 +131,7 @@ class UpsertTable:
     def replace_groups(
         self, groups: DataFrame, rows: DataFrame, version: int | None = None
     ) -> None:
-        """Make ``rows`` the only rows of ``groups``, a frame of leading key columns."""
+        """Make ``rows`` the only rows of ``groups``, a frame of some of the key columns."""
 
         def changed(rows: DataFrame) -> DataFrame:
             stored = checkpoint(self.read(groups))
@@ -140,24 +158,27 @@ class UpsertTable:
         return rows.select(whole).join(stored.select(whole), "row", "left_anti").select("row.*")
 
     def _write(
-        self, rows: DataFrame, changes: Callable[[DataFrame], DataFrame], version: int | None
+        self, rows: DataFrame, changes: Callable[[DataFrame], DataFrame] | None, version: int | None
     ) -> None:
         folders = self._folders()
         current = folders[-1].version if folders else -1
+        stream = folders[-1].stream if folders else None
+        writer = self.spark.sparkContext.getLocalProperty(_STREAM_ID)
         version = current + 1 if version is None else version
-        if version < current:
-            raise ValueError(
-                f"{self.path} is at version {current}, so {version} is no replay; "
-                "the stream's checkpoint may have been lost"
+        if version < current or stream not in (None, writer):
+            raise ForeignBatchError(
+                f"{self.path} is at version {current} of stream {stream}, so batch {version} of "
+                f"stream {writer} is no replay; the stream's checkpoint may have been lost"
             )
         if version == current:
             return
         rows = rows.select(*self.columns)
-        if folders:
+        if folders and changes:
             rows = changes(checkpoint(rows))
         if _DELETED not in rows.columns:
             rows = rows.withColumn(_DELETED, F.lit(False))
-        folders.append(self._save(rows.withColumn(_VERSION, F.lit(version).cast("long")), version))
+        name = self._save(rows.withColumn(_VERSION, F.lit(version).cast("long")), version)
+        folders.append(_Folder(name, version, 0, writer))
 
         count = FOLDERS_PER_REWRITE
         while len(folders) >= count and folders[-count].rewrites == folders[-1].rewrites:
@@ -166,12 +187,13 @@ class UpsertTable:
 
     def _rewrite(self, folders: list[_Folder]) -> _Folder:
         merged = self._newest(self._scan(folders)).repartitionByRange(*self.keys)
-        return self._save(merged, folders[-1].version, folders[0].rewrites + 1)
+        name = self._save(merged, folders[-1].version)
+        return folders[-1]._replace(name=name, rewrites=folders[0].rewrites + 1)
 
-    def _save(self, rows: DataFrame, version: int, rewrites: int = 0) -> _Folder:
+    def _save(self, rows: DataFrame, version: int) -> str:
         name = f"{version:012d}-{uuid.uuid4().hex}"
         rows.sortWithinPartitions(*self.keys).write.parquet(f"{self.path}/data/{name}")
-        return _Folder(name, version, rewrites)
+        return name
 
     def _folders(self) -> list[_Folder]:
         """The published folders, oldest first."""

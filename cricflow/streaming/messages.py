@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cricflow.functions.text import utc_timestamp
 from cricflow.operators.combine import union_all
-from cricflow.operators.selection import top_per_group
+from cricflow.operators.selection import keep_first, top_per_group
 from cricflow.session import checkpoint, in_parallel
 from cricflow.sources.feed import BALL_TOPIC, with_payload_fields
 from cricflow.sources.schemas import BALL_EVENT_FIELDS, ddl
@@ -161,7 +161,8 @@ class FeedRate(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Note the batch's new messages, and add just those to their minutes."""
-        self.seen.insert_new(batch.select(*self.seen.columns).distinct(), batch_id)
+        firsts = keep_first(batch.select(*self.seen.columns), ["message_id"], ["received_at"])
+        self.seen.insert_new(firsts, batch_id)
         arrivals = self.seen.changes_after(self.minutes.version).select(
             "topic",
             F.window("received_at", "1 minute")["start"].alias("window_start"),

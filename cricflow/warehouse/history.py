@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from cricflow.functions.cricket import BALL_KEY
 from cricflow.functions.numeric import flag
+from cricflow.operators.combine import union_all
 from cricflow.operators.selection import keep_first
-from cricflow.session import in_parallel
+from cricflow.operators.skew import broadcast_if_small
+from cricflow.session import checkpoint, in_parallel
 from cricflow.sources.feed import file_stream
 from cricflow.sources.schemas import RUNS_COLUMNS, SOURCE_COLUMNS, ddl
 from cricflow.sources.store import TableStore
@@ -16,15 +18,12 @@ from cricflow.warehouse.silver import BALL_NAME_COLUMNS
 
 BALL_COLUMNS = [*BALL_KEY, "row_id", *BALL_NAME_COLUMNS, *RUNS_COLUMNS]
 
-_COMBINED_COLUMNS = [
-    "row_id",
-    *BALL_KEY,
-    *BALL_NAME_COLUMNS,
-    *RUNS_COLUMNS,
-    "is_wicket",
-    "wicket_kind",
-    "wicket_player_out",
-]
+_COMBINED_COLUMNS = {
+    **{name: SOURCE_COLUMNS["deliveries"][name] for name in ["row_id", *BALL_COLUMNS]},
+    "is_wicket": "int",
+    "wicket_kind": "string",
+    "wicket_player_out": "string",
+}
 
 
 def first_copies(balls: DataFrame) -> DataFrame:
@@ -76,36 +75,44 @@ def load_new_ball_files(
 
 
 class CombinedBalls:
-    """Historical and live balls in one table, partitioned by ``source``.
+    """Historical and live balls under one schema, each ``source`` in a part of its own.
 
-    Each source has its own partition, so merging live balls never rewrites the history and can
-    simply be run again after a stop. Merge again after storing a new history.
+    Merging live balls never rewrites the history, reads only the matches they belong to, and can
+    simply be run again after a stop; so can storing a new history.
     """
 
-    _TABLE = "combined_balls"
+    _HISTORY = "combined_balls/batch"
 
     def __init__(self, store: TableStore):
         self._store = store
+        path = f"{store.folder}/combined_balls/stream"
+        self._live = UpsertTable(store.spark, path, ddl(_COMBINED_COLUMNS), BALL_KEY)
 
     def store_history(self, balls: DataFrame) -> None:
-        """Replace the historical balls with the given cleaned ones."""
-        self._store.replace(f"{self._TABLE}/source=batch", balls.select(*_COMBINED_COLUMNS))
+        """Replace the historical balls with cleaned ones, and drop the live balls they cover."""
+        self._store.replace(self._HISTORY, balls.select(*_COMBINED_COLUMNS))
+        if self._live.version >= 0:
+            self._fill_gaps(self._live.read())
 
     def merge_live(self, live_balls: DataFrame) -> None:
-        """Store, out of all live balls so far, those at positions that the history lacks."""
-        history = self._store.read(f"{self._TABLE}/source=batch").select(*BALL_KEY)
+        """Add live balls at positions that the history lacks; the earliest copy of each wins."""
         unknown = F.lit(None).cast("string")
-        gaps = first_copies(live_balls).join(history.distinct(), BALL_KEY, "left_anti")
-        aligned = gaps.withColumns(
+        aligned = live_balls.withColumns(
             {
                 "is_wicket": flag(F.col("is_wicket")),
                 "non_striker": unknown,
                 "wicket_player_out": unknown,
             }
         )
-        self._store.replace(f"{self._TABLE}/source=stream", aligned.select(*_COMBINED_COLUMNS))
+        self._fill_gaps(aligned.select(*_COMBINED_COLUMNS))
 
     def read(self) -> DataFrame:
         """All balls, each tagged with its source."""
-        table = self._store.spark.read.parquet(f"{self._store.folder}/{self._TABLE}")
-        return table.select("source", *_COMBINED_COLUMNS)
+        parts = {"batch": self._store.read(self._HISTORY), "stream": self._live.read()}
+        return union_all(part.select(F.lit(n).alias("source"), "*") for n, part in parts.items())
+
+    def _fill_gaps(self, balls: DataFrame) -> None:
+        matches = broadcast_if_small(checkpoint(balls.select("match_id").dropna().distinct()))
+        known = self._store.read(self._HISTORY).join(matches, "match_id", "semi").select(*BALL_KEY)
+        offered = first_copies(balls.unionByName(self._live.read(matches)))
+        self._live.replace_groups(matches, offered.join(known.distinct(), BALL_KEY, "anti"))

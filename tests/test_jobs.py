@@ -13,10 +13,11 @@ from cricflow.models.registry import MissingModelError, ModelRegistry
 from cricflow.models.training import Settings
 from cricflow.plans import daily, load, weekly
 from cricflow.plans.feature_store import build_features
+from cricflow.plans.tables import Tables
 from cricflow.quality.checks import QualityGateError
 from cricflow.sources.batch import SourceError, small_frame
 from cricflow.sources.schemas import MATCH_FILES
-from cricflow.sources.store import TableStore
+from cricflow.sources.store import MissingTableError, TableStore
 from tests.support import assert_same_rows, defined_rows, records
 
 
@@ -67,6 +68,15 @@ def test_a_load_from_csv_replaces_an_older_broken_warehouse(spark, small_dir, lo
     assert_same_rows(player_awards(spark, folder), defined_rows(small_dir, "player_awards"))
 
 
+def test_a_new_load_outdates_the_stored_features(spark, small_dir, loaded_dir, tmp_path):
+    folder = str(shutil.copytree(loaded_dir, tmp_path / "warehouse"))
+    load.load_warehouse(spark, small_dir, folder)
+    with pytest.raises(MissingTableError, match="match_features"):
+        TableStore(spark, folder).read("match_features")
+    fresh = Tables(spark, folder).match_features
+    assert_same_rows(fresh, defined_rows(small_dir, "match_features"))
+
+
 def test_a_missing_source_stops_the_load_before_it_writes(spark, small_dir, tmp_path):
     for name in MATCH_FILES[:-1]:
         shutil.copy(f"{small_dir}/{name}.parquet", tmp_path)

@@ -65,3 +65,8 @@ def test_only_a_shifted_feature_calls_for_retraining(spark):
     shifted, steady = records(drift.population_stability(rows, list(features), is_recent))
     assert steady == ("steady", 1000, 500, 0, False)
     assert shifted[-1]
+
+
+def test_a_warehouse_is_checked_as_stored_and_not_rebuilt(spark, small_dir, tmp_path):
+    TableStore(spark, tmp_path).begin_load(small_dir)
+    assert set(records(queries.dq_report(spark, str(tmp_path)), "status")) == {("FAIL",)}

@@ -1,5 +1,6 @@
 """Streams that arrive shuffled, repeated and interrupted end as if read in one batch."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from cricflow.models import win
 from cricflow.models.registry import ModelFolder
 from cricflow.models.training import Settings
 from cricflow.plans.tables import Tables
-from cricflow.sources.feed import file_stream
+from cricflow.sources.feed import event_log_stream, file_stream
 from cricflow.sources.files import Journal
 from cricflow.streaming import balls, messages
 from tests.awkward import ball
@@ -133,3 +134,28 @@ def test_wides_add_runs_but_no_balls(spark, tmp_path):
     assert records(job.tables["innings_states"].read(), "score", "overs", "run_rate") == [
         (15, "1.4", 9.0)
     ]
+
+
+def test_a_stream_with_a_new_checkpoint_is_refused_and_its_batch_not_lost(spark, tmp_path):
+    write_source(tmp_path / "inbox" / "a.parquet", "live_balls", [ball(1, 1, 0, 1)])
+    stream = file_stream(spark, tmp_path / "inbox", "live_balls")
+    job = balls.LiveBalls(spark, tmp_path, views=())
+    job.catch_up(stream)
+    write_source(tmp_path / "inbox" / "b.parquet", "live_balls", [ball(1, 1, 0, 2)])
+
+    stranger = balls.LiveBalls(spark, tmp_path, views=())
+    stranger.name = "another_checkpoint"
+    with pytest.raises(StreamingQueryException, match="checkpoint may have been lost"):
+        stranger.catch_up(stream)
+    job.catch_up(stream)
+    assert records(job.balls.read(), "ball_in_over") == [(1,), (2,)]
+
+
+def test_a_line_in_two_files_counts_once_in_the_feed_rate(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name, seconds in (("a.jsonl", 1_800_000_000), ("b.jsonl", 1_800_000_100)):
+        (tmp_path / "inbox" / name).write_text("{}")
+        os.utime(tmp_path / "inbox" / name, (seconds, seconds))
+    job = messages.FeedRate(spark, tmp_path)
+    job.catch_up(event_log_stream(spark, tmp_path / "inbox"))
+    assert records(job.read(), "message_count") == [(1,)]

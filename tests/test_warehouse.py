@@ -143,3 +143,13 @@ def test_live_balls_fill_gaps_and_can_be_merged_again(spark, tmp_path):
         combined.merge_live(live)
     stored = records(combined.read(), "source", "runs_batter", "is_wicket")
     assert stored == [("batch", 1, 0), ("stream", 8, 1)]
+
+    more = [ball(2, 1, 0, 1, 3, row_id=7), ball(1, 1, 0, 2, 5, row_id=8), ball(1, 1, 0, 3, 4)]
+    combined.merge_live(source(spark, "live_balls", more))
+    stored = records(combined.read(), "source", "runs_batter")
+    assert stored == [("batch", 1), ("stream", 3), ("stream", 4), ("stream", 8)]
+
+    folder = write_folder(tmp_path / "later", matches=[match(1)], deliveries=[ball(1, 1, 0, 2, 2)])
+    combined.store_history(Tables(spark, folder).silver_deliveries)
+    stored = records(combined.read(), "source", "runs_batter")
+    assert stored == [("batch", 2), ("stream", 3), ("stream", 4)]
