@@ -32,6 +32,16 @@ CONTROL_COLUMNS = {
     "agg_team_performance": "matches_won",
 }
 
+MATCH_TABLES = (
+    "silver_matches",
+    "silver_innings",
+    "silver_sides",
+    "agg_team_performance",
+    "dim_teams",
+    "dim_venues",
+    "dim_dates",
+)
+
 
 def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
     """Replace the warehouse's tables and reports; return a row count and check figure for each.
@@ -45,34 +55,54 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str) ->
     store = TableStore(spark, warehouse_dir)
     store.begin_load(source_dir)
 
-    ids = silver.mens_match_ids(sources["matches"])
-    matches, balls, innings, sides, _ = in_parallel(
+    def ball_tables() -> dict[str, DataFrame]:
+        ids = silver.mens_match_ids(sources["matches"])
+        balls = store_balls(store, sources["deliveries"], sources["wickets"], ids)
+        subtotals, dimension = in_parallel(
+            spark,
+            lambda: store.replace("career_subtotals", players.career_subtotals(balls)),
+            lambda: store.replace("dim_players", dimensions.players(balls)),
+        )
+        return {"silver_deliveries": balls, "career_subtotals": subtotals, "dim_players": dimension}
+
+    stored, from_balls, _ = in_parallel(
+        spark,
+        lambda: store_match_tables(store, sources),
+        ball_tables,
+        lambda: _report_extract(store, sources),
+    )
+    stored |= from_balls
+    subtotals = stored["career_subtotals"]
+    careers = {
+        "agg_player_batting": players.batting_careers(subtotals, stored["silver_matches"]),
+        "agg_player_bowling": players.bowling_careers(subtotals),
+    }
+    summary, _ = in_parallel(
         spark,
+        lambda: _control_totals(spark, stored | store.replace_all(careers)),
+        lambda: checks.save_checks(store, "dq_report", checks.warehouse_report(spark, stored)),
+    )
+    return summary
+
+
+def store_match_tables(store: TableStore, sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Store the ``MATCH_TABLES``, which need no balls, and return them."""
+    ids = silver.mens_match_ids(sources["matches"])
+    matches, innings, sides = in_parallel(
+        store.spark,
         lambda: store_matches(store, sources["matches"]),
-        lambda: store_balls(store, sources["deliveries"], sources["wickets"], ids),
         lambda: store.replace("silver_innings", silver.clean_innings(sources["innings"], ids)),
         lambda: store.replace("silver_sides", silver.clean_sides(sources["match_teams"], ids)),
-        lambda: _report_extract(store, sources),
     )
-    stored = {"silver_matches": matches, "silver_deliveries": balls, "silver_innings": innings}
-    subtotals = players.career_subtotals(balls)
-    stored |= store.replace_all(
+    cleaned = {"silver_matches": matches, "silver_innings": innings, "silver_sides": sides}
+    return cleaned | store.replace_all(
         {
-            "agg_player_batting": players.batting_careers(subtotals, matches),
-            "agg_player_bowling": players.bowling_careers(subtotals),
             "agg_team_performance": teams.team_performance(sides, matches, innings),
             "dim_teams": dimensions.teams(sides),
-            "dim_players": dimensions.players(balls),
             "dim_venues": dimensions.venues(matches, innings),
             "dim_dates": dimensions.dates(matches),
         }
     )
-    summary, _ = in_parallel(
-        spark,
-        lambda: _control_totals(spark, stored),
-        lambda: checks.save_checks(store, "dq_report", checks.warehouse_report(spark, stored)),
-    )
-    return summary
 
 
 def store_matches(store: TableStore, matches: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Read source tables from Parquet or CSV with their declared schemas."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -16,9 +17,6 @@ from cricflow.sources.schemas import SOURCE_COLUMNS, ddl
 # Headers that some exports use, and the declared columns they stand for.
 HEADER_ALIASES = {"over": "over_number", "method": "result_method"}
 
-# The session setting for whether CSV values may hold line breaks. If not, files can be split.
-CSV_LINE_BREAKS = "spark.cricflow.csvLineBreaks"
-
 # A file may go without the columns that start like this.
 _OPTIONAL_COLUMNS = ("row_id", "review_", "replacement_")
 
@@ -52,22 +50,41 @@ def read_checked_source(spark: SparkSession, folder: str, table: str) -> DataFra
     parquet = f"{folder}/{table}.parquet"
     if not files.exists(spark, parquet):
         return read_source(spark, folder, table)
+    return read_parquet(spark, [parquet], table)
+
+
+def read_parquet(
+    spark: SparkSession, paths: Sequence[str], table: str, rows_before: int = 0
+) -> DataFrame:
+    """Read Parquet files that have the declared columns, or all but the optional ones.
+
+    Rows without a ``row_id`` are numbered in file order, after ``rows_before``.
+    """
     apply_defaults(spark)
-    schema = _schema_for_header(table, spark.read.parquet(parquet).columns)
-    return _as_declared(spark.read.schema(schema).parquet(parquet), table)
+    schema = _schema_for_header(table, spark.read.parquet(*paths).columns)
+    return _as_declared(spark.read.schema(schema).parquet(*paths), table, rows_before)
 
 
-def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str | list[str],
+    table: str,
+    rows_before: int = 0,
+    keep_empty: bool = False,
+) -> DataFrame:
     """Read CSV files with a header; a record that does not fit the schema ends with an error.
 
     The text is parsed once, in full, into Parquet on shared storage. Read lazily, Spark would
-    skip the columns and rows a query does not need, and their errors with them. Each file is one
-    task unless ``CSV_LINE_BREAKS`` is set to false.
+    skip the columns and rows a query does not need, and their errors with them. Large files are
+    split among tasks, unless some value holds a line break. An empty value is null, except that
+    with ``keep_empty`` a pair of quotes is the empty text.
     """
-    options = {**_CSV_DIALECT, "multiLine": spark.conf.get(CSV_LINE_BREAKS, "true")}
+    options = {**_CSV_DIALECT, "multiLine": _has_quoted_line_breaks(spark, path)}
+    if keep_empty:
+        options["nullValue"] = uuid.uuid4().hex
     schema = _schema_for_header(table, spark.read.options(**options).csv(path).columns)
     records = spark.read.options(**options).csv(path, schema, enforceSchema=False, mode="FAILFAST")
-    declared = _as_declared(records, table)
+    declared = _as_declared(records, table, rows_before)
     landed = scratch_folder(spark, table)
     declared.write.parquet(landed)
     return spark.read.schema(declared.schema).parquet(landed)
@@ -98,6 +115,12 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def _has_quoted_line_breaks(spark: SparkSession, path: str | list[str]) -> bool:
+    """Only a line with an odd number of quotes can end inside a value."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def _schema_for_header(table: str, header: Sequence[str]) -> str:
     """Declared types in the file's own column order; undeclared columns are read as text."""
     declared = SOURCE_COLUMNS[table]
@@ -113,7 +136,7 @@ def _schema_for_header(table: str, header: Sequence[str]) -> str:
     return ddl({name: declared.get(meaning[name], "string") for name in header})
 
 
-def _as_declared(records: DataFrame, table: str) -> DataFrame:
+def _as_declared(records: DataFrame, table: str, rows_before: int) -> DataFrame:
     declared = SOURCE_COLUMNS[table]
     header = records.columns
     found = {b: a for a, b in HEADER_ALIASES.items() if a in header} | {a: a for a in header}
@@ -123,5 +146,6 @@ def _as_declared(records: DataFrame, table: str) -> DataFrame:
     ]
     records = records.select(*columns)
     if "row_id" in declared and "row_id" not in found:
-        return number_in_file_order(records, "row_id").select(*declared)
+        numbered = number_in_file_order(records, "row_id").select(*declared)
+        return numbered.withColumn("row_id", F.col("row_id") + rows_before)
     return records

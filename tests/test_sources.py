@@ -42,12 +42,22 @@ def test_csv_columns_go_by_header_and_rows_by_file_order(spark, tmp_path):
 def test_a_split_csv_file_is_still_numbered_in_line_order(spark, tmp_path):
     lines = [f"lbw,{number},1,0,1,A," for number in range(1, 2001)]
     (tmp_path / "wickets.csv").write_text("\n".join([WICKET_HEADER, *lines]))
-    splitting = {batch.CSV_LINE_BREAKS: False, "spark.sql.files.maxPartitionBytes": "4k"}
-    with support.settings(spark, splitting):
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         wickets = batch.read_source(spark, str(tmp_path), "wickets")
     assert records(wickets, "row_id", "match_id") == [(n, n) for n in range(1, 2001)]
 
 
+def test_a_csv_file_is_split_unless_its_values_hold_line_breaks(spark, tmp_path):
+    for name, team, is_split in (("plain", 'A, "B"', True), ("broken", "A\nB", False)):
+        quoted = team.replace('"', '""')
+        lines = ["match_id,team", *[f'{number},"{quoted}"' for number in range(2000)]]
+        (tmp_path / name).write_text("\n".join(lines))
+        with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+            teams = batch.read_csv(spark, f"{tmp_path}/{name}", "match_teams")
+        assert records(teams) == [(number, team) for number in range(2000)]
+        assert (len(teams.inputFiles()) > 1) == is_split
+
+
 @pytest.mark.parametrize("record", ["seven,Avon", "7", "7,Avon,Brent"])
 def test_a_record_that_does_not_fit_ends_the_read(spark, tmp_path, record):
     (tmp_path / "match_teams.csv").write_text(f"match_id,team\n1,Avon\n{record}\n")
