@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cricflow.catalog import all_queries
 from cricflow.models import score, win
-from cricflow.models.registry import MissingModelError, ModelFolder, ModelRegistry
+from cricflow.models.registry import (
+    SCORE_MODEL,
+    WIN_MODEL,
+    MissingModelError,
+    ModelFolder,
+    ModelRegistry,
+)
 from cricflow.models.training import SEED, Settings
 from cricflow.plans import weekly
 from cricflow.plans.daily import daily_refresh
@@ -87,8 +93,8 @@ def predict(spark: SparkSession, target: str, data: str, warehouse: str) -> Data
     registry = ModelRegistry(spark, warehouse)
     requests = read_source(spark, data, "prediction_requests")
     if target == "score":
-        return score.predict(registry.latest(weekly.SCORE_MODEL).load_model(), requests)
-    model = registry.production(weekly.WIN_MODEL).load_model()
+        return score.predict(registry.latest(SCORE_MODEL).load_model(), requests)
+    model = registry.production(WIN_MODEL).load_model()
     return win.predict(model, requests, TableStore(spark, warehouse).read("agg_team_performance"))
 
 
@@ -134,7 +140,7 @@ def live(spark: SparkSession, inbox: str, warehouse: str, win_model: bool, follo
     """Stream live balls into the ball, scoreboard, result and player tables."""
     views = list(balls.SCOREBOARD_VIEWS)
     if win_model:
-        model = ModelRegistry(spark, warehouse).production(weekly.WIN_MODEL).load_model()
+        model = ModelRegistry(spark, warehouse).production(WIN_MODEL).load_model()
         performance = TableStore(spark, warehouse).read("agg_team_performance")
         views.append(balls.win_probability_view(model, performance))
     job = balls.LiveBalls(spark, warehouse, views)

@@ -1,11 +1,12 @@
 """Train, inspect and apply the models on a data folder.
 
-Models are saved in the application's shared folder, under a fingerprint of their training rows.
-The ``train_`` queries always train. The others use the saved model, and train it first if this
-application has none for the data.
+On a warehouse, the queries that use a model take the one that its registry serves. Elsewhere they
+take the one that this application has trained on the same files, and train it first if there is
+none. The ``train_`` queries always train, into the application's shared folder.
 """
 
 import logging
+from contextlib import suppress
 from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
@@ -17,23 +18,30 @@ from cricflow.features.overs import score_features
 from cricflow.features.requests import WIN_FEATURES
 from cricflow.functions.cricket import OVER_KEY
 from cricflow.models import forecast, metrics, score, splits, styles, win
-from cricflow.models.registry import MissingModelError, ModelFolder
-from cricflow.models.training import SEED, Settings, complete_rows, fingerprint
+from cricflow.models.registry import (
+    SCORE_MODEL,
+    WIN_MODEL,
+    MissingModelError,
+    ModelFolder,
+    ModelRegistry,
+)
+from cricflow.models.training import SEED, Settings, complete_rows
 from cricflow.operators.scaling import Scaling
 from cricflow.plans.tables import Tables
 from cricflow.session import checkpoint, scratch_folder, shared_folder
+from cricflow.sources.batch import source_signature
 from cricflow.sources.files import Journal
+from cricflow.sources.schemas import MATCH_FILES
 
 log = logging.getLogger(__name__)
 
-_TRAINERS = {"win": win.train, "score": score.train}
 
-
-def scaled_win_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The win model's complete training rows as standard scores; the scaling is saved."""
+def scaled_win_features(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The win model's complete training rows as standard scores; ``folder`` gets the scaling."""
     rows = checkpoint(complete_rows(Tables(spark, data_dir).match_features))
     scaling = Scaling.fit(rows, WIN_FEATURES)
-    ModelFolder.scratch(spark, "scaling").save_report("scaling", asdict(scaling))
+    reports = ModelFolder(spark, folder or scratch_folder(spark, "scaling"))
+    reports.save_report("scaling", asdict(scaling))
     scores = [scaling.z_score(name).alias(f"z_{name}") for name in WIN_FEATURES]
     return rows.select(*OVER_KEY, win.LABEL, *scores)
 
@@ -61,32 +69,31 @@ def label_distribution(spark: SparkSession, data_dir: str, seed: int = SEED) ->
 
 def train_win_model(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Train and save the win model; return its probability for every training and test row."""
-    features = Tables(spark, data_dir).match_features
-    return _model_folder("win", features, seed, retrain=True).read("predictions")
+    return _train(WIN_MODEL, Tables(spark, data_dir), seed).read("predictions")
 
 
 def cross_validate_win_model(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """The win model's AUC on each of five folds."""
-    features = checkpoint(Tables(spark, data_dir).match_features)
-    saved = _trainings("win", features, seed).latest({"folder": scratch_folder(spark, "win")})
-    return win.cross_validate(features, ModelFolder(spark, saved["folder"]), Settings(seed=seed))
+    """The win model's AUC on each of five folds, which is also added to its saved metrics."""
+    tables = Tables(spark, data_dir).pin("match_features")
+    folder = saved_model(WIN_MODEL, tables, seed)
+    return win.cross_validate(tables.match_features, folder, Settings(seed=seed))
 
 
 def win_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the win model pays attention to."""
-    return win.feature_importance(saved_win_model(Tables(spark, data_dir)))
+    return win.feature_importance(saved_model(WIN_MODEL, Tables(spark, data_dir)))
 
 
 def win_calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against actual win rates on the win model's test rows."""
-    predictions = saved_win_model(Tables(spark, data_dir)).read("predictions")
+    predictions = saved_model(WIN_MODEL, Tables(spark, data_dir)).read("predictions")
     return metrics.calibration_curve(predictions.where("is_test"), win.LABEL, "win_probability")
 
 
 def predict_win_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both teams' chances in the match state of each request."""
     tables = Tables(spark, data_dir)
-    model = load_or_warn(saved_win_model(tables))
+    model = load_or_warn(saved_model(WIN_MODEL, tables))
     answers = win.predict(model, tables.source("prediction_requests"), tables.agg_team_performance)
     return answers.select(
         "request_id",
@@ -100,15 +107,14 @@ def predict_win_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_score_model(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Train and save the score model; return its projection for every training and test row."""
-    features = score_features(Tables(spark, data_dir).match_features)
-    return _model_folder("score", features, seed, retrain=True).read("predictions")
+    return _train(SCORE_MODEL, Tables(spark, data_dir), seed).read("predictions")
 
 
 def predict_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final score to expect from the match state of each request."""
     tables = Tables(spark, data_dir)
-    folder = _model_folder("score", score_features(tables.match_features))
-    answers = score.predict(load_or_warn(folder), tables.source("prediction_requests"))
+    model = load_or_warn(saved_model(SCORE_MODEL, tables))
+    answers = score.predict(model, tables.source("prediction_requests"))
     return answers.select("request_id", "batting_team", *score.SCORES, "prediction_range")
 
 
@@ -136,9 +142,13 @@ def next_match_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_next_match(played)
 
 
-def saved_win_model(tables: Tables) -> ModelFolder:
-    """The folder of this application's win model for the tables, trained now if need be."""
-    return _model_folder("win", tables.match_features)
+def saved_model(name: str, tables: Tables, seed: int = SEED) -> ModelFolder:
+    """The folder of the win or score model for the tables; finding it reads no table."""
+    with suppress(MissingModelError):
+        return ModelRegistry(tables.spark, tables.store.folder).serving(name)
+    if saved := _trainings(name, tables, seed).latest({}):
+        return ModelFolder(tables.spark, saved["folder"])
+    return _train(name, tables, seed)
 
 
 def load_or_warn(folder: ModelFolder) -> PipelineModel | None:
@@ -154,20 +164,18 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_rows(Tables(spark, data_dir).match_features).select(*OVER_KEY, win.LABEL)
 
 
-def _trainings(name: str, features: DataFrame, seed: int = SEED) -> Journal:
-    """The record of where this application has saved the model for exactly these rows."""
-    spark = features.sparkSession
-    return Journal(spark, f"{shared_folder(spark)}/models/{name}-{seed}-{fingerprint(features)}")
+def _trainings(name: str, tables: Tables, seed: int) -> Journal:
+    """The record of where this application has saved the model for the tables as they are now."""
+    spark, store = tables.spark, tables.store
+    data = store.load_id or source_signature(spark, store.source_dir, MATCH_FILES)
+    return Journal(spark, f"{shared_folder(spark)}/models/{name}-{seed}-{data}")
 
 
-def _model_folder(
-    name: str, features: DataFrame, seed: int = SEED, retrain: bool = False
-) -> ModelFolder:
-    spark, features = features.sparkSession, checkpoint(features)
-    trainings = _trainings(name, features, seed)
-    if not retrain and (saved := trainings.latest({})):
-        return ModelFolder(spark, saved["folder"])
-    folder = ModelFolder.scratch(spark, name)
-    _TRAINERS[name](features, folder, Settings(seed=seed))
-    trainings.append({"folder": folder.folder})
+def _train(name: str, tables: Tables, seed: int) -> ModelFolder:
+    folder, settings = ModelFolder.scratch(tables.spark, name), Settings(seed=seed)
+    if name == WIN_MODEL:
+        win.train(tables.match_features, folder, settings)
+    else:
+        score.train(score_features(tables.match_features), folder, settings)
+    _trainings(name, tables, seed).append({"folder": folder.folder})
     return folder

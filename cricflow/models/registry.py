@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 from cricflow.sources import files
 from cricflow.sources.store import TableStore
 
+WIN_MODEL, SCORE_MODEL, STYLE_MODEL = "win_predictor", "score_regressor", "player_clusters"
+
 
 class MissingModelError(LookupError):
     """No trained model is saved where one was asked for."""
@@ -74,5 +76,9 @@ class ModelRegistry:
                 return self.version(name, version)
         raise MissingModelError(f"No version of {name} has been trained")
 
+    def serving(self, name: str) -> ModelFolder:
+        """The version that answers requests: the win model's in production, else the newest."""
+        return self.production(name) if name == WIN_MODEL else self.latest(name)
+
     def _promotions(self, name: str) -> files.Journal:
         return files.Journal(self._spark, f"{self._folder}/{name}/promotions")

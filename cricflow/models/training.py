@@ -26,13 +26,17 @@ _TREES_PER_CHECKPOINT = 4
 
 @dataclass(frozen=True)
 class Settings:
-    """The size of the tree ensembles, and the seed of all random choices."""
+    """The size of the tree ensembles, and the seed of all random choices.
+
+    With ``cross_validate``, the retraining job also fits the win model on five folds.
+    """
 
     trees: int = 200
     depth: int = 6
     learning_rate: float = 0.1
     subsample: float = 0.8
     seed: int = SEED
+    cross_validate: bool = True
 
     def boosting(self, **overrides) -> dict:
         """The settings as parameters of Spark's boosted-tree estimators."""
@@ -85,10 +89,3 @@ def fit_members(
     examples = training_set(rows, keys, features, *labels)
     fits = [partial(member.fit, examples) for member in members]
     return PipelineModel([assembler(features), *in_parallel(rows.sparkSession, *fits)])
-
-
-def fingerprint(rows: DataFrame) -> str:
-    """A name that changes whenever the rows do, whatever their order."""
-    digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(20, 0)"))
-    count, checksum = rows.agg(F.count("*"), digest).first()
-    return f"{count}-{int(checksum or 0) % 2**64:016x}"

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cricflow.models.training import Settings
 from cricflow.plans.daily import daily_refresh
 from cricflow.plans.feature_store import build_features
 from cricflow.plans.load import load_warehouse
@@ -25,8 +26,8 @@ def daily_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a warehouse, retrain the three models on it and show how each did."""
-    return weekly_retrain(spark, _loaded_warehouse(spark, data_dir))
+    """Load a warehouse, retrain the three models without cross-validation, and show how each did."""
+    return weekly_retrain(spark, _loaded_warehouse(spark, data_dir), Settings(cross_validate=False))
 
 
 def _loaded_warehouse(spark: SparkSession, data_dir: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cricflow.features.overs import score_features
 from cricflow.models import score, styles, win
-from cricflow.models.registry import ModelFolder, ModelRegistry
+from cricflow.models.registry import SCORE_MODEL, STYLE_MODEL, WIN_MODEL, ModelFolder, ModelRegistry
 from cricflow.models.training import Settings
 from cricflow.plans.feature_store import build_features
 from cricflow.plans.runs import Run
@@ -14,8 +14,6 @@ from cricflow.session import in_parallel
 from cricflow.sources.batch import small_frame
 from cricflow.sources.store import TableStore
 
-WIN_MODEL, SCORE_MODEL, STYLE_MODEL = "win_predictor", "score_regressor", "player_clusters"
-
 # The figure by which each model is reported.
 HEADLINE_METRICS = {WIN_MODEL: "auc", SCORE_MODEL: "rmse", STYLE_MODEL: "inertia"}
 
@@ -29,7 +27,10 @@ _SUMMARY_SCHEMA = (
 def train_model(name: str, store: TableStore, folder: ModelFolder, settings: Settings) -> DataFrame:
     """Train the named model on the store's features, save it in ``folder`` and return its rows."""
     if name == WIN_MODEL:
-        return win.train(store.read("match_features"), folder, settings)
+        predictions = win.train(store.read("match_features"), folder, settings)
+        if settings.cross_validate:
+            win.cross_validate(store.read("match_features"), folder, settings)
+        return predictions
     if name == SCORE_MODEL:
         return score.train(score_features(store.read("match_features")), folder, settings)
     return styles.train(store.read("player_features"), folder, settings.seed)

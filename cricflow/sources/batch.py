@@ -45,6 +45,12 @@ def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     raise SourceError(f"Found neither {table}.parquet nor {table}.csv in {folder}")
 
 
+def source_signature(spark: SparkSession, folder: str, tables: Iterable[str]) -> str:
+    """A name that changes whenever the files of these source tables do."""
+    paths = [f"{folder}/{table}.{kind}" for table in tables for kind in ("parquet", "csv")]
+    return files.signature(spark, paths)
+
+
 def read_checked_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Like ``read_source``, but a Parquet file's own columns are checked as a CSV header is."""
     parquet = f"{folder}/{table}.parquet"

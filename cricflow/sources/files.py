@@ -1,8 +1,10 @@
 """Listings and small JSON documents on any file system that Spark can reach."""
 
+import hashlib
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def signature(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A name that changes when files at these paths appear, go or change; none of them is read."""
+    found = []
+    for path in paths:
+        file_system, location = _locate(spark, path)
+        if file_system.exists(location):
+            status = file_system.getFileStatus(location)
+            size = file_system.getContentSummary(location).getLength()
+            found.append((status.getPath().toString(), status.getModificationTime(), size))
+    return hashlib.sha256(json.dumps(found).encode()).hexdigest()[:32]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)

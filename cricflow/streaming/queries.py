@@ -4,7 +4,8 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cricflow.models.queries import load_or_warn, saved_win_model
+from cricflow.models.queries import load_or_warn, saved_model
+from cricflow.models.registry import WIN_MODEL
 from cricflow.plans.tables import Tables
 from cricflow.session import scratch_folder
 from cricflow.sources.feed import file_stream
@@ -45,7 +46,7 @@ def stream_player_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved win model's verdict after every live ball."""
     tables = Tables(spark, data_dir)
-    model = load_or_warn(saved_win_model(tables))
+    model = load_or_warn(saved_model(WIN_MODEL, tables))
     return _view(spark, data_dir, balls.win_probability_view(model, tables.agg_team_performance))
 
 

@@ -29,13 +29,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """A data folder with about thirty matches."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """A data folder with about three hundred matches."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +50,9 @@ def loaded_dir(spark, awkward_dir, tmp_path_factory) -> str:
     folder = str(shutil.copytree(awkward_dir, tmp_path_factory.mktemp("loaded") / "data"))
     daily_refresh(spark, folder, folder)
     return folder
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"

@@ -9,7 +9,8 @@ import pytest
 
 from cricflow import cli
 from cricflow.analytics.queries import player_awards
-from cricflow.models.registry import MissingModelError, ModelRegistry
+from cricflow.catalog import all_queries
+from cricflow.models.registry import WIN_MODEL, MissingModelError, ModelRegistry
 from cricflow.models.training import Settings
 from cricflow.plans import daily, load, weekly
 from cricflow.plans.feature_store import build_features
@@ -20,6 +21,14 @@ from cricflow.sources.schemas import MATCH_FILES
 from cricflow.sources.store import MissingTableError, TableStore
 from tests.support import assert_same_rows, defined_rows, records
 
+MODEL_READERS = [
+    "predict_win_requests",
+    "predict_score_requests",
+    "stream_win_probability",
+    "win_feature_importance",
+    "win_calibration_curve",
+]
+
 
 class Steps:
     """Stands in for a job's steps: counts their calls and lets chosen ones fail."""
@@ -114,11 +123,11 @@ def test_only_good_models_are_promoted_and_each_only_once(spark, steps, tmp_path
 
         steps.replace(weekly, "train_model", train)
         weekly.weekly_retrain(spark, str(tmp_path))
-        return registry.stages(weekly.WIN_MODEL)
+        return registry.stages(WIN_MODEL)
 
     retrain(0.59)
     with pytest.raises(MissingModelError):
-        registry.production(weekly.WIN_MODEL)
+        registry.production(WIN_MODEL)
     assert retrain(0.60) == {"production": "000002", "archived": []}
     assert retrain(0.50) == {"production": "000002", "archived": []}
 
@@ -137,7 +146,7 @@ def test_only_good_models_are_promoted_and_each_only_once(spark, steps, tmp_path
     assert steps.calls["train_model"] == trainings
 
 
-def test_retrained_models_serve_the_command_line(spark, loaded_dir, tmp_path):
+def test_retrained_models_serve_without_training_rows(spark, loaded_dir, tmp_path, monkeypatch):
     folder = str(shutil.copytree(loaded_dir, tmp_path / "warehouse"))
     assert cli.main(["predict", "win", folder, folder]) == 1
 
@@ -152,3 +161,8 @@ def test_retrained_models_serve_the_command_line(spark, loaded_dir, tmp_path):
         output = f"{tmp_path}/{target}"
         assert cli.main(["predict", target, folder, folder, "--output", output]) == 0
         assert len(pq.read_table(output)[column].drop_null()) == requests
+
+    assert "std_auc" in ModelRegistry(spark, folder).production(WIN_MODEL).read_report("metrics")
+    monkeypatch.delattr(Tables, "match_features")
+    for name in MODEL_READERS:
+        assert not all_queries()[name](spark, folder).dropna().isEmpty()

@@ -1,6 +1,10 @@
 """Splits and metrics against brute force, and the models by their held-out accuracy."""
 
+import os
 import random
+import shutil
+from functools import partial
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -12,8 +16,8 @@ from cricflow.features.overs import score_features
 from cricflow.features.requests import WIN_FEATURES, with_request_features
 from cricflow.functions.cricket import OVER_KEY
 from cricflow.models import forecast, metrics, queries, score, splits, styles, win
-from cricflow.models.registry import MissingModelError, ModelFolder
-from cricflow.models.training import Settings, complete_rows, fingerprint
+from cricflow.models.registry import WIN_MODEL, MissingModelError, ModelFolder
+from cricflow.models.training import Settings, complete_rows
 from cricflow.plans.tables import Tables
 from cricflow.sources.batch import small_frame
 from tests.support import assert_same_rows, defined_rows, records, source
@@ -77,9 +81,27 @@ def test_incomplete_rows_go_and_infinities_become_zero(spark):
     assert records(complete_rows(rows)) == [(0,), (1.5,)]
 
 
-def test_a_fingerprint_follows_the_rows_and_not_their_order(spark):
-    rows = spark.range(50)
-    assert fingerprint(rows) == fingerprint(rows.repartition(3)) != fingerprint(spark.range(1, 51))
+def test_readers_use_the_last_training_until_the_files_change(spark, small_dir, tmp_path):
+    folder = str(shutil.copytree(small_dir, tmp_path / "data", copy_function=shutil.copyfile))
+    with patch.object(queries, "Settings", partial(Settings, trees=1)):
+        trained = queries.train_win_model(spark, folder)
+        assert not queries.train_score_model(spark, folder).isEmpty()
+        folds = queries.cross_validate_win_model(spark, folder)
+
+    with patch.object(queries, "_train", side_effect=InterruptedError):
+        saved = queries.saved_model(WIN_MODEL, Tables(spark, folder))
+        assert saved.read_report("metrics")["mean_auc"] == folds.first().mean_auc
+        curve = queries.win_calibration_curve(spark, folder).toPandas()
+        assert curve.row_count.sum() == trained.where("is_test").count()
+        assert queries.predict_score_requests(spark, folder).first().predicted_score is not None
+        os.utime(f"{folder}/wickets.parquet", (0, 0))
+        with pytest.raises(InterruptedError):
+            queries.win_feature_importance(spark, folder)
+
+
+def test_the_scaling_is_saved_where_the_caller_says(spark, loaded_dir, tmp_path):
+    queries.scaled_win_features(spark, loaded_dir, str(tmp_path))
+    assert list(ModelFolder(spark, tmp_path).read_report("scaling")["means"]) == list(WIN_FEATURES)
 
 
 def test_auc_counts_ties_half_and_is_even_without_both_labels(spark):
@@ -152,7 +174,7 @@ def test_cross_validation_tests_every_row_once(spark, tables, win_folder):
     assert set(folds.total_rows) == {folds.test_rows.sum()}
     assert folds.test_rows.sum() == win_folder.read("predictions").count()
     assert folds.mean_auc[0] == round(folds.auc.mean(), 4) > 0.80
-    assert win_folder.read_report("cross_validation")["std_auc"] == round(folds.auc.std(ddof=0), 4)
+    assert win_folder.read_report("metrics")["std_auc"] == round(folds.auc.std(ddof=0), 4)
 
 
 def test_without_both_labels_there_is_no_win_model(spark, tables):
