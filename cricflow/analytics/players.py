@@ -12,10 +12,10 @@ from cricflow.functions.cricket import (
 )
 from cricflow.functions.numeric import percentage
 from cricflow.operators.scaling import Scaling
-from cricflow.operators.selection import keep_first
 from cricflow.operators.skew import skew_join
 from cricflow.session import checkpoint
 from cricflow.warehouse.players import player_figures
+from cricflow.warehouse.profiles import UNKNOWN_STYLE, playing_styles
 
 
 def bowling_milestones(balls: DataFrame) -> DataFrame:
@@ -87,16 +87,15 @@ def style_matchups(balls: DataFrame, profiles: DataFrame) -> DataFrame:
         view_of("batting", "batter", "bowler", "scored"),
         view_of("bowling", "bowler", "batter", "conceded"),
     )
-    styles = keep_first(profiles, ["player_name"], [F.desc("updated_at"), F.desc("row_id")]).select(
-        F.col("player_name").alias("opponent"), "batting_style", "bowling_style"
-    )
+    styles = playing_styles(profiles).withColumnRenamed("player_name", "opponent")
     is_batting = F.col("side") == "batting"
     style = F.when(is_batting, F.col("bowling_style")).otherwise(F.col("batting_style"))
     return (
         duels.select(F.inline(views), "balls", "wickets")
         .where(F.isnotnull("player_name"))
         .transform(skew_join, styles, "opponent", "left")
-        .groupBy("player_name", "side", F.coalesce(style, F.lit("unknown")).alias("opponent_style"))
+        .withColumn("opponent_style", F.coalesce(style, F.lit(UNKNOWN_STYLE)))
+        .groupBy("player_name", "side", "opponent_style")
         .agg(*[F.sum(name).alias(name) for name in ("balls", "runs", "wickets")])
         .withColumn("runs_per_100_balls", strike_rate("runs", "balls"))
     )

@@ -3,16 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cricflow.functions.cricket import run_rate, strike_rate
-from cricflow.functions.numeric import flag, percentage
-from cricflow.operators.ordered import trailing_totals
+from cricflow.functions.cricket import OVER_KEY, is_regular_innings, run_rate, strike_rate
+from cricflow.functions.numeric import flag, percentage, ratio
+from cricflow.operators.ordered import running_totals, trailing_totals
+from cricflow.operators.selection import keep_first
 from cricflow.operators.skew import skew_join
-from cricflow.warehouse.players import player_figures
+from cricflow.session import in_parallel
+from cricflow.warehouse.players import career_subtotals, player_figures
+from cricflow.warehouse.profiles import UNKNOWN_STYLE, playing_styles
 
 FORM_MATCHES = 5
 
 MATCH_ORDER = ["match_date", "match_id"]
 
+OVER_FORM_FEATURES = (
+    "team_win_rate_last5",
+    "batter_average",
+    "batter_sr_last5",
+    "batter_vs_style_sr",
+    "bowler_economy_last5",
+    "bowler_wickets_last5",
+)
+
 
 def team_form(sides: DataFrame, matches: DataFrame) -> DataFrame:
     """For each team and dated match, the team's wins in its previous five matches."""
@@ -26,8 +38,7 @@ def team_form(sides: DataFrame, matches: DataFrame) -> DataFrame:
 
 def appearances(balls: DataFrame, matches: DataFrame) -> DataFrame:
     """Every player's batting and bowling figures in each dated match."""
-    dates = matches.where(F.isnotnull("match_date")).select("match_id", "match_date")
-    return skew_join(player_figures(balls, "match_id"), dates, "match_id")
+    return _dated(player_figures(balls, "match_id"), matches)
 
 
 def with_previous_matches(played: DataFrame, matches: int = FORM_MATCHES) -> DataFrame:
@@ -51,3 +62,75 @@ def player_form(balls: DataFrame, matches: DataFrame) -> DataFrame:
         strike_rate("prior_runs", "prior_balls_faced", None).alias("strike_rate_last5"),
         run_rate("prior_runs_conceded", "prior_balls_bowled", None).alias("economy_last5"),
     )
+
+
+def over_form(
+    snapshots: DataFrame,
+    balls: DataFrame,
+    matches: DataFrame,
+    sides: DataFrame,
+    profiles: DataFrame,
+) -> DataFrame:
+    """For each over of a dated match: who faced and bowled its last ball, and everyone's form.
+
+    The ``OVER_FORM_FEATURES`` rest on earlier matches only, and are null without any. ``balls``
+    and ``matches`` are read several times, so they should be stored tables.
+    """
+    styles = playing_styles(profiles).select(F.col("player_name").alias("bowler"), "bowling_style")
+
+    def with_style(rows: DataFrame) -> DataFrame:
+        return skew_join(rows, styles, "bowler", "left").fillna({"bowling_style": UNKNOWN_STYLE})
+
+    def careers() -> DataFrame:
+        batted = career_subtotals(balls).where("NOT is_bowling")
+        before = _before_each_match(batted, matches, ["player_name"], "runs", "balls", "wickets")
+        average = F.when(F.col("balls") > 0, ratio("runs", "wickets", default=F.col("runs")))
+        return before.select("match_id", "player_name", average)
+
+    def matchups() -> DataFrame:
+        duels = balls.groupBy("match_id", "batter", "bowler").agg(
+            F.sum("runs_batter").alias("runs"), F.count("*").alias("balls")
+        )
+        keys = ["batter", "bowling_style"]
+        before = _before_each_match(with_style(duels), matches, keys, "runs", "balls")
+        return before.select("match_id", *keys, strike_rate("runs", "balls", None))
+
+    teams, players, averages, against_style = in_parallel(
+        balls.sparkSession,
+        lambda: team_form(sides, matches).select("match_id", "team", "win_rate_last5"),
+        lambda: player_form(balls, matches),
+        careers,
+        matchups,
+    )
+    batting = players.select("match_id", "player_name", "strike_rate_last5")
+    bowling = players.select("match_id", "player_name", "economy_last5", "wickets_last5")
+    lookups = [
+        (teams, ["batting_team"], ["team_win_rate_last5"]),
+        (averages, ["batter"], ["batter_average"]),
+        (batting, ["batter"], ["batter_sr_last5"]),
+        (against_style, ["batter", "bowling_style"], ["batter_vs_style_sr"]),
+        (bowling, ["bowler"], ["bowler_economy_last5", "bowler_wickets_last5"]),
+    ]
+
+    last_first = [F.desc("ball_in_over"), F.desc("row_id")]
+    last_balls = keep_first(balls.where(is_regular_innings()), OVER_KEY, last_first)
+    overs = _dated(snapshots.select(*OVER_KEY, "batting_team"), matches)
+    rows = with_style(overs.join(last_balls.select(*OVER_KEY, "batter", "bowler"), OVER_KEY))
+    for table, keys, figures in lookups:
+        rows = rows.join(table.toDF("match_id", *keys, *figures), ["match_id", *keys], "left")
+    return rows.select(*OVER_KEY, "batter", "bowler", *OVER_FORM_FEATURES)
+
+
+def _dated(rows: DataFrame, matches: DataFrame) -> DataFrame:
+    dates = matches.where(F.isnotnull("match_date")).select("match_id", "match_date")
+    return skew_join(rows, dates, "match_id")
+
+
+def _before_each_match(
+    rows: DataFrame, matches: DataFrame, keys: list[str], *measures: str
+) -> DataFrame:
+    """For each key and dated match of the rows, the sums over all the key's earlier matches."""
+    by_match = _dated(rows.dropna(subset=keys), matches).groupBy(*keys, *MATCH_ORDER)
+    own = by_match.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in measures])
+    so_far = running_totals(own, MATCH_ORDER, {f"all_{n}": F.col(n) for n in measures}, keys)
+    return so_far.withColumns({name: F.col(f"all_{name}") - F.col(name) for name in measures})

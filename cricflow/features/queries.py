@@ -29,14 +29,12 @@ def player_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extra_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-over features about the opponent, past meetings, past scores and recent wickets."""
-    tables = Tables(spark, data_dir)
-    return overs.history_features(
-        tables.over_snapshots,
-        tables.silver_matches,
-        tables.silver_innings,
-        tables.silver_sides,
-        tables.agg_team_performance,
-    )
+    return Tables(spark, data_dir).extra_match_features
+
+
+def over_form_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The form that the batting side, the batter and the bowler of each over brought along."""
+    return Tables(spark, data_dir).over_form_features
 
 
 def team_form_asof(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ none. The ``train_`` queries always train, into the application's shared folder.
 
 import logging
 from contextlib import suppress
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from cricflow.features.form import appearances
 from cricflow.features.overs import score_features
 from cricflow.features.requests import WIN_FEATURES
 from cricflow.functions.cricket import OVER_KEY
-from cricflow.models import forecast, metrics, score, splits, styles, win
+from cricflow.models import backtest, forecast, metrics, score, splits, styles, win
 from cricflow.models.registry import (
     SCORE_MODEL,
     WIN_MODEL,
@@ -79,6 +79,21 @@ def cross_validate_win_model(spark: SparkSession, data_dir: str, seed: int = SEE
     return win.cross_validate(tables.match_features, folder, Settings(seed=seed))
 
 
+def backtest_win_model(
+    spark: SparkSession, data_dir: str, seed: int = SEED, folder: str | None = None
+) -> DataFrame:
+    """Test a win model with as-of form on unseen matches; ``folder`` gets model and figures."""
+    tables = Tables(spark, data_dir).pin("silver_deliveries", "silver_matches")
+    tables.pin("over_snapshots")
+    return backtest.backtest(
+        tables.match_features,
+        tables.over_form_features,
+        tables.extra_match_features,
+        ModelFolder(spark, folder or scratch_folder(spark, "backtest")),
+        replace(backtest.SETTINGS, seed=seed),
+    )
+
+
 def win_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the win model pays attention to."""
     return win.feature_importance(saved_model(WIN_MODEL, Tables(spark, data_dir)))

@@ -26,7 +26,7 @@ def daily_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a warehouse, retrain the three models without cross-validation, and show how each did."""
+    """Load a warehouse, retrain its models without cross-validation, and show how each did."""
     return weekly_retrain(spark, _loaded_warehouse(spark, data_dir), Settings(cross_validate=False))
 
 

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cricflow.features import overs
+from cricflow.features import form, overs
 from cricflow.features import players as player_inputs
 from cricflow.operators.skew import hot_keys, skew_join
 from cricflow.session import checkpoint, in_parallel
@@ -164,3 +164,26 @@ class Tables:
     def player_features(self) -> DataFrame:
         """Training rows of the playing-style model."""
         return player_inputs.player_features(*self.careers())
+
+    @_table
+    def extra_match_features(self) -> DataFrame:
+        """What is known about the opponent and the ground, per over."""
+        return overs.history_features(
+            self.over_snapshots,
+            self.silver_matches,
+            self.silver_innings,
+            self.silver_sides,
+            self.agg_team_performance,
+        )
+
+    @_table
+    def over_form_features(self) -> DataFrame:
+        """The form of team, batter and bowler, per over."""
+        self.pin("silver_deliveries", "silver_matches")
+        return form.over_form(
+            self.over_snapshots,
+            self.silver_deliveries,
+            self.silver_matches,
+            self.silver_sides,
+            self.source("player_profiles"),
+        )

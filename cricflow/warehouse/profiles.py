@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from cricflow.functions.cricket import UNKNOWN
 from cricflow.functions.text import ascii_lower, strip
+from cricflow.operators.selection import keep_first
 from cricflow.sources.schemas import ddl
 from cricflow.sources.upsert import UpsertTable
 
 ROLES = ("batter", "bowler", "allrounder", "wicketkeeper")
 
+UNKNOWN_STYLE = "unknown"
+
 _KEY = ["player_name", "team_name"]
 _COLUMNS = {
     "player_name": "string",
@@ -29,6 +32,12 @@ def standard_role(role: Column | str) -> Column:
     return F.when(letters == "batsman", "batter").when(letters.isin(*ROLES), letters)
 
 
+def playing_styles(versions: DataFrame) -> DataFrame:
+    """The ``batting_style`` and ``bowling_style`` in the latest version of each exact name."""
+    latest = keep_first(versions, ["player_name"], [F.desc("updated_at"), F.desc("row_id")])
+    return latest.select("player_name", "batting_style", "bowling_style")
+
+
 def profile_table(spark: SparkSession, folder: str) -> UpsertTable:
     """The stored profiles of a warehouse folder."""
     return UpsertTable(spark, f"{folder}/current_profiles", ddl(_COLUMNS), _KEY)

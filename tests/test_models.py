@@ -3,6 +3,7 @@
 import os
 import random
 import shutil
+from dataclasses import replace
 from functools import partial
 from unittest.mock import patch
 
@@ -15,7 +16,7 @@ from cricflow.features.form import appearances
 from cricflow.features.overs import score_features
 from cricflow.features.requests import WIN_FEATURES, with_request_features
 from cricflow.functions.cricket import OVER_KEY
-from cricflow.models import forecast, metrics, queries, score, splits, styles, win
+from cricflow.models import backtest, forecast, metrics, queries, score, splits, styles, win
 from cricflow.models.registry import WIN_MODEL, MissingModelError, ModelFolder
 from cricflow.models.training import Settings, complete_rows
 from cricflow.plans.tables import Tables
@@ -177,6 +178,22 @@ def test_cross_validation_tests_every_row_once(spark, tables, win_folder):
     assert win_folder.read_report("metrics")["std_auc"] == round(folds.auc.std(ddof=0), 4)
 
 
+def test_the_backtest_is_measured_on_matches_it_never_saw(spark, data_dir, tmp_path):
+    with patch.object(backtest, "SETTINGS", replace(backtest.SETTINGS, trees=5)):
+        rows = queries.backtest_win_model(spark, data_dir, folder=str(tmp_path)).toPandas()
+    tested = rows[rows.is_test]
+    assert set(tested.match_id).isdisjoint(rows[~rows.is_test].match_id)
+    assert tested.match_id.nunique() == approx(rows.match_id.nunique() / 5, rel=0.1)
+    assert not set(backtest.FEATURES) & {"bat_team_win_rate", "venue_avg_score", "final_score"}
+
+    folder = ModelFolder(spark, tmp_path)
+    report = folder.read_report("metrics")
+    auc = pairwise_auc(tested.match_winner, tested.win_probability)
+    assert report["auc"] == round(auc, 4) > 0.7
+    assert report["split"]["test"]["wins"] == tested.match_winner.sum()
+    assert folder.read("calibration").toPandas().row_count.sum() == len(tested)
+
+
 def test_without_both_labels_there_is_no_win_model(spark, tables):
     folder = ModelFolder.scratch(spark, "win")
     winners = tables.match_features.where("match_winner = 1")
