@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cricflow.functions.cricket import has_winner
-from cricflow.functions.numeric import flag, ratio, total
+from cricflow.functions.numeric import flag, ratio, round_half_even, total
+from cricflow.operators.combine import union_all
 from cricflow.operators.ordered import totals_before_day
 from cricflow.operators.skew import skew_join
 from cricflow.session import checkpoint
@@ -71,30 +72,56 @@ def fatigue(balls: DataFrame, matches: DataFrame, as_of: date | None = None) ->
     ).drop("unrecovered")
 
 
-def predictability(matches: DataFrame, sides: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """For each match, how clear its favourite was beforehand, and how the match bore that out.
+def projected_totals(teams: DataFrame, innings: DataFrame) -> DataFrame:
+    """Each team's ``predicted_score`` batting first: its mean total, pulled towards everyone's."""
+    totals = innings.where((F.col("innings_number") == 1) & (F.col("total_runs") > 0))
+    usual = totals.agg(F.zeroifnull(F.avg("total_runs"))).scalar()
+    records = totals.groupBy(F.col("team").alias("team_name")).agg(
+        F.sum("total_runs").alias("runs"), F.count("*").alias("innings")
+    )
+    pulled = ratio(
+        F.zeroifnull("runs") + PRIOR_MATCHES * usual, F.zeroifnull("innings") + PRIOR_MATCHES
+    )
+    with_records = teams.join(records, "team_name", "left")
+    return with_records.select("team_name", round_half_even(pulled, 1).alias("predicted_score"))
+
+
+def predictability(
+    matches: DataFrame, sides: DataFrame, snapshots: DataFrame, upcoming: DataFrame
+) -> DataFrame:
+    """For each match and ``upcoming`` fixture, how clear its favourite is beforehand.
 
     The favourite's chance sets the two teams' odds of winning, from matches on earlier days,
-    against each other. ``predictability`` is 0 for an even match and nears 1 for a certain one;
-    it is null unless the match has exactly two sides. ``lead_changes`` counts how often the
-    chase crossed its required rate.
+    against each other; all matches precede a fixture without a start. ``predictability`` is 0 for
+    an even match and nears 1 for a certain one, and is null unless there are exactly two sides.
+    For a played match, ``lead_changes`` counts how often the chase crossed its required rate.
     """
-    fixtures = matches.select("match_id", "match_date", "event_name", "winner")
-    fixtures = checkpoint(fixtures.join(line_ups(sides), "match_id", "left"))
+    played = matches.select("match_id", "match_date", "event_name", "winner")
+    planned = upcoming.select(
+        "fixture_id",
+        F.to_date("starts_at").alias("match_date"),
+        F.coalesce(F.to_date("starts_at"), F.lit(date.max)).alias("day"),
+        "event_name",
+        "team1",
+        "team2",
+        F.when(F.col("team1") != F.col("team2"), 2).alias("side_count"),
+    )
+    played = played.withColumn("day", F.col("match_date")).join(line_ups(sides), "match_id", "left")
+    fixtures = checkpoint(union_all([played, planned]))
     is_contest = F.col("side_count") == 2
     entrants = fixtures.where(is_contest).withColumn("team", F.explode(F.array("team1", "team2")))
     won = F.col("winner") == F.col("team")
     results = entrants.where(has_winner()).withColumns({"won": flag(won), "lost": flag(~won)})
-    records = totals_before_day(entrants, results, ["team"], "match_date", ["won", "lost"])
+    records = totals_before_day(entrants, results, ["team"], "day", ["won", "lost"])
 
     def with_prior(count: str) -> Column:
         return F.zeroifnull(count) + PRIOR_MATCHES / 2
 
-    odds = records.select("team", "match_date", with_prior("won") / with_prior("lost"))
+    odds = records.select("team", "day", with_prior("won") / with_prior("lost"))
     rated = fixtures
     for side in ("team1", "team2"):
-        side_odds = odds.toDF(side, "match_date", f"{side}_odds")
-        rated = rated.join(side_odds, [side, "match_date"], "left").fillna({f"{side}_odds": 1.0})
+        side_odds = odds.toDF(side, "day", f"{side}_odds")
+        rated = rated.join(side_odds, [side, "day"], "left").fillna({f"{side}_odds": 1.0})
 
     first, second = F.col("team1_odds"), F.col("team2_odds")
     favourite = F.when(first > second, F.col("team1")).when(first < second, F.col("team2"))
@@ -102,6 +129,7 @@ def predictability(matches: DataFrame, sides: DataFrame, snapshots: DataFrame) -
     chance = F.when(is_contest, F.greatest(first, second) / (first + second))
     return rated.join(_lead_changes(snapshots), "match_id", "left").select(
         "match_id",
+        "fixture_id",
         "match_date",
         "event_name",
         "team1",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cricflow.analytics import (
     batting,
+    boards,
     matches,
     planning,
     players,
@@ -41,6 +42,14 @@ def event_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.event_leaderboards(tables.silver_deliveries, tables.silver_matches)
 
 
+def filtered_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both leaderboards and the standings for every choice of tournament, team and year."""
+    tables = Tables(spark, data_dir)
+    return boards.boards_for_every_filter(
+        tables.silver_deliveries, tables.silver_matches, tables.silver_sides
+    )
+
+
 def squad_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven batters and five bowlers for each team with ten or more matches."""
     tables = Tables(spark, data_dir)
@@ -164,15 +173,18 @@ def score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bowling_rotation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A bowler for each over, for every team against every opponent it has met."""
+    """A bowler for each over, for both sides of every upcoming fixture."""
     tables = Tables(spark, data_dir)
-    fixtures = tactics.past_fixtures(tables.silver_sides)
-    return tactics.bowling_rotations(fixtures, tables.silver_deliveries, tables.silver_sides)
+    upcoming, lineups = tactics.fixture_sides(tables.source("fixtures")), tables.source("lineups")
+    balls = tables.silver_deliveries
+    return tactics.bowling_rotations(upcoming, balls, tables.silver_sides, lineups)
 
 
 def batting_order_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most productive order of each team's regular batters."""
-    return tactics.batting_orders(batting.batting_cards(Tables(spark, data_dir).balls))
+    """The most productive batting order, for both sides of every upcoming fixture."""
+    tables = Tables(spark, data_dir)
+    upcoming, lineups = tactics.fixture_sides(tables.source("fixtures")), tables.source("lineups")
+    return tactics.batting_orders(upcoming, batting.batting_cards(tables.balls), lineups)
 
 
 def player_fatigue_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +194,8 @@ def player_fatigue_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_predictability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How one-sided each match looked before it began."""
+    """How one-sided each match looked before it began, and each upcoming fixture looks."""
     tables = Tables(spark, data_dir)
     return planning.predictability(
-        tables.silver_matches, tables.silver_sides, tables.over_snapshots
+        tables.silver_matches, tables.silver_sides, tables.over_snapshots, tables.source("fixtures")
     )

@@ -1,7 +1,7 @@
-"""Recommended bowling rotations and batting orders.
+"""Recommended bowling rotations and batting orders for both sides of upcoming fixtures.
 
 Spark estimates what each player would yield in each role. Samples are thin, so every estimate
-is pulled towards a broader one. Each team or fixture then becomes one row with a small matrix,
+is pulled towards a broader one. Each side then becomes one row with a small matrix,
 for which the best legal assignment is found exactly.
 """
 
@@ -28,7 +28,6 @@ from cricflow.warehouse.dimensions import line_ups, opponent_of
 
 PLAYERS_PER_SIDE = 11
 OVERS_PER_BOWLER = 4
-ATTACK_SIZE = 6
 PHASE_OVERS = (
     FIRST_MIDDLE_OVER,
     FIRST_DEATH_OVER - FIRST_MIDDLE_OVER,
@@ -43,54 +42,88 @@ PRIOR_BALLS = 60
 PRIOR_INNINGS = 8
 PRIOR_RUNS = 60.0
 
+# Until they show otherwise, a bowler is taken to be this many times worse than the league: those
+# who rarely bowl rarely do so for a reason.
+UNPROVEN_BOWLER = 1.15
 
-def past_fixtures(sides: DataFrame) -> DataFrame:
-    """Every (team_name, opponent) that has been played, seen from both sides."""
-    views = F.array(F.array("team1", "team2"), F.array("team2", "team1"))
-    pairs = line_ups(sides).where(F.col("side_count") == 2).select(F.explode(views).alias("pair"))
-    pair = F.col("pair")
-    return pairs.select(pair[0].alias("team_name"), pair[1].alias("opponent")).distinct()
+SIDE = ["fixture_id", "team_name"]
 
 
-def bowling_rotations(fixtures: DataFrame, balls: DataFrame, sides: DataFrame) -> DataFrame:
-    """For each (team_name, opponent), who should bowl each over and what it should cost.
+def fixture_sides(fixtures: DataFrame) -> DataFrame:
+    """(fixture_id, starts_at, team_name, opponent) for both teams of every fixture that has two."""
+    views = [
+        F.struct(F.col(team).alias("team_name"), F.col(other).alias("opponent"))
+        for team, other in (("team1", "team2"), ("team2", "team1"))
+    ]
+    contests = fixtures.where(F.col("team1") != F.col("team2"))
+    return contests.select("fixture_id", "starts_at", F.inline(F.array(*views)))
+
+
+def available_players(
+    upcoming: DataFrame, lineups: DataFrame | None, veterans: DataFrame
+) -> DataFrame:
+    """Each of the ``fixture_sides`` once per ``player_name`` that it can field.
 
-    The attack is the team's six most used bowlers, and the plan minimises expected runs less the
-    value of expected wickets. A team with fewer than five bowlers has no legal plan and no rows.
+    These are the players it has named, or if it has named nobody, its team's ``veterans``.
+    """
+    veterans = veterans.select("team_name", "player_name").distinct()
+    if lineups is None:
+        return skew_join(upcoming, veterans, "team_name")
+    named = lineups.select("fixture_id", F.col("team").alias("team_name"), "player_name")
+    named = named.dropna().distinct()
+    open_sides = skew_join(upcoming.join(named, SIDE, "anti"), veterans, "team_name")
+    return upcoming.join(named, SIDE).unionByName(open_sides)
+
+
+def bowling_rotations(
+    upcoming: DataFrame, balls: DataFrame, sides: DataFrame, lineups: DataFrame | None = None
+) -> DataFrame:
+    """For each of the ``fixture_sides``, who should bowl each over and what it should cost.
+
+    Of all legal plans with the ``available_players``, this one has the least expected runs less
+    the value of expected wickets. A side with fewer than five of them has no legal plan; it gets
+    one row with the ``status`` 'too_few_bowlers' instead of twenty with 'planned'.
     """
     # Per phase: its balls, and the runs and wickets that came of them.
     outcomes = {f"{kind}_{n}": f"balls_{n}" for kind in ("runs", "wickets") for n in PHASES}
     sums = [F.sum(name).alias(name) for name in dict.fromkeys([*outcomes, *outcomes.values()])]
-    spells = _spells(balls, sides)
-    records = checkpoint(spells.groupBy("team_name", "bowler", "opponent").agg(*sums))
+    spells = _spells(balls, sides).withColumnRenamed("bowler", "player_name")
+    records = checkpoint(spells.groupBy("team_name", "player_name", "opponent").agg(*sums))
 
     league = records.agg(
         *[ratio(F.sum(name), F.sum(bowled), 0.0).alias(name) for name, bowled in outcomes.items()]
     ).first()
-    careers = records.groupBy("team_name", "bowler").agg(*sums)
-    most_used = [sum(F.col(f"balls_{phase}") for phase in PHASES).desc(), "bowler"]
-    attack = top_per_group(careers, ["team_name"], most_used, ATTACK_SIZE).select(
-        "team_name",
-        "bowler",
-        *[
-            _pulled(name, bowled, F.lit(league[name]), PRIOR_BALLS).alias(f"usual_{name}")
-            for name, bowled in outcomes.items()
-        ],
-    )
+    unproven = {
+        name: F.lit(league[name] * UNPROVEN_BOWLER ** (1 if name.startswith("runs") else -1))
+        for name in outcomes
+    }
+    usual = [
+        _pulled(F.sum(name), F.sum(bowled), unproven[name], PRIOR_BALLS).alias(f"usual_{name}")
+        for name, bowled in outcomes.items()
+    ]
 
     def per_over(kind: str) -> Column:
         names = [f"{kind}_{phase}" for phase in PHASES]
-        rates = [_pulled(n, outcomes[n], F.col(f"usual_{n}"), PRIOR_BALLS) for n in names]
+        priors = {name: F.coalesce(f"usual_{name}", unproven[name]) for name in names}
+        rates = [_pulled(name, outcomes[name], priors[name], PRIOR_BALLS) for name in names]
         return F.array(*[rate * BALLS_PER_OVER for rate in rates]).alias(kind)
 
-    option = F.struct("bowler", per_over("runs"), per_over("wickets"))
+    def net_cost(option: Column) -> Column:
+        return F.zip_with(option["runs"], option["wickets"], lambda r, w: r - RUNS_PER_WICKET * w)
+
+    matchup = ["player_name", "opponent"]
+    candidates = (
+        available_players(upcoming, lineups, records)
+        .transform(skew_join, records.groupBy("player_name").agg(*usual), "player_name", "left")
+        .transform(skew_join, records.groupBy(*matchup).agg(*sums), matchup, "left")
+        .withColumn("option", F.struct("player_name", per_over("runs"), per_over("wickets")))
+        .select(*SIDE, "option", F.posexplode(net_cost(F.col("option"))).alias("phase", "cost"))
+    )
+    # Whoever is not among a phase's twenty cheapest could hand any over to an idle one of these.
     options = (
-        fixtures.select("team_name", "opponent")
-        .distinct()
-        .transform(skew_join, attack, "team_name")
-        .join(records, ["team_name", "bowler", "opponent"], "left")
-        .groupBy("team_name", "opponent")
-        .agg(F.sort_array(F.collect_list(option)).alias("options"))
+        top_per_group(candidates, [*SIDE, "phase"], ["cost", "option"], OVERS_PER_INNINGS)
+        .groupBy(*SIDE)
+        .agg(F.sort_array(F.collect_set("option")).alias("options"))
         .where(F.size("options") * OVERS_PER_BOWLER >= OVERS_PER_INNINGS)
     )
 
@@ -100,37 +133,35 @@ def bowling_rotations(fixtures: DataFrame, balls: DataFrame, sides: DataFrame) -
             solve_each(costs, lambda cost: cheapest_rotation(cost, PHASE_OVERS, OVERS_PER_BOWLER))
         )
 
-    def net_cost(option: Column) -> Column:
-        return F.zip_with(option["runs"], option["wickets"], lambda r, w: r - RUNS_PER_WICKET * w)
-
     rotation = rotate(F.transform("options", net_cost))
     chosen = F.col("options")[F.col("choice")]
-    return options.select("*", F.posexplode(rotation).alias("over_number", "choice")).select(
-        "team_name",
-        "opponent",
+    plans = options.select("*", F.posexplode(rotation).alias("over_number", "choice")).select(
+        *SIDE,
         "over_number",
         phase_name().alias("match_phase"),
-        chosen["bowler"].alias("bowler"),
+        chosen["player_name"].alias("bowler"),
         chosen["runs"][phase_number()].alias("expected_runs"),
         chosen["wickets"][phase_number()].alias("expected_wickets"),
     )
+    return _for_every_side(upcoming, plans, "too_few_bowlers")
 
 
-def batting_orders(cards: DataFrame) -> DataFrame:
-    """For each team, the order of its eleven most used batters with the highest predicted score.
+def batting_orders(
+    upcoming: DataFrame, cards: DataFrame, lineups: DataFrame | None = None
+) -> DataFrame:
+    """For each of the ``fixture_sides``, the order of its eleven with the highest predicted score.
 
-    A player is expected to make, at a place, what anyone makes there, scaled by how they compare
-    with others in the places they have had, and adjusted by their own record at that place.
-    Each place counts only as often as innings get that far down the order.
+    The eleven are the ``available_players`` with the most innings; a side without any gets one row
+    with the ``status`` 'no_batters'. A player is expected to make, at a place, what anyone makes
+    there, scaled by how they compare with others in the places they have had, and adjusted by
+    their own record at that place. Each place counts only as often as innings get that far.
     """
     records = checkpoint(
-        cards.where(F.isnotnull("team"))
-        .groupBy(
+        cards.groupBy(
             F.col("team").alias("team_name"),
             "player_name",
             F.least("batting_position", F.lit(PLAYERS_PER_SIDE)).alias("place"),
-        )
-        .agg(F.count("*").alias("innings"), F.sum("runs").alias("runs"))
+        ).agg(F.count("*").alias("innings"), F.sum("runs").alias("runs"))
     )
     places = range(1, PLAYERS_PER_SIDE + 1)
 
@@ -147,12 +178,18 @@ def batting_orders(cards: DataFrame) -> DataFrame:
         reach[n - 1] * _pulled(at(n, "runs"), at(n, "innings"), quality * par[n - 1], PRIOR_INNINGS)
         for n in places
     ]
-    batters = records.groupBy("team_name", "player_name").agg(
+    batters = records.groupBy("player_name").agg(
         F.sum("innings").alias("innings"), F.array(*expected).alias("expected")
     )
+    newcomer = F.lit([chance * runs for chance, runs in zip(reach, par)])
+    candidates = (
+        available_players(upcoming, lineups, records)
+        .transform(skew_join, batters, "player_name", "left")
+        .withColumn("expected", F.coalesce("expected", newcomer))
+    )
     squads = (
-        top_per_group(batters, ["team_name"], [F.desc("innings"), "player_name"], PLAYERS_PER_SIDE)
-        .groupBy("team_name")
+        top_per_group(candidates, SIDE, [F.desc("innings"), "player_name"], PLAYERS_PER_SIDE)
+        .groupBy(*SIDE)
         .agg(F.sort_array(F.collect_list(F.struct("player_name", "expected"))).alias("squad"))
     )
 
@@ -169,11 +206,18 @@ def batting_orders(cards: DataFrame) -> DataFrame:
         )
 
     score = F.aggregate("order.expected_runs", F.lit(0.0), lambda so_far, runs: so_far + runs)
-    return (
+    plans = (
         squads.withColumn("choices", arrange("squad.expected"))
         .withColumn("order", F.transform("choices", entry))
-        .select("team_name", F.inline("order"), score.alias("predicted_score"))
+        .select(*SIDE, F.inline("order"), score.alias("predicted_score"))
     )
+    return _for_every_side(upcoming, plans, "no_batters")
+
+
+def _for_every_side(upcoming: DataFrame, plans: DataFrame, obstacle: str) -> DataFrame:
+    planned = plans.select(F.lit("planned").alias("status"), "*")
+    sides = upcoming.select(*SIDE, "opponent")
+    return sides.join(planned, SIDE, "left").fillna({"status": obstacle})
 
 
 def _spells(balls: DataFrame, sides: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cricflow.analytics.boards import filtered_boards
 from cricflow.catalog import all_queries
 from cricflow.models import score, win
 from cricflow.models.registry import (
@@ -52,6 +54,10 @@ ARGUMENTS = {
     "target": {"choices": ["win", "score"]},
     "job": {"choices": list(FEED_JOBS)},
     "--seed": {"type": int, "default": SEED},
+    "--event": {"help": "only this tournament"},
+    "--team": {"help": "only this team"},
+    "--since": {"type": date.fromisoformat, "help": "first day, as yyyy-mm-dd"},
+    "--until": {"type": date.fromisoformat, "help": "last day, as yyyy-mm-dd"},
     "--if-drifted": {"action": "store_true", "help": "only if a key feature has drifted"},
     "--lines": {"action": "store_true", "help": "the files are JSON lines of ball events"},
     "--follow": {"action": "store_true", "help": "keep running instead of ending once caught up"},
@@ -169,6 +175,20 @@ def combine(spark: SparkSession, warehouse: str) -> None:
     combined.merge_live(balls.LiveBalls(spark, warehouse, views=()).balls.read())
 
 
+def report(
+    spark: SparkSession,
+    warehouse: str,
+    event: str | None,
+    team: str | None,
+    since: date | None,
+    until: date | None,
+) -> DataFrame:
+    """Show the leading batters and bowlers and the standings for a choice of matches."""
+    store = TableStore(spark, warehouse)
+    tables = map(store.read, ("silver_deliveries", "silver_matches", "silver_sides"))
+    return filtered_boards(*tables, event, team, since, until).orderBy("board", "position")
+
+
 def query(spark: SparkSession, name: str, data: str) -> DataFrame:
     """Run a query on a data folder or on a warehouse."""
     return all_queries()[name](spark, data)
@@ -190,6 +210,7 @@ COMMANDS: tuple[Callable, ...] = (
     live,
     live_feed,
     combine,
+    report,
     query,
 )
 
@@ -218,7 +239,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _deliver(result: DataFrame, output: str | None, file_format: str) -> None:
     if output is None:
-        result.show(truncate=40)
+        result.show(40, truncate=40)
     elif file_format == "csv":
         write_csv(result, output)
     else:

@@ -135,6 +135,21 @@ SOURCE_COLUMNS = {
         "term": "string",
         "other_term": "string",
     },
+    "fixtures": {
+        "fixture_id": "bigint",
+        "starts_at": "timestamp",
+        "event_name": "string",
+        "venue": "string",
+        "city": "string",
+        "team1": "string",
+        "team2": "string",
+    },
+    "lineups": {
+        "row_id": "bigint",
+        "fixture_id": "bigint",
+        "team": "string",
+        "player_name": "string",
+    },
     "documents": {"doc_id": "bigint", "text": "string"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
     "embeddings": {"vec_id": "bigint", "embedding": "array<float>", "label": "int"},

@@ -1,5 +1,8 @@
 import json
 import shutil
+from collections import defaultdict
+
+import pytest
 
 from cricflow.cli import main
 from cricflow.quality.drift import WATCHED_FEATURES
@@ -57,3 +60,20 @@ def test_a_repeated_line_of_an_event_log_lands_once(spark, tmp_path):
     assert main(["live-feed", "ingest", f"{tmp_path}/inbox", str(tmp_path), "--lines"]) == 0
     landed = records(BallIngest(spark, tmp_path).read(), "status", "batter")
     assert landed == [("failed", None), ("pending", "A Hill")]
+
+
+@pytest.mark.parametrize("parts", [(), ("team_name",), ("event_name", "team_name", "year")])
+def test_a_report_for_one_choice_of_matches(spark, loaded_dir, tmp_path, parts):
+    reports = defaultdict(list)
+    for row in defined_rows(loaded_dir, "filtered_reports").to_pylist():
+        choice = {name: row.pop(name) for name in ("event_name", "team_name", "year")}
+        if tuple(name for name, value in choice.items() if value is not None) == parts:
+            reports[tuple(choice.values())].append(tuple(row.values()))
+    (event, team, year), expected = max(reports.items(), key=lambda report: len(report[1]))
+
+    options = {"--event": event, "--team": team, "--output": f"{tmp_path}/report"}
+    if year:
+        options |= {"--since": f"{year}-01-01", "--until": f"{year}-12-31"}
+    given = [f"{name}={value}" for name, value in options.items() if value is not None]
+    assert main(["report", loaded_dir, *given]) == 0
+    assert records(spark.read.parquet(options["--output"])) == sorted(expected)

@@ -11,7 +11,7 @@ from pytest import approx
 
 from cricflow.analytics import assignment, planning, queries, tactics
 from cricflow.plans.tables import Tables
-from tests.awkward import ball, match, sides
+from tests.awkward import NOON, ball, match, sides
 from tests.support import records, write_folder
 
 PHASE_OF_OVER = np.repeat(range(3), tactics.PHASE_OVERS)
@@ -39,7 +39,7 @@ def cheapest_by_search(cost: np.ndarray) -> float:
     return rest((0,) * len(cost), -1)
 
 
-@pytest.mark.parametrize("bowlers", [5, 6])
+@pytest.mark.parametrize("bowlers", [5, 6, 7])
 def test_no_legal_rotation_is_cheaper(bowlers):
     costs = np.random.default_rng(bowlers).integers(3, 12, (4, bowlers, 3)).astype(float)
     for cost, rotation in zip(costs, assignment.cheapest_rotation(costs, tactics.PHASE_OVERS, 4)):
@@ -56,6 +56,19 @@ def test_no_other_order_scores_more():
         assert runs[order, places].sum() == approx(best)
 
 
+def rotations_of(spark, folder, balls: list[dict], named: str = "") -> list:
+    """The plans for a fixture of Brent, who bowled the given balls, against Avon."""
+    write_folder(
+        folder,
+        matches=[match(1)],
+        match_teams=sides(1),
+        deliveries=[*balls, ball(1, 2, 0, 1)],
+        fixtures=[{"fixture_id": 5, "team1": "Brent", "team2": "Avon"}],
+        lineups=[{"fixture_id": 5, "team": "Brent", "player_name": name} for name in named],
+    )
+    return sorted(queries.bowling_rotation_plan(spark, str(folder)).collect())
+
+
 def test_the_death_specialist_bowls_at_the_death(spark, tmp_path):
     def conceded(bowler: str, over: int) -> int:
         return 6 if bowler == "F" else 0 if bowler == "A" and over == 19 else 2
@@ -65,27 +78,47 @@ def test_the_death_specialist_bowls_at_the_death(spark, tmp_path):
         for over in (0, 10, 19)
         for number, bowler in enumerate("ABCDEF" * 10)
     ]
-    folder = write_folder(
-        tmp_path, matches=[match(1)], match_teams=sides(1), deliveries=[*spells, ball(1, 2, 0, 1)]
-    )
-    plan = sorted(queries.bowling_rotation_plan(spark, folder).collect())
+    unplanned, *plan = rotations_of(spark, tmp_path, spells)
+    assert unplanned[:5] == (5, "Avon", "Brent", "too_few_bowlers", None)
     bowlers = [over.bowler for over in plan]
-    assert {(over.team_name, over.opponent) for over in plan} == {("Brent", "Avon")}
+    assert {over[:4] for over in plan} == {(5, "Brent", "Avon", "planned")}
     assert_legal(bowlers)
     assert bowlers[16:].count("A") == 2 and "F" not in bowlers
 
 
-def test_plans_for_all_teams_are_legal(spark, loaded_dir):
+@pytest.mark.parametrize(("named", "overs"), [("", 4), ("ABCDZ", 0)])
+def test_the_least_used_bowler_is_picked_if_best_and_available(spark, tmp_path, named, overs):
+    spells = [
+        ball(1, 1, over, number, 0 if bowler == "G" else 2, bowler=bowler)
+        for over in (0, 10, 19)
+        for number, bowler in enumerate("ABCDEF" * 30 + "G" * 20)
+    ]
+    bowlers = [over.bowler for over in rotations_of(spark, tmp_path, spells, named)[1:]]
+    assert_legal(bowlers)
+    assert bowlers.count("G") == overs and set(named) <= set(bowlers)
+
+
+def test_plans_for_all_fixtures_are_legal(spark, loaded_dir):
+    tables = Tables(spark, loaded_dir)
+    upcoming = set(records(tactics.fixture_sides(tables.source("fixtures")), *tactics.SIDE))
+    lineups = tables.source("lineups").dropna().toPandas()
+    named = lineups.groupby(["fixture_id", "team"]).player_name.agg(set)
+
     rotations = queries.bowling_rotation_plan(spark, loaded_dir).toPandas()
-    assert len(rotations) and rotations.notna().all(axis=None)
-    for _, plan in rotations.sort_values("over_number").groupby(["team_name", "opponent"]):
+    assert set(rotations.groupby(tactics.SIDE).groups) == upcoming
+    planned = rotations[rotations.status == "planned"]
+    assert len(planned) and planned.notna().all(axis=None)
+    for side, plan in planned.sort_values("over_number").groupby(tactics.SIDE):
         assert_legal(plan.bowler.tolist())
+        assert side not in named or set(plan.bowler) <= named[side]
 
     orders = queries.batting_order_plan(spark, loaded_dir).toPandas()
-    assert orders.groupby("team_name").size().max() == 11
-    for _, order in orders.groupby("team_name"):
+    assert set(orders.groupby(tactics.SIDE).groups) == upcoming
+    assert orders.groupby(tactics.SIDE).size().max() == 11
+    for side, order in orders[orders.status == "planned"].groupby(tactics.SIDE):
         assert sorted(order.batting_position) == list(range(1, len(order) + 1))
         assert order.player_name.is_unique
+        assert side not in named or set(order.player_name) <= named[side]
         assert order.predicted_score.to_numpy() == approx(order.expected_runs.sum())
 
 
@@ -108,13 +141,20 @@ def test_fatigue_halves_in_five_days_and_ignores_later_matches(spark, tmp_path):
 
 
 def test_predictability_rests_on_earlier_days_only(spark, tmp_path):
+    second_day = NOON.replace(2020, 1, 2)
     folder = write_folder(
         tmp_path,
         matches=[match(1), match(2, match_date="2020-01-02", winner="Brent"), match(3)],
         match_teams=[*sides(1), *sides(2), *sides(3, "Avon")],
         deliveries=[ball(2, 1, 0, 1, 99), ball(2, 2, 0, 1, 0), ball(2, 2, 1, 1, 30)],
+        fixtures=[
+            {"fixture_id": 1, "team1": "Brent", "team2": "Avon", "starts_at": second_day},
+            {"fixture_id": 2, "team1": "Brent", "team2": "Avon"},
+        ],
     )
-    opener, upset, lone = sorted(queries.match_predictability(spark, folder).collect())
+    rows = queries.match_predictability(spark, folder).orderBy("fixture_id", "match_id").collect()
+    opener, upset, lone, same_day, undated = rows
+    assert (same_day.favourite, undated.predictability) == ("Avon", 0)
     assert (opener.favourite, opener.predictability) == (None, 0)
     assert (upset.favourite, upset.favourite_won, upset.lead_changes) == ("Avon", False, 1)
     assert upset.favourite_probability == approx(36 / 61)
