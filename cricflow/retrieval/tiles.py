@@ -67,3 +67,10 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.nd
             for block in blocks(len(vectors), len(pivots))
         ]
     )
+
+
+def count_nearer(queries: np.ndarray, pivots: np.ndarray, bars: np.ndarray) -> np.ndarray:
+    """For each unit query and each of its ``bars``, how many pivots are clearly more similar."""
+    ascending = np.sort(queries @ pivots.T, axis=1)
+    within = [np.searchsorted(row, own + 1e-9) for row, own in zip(ascending, bars)]
+    return len(pivots) - np.array(within)

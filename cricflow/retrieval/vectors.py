@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cricflow.functions.numeric import is_finite
 from cricflow.operators.selection import top_per_group
-from cricflow.retrieval.tiles import best_pairs, nearest_pivots, unit_vectors
+from cricflow.operators.skew import broadcast_if_small
+from cricflow.retrieval.tiles import best_pairs, count_nearer, nearest_pivots, unit_vectors
 from cricflow.session import checkpoint
 
 log = logging.getLogger(__name__)
@@ -31,8 +32,12 @@ TILE_ROWS = 4096
 # The mean similarity that the approximate search may give up against the exact one.
 ALLOWED_LOSS = 0.015
 
+# The share of that which the search for a query's cells may give up, if it is approximate too.
+_UPPER_LEVEL_LOSS = 0.25
+
 _TRIAL_QUERIES = 256
 _TRIAL_DEPTH = 10
+_TRIAL_ENTRIES = 2**24
 
 
 def usable(rows: DataFrame, dimensions: int) -> DataFrame:
@@ -52,8 +57,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, count: int = NEIGHBOURS) ->
     """
     queries = checkpoint(queries.select("query_id", "embedding"))
     vectors = vectors.select("vec_id", "embedding")
-    entries = queries.agg(F.sum(F.size("embedding"))).first()[0] or 0
-    if 0 < entries <= BROADCAST_ENTRIES:
+    if 0 < _entries(queries) <= BROADCAST_ENTRIES:
         return _ranked(_scan(queries, vectors, count), count)
     one_cell = {"cells": F.array(F.lit(0))}
     vectors = checkpoint(vectors)
@@ -67,24 +71,27 @@ def nearest_approximately(
     """``count`` similar vectors for each query, whose similarities are true but may not be best.
 
     Every vector joins the cell of its nearest pivot, and a query looks only into the cells of
-    its nearest few. Pivots are drawn from the vectors, so dense regions get more cells. How many
-    cells to look into is measured, on trial queries, to keep the mean similarity within ``loss``.
+    its nearest few. Pivots are drawn from the vectors, so dense regions get more cells, and a mean
+    cell never exceeds a tile. How many cells to look into is measured, on trial queries, to keep
+    the mean similarity within ``loss``.
     """
     queries = checkpoint(queries.select("query_id", "embedding"))
     # Ties go to the smaller id, so later copies of a vector can never be among the nearest.
     firsts = top_per_group(vectors, ["embedding"], ["vec_id"], count)
     vectors = checkpoint(firsts.select("vec_id", "embedding"))
-    size, dimensions = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    size = vectors.count()
     if size <= count or queries.isEmpty():
         return nearest(queries, vectors, count)
 
-    cells = min(math.isqrt(size), BROADCAST_ENTRIES // dimensions)
-    pivots = unit_vectors(_draw(vectors, "vec_id", cells).toArrow())
-    members = checkpoint(_with_cells(vectors, pivots, np.arange(cells), 1))
-    occupied = np.array(members.agg(F.sort_array(F.collect_set(F.col("cells")[0]))).first()[0])
-    probes = _probes_needed(queries, members, pivots[occupied], occupied, count, loss)
-    log.info("Looking into %d of %d cells", probes, len(occupied))
-    visits = checkpoint(_with_cells(queries, pivots[occupied], occupied, probes))
+    lot = F.pmod(F.xxhash64("vec_id", F.lit(size)), size)
+    cells = max(math.isqrt(size), size // TILE_ROWS, vectors.agg(F.min(lot)).first()[0] + 1)
+    pivots = checkpoint(vectors.where(lot < cells))
+    members = checkpoint(_with_cells(vectors, "vec_id", pivots, 1, loss))
+    occupied = members.select(F.col("cells")[0].alias("vec_id")).distinct()
+    pivots = checkpoint(pivots.join(occupied, "vec_id"))
+    probes = _probes_needed(queries, members, pivots, count, loss)
+    log.info("Looking into %d of about %d cells", probes, cells)
+    visits = checkpoint(_with_cells(queries, "query_id", pivots, probes, loss))
     return _ranked(_search_cells(visits, members, count), count)
 
 
@@ -121,18 +128,35 @@ def _scan(queries: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
     return vectors.select("vec_id", "embedding").mapInArrow(compare, _pair_schema(queries, vectors))
 
 
-def _with_cells(rows: DataFrame, pivots: np.ndarray, numbers: np.ndarray, count: int) -> DataFrame:
-    """Add ``cells``: the ``numbers`` of each row's ``count`` nearest pivots."""
-    shared = rows.sparkSession.sparkContext.broadcast((pivots, numbers.astype(np.int32)))
+def _entries(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.size("embedding"))).first()[0] or 0
+
+
+def _with_cells(rows: DataFrame, key: str, pivots: DataFrame, count: int, loss: float) -> DataFrame:
+    """Add ``cells``: the ids of each row's ``count`` nearest pivots.
+
+    Pivots that are too many to broadcast are searched through cells of their own.
+    """
+    if _entries(pivots) > BROADCAST_ENTRIES:
+        asking = rows.select(F.col(key).alias("query_id"), "embedding")
+        found = nearest_approximately(asking, pivots, count, loss * _UPPER_LEVEL_LOSS)
+        by_row = found.groupBy(F.col("query_id").alias(key))
+        return rows.join(by_row.agg(F.collect_list("vec_id").alias("cells")), key)
+
+    table = pivots.toArrow().sort_by("vec_id")
+    context = rows.sparkSession.sparkContext
+    shared = context.broadcast((unit_vectors(table), table["vec_id"].combine_chunks()))
+    count = min(count, table.num_rows)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pivots, numbers = shared.value
+        directions, ids = shared.value
         for batch in batches:
-            chosen = numbers[nearest_pivots(unit_vectors(batch), pivots, count)].ravel()
+            chosen = ids.take(nearest_pivots(unit_vectors(batch), directions, count).ravel())
             starts = np.arange(0, len(chosen) + 1, count, dtype=np.int32)
             yield batch.append_column("cells", pa.ListArray.from_arrays(starts, chosen))
 
-    return rows.mapInArrow(assign, f"{rows.schema.toNullable().toDDL()}, cells array<int>")
+    cells = f"cells array<{dict(pivots.dtypes)['vec_id']}>"
+    return rows.mapInArrow(assign, f"{rows.schema.toNullable().toDDL()}, {cells}")
 
 
 def _search_cells(queries: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
@@ -154,8 +178,8 @@ def _search_cells(queries: DataFrame, vectors: DataFrame, count: int) -> DataFra
     def every(parts: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
 
-    # One row per cell, and there are no more cells than pivots.
-    grid = F.broadcast(checkpoint(cuts(queries, "rows").join(cuts(vectors, "columns"), "cell")))
+    grid = checkpoint(cuts(queries, "rows").join(cuts(vectors, "columns"), "cell"))
+    grid = broadcast_if_small(grid)
     asking = queries.join(grid, "cell").select(
         "cell",
         own("query_id", "rows").alias("row"),
@@ -182,36 +206,33 @@ def _search_cells(queries: DataFrame, vectors: DataFrame, count: int) -> DataFra
 
 
 def _probes_needed(
-    queries: DataFrame,
-    members: DataFrame,
-    pivots: np.ndarray,
-    numbers: np.ndarray,
-    count: int,
-    loss: float,
+    queries: DataFrame, members: DataFrame, pivots: DataFrame, count: int, loss: float
 ) -> int:
     """The fewest cells per query with which trial queries lose at most ``loss`` in similarity.
 
     It is never below ``count``: that many occupied cells always hold enough vectors.
     """
-    trial_size = min(_TRIAL_QUERIES, BROADCAST_ENTRIES // pivots.shape[1])
-    trial = checkpoint(_draw(queries, "query_id", trial_size))
     depth = count * _TRIAL_DEPTH
-    neighbour = F.struct("position", "similarity", F.col("cells")[0].alias("cell"))
+    affordable = _TRIAL_ENTRIES // (depth * len(pivots.first().embedding))
+    trial = checkpoint(_draw(queries, "query_id", max(min(_TRIAL_QUERIES, affordable), 1)))
+    # At most ``depth`` rows for each trial query.
+    nearest_members = F.broadcast(_ranked(_scan(trial, members, depth), depth))
+    homes = members.select("vec_id", F.col("cells")[0].alias("cell"))
+    neighbour = F.struct("position", "similarity", "pivot")
     truth = (
-        # At most ``depth`` rows for each trial query.
-        F.broadcast(_ranked(_scan(trial, members, depth), depth))
-        .join(members.select("vec_id", "cells"), "vec_id")
+        F.broadcast(nearest_members.join(homes, "vec_id"))
+        .join(pivots.toDF("cell", "pivot"), "cell")
         .groupBy("query_id")
         .agg(F.sort_array(F.collect_list(neighbour)).alias("nearest"))
         .join(trial, "query_id")
-        .select("query_id", "embedding", "nearest.similarity", "nearest.cell")
+        .select("query_id", "embedding", "nearest.similarity", "nearest.pivot")
         .toArrow()
         .sort_by("query_id")
     )
-    similarity = np.array(truth["similarity"].to_pylist())
-    cell = np.searchsorted(numbers, truth["cell"].to_pylist())
-    visiting_order = np.argsort(np.argsort(-(unit_vectors(truth) @ pivots.T), axis=1), axis=1)
-    found_after = np.take_along_axis(visiting_order, cell, axis=1) + 1
+    similarity, asked = np.array(truth["similarity"].to_pylist()), unit_vectors(truth)
+    home_pivots = unit_vectors(pa.table({"embedding": truth["pivot"].combine_chunks().flatten()}))
+    bars = np.einsum("qd,qnd->qn", asked, home_pivots.reshape(*similarity.shape, -1))
+    found_after = _pivots_nearer(pivots, asked, bars) + 1
 
     def mean_similarity(probes: int) -> float:
         seen = found_after <= probes
@@ -219,6 +240,19 @@ def _probes_needed(
         # A place that none of the known neighbours fills counts as the worst, -1.
         return ((similarity + 1) * kept).sum() / (count * len(similarity)) - 1
 
-    best = mean_similarity(len(pivots))
+    best = mean_similarity(found_after.max())
     enough = next(int(n) for n in np.unique(found_after) if mean_similarity(n) >= best - loss)
-    return min(max(enough, count), len(pivots))
+    return max(enough, count)
+
+
+def _pivots_nearer(pivots: DataFrame, asked: np.ndarray, bars: np.ndarray) -> np.ndarray:
+    """For each trial query and each of its ``bars``, how many pivots are more similar to it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nearer = np.zeros(bars.shape, np.int64)
+        for batch in batches:
+            nearer += count_nearer(asked, unit_vectors(batch), bars)
+        yield pa.record_batch({"place": np.arange(bars.size), "nearer": nearer.ravel()})
+
+    counts = pivots.mapInArrow(count, "place long, nearer long").groupBy("place").sum("nearer")
+    return counts.toArrow().sort_by("place")[1].to_numpy().reshape(bars.shape)
