@@ -37,6 +37,12 @@ def words(text: Column | str) -> Column:
     return F.split(text, f"{_SPACE}+")
 
 
+def lower_case_words(text: Column | str) -> Column:
+    """The maximal runs of Unicode letters and digits, in lower case; a null text has none."""
+    runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.transform(runs, lambda run: F.lower(run))
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and leave every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -3,13 +3,11 @@
 import pkgutil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cricflow.analytics.teams import head_to_head
+from cricflow.plans.load import load_warehouse
 from cricflow.plans.tables import Tables
-from cricflow.retrieval import answers, context, passages, questions, vectors
-from cricflow.session import scratch_folder
-from cricflow.streaming.reports import live_summary
+from cricflow.retrieval import answers, context, passages, questions, service, vectors
+from cricflow.session import in_parallel, scratch_folder
 
 EMBEDDING_DIMENSIONS = 64
 
@@ -27,8 +25,7 @@ def question_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which teams and batters each question names."""
     tables = Tables(spark, data_dir)
     asked = tables.source("questions")
-    batters = tables.balls_with_copies.select(F.col("batter").alias("player_name")).distinct()
-    named = questions.mentions(questions.distinct_texts(asked), tables.dim_teams, batters)
+    named = service.mentions(questions.distinct_texts(asked), tables)
     return questions.for_each_question(asked, named)
 
 
@@ -47,12 +44,33 @@ def answer_questions_offline(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_questions_generated(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer in prose from the model that ``LANGUAGE_MODEL`` names, else a data-only one."""
     tables = Tables(spark, data_dir)
+    asked, contexts = tables.source("questions"), context.contexts(_parts(tables))
     factory = spark.conf.get(LANGUAGE_MODEL, None)
-    return answers.generated_answers(
-        tables.source("questions"),
-        context.contexts(_parts(tables)),
-        pkgutil.resolve_name(factory) if factory else None,
-    )
+    if not factory:
+        return answers.generated_answers(asked, contexts, None)
+    cited = answers.cited_passages(asked, _index(tables))
+    return answers.generated_answers(asked, contexts, pkgutil.resolve_name(factory), cited)
+
+
+def answer_questions_with_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An answer to each question from statistics and passages, with the passages' sources."""
+    tables = Tables(spark, data_dir)
+
+    def warehouse() -> str:
+        if tables.store.is_warehouse:
+            return data_dir
+        folder = scratch_folder(spark, "warehouse")
+        load_warehouse(spark, data_dir, folder)
+        return folder
+
+    warehouse_dir, index = in_parallel(spark, warehouse, lambda: _index(tables))
+    return service.answer_with_sources(tables.source("questions"), warehouse_dir, index.folder)
+
+
+def answer_tactical_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phase splits, match plans and forecasts that each question asks for."""
+    tables = Tables(spark, data_dir)
+    return service.answer_tactical(tables.source("questions"), tables)
 
 
 def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +84,7 @@ def index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def question_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five indexed passages whose wording is close to each question."""
+    """The five passages that best match each question; one empty row if none shares a word."""
     tables = Tables(spark, data_dir)
     asked = tables.source("questions")
     found = _index(tables).search(questions.distinct_texts(asked).toDF("query_id", "text"))
@@ -80,20 +98,14 @@ def vector_topk_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parts(tables: Tables) -> DataFrame:
-    tables.pin("agg_team_performance", "agg_player_batting", "agg_player_bowling")
-    knowledge = context.Knowledge(
-        teams=tables.agg_team_performance,
-        batting=tables.agg_player_batting,
-        bowling=tables.agg_player_bowling,
-        rivalries=head_to_head(tables.silver_sides, tables.silver_matches),
-        venues=tables.dim_venues,
-        live_summary=live_summary(tables.source("live_balls")),
-    )
-    return context.context_parts(questions.distinct_texts(tables.source("questions")), knowledge)
+    return service.context_parts(tables.source("questions"), tables)
 
 
 def _index(tables: Tables) -> passages.PassageIndex:
-    index = passages.PassageIndex(tables.spark, scratch_folder(tables.spark, "index"))
-    index.add("document", tables.source("documents"))
-    index.add("page", passages.pages_as_documents(tables.source("pages")))
+    """The folder's own index, or else a scratch one of its documents and pages."""
+    index = passages.PassageIndex(tables.spark, tables.store.folder)
+    if not index.exists:
+        index = passages.PassageIndex(tables.spark, scratch_folder(tables.spark, "index"))
+        index.add("document", tables.source("documents"))
+        index.add("page", passages.pages_as_documents(tables.source("pages")))
     return index

@@ -5,6 +5,7 @@ import shutil
 
 import pytest
 
+from cricflow.cli import main
 from cricflow.plans.daily import daily_refresh
 from cricflow.session import CHECKPOINT_DIR, build_session
 from tests.awkward import mixed_tables
@@ -52,6 +53,13 @@ def loaded_dir(spark, awkward_dir, tmp_path_factory) -> str:
     return folder
 
 
+@pytest.fixture(scope="session")
+def indexed_dir(loaded_dir) -> str:
+    """That folder, with a passage index of its documents and pages."""
+    assert main(["add-documents", loaded_dir, loaded_dir]) == 0
+    return loaded_dir
+
+
 def _sample_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)

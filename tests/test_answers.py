@@ -1,12 +1,15 @@
 """Contexts against a plain loop over the SQL results, and answers with and without a model."""
 
 import json
+import time
 from collections import defaultdict
 
 import pytest
 
+from cricflow.analytics.queries import bowling_rotation_plan
 from cricflow.retrieval import answers, queries, questions
-from tests.support import defined_rows, records, settings, source
+from tests.awkward import NOON, ball, match, sides
+from tests.support import defined_rows, records, settings, source, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -97,15 +100,76 @@ def test_a_failing_language_model_falls_back_question_by_question(spark):
     replies = sorted(answers.generated_answers(asked, contexts, connect).collect())
     assert [reply.source for reply in replies] == ["model", "model", "offline", "offline"]
     assert replies[0].answer == "Hello" and "Venue Stats" in replies[2].answer
-    offline = records(answers.offline_answers(asked, contexts))
+    offline = [(*row, []) for row in records(answers.offline_answers(asked, contexts))]
     assert records(answers.generated_answers(asked, contexts, refuse)) == offline
     assert records(answers.generated_answers(asked, contexts, None)) == offline
 
+    def hang_on_boom():
+        return lambda prompt: time.sleep(600) if prompt.endswith("Boom") else "Hello"
 
-def test_the_session_names_the_language_model(spark, loaded_dir, monkeypatch):
+    replies = sorted(answers.generated_answers(asked, contexts, hang_on_boom, timeout=1).collect())
+    assert [reply.source for reply in replies] == ["model", "model", "offline", "model"]
+
+
+def test_the_session_names_the_language_model(spark, indexed_dir, monkeypatch):
     # A made-up model that replies with its prompt.
     monkeypatch.setattr(answers, "parrot", lambda: str, raising=False)
     with settings(spark, {queries.LANGUAGE_MODEL: "cricflow.retrieval.answers:parrot"}):
-        replies = queries.answer_questions_generated(spark, loaded_dir).collect()
-    assert len(replies) == defined_rows(loaded_dir, "question_intents").num_rows
+        replies = queries.answer_questions_generated(spark, indexed_dir).collect()
+    assert len(replies) == defined_rows(indexed_dir, "question_intents").num_rows
     assert all(reply.source == "model" and reply.context in reply.answer for reply in replies)
+    assert any(reply.sources for reply in replies)
+    assert all(f"[{name}] " in reply.answer for reply in replies for name in reply.sources)
+
+
+def test_answers_with_sources_quote_parts_and_passages(spark, indexed_dir, parts):
+    passages = queries.index_documents(spark, indexed_dir).drop("embedding").collect()
+    texts = {f"{p.source}:{p.doc_id}:{p.chunk_index}": p.chunk_text for p in passages}
+    replies = queries.answer_questions_with_sources(spark, indexed_dir).collect()
+    assert len(replies) == defined_rows(indexed_dir, "question_intents").num_rows
+    assert {0, 5} <= {reply.source_count for reply in replies}
+    for reply in replies:
+        own = [part.part_text for part in parts[reply.question_id]]
+        quoted = [f"[{name}] {texts[name]}" for name in reply.sources]
+        assert (reply.part_count, reply.source_count) == (len(own), len(set(quoted)))
+        assert reply.answer == ("\n\n".join(own + quoted) or answers.NO_ANSWER)
+
+
+def test_tactical_questions_reach_the_matching_reports(spark, tmp_path):
+    # The questions are made up for this test.
+    asked = [
+        "Is Hill good in the POWERPLAY, or at the end of an innings?",
+        "Who should bowl for Brent?",
+        "Should Brent open with pace, and can they beat Avon?",
+        "Predict the score of Crewe",
+        "Who is Hill?",
+    ]
+    fixtures = [
+        {"fixture_id": 1, "team1": "Brent", "team2": "Brent", "starts_at": NOON},
+        {"fixture_id": 2, "team1": "Avon", "team2": "Brent"},
+        {"fixture_id": 3, "team1": "Brent", "team2": "Derby", "starts_at": NOON},
+    ]
+    folder = write_folder(
+        tmp_path,
+        matches=[match(1), match(2)],
+        match_teams=[*sides(1), *sides(2, "Crewe")],
+        deliveries=[ball(1, 1, 0, number, 4, bowler=name) for number, name in enumerate("VWXYZ")],
+        innings=[{"match_id": 1, "innings_number": 1, "team": "Avon", "total_runs": 140}],
+        fixtures=fixtures,
+        questions=[{"question": text} for text in asked],
+    )
+    rows = queries.answer_tactical_questions(spark, folder).collect()
+    found = {row[:4]: json.loads(row.answer) for row in rows}
+    assert len(found) == len(rows)
+    assert [split["runs"] for split in found.pop((1, "powerplay", "A Hill", None))] == [20]
+    assert found.pop((1, "death", "A Hill", None)) == []
+    plan = bowling_rotation_plan(spark, folder).where("fixture_id = 3 AND team_name = 'Brent'")
+    overs = [over.asDict() for over in sorted(plan.collect())]
+    assert len(overs) == 20 and found.pop((2, "bowling_plan", "Brent", 3)) == overs
+    for team, status in (("Avon", "planned"), ("Brent", "no_batters")):
+        assert found.pop((3, "batting_plan", team, 2))[0]["status"] == status
+        assert [row["favourite"] for row in found.pop((3, "outcome", team, 2))] == ["Avon"]
+    assert found == {
+        (4, "outcome", "Crewe", None): [],
+        (4, "score", "Crewe", None): [{"team_name": "Crewe", "predicted_score": 140}],
+    }

@@ -1,4 +1,9 @@
-"""Passages by round trip, and vector search against brute force."""
+"""Passages by round trip, and vector and passage search against brute force."""
+
+import math
+import random
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -6,7 +11,7 @@ import pytest
 from pytest import approx
 
 from cricflow.retrieval import passages, queries, vectors
-from cricflow.sources.batch import small_frame
+from cricflow.sources.batch import read_source, small_frame
 from tests.support import records, source
 
 
@@ -84,6 +89,15 @@ def test_approximate_neighbours_among_copies_and_crowds(spark, monkeypatch):
     assert_near_enough(vectors.neighbour_graph(stored(spark, matrix)), matrix)
 
 
+def test_pivots_too_many_to_broadcast_get_cells_of_their_own(spark, monkeypatch, caplog):
+    monkeypatch.setattr(vectors, "TILE_ROWS", 10)
+    monkeypatch.setattr(vectors, "BROADCAST_ENTRIES", 30 * 16)
+    matrix = random_vectors(800, 5)
+    with caplog.at_level("INFO", vectors.log.name):
+        assert_near_enough(vectors.neighbour_graph(stored(spark, matrix)), matrix)
+    assert "of about 80 cells" in caplog.text
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_few_vectors_have_all_others_as_neighbours(spark, size):
     found = vectors.neighbour_graph(stored(spark, random_vectors(size, 4)))
@@ -102,13 +116,43 @@ def test_the_index_follows_new_and_changed_documents(spark, tmp_path):
     index.add("document", texts([(1, rain), (2, toss), (3, None)]))
     assert records(index.passages.read(), "doc_id", "chunk_text") == [(1, rain), (2, toss)]
     assert records(index.passages.changes_after(0), "doc_id") == [(2,)]
-
-    asked = texts([(7, "What if RAIN stops play?"), (8, "Who bats?"), (9, "?")], "query_id")
-    assert records(index.search(asked, 1, exact=True), "query_id", "doc_id") == [(7, 1), (8, 2)]
-
-
-def test_questions_find_passages_of_documents_and_pages(spark, small_dir):
-    found = queries.question_passages(spark, small_dir).toPandas()
-    assert set(found.source) == {"document", "page"}
-    assert set(found.groupby("question_id").size()) == {5}
+    counts = dict(records(index.terms.read(), "term", "passages"))
+    assert counts["the"] == 2 and "draft" not in counts
+
+    asked = texts([(7, "What if RAIN stops play?"), (8, "Who bats?"), (9, "draft?")], "query_id")
+    assert records(index.search(asked), "query_id", "doc_id") == [(7, 1), (8, 2), (9, None)]
+
+
+def test_a_search_finds_copied_phrases(spark, indexed_dir, monkeypatch):
+    def words(text: str) -> list[str]:
+        return re.findall(r"[^\W_]+", text.lower())
+
+    index = passages.PassageIndex(spark, indexed_dir)
+    texts = [text for (text,) in records(index.passages.read(), "chunk_text")]
+    uses = defaultdict(dict)
+    for number, text in enumerate(texts):
+        for word, count in Counter(words(text)).items():
+            uses[word][number] = count * 1.5 / (count + 0.5)
+    phrases = [words(text)[3:11] for text in random.Random(1).sample(texts, 200)]
+    phrases = [" ".join(phrase) for phrase in phrases if len(phrase) == 8]
+
+    monkeypatch.setattr(passages, "POSTINGS_PER_SLICE", 50)
+    asked = [*phrases, "the", "of the and", "is it in de la"]
+    found = index.search(small_frame(spark, enumerate(asked), "query_id long, text string"))
+    by_question = found.toPandas().sort_values("position").groupby("query_id")
+    holds_phrase = []
+    for text, (_, best) in zip(asked, by_question, strict=True):
+        scores = Counter()
+        for holders in map(uses.get, set(words(text))):
+            rarity = math.log1p((len(texts) - len(holders) + 0.5) / (len(holders) + 0.5))
+            scores.update({number: rarity * weight for number, weight in holders.items()})
+        assert best.score.tolist() == approx([score for _, score in scores.most_common(5)])
+        holds_phrase.append(any(text in " ".join(words(chunk)) for chunk in best.chunk_text))
+    assert np.mean(holds_phrase[: len(phrases)]) >= 0.95
+
+
+def test_every_question_is_accounted_for(spark, indexed_dir):
+    found = queries.question_passages(spark, indexed_dir).toPandas()
+    assert found.question_id.nunique() == read_source(spark, indexed_dir, "questions").count()
+    assert set(found.source) == {"document", "page", None}
     assert not found[found.source == "page"].chunk_text.str.contains("</").any()
