@@ -22,23 +22,33 @@ from cricflow.models.training import SEED, Settings
 from cricflow.plans import weekly
 from cricflow.plans.daily import daily_refresh
 from cricflow.plans.feature_store import build_features
+from cricflow.plans.incremental import carry_ball_files
 from cricflow.plans.load import load_warehouse
 from cricflow.plans.star import StarSchema
 from cricflow.plans.tables import Tables
 from cricflow.quality import checks
 from cricflow.quality.queries import feature_drift_psi
 from cricflow.retrieval.passages import PassageIndex, pages_as_documents
+from cricflow.retrieval.service import answer_with_sources
 from cricflow.session import build_session
 from cricflow.sources import feed
 from cricflow.sources.batch import SourceError, read_source, write_csv
 from cricflow.sources.store import MissingTableError, TableStore
 from cricflow.streaming import balls, messages
+from cricflow.streaming.careers import FeedCareers
+from cricflow.streaming.updates import UpdateIngest
 from cricflow.warehouse.history import CombinedBalls, load_new_ball_files
 from cricflow.warehouse.profiles import merge_profiles
 
 log = logging.getLogger("cricflow")
 
-FEED_JOBS = {"ingest": messages.BallIngest, "board": messages.LiveBoard, "rate": messages.FeedRate}
+FEED_JOBS = {
+    "ingest": messages.BallIngest,
+    "careers": FeedCareers,
+    "updates": UpdateIngest,
+    "board": messages.LiveBoard,
+    "rate": messages.FeedRate,
+}
 
 EXPECTED_ERRORS = (SourceError, MissingTableError, MissingModelError, checks.QualityGateError)
 
@@ -70,6 +80,11 @@ def load(spark: SparkSession, data: str, warehouse: str) -> DataFrame:
     return load_warehouse(spark, data, warehouse)
 
 
+def update(spark: SparkSession, data: str, warehouse: str) -> None:
+    """Bring new ball files, named deliveries*, into the cleaned balls and the careers."""
+    carry_ball_files(spark, data, warehouse)
+
+
 def features(spark: SparkSession, warehouse: str) -> DataFrame:
     """Rebuild the training features from the warehouse."""
     return build_features(spark, warehouse)
@@ -104,6 +119,11 @@ def predict(spark: SparkSession, target: str, data: str, warehouse: str) -> Data
     return win.predict(model, requests, TableStore(spark, warehouse).read("agg_team_performance"))
 
 
+def answer(spark: SparkSession, data: str, warehouse: str) -> DataFrame:
+    """Answer the questions from the warehouse's statistics and passage index, with sources."""
+    return answer_with_sources(read_source(spark, data, "questions"), warehouse, warehouse)
+
+
 def gate(spark: SparkSession, data: str, warehouse: str) -> DataFrame:
     """Check an incoming batch before cleaning, and fail if it may not pass."""
     deliveries, matches = (read_source(spark, data, name) for name in ("deliveries", "matches"))
@@ -156,7 +176,7 @@ def live(spark: SparkSession, inbox: str, warehouse: str, win_model: bool, follo
 def live_feed(
     spark: SparkSession, job: str, source: str, warehouse: str, lines: bool, follow: bool
 ) -> None:
-    """Stream raw feed messages into the raw ball table, the live board or the rate monitor."""
+    """Stream raw feed messages into raw tables, careers, the live board or the rate monitor."""
     if source.startswith("kafka://"):
         stream = feed.kafka_stream(spark, source.removeprefix("kafka://"))
     elif lines:
@@ -196,11 +216,13 @@ def query(spark: SparkSession, name: str, data: str) -> DataFrame:
 
 COMMANDS: tuple[Callable, ...] = (
     load,
+    update,
     features,
     daily,
     retrain,
     train,
     predict,
+    answer,
     gate,
     check,
     star,

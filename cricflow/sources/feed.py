@@ -7,6 +7,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cricflow.functions.numeric import is_finite
 from cricflow.sources import files
@@ -17,6 +18,11 @@ BALL_TOPIC = "ball_events"
 CONDITIONS_TOPIC = "venue_conditions"
 TOPICS = (BALL_TOPIC, "match_state", "player_updates", CONDITIONS_TOPIC)
 
+# The session setting for how much of a backlog one micro-batch takes, and its default.
+BYTES_PER_BATCH = "spark.cricflow.bytesPerBatch"
+DEFAULT_BYTES_PER_BATCH = 16 << 30
+
+_USUAL_MESSAGE_BYTES = 512
 _MOST_KAFKA_PARTITIONS = 2**16
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -32,21 +38,27 @@ def file_stream(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or one file, as a source table."""
-    if not files.exists(spark, path):
-        raise SourceError(f"Found nothing to stream at {path}")
-    reader = spark.readStream.schema(ddl(SOURCE_COLUMNS[table]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = _bounded_reader(spark, path, files_per_batch).schema(ddl(SOURCE_COLUMNS[table]))
     # The file source takes a plain path for a folder; a pattern may also match a single file.
     return reader.parquet(re.sub(r"([^/]+)/*\Z", r"{\1}", str(path)))
 
 
+def path_stream(
+    spark: SparkSession, folder: str, prefix: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the ``path`` of each new CSV or Parquet file at or under ``<folder>/<prefix>*``."""
+    reader = _bounded_reader(spark, folder, files_per_batch).format("binaryFile")
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,parquet}")
+    listing = "path string, modificationTime timestamp, length long, content binary"
+    return reader.schema(listing).load(f"{folder}/{prefix}*").select("path")
+
+
 def event_log_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the JSON-lines files of ball events that arrive in a folder, as feed messages.
 
     A line's id is its hash, so a line that is delivered again is the same message.
     """
-    return spark.readStream.text(str(folder)).select(
+    return _bounded_reader(spark, folder).text(str(folder)).select(
         F.xxhash64("value").alias("message_id"), *_line_as_message()
     )
 
@@ -57,6 +69,7 @@ def kafka_stream(spark: SparkSession, servers: str) -> DataFrame:
         "kafka.bootstrap.servers": servers,
         "subscribe": ",".join(TOPICS),
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": max(_bytes_per_batch(spark) // _USUAL_MESSAGE_BYTES, 1),
     }
     return kafka_messages(spark.readStream.format("kafka").options(**options).load())
 
@@ -108,6 +121,22 @@ def with_payload_fields(messages: DataFrame, fields: Mapping[str, str]) -> DataF
     return messages.withColumn("_event", parsed).withColumns(columns).drop("_event")
 
 
+def _bytes_per_batch(spark: SparkSession) -> int:
+    return int(spark.conf.get(BYTES_PER_BATCH, str(DEFAULT_BYTES_PER_BATCH)))
+
+
+def _bounded_reader(
+    spark: SparkSession, path: str, files_per_batch: int | None = None
+) -> DataStreamReader:
+    if not files.exists(spark, path):
+        raise SourceError(f"Found nothing to stream at {path}")
+    # Spark would otherwise ignore a new file that is dated over a week before the newest.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", _bytes_per_batch(spark))
+
+
 def _line_as_message() -> list[Column]:
     return [
         F.lit(BALL_TOPIC).alias("topic"),

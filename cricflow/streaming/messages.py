@@ -1,7 +1,8 @@
 """Jobs on the raw feed: landing ball messages, a scoreboard per match, and the feed's pulse."""
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Iterable, Mapping
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from cricflow.sources.feed import BALL_TOPIC, with_payload_fields
 from cricflow.sources.schemas import BALL_EVENT_FIELDS, ddl
 from cricflow.sources.upsert import UpsertTable
 from cricflow.streaming.job import StreamJob
+from cricflow.streaming.landing import FAILED, PENDING
 
 # A ball message is of no use without these.
 REQUIRED_FIELDS = {"match_id": "bigint", "over_number": "int", "ball_in_over": "int"}
@@ -32,15 +34,37 @@ REPORTED_FIELDS = {
 RECENT_EVENTS = 5
 
 
-def ball_messages(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """Each distinct ball message with the given fields, its ``status`` and a failure ``reason``."""
-    copies = messages.where(F.col("topic") == BALL_TOPIC).groupBy("message_id")
+def parsed_messages(
+    messages: DataFrame, topic: str, fields: Mapping[str, str], required: Iterable[str]
+) -> DataFrame:
+    """Each distinct message of a topic with its fields, its ``status`` and a failure ``reason``."""
+    copies = messages.where(F.col("topic") == topic).groupBy("message_id", "topic")
     distinct = copies.agg(F.max("payload").alias("payload"))
-    is_incomplete = F.greatest(*[F.isnull(name) for name in REQUIRED_FIELDS])
+    is_incomplete = reduce(or_, map(F.isnull, required))
     reason = F.when(~F.col("is_well_formed"), "malformed").when(is_incomplete, "missing_field")
-    status = F.when(reason.isNull(), "pending").otherwise("failed")
-    parsed = with_payload_fields(distinct, {**REQUIRED_FIELDS, **fields})
-    return parsed.withColumns({"status": status, "reason": reason})
+    status = F.when(reason.isNull(), PENDING).otherwise(FAILED)
+    return with_payload_fields(distinct, fields).withColumns({"status": status, "reason": reason})
+
+
+def ball_messages(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """The ``parsed_messages`` about balls, with the required and the given fields."""
+    return parsed_messages(messages, BALL_TOPIC, {**REQUIRED_FIELDS, **fields}, REQUIRED_FIELDS)
+
+
+def stamped(parsed: DataFrame) -> DataFrame:
+    """Give parsed messages their event and ingestion times; only failed ones keep the payload."""
+    return parsed.withColumns(
+        {
+            "event_ts": utc_timestamp("timestamp"),
+            "ingested_at": F.current_timestamp(),
+            "payload": F.when(F.col("status") == FAILED, F.col("payload")),
+        }
+    ).drop("timestamp", "is_well_formed")
+
+
+def stamped_ball_messages(messages: DataFrame) -> DataFrame:
+    """The ball messages with all that a scorer reports, ready to be landed."""
+    return stamped(ball_messages(messages, {"timestamp": "string", **BALL_EVENT_FIELDS}))
 
 
 class BallIngest(StreamJob):
@@ -67,18 +91,11 @@ class BallIngest(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Parse and stamp the batch, and append the messages that are not stored yet."""
-        stamps = {
-            "source": F.lit("stream"),
-            "event_ts": utc_timestamp("timestamp"),
-            "ingested_at": F.current_timestamp(),
-            "payload": F.when(F.col("status") == "failed", F.col("payload")),
-        }
-        parsed = ball_messages(batch, {"timestamp": "string", **BALL_EVENT_FIELDS})
-        rows = checkpoint(parsed.withColumns(stamps).select(*self.failed.columns))
+        rows = checkpoint(stamped_ball_messages(batch)).withColumn("source", F.lit("stream"))
         in_parallel(
             self.spark,
-            lambda: self.pending.insert_new(rows.where(F.col("status") == "pending"), batch_id),
-            lambda: self.failed.insert_new(rows.where(F.col("status") == "failed"), batch_id),
+            lambda: self.pending.insert_new(rows.where(F.col("status") == PENDING), batch_id),
+            lambda: self.failed.insert_new(rows.where(F.col("status") == FAILED), batch_id),
         )
 
     def read(self) -> DataFrame:
@@ -107,7 +124,7 @@ class LiveBoard(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the batch's valid messages into the boards of their matches."""
         events = ball_messages(batch, {"innings_number": "int", **REPORTED_FIELDS})
-        boards = events.where(F.col("status") == "pending").select(
+        boards = events.where(F.col("status") == PENDING).select(
             "match_id", F.array(F.struct(*self._EVENT)).alias("recent")
         )
         self.boards.merge(boards, self._latest_events, batch_id)

@@ -13,6 +13,7 @@ from cricflow.sources.store import TableStore
 from cricflow.streaming import balls, reports
 from cricflow.streaming.job import StreamJob
 from cricflow.streaming.messages import BallIngest, FeedRate, LiveBoard
+from cricflow.streaming.updates import UpdateIngest
 
 Job = TypeVar("Job", bound=StreamJob)
 
@@ -56,6 +57,12 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read().drop("ingested_at", "payload")
 
 
+def stream_match_updates_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every match state, player and ground message of the feed as it was landed."""
+    job = _caught_up(UpdateIngest(spark, scratch_folder(spark, "feed")), data_dir, "feed_messages")
+    return job.read().drop("ingested_at", "payload")
+
+
 def stream_live_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the feed last reported about each match."""
     job = LiveBoard(spark, scratch_folder(spark, "feed"))

@@ -43,40 +43,38 @@ def career_subtotals(balls: DataFrame) -> DataFrame:
     batting ``team`` only its ``team_balls``. A batter's ``wickets`` are their dismissals, on
     strike or not; ``runs`` is null in a match where they were out without facing a ball.
     """
-    faced, bowled, was_out = (F.col("role") == number for number in range(3))
-    involved = F.posexplode(F.array("batter", "bowler", "wicket_player_out"))
-    events = (
-        balls.select("*", involved.alias("role", "player_name"))
-        .where(F.isnotnull("player_name"))
-        .withColumns(
-            {
-                "is_bowling": bowled,
-                "team": F.when(~was_out, F.col("batting_team")),
-                "scored": F.when(faced, F.col("runs_batter")).when(bowled, F.col("runs_total")),
-                "fell": F.when(was_out, 1).when(bowled, F.col("is_wicket")).otherwise(0),
-            }
-        )
-    )
-    scored = F.col("scored")
-    early, late = F.when(in_powerplay(), scored), F.when(at_death(), scored)
-    figures = {
-        "runs": F.sum(scored),
-        "balls": F.count(scored),
-        "wickets": F.sum("fell"),
-        "dots": F.count_if(scored == 0),
-        "fours": F.count_if(scored == 4),
-        "sixes": F.count_if(scored == 6),
-        "powerplay_runs": F.sum(early),
-        "powerplay_balls": F.count(early),
-        "death_runs": F.sum(late),
-        "death_balls": F.count(late),
-    }
-    side = ["player_name", "is_bowling"]
-    per_match = F.grouping("match_id") == 0
-    grouped = events.groupingSets([[*side, "match_id"], [*side, "team"]], *side, "match_id", "team")
-    return grouped.agg(
+    return _subtotals(_career_events(balls), F.count("*"), _career_figures())
+
+
+def match_spells(balls: DataFrame) -> DataFrame:
+    """The same figures in rows that each belong to one match, so that a match can be replaced.
+
+    A ``side`` is a player's batting or bowling while one team was batting.
+    """
+    side = F.struct("is_bowling", "team").alias("side")
+    by_spell = _career_events(balls).groupBy("player_name", "match_id", side)
+    figures = [figure.alias(name) for name, figure in _career_figures().items()]
+    return by_spell.agg(
         F.count("*").alias("team_balls"),
-        *[F.when(per_match, figure).alias(name) for name, figure in figures.items()],
+        F.min(F.when(F.isnotnull("scored"), F.col("row_id"))).alias("first_row_id"),
+        *figures,
+    )
+
+
+def subtotals_of_spells(spells: DataFrame) -> DataFrame:
+    """The ``career_subtotals`` of the players of ``match_spells``."""
+    sums = {name: F.sum(name) for name in _career_figures()}
+    return _subtotals(spells.select("*", "side.*"), F.sum("team_balls"), sums)
+
+
+def first_balls_of_spells(spells: DataFrame) -> DataFrame:
+    """For each of the ``match_spells`` with a ball, who played that first ball in which role."""
+    is_bowling, player = F.col("side.is_bowling"), F.col("player_name")
+    return spells.where(F.col("balls") > 0).select(
+        F.col("first_row_id").alias("row_id"),
+        F.col("side.team").alias("batting_team"),
+        F.when(~is_bowling, player).alias("batter"),
+        F.when(is_bowling, player).alias("bowler"),
     )
 
 
@@ -177,6 +175,51 @@ def bowling_careers(subtotals: DataFrame) -> DataFrame:
     )
 
 
+def _career_events(balls: DataFrame) -> DataFrame:
+    """Each ball once for its batter, its bowler and the player it dismissed."""
+    faced, bowled, was_out = (F.col("role") == number for number in range(3))
+    involved = F.posexplode(F.array("batter", "bowler", "wicket_player_out"))
+    return (
+        balls.select("*", involved.alias("role", "player_name"))
+        .where(F.isnotnull("player_name"))
+        .withColumns(
+            {
+                "is_bowling": bowled,
+                "team": F.when(~was_out, F.col("batting_team")),
+                "scored": F.when(faced, F.col("runs_batter")).when(bowled, F.col("runs_total")),
+                "fell": F.when(was_out, 1).when(bowled, F.col("is_wicket")).otherwise(0),
+            }
+        )
+    )
+
+
+def _career_figures() -> dict[str, Column]:
+    scored = F.col("scored")
+    early, late = F.when(in_powerplay(), scored), F.when(at_death(), scored)
+    return {
+        "runs": F.sum(scored),
+        "balls": F.count(scored),
+        "wickets": F.sum("fell"),
+        "dots": F.count_if(scored == 0),
+        "fours": F.count_if(scored == 4),
+        "sixes": F.count_if(scored == 6),
+        "powerplay_runs": F.sum(early),
+        "powerplay_balls": F.count(early),
+        "death_runs": F.sum(late),
+        "death_balls": F.count(late),
+    }
+
+
+def _subtotals(rows: DataFrame, team_balls: Column, figures: dict[str, Column]) -> DataFrame:
+    side = ["player_name", "is_bowling"]
+    per_match = F.grouping("match_id") == 0
+    grouped = rows.groupingSets([[*side, "match_id"], [*side, "team"]], *side, "match_id", "team")
+    return grouped.agg(
+        team_balls.alias("team_balls"),
+        *[F.when(per_match, figure).alias(name) for name, figure in figures.items()],
+    )
+
+
 def _most_frequent_team() -> Column:
     candidate = F.struct((-F.col("team_balls")).alias("rank"), "team")
     return F.coalesce(F.min(F.when(F.isnotnull("team"), candidate))["team"], F.lit(UNKNOWN))

@@ -16,6 +16,7 @@ from cricflow.plans.tables import Tables
 from cricflow.sources.feed import event_log_stream, file_stream
 from cricflow.sources.files import Journal
 from cricflow.streaming import balls, messages
+from cricflow.streaming.updates import UpdateIngest
 from tests.awkward import ball
 from tests.support import assert_same_rows, defined_rows, records, source, write_source
 
@@ -94,6 +95,7 @@ def test_live_ball_tables(spark, loaded_dir, tmp_path, monkeypatch):
     "job_type, last_table, name",
     [
         (messages.BallIngest, "failed_messages", "stream_bronze_ingest"),
+        (UpdateIngest, "raw_player_updates", "stream_match_updates_ingest"),
         (messages.LiveBoard, "live_board", "stream_live_board"),
         (messages.FeedRate, "feed_minutes", "stream_feed_rate"),
     ],
