@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import sys
 
 import pytest
 
@@ -11,13 +12,25 @@ from cricflow.session import CHECKPOINT_DIR, build_session
 from tests.awkward import mixed_tables
 from tests.support import write_folder
 
+_QUICK_START_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-Djdk.lang.Process.launchMechanism=vfork" * (sys.platform == "linux"),
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """One local session for the whole run."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs: starting them quickly matters more than peak speed.
+        "spark.driver.extraJavaOptions": " ".join(_QUICK_START_OPTIONS),
+        "spark.buffer.pageSize": "1m",
+        "spark.broadcast.blockSize": "512k",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
     }
