@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cricflow.functions.cricket import INNINGS_KEY, is_regular_innings, run_rate
 from cricflow.functions.numeric import ratio, total
-from cricflow.operators.ordered import with_position
+from cricflow.operators.ordered import running_totals_by_group
 from cricflow.operators.skew import skew_join
+from cricflow.session import checkpoint
 from cricflow.warehouse import players
 
 
@@ -49,7 +50,7 @@ def averages_by_venue(subtotals: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def batting_cards(balls: DataFrame) -> DataFrame:
+def batting_cards(balls: DataFrame, hot_matches: DataFrame | None = None) -> DataFrame:
     """Per regular innings and player at the crease: their team, runs and place in the order."""
 
     def nulls_last(column: str) -> Column:
@@ -67,7 +68,8 @@ def batting_cards(balls: DataFrame) -> DataFrame:
             total("runs_batter", where=F.col("end") == 0).alias("runs"),
         )
     )
-    placed = with_position(cards, ["came_in"], within=INNINGS_KEY, name="batting_position")
+    counting = {"batting_position": F.lit(1)}
+    placed = running_totals_by_group(cards, INNINGS_KEY, ["came_in"], counting, hot_matches)
     return placed.withColumn("batting_position", F.col("batting_position").cast("int"))
 
 
@@ -105,9 +107,9 @@ def partnerships(balls: DataFrame) -> DataFrame:
     ).withColumn("runs_per_ball", ratio("runs", "balls"))
 
 
-def partnerships_by_position(balls: DataFrame) -> DataFrame:
+def partnerships_by_position(balls: DataFrame, cards: DataFrame) -> DataFrame:
     """The same for pairs of places in the order, such as the openers or numbers 3 and 4."""
-    cards = batting_cards(balls).select(*INNINGS_KEY, "player_name", "batting_position")
+    cards = checkpoint(cards).select(*INNINGS_KEY, "player_name", "batting_position")
     placed = stands(balls)
     for side in ("a", "b"):
         places = cards.toDF(*INNINGS_KEY, f"player_{side}", side)

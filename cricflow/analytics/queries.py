@@ -18,7 +18,7 @@ from cricflow.plans.tables import Tables
 
 def top_batters(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """Who has scored the most runs."""
-    return rankings.top_batters(Tables(spark, data_dir).agg_player_batting, count)
+    return rankings.top_batters(Tables(spark, data_dir).batting_totals, count)
 
 
 def top_bowlers(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
@@ -78,7 +78,7 @@ def venue_batting_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_batting_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where in the order each player has batted, and where they do best."""
-    return batting.position_records(batting.batting_cards(Tables(spark, data_dir).balls))
+    return batting.position_records(Tables(spark, data_dir).batting_cards)
 
 
 def partnership_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,8 @@ def partnership_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partnership_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring of each pair of places in the batting order."""
-    return batting.partnerships_by_position(Tables(spark, data_dir).balls)
+    tables = Tables(spark, data_dir)
+    return batting.partnerships_by_position(tables.balls, tables.batting_cards)
 
 
 def bowling_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +185,7 @@ def batting_order_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most productive batting order, for both sides of every upcoming fixture."""
     tables = Tables(spark, data_dir)
     upcoming, lineups = tactics.fixture_sides(tables.source("fixtures")), tables.source("lineups")
-    return tactics.batting_orders(upcoming, batting.batting_cards(tables.balls), lineups)
+    return tactics.batting_orders(upcoming, tables.batting_cards, lineups)
 
 
 def player_fatigue_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cricflow.lookups import search
 from cricflow.plans.tables import Tables
+from cricflow.warehouse.players import career_headlines
 
 
 def stats_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of the player or team that each request asks for."""
     tables = Tables(spark, data_dir)
-    return search.first_records(
-        tables.source("stat_lookups"), *tables.careers(), tables.agg_team_performance
-    )
+    if tables.store.has("agg_player_batting"):
+        batting, bowling = tables.careers()
+        careers = search.headlines(batting=batting, bowling=bowling)
+    else:
+        careers = career_headlines(tables.silver_deliveries)
+    records = search.headlines(team=tables.agg_team_performance).unionByName(careers)
+    return search.first_records(tables.source("stat_lookups"), records)
 
 
 def player_stat_cards(spark: SparkSession, data_dir: str) -> DataFrame:

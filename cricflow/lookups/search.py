@@ -31,23 +31,24 @@ def fitting_names(names: DataFrame, needles: DataFrame) -> DataFrame:
     return find_needles(texts, "name", needles)
 
 
-def first_records(
-    lookups: DataFrame, batting: DataFrame, bowling: DataFrame, performance: DataFrame
-) -> DataFrame:
-    """For each player or team request and section, the record of the first name that fits."""
-    careers = {"batting": batting, "bowling": bowling, "team": performance}
-    records = checkpoint(
-        union_all(
-            careers[section].select(
-                F.lit(section).alias("section"),
-                F.col(name).alias("name"),
-                "matches_played",
-                F.col(total).alias("total"),
-                F.col(rate).alias("rate"),
-            )
-            for section, (name, total, rate) in SECTIONS.items()
+def headlines(**tables: DataFrame) -> DataFrame:
+    """(section, name, matches_played, total, rate) from the table of each of the ``SECTIONS``."""
+    return union_all(
+        tables[section].select(
+            F.lit(section).alias("section"),
+            F.col(name).alias("name"),
+            "matches_played",
+            F.col(total).alias("total"),
+            F.col(rate).alias("rate"),
         )
+        for section, (name, total, rate) in SECTIONS.items()
+        if section in tables
     )
+
+
+def first_records(lookups: DataFrame, records: DataFrame) -> DataFrame:
+    """For each player or team request and section, the ``headlines`` of the first fitting name."""
+    records = checkpoint(records)
     sections = F.when(F.col("kind") == "player", F.lit(["batting", "bowling"]))
     requests = lookups.where(F.col("kind").isin("player", "team")).select(
         "lookup_id",

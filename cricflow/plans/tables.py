@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cricflow.analytics import batting
 from cricflow.features import form, overs
 from cricflow.features import players as player_inputs
 from cricflow.operators.skew import hot_keys, skew_join
@@ -49,7 +50,7 @@ class Tables:
 
     def pin(self, *names: str) -> "Tables":
         """Compute the named tables now, side by side, for a caller that reads them repeatedly."""
-        due = [name for name in names if name not in self._pinned and not self.store.has(name)]
+        due = [name for name in names if not self._is_at_hand(name)]
         if {"agg_player_batting", "agg_player_bowling"} <= set(due):
             self.pin("career_subtotals")
         steps = [partial(checkpoint, getattr(self, name)) for name in due]
@@ -68,23 +69,26 @@ class Tables:
         stored = self.store.has("silver_deliveries")
         return hot_keys(self.silver_deliveries if stored else self.source("deliveries"), "match_id")
 
+    def _is_at_hand(self, name: str) -> bool:
+        return name in self._pinned or self.store.has(name)
+
     @_table
     def match_ids(self) -> DataFrame:
         """The ids of the warehouse's matches; finding them needs no cleaning."""
-        stored = self.store.has("silver_matches")
+        stored = self._is_at_hand("silver_matches")
         return silver.mens_match_ids(self.silver_matches if stored else self.source("matches"))
 
     @_table
     def balls(self) -> DataFrame:
         """Cleaned balls for readers that need no dismissals."""
-        if self.store.has("silver_deliveries"):
+        if self._is_at_hand("silver_deliveries"):
             return self.silver_deliveries
         return silver.clean_balls(self.source("deliveries"), self.match_ids)
 
     @_table
     def balls_with_copies(self) -> DataFrame:
         """Balls for readers that only ask who played; copies change nothing there and may stay."""
-        if self.store.has("silver_deliveries"):
+        if self._is_at_hand("silver_deliveries"):
             return self.silver_deliveries
         return skew_join(self.source("deliveries"), self.match_ids, "match_id")
 
@@ -138,6 +142,13 @@ class Tables:
         """Batting careers."""
         return players.batting_careers(self.career_subtotals, self.silver_matches)
 
+    @_table
+    def batting_totals(self) -> DataFrame:
+        """Batting careers for readers that need no form index."""
+        if self.store.has("agg_player_batting"):
+            return self.agg_player_batting
+        return players.batting_careers(self.career_subtotals)
+
     @_table
     def agg_player_bowling(self) -> DataFrame:
         """Bowling careers."""
@@ -148,6 +159,11 @@ class Tables:
         """Team records."""
         return teams.team_performance(self.silver_sides, self.silver_matches, self.silver_innings)
 
+    @_table
+    def batting_cards(self) -> DataFrame:
+        """Every batter's place and runs in each innings."""
+        return batting.batting_cards(self.balls, self.hot_matches())
+
     @_table
     def over_snapshots(self) -> DataFrame:
         """The state of each innings after every over."""

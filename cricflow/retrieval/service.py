@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cricflow.analytics import batting, planning, players, tactics
+from cricflow.analytics import planning, players, tactics
 from cricflow.analytics.teams import head_to_head
 from cricflow.plans.tables import Tables
 from cricflow.retrieval import answers, context, questions, tactical
@@ -57,7 +57,7 @@ def answer_tactical(asked: DataFrame, tables: Tables) -> DataFrame:
         tables.spark,
         lambda: players.phase_splits(balls),
         lambda: tactics.bowling_rotations(upcoming, balls, sides, lineups),
-        lambda: tactics.batting_orders(upcoming, batting.batting_cards(balls), lineups),
+        lambda: tactics.batting_orders(upcoming, tables.batting_cards, lineups),
         lambda: planning.predictability(matches, sides, snapshots, fixtures),
         lambda: planning.projected_totals(tables.dim_teams, tables.silver_innings),
     )

@@ -130,11 +130,16 @@ def consistency_score() -> Column:
     return 1 / (1 + F.zeroifnull(score_deviation()))
 
 
-def batting_careers(subtotals: DataFrame, matches: DataFrame) -> DataFrame:
-    """Career batting statistics of everyone who faced a ball, from ``career_subtotals``."""
+def batting_careers(subtotals: DataFrame, matches: DataFrame | None = None) -> DataFrame:
+    """Career batting statistics of everyone who faced a ball, from ``career_subtotals``.
+
+    Only the ``form_index`` needs the dates of the ``matches``; without them it is left out.
+    """
     scores = subtotals.where("NOT is_bowling").withColumnRenamed("runs", "score")
-    scored, faced = F.sum("score"), F.sum("balls")
-    careers = with_recent_scores(scores, matches).groupBy("player_name")
+    scored, faced, form = F.sum("score"), F.sum("balls"), []
+    if matches is not None:
+        scores, form = with_recent_scores(scores, matches), [form_index().alias("form_index")]
+    careers = scores.groupBy("player_name")
     return careers.agg(
         _most_frequent_team().alias("team_name"),
         F.count("score").alias("matches_played"),
@@ -151,7 +156,7 @@ def batting_careers(subtotals: DataFrame, matches: DataFrame) -> DataFrame:
         strike_rate(F.sum("powerplay_runs"), F.sum("powerplay_balls")).alias("powerplay_sr"),
         strike_rate(F.sum("death_runs"), F.sum("death_balls")).alias("death_sr"),
         consistency_score().alias("consistency_score"),
-        form_index().alias("form_index"),
+        *form,
     ).where(F.col("balls_faced") > 0)
 
 
@@ -175,6 +180,34 @@ def bowling_careers(subtotals: DataFrame) -> DataFrame:
     )
 
 
+def career_headlines(balls: DataFrame) -> DataFrame:
+    """(section, name, matches_played, total, rate): the gist of both careers, from a lean pass.
+
+    For 'batting' these are runs and strike rate, and for 'bowling' wickets and economy.
+    """
+    is_batting = F.col("role") == 0
+    scored = F.when(is_batting, F.col("runs_batter")).otherwise(F.col("runs_total"))
+    per_match = (
+        balls.select("*", F.posexplode(F.array("batter", "bowler")).alias("role", "name"))
+        .where(F.isnotnull("name"))
+        .groupBy("match_id", "role", "name")
+        .agg(
+            F.sum(scored).alias("runs"),
+            F.sum("is_wicket").alias("wickets"),
+            F.count("*").alias("balls"),
+        )
+    )
+    runs, played = F.sum("runs"), F.sum("balls")
+    rate = F.when(is_batting, strike_rate(runs, played)).otherwise(run_rate(runs, played))
+    careers = per_match.groupBy("role", "name").agg(
+        F.when(is_batting, "batting").otherwise("bowling").alias("section"),
+        F.count("*").alias("matches_played"),
+        F.when(is_batting, runs).otherwise(F.sum("wickets")).alias("total"),
+        rate.alias("rate"),
+    )
+    return careers.drop("role")
+
+
 def _career_events(balls: DataFrame) -> DataFrame:
     """Each ball once for its batter, its bowler and the player it dismissed."""
     faced, bowled, was_out = (F.col("role") == number for number in range(3))
