@@ -3,8 +3,12 @@
 Every stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder with ``labels`` and
 ``benchmark``. All but the last return the columns they were given. An empty table stays empty,
 and each stage treats nulls and repeated rows as its operator does.
+
+Run it as ``python corpus_pipeline.py DATA OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from cricflow.llm.quality import rate_quality, train_quality_model
 from cricflow.llm.repeated_phrases import remove_repeated_phrases
 from cricflow.llm.runtime import stored
 from cricflow.llm.tables import PIECE_MODEL, read_table, tokenizer_file
+from cricflow.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +77,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

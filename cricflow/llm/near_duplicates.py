@@ -24,16 +24,9 @@ from cricflow.llm import arrays
 from cricflow.llm.components import connected_components
 from cricflow.llm.lsh_forest import Forest
 from cricflow.llm.minhash import MinHasher, shingle_sets
-from cricflow.llm.runtime import (
-    Columns,
-    broadcast_if_small,
-    document_key,
-    stored,
-    valid_text,
-    with_text_columns,
-)
+from cricflow.llm.runtime import Columns, document_key, stored, valid_text, with_text_columns
 from cricflow.operators.selection import keep_first
-from cricflow.operators.skew import skew_join
+from cricflow.operators.skew import broadcast_if_small, skew_join
 
 # A candidate is dropped if its signatures fall so many standard deviations short of a link's.
 _DEVIATIONS = 5

@@ -22,9 +22,6 @@ Columns = Mapping[str, np.ndarray | pa.Array | pa.ChunkedArray | list]
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 DEFAULT_ARROW_BATCH_BYTES = "4m"
 
-# Tables of fixed-width rows are broadcast up to this many rows, and joined by shuffling beyond.
-BROADCAST_ROWS = 500_000
-
 # Parquet's defaults expect small rows; these suit rows of several megabytes.
 LARGE_ROW_OPTIONS = {
     "compression": "zstd",
@@ -73,11 +70,6 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Count a stored table of fixed-width rows, and mark it for broadcast if they are few."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     return to_arrow_schema(StructType.fromDDL(ddl))

@@ -1,9 +1,9 @@
 """A tokenized corpus on disk, as one wavelet matrix per shard.
 
 ``<path>/shards`` holds one compressed Parquet file per shard, with a single row: the ids and
-token counts of its documents, and the bit planes and rank directory of their tokens. File names
-sort in document order. ``<path>/manifest`` says where each shard starts in the whole sequence; it
-is written last, so a store without it is unfinished.
+token counts of its documents, and the bit planes and rank directory of their tokens. Files and
+shards are numbered in document order. ``<path>/manifest`` says where each shard starts in the
+whole sequence; it is written last, so a store without it is unfinished.
 """
 
 import zlib
@@ -21,7 +21,6 @@ from cricflow.llm.runtime import (
     LARGE_ROW_OPTIONS,
     Columns,
     arrow_schema,
-    broadcast_if_small,
     map_large_rows,
     prepare,
     typed_table,
@@ -30,6 +29,7 @@ from cricflow.llm.runtime import (
 from cricflow.llm.tokenizing import worker_tokenizer
 from cricflow.llm.wavelet import WaveletMatrix
 from cricflow.operators.ordered import running_totals
+from cricflow.operators.skew import broadcast_if_small
 
 _SHARD = (
     "shard long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
