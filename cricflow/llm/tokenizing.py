@@ -3,7 +3,7 @@
 import json
 import string
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from cricflow.llm import arrays
 from cricflow.llm.memo import WordMemo
-from cricflow.llm.texts import Spans, TextBatch
+from cricflow.llm.texts import END, WHITESPACE, Spans, TextBatch
 
 # The steps of a tokenizer that drops white space and splits letters from punctuation. Under these
 # a word has the same ids wherever it stands, so each distinct word is encoded only once.
@@ -30,9 +30,13 @@ _WORDWISE_PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-_STOPS = ".,;:!?"
 _WORDS_PER_CALL = 64
 
+# That pattern always cuts between a letter and one of these signs, and around every digit. The
+# apostrophe starts contractions, and the other three signs left out spell special tokens.
+_SIGNS = "".join(sorted(set(string.punctuation) - set("'<|>")))
+_OTHER, _LETTER, _SIGN, _DIGIT, _GAP = 0, 1, 2, 3, 4
+
 
 class BatchTokenizer:
     """Gives exactly the library's ids, without special tokens, truncation or padding."""
@@ -52,7 +56,7 @@ class BatchTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where those of each text start and the last end."""
         if self._memo:
-            return self._memo.ids_of(_words_and_stops(TextBatch.of(texts)))
+            return self._memo.ids_of(_fragments(TextBatch.of(texts)))
         ids, counts = self._encode_each(texts.fill_null("").to_pylist())
         return ids, arrays.offsets_of(counts)
 
@@ -64,13 +68,13 @@ class BatchTokenizer:
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Words of letters alone share a call, and are told apart by their end-of-word tokens."""
         is_plain = np.fromiter(map(str.isalpha, words), bool)
-        plain = [word for word in words if word.isalpha()]
+        plain = list(compress(words, is_plain.tolist()))
         calls = range(0, len(plain), _WORDS_PER_CALL)
         ids, _ = self._encode_each([" ".join(plain[at : at + _WORDS_PER_CALL]) for at in calls])
         counts = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
         if len(counts) != len(plain):
             ids, counts = self._encode_each(plain)
-        other_ids, other_counts = self._encode_each([word for word in words if not word.isalpha()])
+        other_ids, other_counts = self._encode_each(list(compress(words, (~is_plain).tolist())))
 
         ids, counts = np.concatenate([ids, other_ids]), np.concatenate([counts, other_counts])
         places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
@@ -90,16 +94,18 @@ def _is_wordwise(settings: dict) -> bool:
         and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_PRE_TOKENIZERS
         and bool(settings["model"].get("end_of_word_suffix"))
         and not settings["model"].get("dropout")
-        and not set(special) & set(_STOPS + string.whitespace)
+        and not set(special) & set(_SIGNS + string.digits + string.whitespace)
     )
 
 
-def _words_and_stops(texts: TextBatch) -> Spans:
-    """The words, with a stop after a letter on its own, so that "end" and "end." share an entry."""
-    words = texts.words()
-    ends_in_stop = np.isin(texts.data[words.ends - 1], list(_STOPS.encode()))
-    stops = words.ends[ends_in_stop] - 1
-    stops = stops[np.isin(texts.data[stops - 1], list(string.ascii_letters.encode()))]
-    split = np.searchsorted(words.ends, stops)
-    starts, ends = np.insert(words.starts, split + 1, stops), np.insert(words.ends, split, stops)
-    return Spans(texts, starts, ends)
+def _fragments(texts: TextBatch) -> Spans:
+    """The words, cut where the tokenizer must cut too, so that "end" and "end." share an entry."""
+    table = np.full(256, _OTHER, np.uint8)
+    table[list(string.ascii_letters.encode())] = _LETTER
+    table[list(_SIGNS.encode())] = _SIGN
+    table[list(string.digits.encode())] = _DIGIT
+    table[list(WHITESPACE + END)] = _GAP
+    kinds = np.frombuffer((END + texts.raw).translate(table.tobytes()), np.uint8)
+    cuts = np.flatnonzero(kinds[1:] | kinds[:-1] >= _LETTER | _SIGN)
+    spans = Spans(texts, cuts[:-1], cuts[1:])
+    return spans[np.flatnonzero(kinds[1:][spans.starts] != _GAP)]

@@ -7,12 +7,14 @@ before every 512 bits makes each count a look at one block, for a sixteenth more
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
 BLOCK_BITS = 512
 
 _WORDS = BLOCK_BITS // 64
+_IDS_IN_CACHE = 1 << 16
 _LOW_BITS = np.array([(1 << count) - 1 for count in range(65)], np.uint64)
 
 
@@ -33,7 +35,9 @@ class WaveletMatrix:
         for level, plane in enumerate(planes):
             is_one = ids & (1 << levels - 1 - level) != 0
             plane[: -(-len(ids) // 8)] = np.packbits(is_one, bitorder="little")
-            ids = np.concatenate([ids.compress(~is_one), ids.compress(is_one)])
+            if level + 1 < levels:
+                sides = product((~is_one, is_one), _stretches(len(ids)))
+                ids = np.concatenate([ids[part].compress(side[part]) for side, part in sides])
         planes = planes.view("<u8").reshape(levels, -1, _WORDS)
         ones = np.bitwise_count(planes).sum(axis=2)
         return cls(len(ids), planes, (ones.cumsum(axis=1) - ones).astype("<u4"))
@@ -72,10 +76,8 @@ class WaveletMatrix:
         ids = np.zeros(self.size, np.min_scalar_type(2 ** len(self.planes) - 1))
         for lower, plane in enumerate(self.planes[::-1]):
             bits = np.unpackbits(plane.view(np.uint8), count=self.size, bitorder="little")
-            zeros, ones = np.flatnonzero(~bits.view(bool)), np.flatnonzero(bits.view(bool))
-            unsorted = np.empty_like(ids)
-            unsorted[zeros], unsorted[ones] = ids[: len(zeros)], ids[len(zeros) :] | 1 << lower
-            ids = unsorted
+            ids = _unsorted(ids, bits.view(bool)) if lower else ids
+            ids |= bits.astype(ids.dtype) << lower
         return ids
 
     def _ones_before(self, level: int, positions: np.ndarray) -> np.ndarray:
@@ -112,3 +114,17 @@ class WaveletMatrix:
         for step in (32, 16, 8, 4, 2, 1):
             place += step * (np.bitwise_count(words & _LOW_BITS[place + step]) <= left)
         return blocks * BLOCK_BITS + word * 64 + place
+
+
+def _stretches(size: int) -> list[slice]:
+    return [slice(start, start + _IDS_IN_CACHE) for start in range(0, size, _IDS_IN_CACHE)]
+
+
+def _unsorted(ids: np.ndarray, is_one: np.ndarray) -> np.ndarray:
+    """Ids that were stably sorted by these bits, back in the order of the bits."""
+    unsorted, done = np.empty_like(ids), 0
+    for side, part in product((~is_one, is_one), _stretches(len(ids))):
+        places = np.flatnonzero(side[part])
+        unsorted[part][places] = ids[done : done + len(places)]
+        done += len(places)
+    return unsorted
