@@ -6,7 +6,7 @@ times the corpus. So windows are routed in two rounds:
 1. A window's *anchor* is the least hash among the half-windows inside it; equal windows have
    equal anchors. Neighbouring windows mostly share theirs and form a *segment*, which sends one
    record. Where all segments of an anchor are equal, that settles all their windows.
-2. Only the windows of the remaining, *disputed* anchors send a record each.
+2. Only the distinct segments of the remaining, *disputed* anchors send a record per window.
 
 A shard sends at most two records under one key, and a record is paired with at most one other,
 so a passage in a third of all documents costs work in proportion to the number of shards.
@@ -208,18 +208,20 @@ def _resolve(records: Records, routing: Routing) -> Columns:
     """Parcels of links for the keys of a bucket that are shared or disputed."""
     _, groups = arrays.factorize(records["key"])
     records = _select(records, (np.bincount(groups)[groups] > 1) | (records["content"] == _MIXED))
-    order = (records["shard"], records.get("doc_id", records["shard"]), records["key"])
-    records = _select(records, np.lexsort(order))
+    rank = records.get("doc_id", records["shard"])
+    order = np.lexsort((records["shard"], rank, records["content"], records["key"]))
+    records = _select(records, order)
 
-    starts, sizes = arrays.runs_of(records["key"])
     content = records["content"]
-    is_unequal = np.logical_or.reduceat(content != content[starts].repeat(sizes), starts)
-    is_mixed = np.logical_or.reduceat(content == _MIXED, starts)
-    is_disputed = np.repeat(is_mixed | (is_unequal & ~routing.settles(sizes)), sizes)
-
-    disputed, settled = np.flatnonzero(is_disputed), np.flatnonzero(~is_disputed)
-    sources, targets = routing.pair(_select(records, settled))
-    senders = _select(records, np.concatenate([settled[sources], disputed]))
-    receivers = np.append(records["shard"][settled[targets]], np.full(len(disputed), _DISPUTED))
+    starts, sizes = arrays.runs_of(records["key"])
+    is_unsettled = (content[starts] != content[starts + sizes - 1]) & ~routing.settles(sizes)
+    is_disputed = np.repeat(is_unsettled | np.logical_or.reduceat(content == _MIXED, starts), sizes)
+    # Under a disputed anchor, equal segments still settle each other, and one speaks for them all.
+    speaks = is_disputed & (arrays.is_first(records["key"], content) | (content == _MIXED))
+    groups = np.cumsum(arrays.is_first(records["key"]) | speaks)
+
+    sources, targets = routing.pair(records | {"key": groups})
+    senders = _select(records, np.append(sources, np.flatnonzero(speaks)))
+    receivers = np.append(records["shard"][targets], np.full(speaks.sum(), _DISPUTED))
     links = {"start": senders["start"], "count": senders["count"], "target": receivers}
     return pack("shard", senders["shard"], links)

@@ -75,7 +75,7 @@ class _AroundTheRing(Routing):
         sources = np.arange(sizes.sum())
         targets = sources + 1
         targets[starts + sizes - 1] = starts
-        return sources, targets
+        return sources[sources != targets], targets[sources != targets]
 
     def settles(self, group_sizes: np.ndarray) -> np.ndarray:
         # In a ring of two, each shard sees everything that the other one has.
