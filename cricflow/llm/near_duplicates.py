@@ -148,8 +148,9 @@ def _links(
         return pa.table({"node": rows["node"], "seed": rows["node"].take(seeds)})
 
     def compared(rows: DataFrame) -> DataFrame:
-        tiles = rows.select(*_TILE, "node", "text", "is_hub").groupBy(*_TILE)
-        return tiles.applyInArrow(link_tile, "node binary, seed binary")
+        # Left to itself, Spark would reuse the join's partitions and so keep a neighbourhood whole.
+        tiles = rows.select(*_TILE, "node", "text", "is_hub").repartition(*_TILE)
+        return tiles.groupBy(*_TILE).applyInArrow(link_tile, "node binary, seed binary")
 
     blocks = F.ceil(F.sum("n_shingles") / block_shingles)
     hub = F.max(F.struct("centrality", "node"))["node"]
