@@ -49,7 +49,7 @@ class Forest:
         order = ["tree", "path", F.xxhash64("node", "tree")]
 
         ranges = leaves.repartitionByRange(*order).sortWithinPartitions(*order)
-        found = stored(ranges.mapInArrow(self._scan, ddl), "candidates")
+        found = stored(ranges.mapInArrow(self._scan, ddl).hint("rebalance"), "candidates")
         borders = found.where(F.isnull("other")).drop("other").distinct().repartition("tree")
         across = borders.sortWithinPartitions(*order).mapInArrow(self._scan, ddl)
         pairs = found.unionByName(across).where(F.isnotnull("other"))

@@ -50,7 +50,7 @@ def find_near_duplicates(
     Null ids count as the largest, and among texts that share the smallest id one is kept, the
     same in every run. Rows that are equal in id and text get equal results.
     """
-    sketches = stored(_sketch(docs, shingle_words, forest), "sketches")
+    sketches = stored(_sketch(docs, shingle_words, forest).hint("rebalance"), "sketches")
     linkable = sketches.where(F.col("n_shingles") > 0)
     nodes = stored(keep_first(linkable, ["node"], ["rank"]), "nodes")
     plausible = stored(_plausible_pairs(nodes, forest, threshold), "plausible")
