@@ -22,6 +22,8 @@ from cricflow.llm.texts import TextBatch
 # What a row weighs apart from its text, so that empty texts fill shards too.
 _ROW_BYTES = 32
 
+_SMALLEST_PART_BYTES = 1 << 17
+
 
 class Shard:
     """The documents of one shard, by id with nulls last, in the same order in every pass."""
@@ -58,9 +60,8 @@ class Shards:
         rows = docs.toDF(*self._names)
         weight = F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_BYTES
         self.total_bytes = rows.agg(F.sum(weight)).first()[0] or 0
-        self._least_parts = min(
-            docs.sparkSession.sparkContext.defaultParallelism, self.total_bytes // 2**16 + 1
-        )
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._least_parts = min(tasks, self.total_bytes // _SMALLEST_PART_BYTES + 1)
         rows = rows.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": valid_text()})
         shard = F.pmod(F.xxhash64(*own), self.parts_of(shard_bytes)).cast("int")
         self._rows = rows.withColumn("shard", shard).repartition("shard")
