@@ -18,7 +18,7 @@ from cricflow.llm import arrays
 from cricflow.llm.memo import WordMemo
 from cricflow.llm.runtime import Columns, prepare, with_text_columns
 from cricflow.llm.texts import END, Spans, TextBatch, sliding
-from cricflow.llm.viterbi import NO_PIECE, Lattice, StreamingViterbi
+from cricflow.llm.viterbi import NO_PIECE, Lattice, best_pieces
 
 # How SentencePiece writes a space inside a piece, and an unknown piece in decoded text.
 SPACE_MARK = "▁"
@@ -126,9 +126,7 @@ class PieceCodec:
 
     def _encode_lanes(self, lanes: list[str]) -> tuple[np.ndarray, np.ndarray]:
         text, lengths = "".join(lanes), np.fromiter(map(len, lanes), np.int64)
-        characters = np.frombuffer(text.encode("utf-32-le"), "<i4")
-        pieces = StreamingViterbi(self.lattice, characters, lengths).run()
-
+        pieces = best_pieces(self.lattice, lanes)
         data = np.frombuffer(text.encode(), np.uint8)
         places = np.append(np.flatnonzero(_opens_character(data)), len(data))
         ids = np.full(len(data), NO_PIECE, np.int32)

@@ -12,7 +12,9 @@ makes the same search return exactly the ids that a model trained with that voca
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,9 @@ _CHARACTER_BITS = 21
 _ROOT, _UNKNOWN_NODE = 0, 1
 _REMEMBERED_PAIRS = 2_097_143
 
+# One step of all lanes takes as long as this many characters of a single lane in plain Python.
+_CHARACTERS_PER_STEP = 16
+
 
 class Lattice:
     """A vocabulary as a trie of its pieces, with the score of each step from piece to piece."""
@@ -50,7 +55,7 @@ class Lattice:
                 node = nodes.setdefault(node << _CHARACTER_BITS | ord(character), len(nodes))
                 depths += [depth] * (len(nodes) - len(depths))
             ends[node] = number
-        self._nodes = pd.Index(list(nodes))
+        self._node_of, self._nodes = nodes, pd.Index(list(nodes))
         self.node_depths = np.array(depths)
         self.node_pieces = np.array([ends.get(node, NO_PIECE) for node in range(len(nodes))])
 
@@ -60,6 +65,11 @@ class Lattice:
         reached[(reached < 0) & (nodes == _ROOT)] = _UNKNOWN_NODE
         return reached
 
+    def advance_one(self, node: int, character: str) -> int | None:
+        """``advance`` for a single node, with None for a dead end."""
+        fallback = _UNKNOWN_NODE if node == _ROOT else None
+        return self._node_of.get(node << _CHARACTER_BITS | ord(character), fallback)
+
     def step_scores(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """What it adds to a path that each piece follows the previous one."""
         if self._merges is None:
@@ -88,14 +98,84 @@ class Lattice:
         return parts == [text for text in texts if text]
 
 
-class StreamingViterbi:
-    """The best segmentation of lanes that lie, one after the other, in an array of characters."""
+def best_pieces(lattice: Lattice, lanes: list[str]) -> np.ndarray:
+    """For every character of the lanes, the id of the piece that ends with it, or ``NO_PIECE``.
+
+    A step costs the same for one lane as for hundreds, so lanes that are far longer than the rest
+    are searched one by one, without NumPy.
+    """
+    lengths = np.fromiter(map(len, lanes), np.int64)
+    starts, longest_first = arrays.offsets_of(lengths), np.argsort(-lengths, stable=True)
+    ordered = lengths[longest_first]
+    alone = np.argmin(arrays.offsets_of(ordered) + _CHARACTERS_PER_STEP * np.append(ordered, 0))
+
+    characters = np.frombuffer("".join(lanes).encode("utf-32-le"), "<i4")
+    together = longest_first[alone:]
+    pieces = LaneSearch(lattice, characters, starts[together], lengths[together]).run()
+    for lane in longest_first[:alone]:
+        own = np.fromiter(stream_pieces(lattice, lanes[lane]), np.int32)
+        pieces[starts[lane] + np.cumsum(lattice.lengths[own]) - 1] = own
+    return pieces
+
+
+@dataclass(slots=True, eq=False)
+class _Path:
+    """The best way to a boundary; the backpointer is cut once all before it is committed."""
+
+    end: int
+    score: float
+    piece: int
+    before: "_Path | None"
+
+    def commit(self) -> list[int]:
+        pieces, path = [], self
+        while path.before:
+            pieces.append(path.piece)
+            path = path.before
+        self.before = None
+        return pieces[::-1]
+
+
+def stream_pieces(lattice: Lattice, characters: Iterable[str]) -> Iterator[int]:
+    """The pieces of a single lane, each as soon as it is certain."""
+
+    @lru_cache(maxsize=2**16)
+    def step_score(previous: int, piece: int) -> float:
+        return lattice.step_scores(np.array([previous]), np.array([piece])).item()
+
+    best, reading, next_look = _Path(0, 0.0, lattice.unknown, None), [], lattice.longest
+    for end, character in enumerate(characters, start=1):
+        before, reading, best = [(_ROOT, best), *reading], [], None
+        for node, path in before:
+            if (node := lattice.advance_one(node, character)) is None:
+                continue
+            reading.append((node, path))
+            if (piece := lattice.node_pieces.item(node)) != NO_PIECE:
+                score = path.score + step_score(path.piece, piece)
+                if best is None or score >= best.score:
+                    best = _Path(end, score, piece, path)
+        if end >= next_look:
+            survivors = {best, *(path for _, path in reading)}
+            while len(survivors) > 1:
+                latest = max(survivors, key=lambda path: path.end)
+                survivors = survivors - {latest} | {latest.before}
+            meeting = survivors.pop()
+            next_look = end + max(lattice.longest, end - meeting.end)
+            yield from meeting.commit()
+    yield from best.commit()
+
+
+class LaneSearch:
+    """The same search for many lanes in step, which are given with the longest first.
+
+    The lanes that are still running are then always a prefix.
+    """
 
-    def __init__(self, lattice: Lattice, characters: np.ndarray, lengths: np.ndarray):
+    def __init__(
+        self, lattice: Lattice, characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ):
         self._lattice, self._characters = lattice, characters
-        # With the longest lanes first, those still running are always a prefix.
-        order = np.argsort(-lengths, stable=True)
-        self._starts, self._lengths = arrays.offsets_of(lengths)[order], lengths[order]
+        self._starts, self._lengths = starts, lengths
         self._pieces = np.full(len(characters), NO_PIECE, np.int32)
         self._committed = np.zeros(np.count_nonzero(lengths), np.int64)
         # The best score and last piece by boundary, from ``_base`` up to ``_position``, and lane.

@@ -2,6 +2,7 @@
 
 import random
 from functools import cache
+from operator import length_hint
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ from cricflow.llm import pieces, queries
 from cricflow.llm.memo import WordMemo
 from cricflow.llm.tables import PIECE_MODEL, tokenizer_file
 from cricflow.llm.texts import TextBatch
-from cricflow.llm.viterbi import NO_PIECE, Lattice, StreamingViterbi
+from cricflow.llm.viterbi import NO_PIECE, LaneSearch, Lattice, best_pieces, stream_pieces
 from cricflow.sources.batch import small_frame
 from tests.llm import corpora
 from tests.llm.corpora import documents
@@ -34,11 +35,6 @@ def codec() -> pieces.PieceCodec:
     return pieces.PieceCodec(Path(tokenizer_file(PIECE_MODEL)).read_bytes())
 
 
-def search(lattice: Lattice, lanes: list[str]) -> StreamingViterbi:
-    characters = np.array([ord(character) for character in "".join(lanes)], np.int32)
-    return StreamingViterbi(lattice, characters, np.array([len(lane) for lane in lanes], np.int64))
-
-
 @cache
 def best_score(text: str) -> float:
     fitting = [(piece, score) for piece, (_, score) in UNIGRAM.items() if text.startswith(piece)]
@@ -46,20 +42,30 @@ def best_score(text: str) -> float:
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("ab", max_size=60), max_size=5))
-def test_every_lane_gets_its_best_segmentation(lanes):
-    by_id = {number: (text, score) for text, (number, score) in UNIGRAM.items()}
-    ends = iter(search(Lattice(UNIGRAM, 0, is_merged=False), lanes).run())
+@given(st.lists(st.text("ab", max_size=60), max_size=5), st.sampled_from([1, 20]))
+def test_every_lane_gets_its_best_segmentation_alone_or_in_step(texts, copies):
+    by_id, lanes = {n: (text, score) for text, (n, score) in UNIGRAM.items()}, texts * copies
+    ends = iter(best_pieces(Lattice(UNIGRAM, 0, is_merged=False), lanes))
     for lane in lanes:
         chosen = [by_id[number] for _, number in zip(lane, ends) if number != NO_PIECE]
         assert "".join(text for text, _ in chosen) == lane
         assert sum(score for _, score in chosen) == pytest.approx(best_score(lane))
 
 
-def test_the_window_stays_narrow_on_a_long_run_without_spaces(codec):
-    viterbi = search(codec.lattice, ["".join(random.Random(1).choices("acgt", k=5000))])
-    viterbi.run()
-    assert viterbi.widest_window <= 2 * codec.lattice.longest + 1
+@pytest.mark.parametrize("alphabet", ["acgt", "x", "▁=-"])
+def test_a_long_run_is_committed_as_it_goes(codec, library, alphabet):
+    text = "▁" + "".join(random.Random(1).choices(alphabet, k=3000))
+    expected, window = library.encode(text[1:]), 3 * codec.lattice.longest + 1
+
+    characters = np.array([ord(character) for character in text])
+    search = LaneSearch(codec.lattice, characters, np.array([0]), np.array([len(text)]))
+    assert [piece for piece in search.run() if piece != NO_PIECE] == expected
+    assert search.widest_window <= window
+
+    unread, committed = iter(text), 0
+    for piece, wanted in zip(stream_pieces(codec.lattice, unread), expected, strict=True):
+        assert piece == wanted and len(text) - length_hint(unread) - committed <= window
+        committed += codec.lattice.lengths[piece]
 
 
 @settings(deadline=None, max_examples=200)
