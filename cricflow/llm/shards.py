@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cricflow.llm.arrays import lists, runs_of
-from cricflow.llm.runtime import Columns, arrow_schema, prepare, typed_table, valid_text
+from cricflow.llm.runtime import Columns, arrow_schema, prepare, stored, typed_table, valid_text
 from cricflow.llm.texts import TextBatch
 
 # What a row weighs apart from its text, so that empty texts fill shards too.
@@ -47,7 +47,7 @@ class Shards:
     """A corpus in shards of about ``shard_bytes``.
 
     Documents are dealt by a hash of id and text, so a hot source or a large group of copies is
-    spread over all shards. Sizing the shards takes one scan of the texts.
+    spread over all shards, as is a row that is repeated very often. Sizing takes one scan.
     """
 
     def __init__(self, docs: DataFrame, shard_bytes: int):
@@ -57,13 +57,20 @@ class Shards:
             name.lower() if name.lower() in own else f"carried_{place}": name
             for place, name in enumerate(docs.columns)
         }
-        rows = docs.toDF(*self._names)
+        typed = {"doc_id": F.col("doc_id").cast("long"), "text": valid_text()}
+        rows = docs.toDF(*self._names).withColumns(typed).withColumn("shard", F.xxhash64(*own))
         weight = F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_BYTES
-        self.total_bytes = rows.agg(F.sum(weight)).first()[0] or 0
+        equal_rows = rows.groupBy("shard").agg(F.sum(weight), F.sum(weight) - F.max(weight))
+        sizes = equal_rows.toDF("shard", "all", "repeats").agg(F.sum("all"), F.max("repeats"))
+        self.total_bytes, most_repeated = sizes.fillna(0).first()
+        if most_repeated > shard_bytes:
+            # Only a serial number tells such rows apart; once stored, it is the same in any retry.
+            serial = F.xxhash64(F.monotonically_increasing_id())
+            rows = stored(rows.withColumn("shard", serial), "numbered")
+
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._least_parts = min(tasks, self.total_bytes // _SMALLEST_PART_BYTES + 1)
-        rows = rows.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": valid_text()})
-        shard = F.pmod(F.xxhash64(*own), self.parts_of(shard_bytes)).cast("int")
+        shard = F.pmod("shard", self.parts_of(shard_bytes)).cast("int")
         self._rows = rows.withColumn("shard", shard).repartition("shard")
 
     def parts_of(self, size: int) -> int:

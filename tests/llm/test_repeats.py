@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from cricflow.llm import queries
 from cricflow.llm.repeated_bytes import remove_repeated_bytes
 from cricflow.llm.repeated_phrases import remove_repeated_phrases
+from cricflow.llm.shards import Shards
 from cricflow.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose, words_of
@@ -121,6 +122,16 @@ def test_suffix_array_of_a_text_too_long_for_packed_keys():
     assert order == sorted(order, key=lambda at: raw[at : at + 100])
 
 
+def test_a_row_that_is_a_third_of_the_table_is_spread_over_the_shards(spark):
+    rows = [(n, prose(n, 30)) for n in range(600)] + [(7, prose(7, 30))] * 300
+
+    def size(shard):
+        return {"rows": [len(shard.texts)]}
+
+    sizes = Shards(documents(spark, rows), shard_bytes=10_000).map(size, "rows long").toPandas()
+    assert sizes.rows.sum() == len(rows) and sizes.rows.max() < 80
+
+
 def test_the_corpus_is_shuffled_only_once(spark, small_dir):
     result = queries.phrase_removal_digests(spark, small_dir)
     assert_same_rows(result, corpora.defined_rows(small_dir, "phrase_removal_digests"))
