@@ -165,7 +165,7 @@ class UpsertTable:
         stream = folders[-1].stream if folders else None
         writer = self.spark.sparkContext.getLocalProperty(_STREAM_ID)
         version = current + 1 if version is None else version
-        if version < current or stream not in (None, writer):
+        if version < current or stream != writer and (stream or version == current):
             raise ForeignBatchError(
                 f"{self.path} is at version {current} of stream {stream}, so batch {version} of "
                 f"stream {writer} is no replay; the stream's checkpoint may have been lost"
