@@ -45,7 +45,7 @@ def pairwise_auc(labels, scores) -> float:
     return (differences > 0).mean() + (differences == 0).mean() / 2
 
 
-def test_members_have_their_full_size_by_default():
+def test_members_have_their_full_size_by_default(spark):
     forest, boosted = score.members(Settings())
     assert (forest.getNumTrees(), forest.getMaxDepth()) == (200, 10)
     assert forest.getMinInstancesPerNode() == 3
