@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """(node, root) for the nodes of the edges (a, b); connected nodes share a root.
 
     While more than ``edges_per_task`` edges are left, every node merges into the first of itself
-    and its neighbours in a random order, which shrinks a graph geometrically. Each round is
+    and its neighbours in a random order, which shrinks a graph geometrically. Each step is
     stored, and its joins split hot nodes. Edges from a node to itself are ignored.
     """
     prepare(edges.sparkSession)

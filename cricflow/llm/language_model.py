@@ -34,6 +34,9 @@ _SCORES = (
 )
 _ANSWERS = "shard int, bucket int, value array<double>"
 
+# Every shard asks for the commonest keys, so each copy of the buckets serves only so many.
+_SHARDS_PER_COPY = 1 << 19
+
 _GRAMS_PER_TASK = 200_000
 _COUNTS_PER_BUCKET = 1_000_000
 _COUNTS_PER_FLUSH = 2_000_000
@@ -105,6 +108,7 @@ class LanguageModel:
         log_total = math.log10(tokens + self.distinct_tokens + 1)
         model_parts = (self.distinct_grams + self.distinct_tokens) // _COUNTS_PER_BUCKET
         buckets = shards.parts_of(shard_bytes) + model_parts
+        copies = math.ceil(shards.count / _SHARDS_PER_COPY)
         answer_schema = arrow_schema(_ANSWERS)
 
         def bucket_of(keys: np.ndarray) -> np.ndarray:
@@ -112,7 +116,8 @@ class LanguageModel:
 
         def ask(shard: Shard) -> Columns:
             keys = _distinct_keys(shard.texts, depth)
-            return pack("bucket", bucket_of(keys), {"key": keys}, shard=shard.number)
+            own_copy = shard.number % copies * buckets
+            return pack("bucket", own_copy + bucket_of(keys), {"key": keys}, shard=shard.number)
 
         def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
             return typed_table(_answers(asked, known), answer_schema)
@@ -134,8 +139,9 @@ class LanguageModel:
             }
 
         asked = shards.map(ask, "bucket int, shard int, key array<long>").repartition("bucket")
-        bucket = F.pmod(F.pmod("key", _LARGE_PRIME), buckets).cast("int")
-        values = self._values(asked, buckets).withColumn("bucket", bucket)
+        first = F.pmod(F.pmod("key", _LARGE_PRIME), buckets).cast("int")
+        in_every_copy = F.sequence(first, F.lit(copies * buckets - 1), F.lit(buckets))
+        values = self._values(asked, buckets).withColumn("bucket", F.explode(in_every_copy))
         together = asked.groupBy("bucket").cogroup(values.groupBy("bucket"))
         return shards.with_columns(together.applyInArrow(answer, _ANSWERS), add_up, _SCORES)
 

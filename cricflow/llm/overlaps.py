@@ -1,21 +1,23 @@
 """Tell every shard which of its windows to show to which other shard.
 
 Comparing all shards with all others is quadratic, and a fingerprint for every window is several
-times the corpus. So windows are routed in two rounds:
+times the corpus. So windows are routed in two steps:
 
 1. A window's *anchor* is the least hash among the half-windows inside it; equal windows have
    equal anchors. Neighbouring windows mostly share theirs and form a *segment*, which sends one
    record. Where all segments of an anchor are equal, that settles all their windows.
 2. Only the distinct segments of the remaining, *disputed* anchors send a record per window.
 
-A shard sends at most two records under one key, and a record is paired with at most one other,
-so a passage in a third of all documents costs work in proportion to the number of shards.
+A shard sends at most two records under one key, and a record is paired with at most one other.
+Beyond ``SHARDS_PER_GROUP`` shards, records first meet within groups of shards, which pass on one
+record per key. So even a passage that is in every shard brings a task only a bounded number.
+
 Fingerprints only route text; the receiving shard compares the text itself. A collision can
 therefore hide a repeated window, but never invent one.
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -29,13 +31,15 @@ from cricflow.llm.texts import sliding
 
 Records = dict[str, np.ndarray]
 
+SHARDS_PER_GROUP = 1 << 16
+
 _LINKS = "shard int, start array<int>, count array<int>, target array<int>"
 
 # The content of a segment whose anchor is known to be disputed, and the target of its link.
 _MIXED = 0
 _DISPUTED = -1
 
-# Corpus bytes per bucket of fingerprints, in the first and the second round.
+# Corpus bytes per bucket of fingerprints, for segments and for windows.
 _SEGMENT_BUCKET_BYTES = 16 << 20
 _WINDOW_BUCKET_BYTES = 4 << 20
 
@@ -74,40 +78,26 @@ class Routing(ABC):
         """Who sends and who receives, among records sorted by key, then by document or shard."""
 
     def settles(self, group_sizes: np.ndarray) -> np.ndarray:
-        """For which groups of unequal segments pairing is right without a second round."""
+        """For which groups of unequal segments pairing is right without a look at each window."""
         return np.zeros(len(group_sizes), bool)
 
 
 def find_links(shards: Shards, routing: Routing) -> DataFrame:
     """Parcels that tell each shard what to send; ``passages_to_send`` reads them."""
-    anchor_buckets = shards.parts_of(_SEGMENT_BUCKET_BYTES)
-    window_buckets = shards.parts_of(_WINDOW_BUCKET_BYTES)
-    ddl = "bucket int, shard int, key array<long>, content array<int>, start array<int>, "
-    ddl += "count array<int>" + ", doc_id array<long>" * routing.by_document
-    link_schema = arrow_schema(_LINKS)
-
-    def report(shard: Shard, symbols: Symbols, records: Records, buckets: int) -> Columns:
-        if routing.by_document:
-            texts = np.searchsorted(symbols.starts, records["start"], "right") - 1
-            records["doc_id"] = shard.doc_ids[texts]
-        return _parcels(_without_repeats(records), shard.number, buckets)
+    by_anchor = _Exchange(routing, shards.count, shards.parts_of(_SEGMENT_BUCKET_BYTES))
+    by_window = _Exchange(routing, shards.count, shards.parts_of(_WINDOW_BUCKET_BYTES))
 
     def report_segments(shard: Shard) -> Columns:
         symbols = routing.symbols(shard)
-        return report(shard, symbols, _segments(symbols, routing.width), anchor_buckets)
+        return by_anchor.report(shard, symbols, _segments(symbols, routing.width))
 
     def report_windows(shard: Shard, parcels: pa.Table) -> Columns:
         symbols, links = routing.symbols(shard), unpack(parcels)
         disputed = _select(links, links["target"] == _DISPUTED)
-        return report(shard, symbols, _windows(symbols, disputed, routing.width), window_buckets)
-
-    def resolve(parcels: pa.Table) -> pa.Table:
-        return typed_table(_resolve(unpack(parcels), routing), link_schema)
+        return by_window.report(shard, symbols, _windows(symbols, disputed, routing.width))
 
-    segments = shards.map(report_segments, ddl)
-    coarse = segments.groupBy("bucket").applyInArrow(resolve, _LINKS).repartition("shard")
-    windows = shards.answer(coarse, report_windows, ddl)
-    return coarse.unionByName(windows.groupBy("bucket").applyInArrow(resolve, _LINKS))
+    coarse = by_anchor.links(shards.map(report_segments, by_anchor.ddl)).repartition("shard")
+    return coarse.unionByName(by_window.links(shards.answer(coarse, report_windows, by_window.ddl)))
 
 
 def passages_to_send(parcels: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,6 +109,55 @@ def passages_to_send(parcels: pa.Table, width: int) -> tuple[np.ndarray, np.ndar
     return starts, window_ends + width - 1, targets
 
 
+@dataclass(frozen=True)
+class _Exchange:
+    """Brings the records with one key together, first within each group of shards."""
+
+    routing: Routing
+    shards: int
+    buckets: int
+    group_shards: int = field(default_factory=lambda: SHARDS_PER_GROUP)
+
+    @property
+    def ddl(self) -> str:
+        fields = "key array<long>, content array<int>, shard array<int>, start array<int>, "
+        fields += "count array<int>" + ", doc_id array<long>" * self.routing.by_document
+        return f"bucket int, {fields}"
+
+    def report(self, shard: Shard, symbols: Symbols, records: Records) -> Columns:
+        """A shard's records as parcels."""
+        if self.routing.by_document:
+            texts = np.searchsorted(symbols.starts, records["start"], "right") - 1
+            records["doc_id"] = shard.doc_ids[texts]
+        return self._addressed(_salted(_without_repeats(records), shard.number))
+
+    def links(self, parcels: DataFrame) -> DataFrame:
+        """The links that follow from all shards' parcels."""
+        is_last = self.group_shards >= self.shards
+        wider = replace(self, group_shards=self.group_shards * SHARDS_PER_GROUP)
+        link_schema, record_schema = arrow_schema(_LINKS), arrow_schema(self.ddl)
+
+        def resolve(received: pa.Table) -> pa.Table:
+            return typed_table(_resolve(unpack(received), self.routing, is_last), link_schema)
+
+        def pass_on(received: pa.Table) -> pa.Table:
+            records = _one_per_key(unpack(received.drop_columns("bucket")))
+            return typed_table(wider._addressed(records), record_schema)
+
+        by_bucket = parcels.repartition("bucket").groupBy("bucket")
+        links = by_bucket.applyInArrow(resolve, _LINKS)
+        if is_last:
+            return links
+        return links.unionByName(wider.links(by_bucket.applyInArrow(pass_on, self.ddl)))
+
+    def _addressed(self, records: Records) -> Columns:
+        """Each group of shards has its share of the buckets, and each bucket a range of keys."""
+        members = min(self.group_shards, self.shards)
+        buckets = -(-self.buckets * members // self.shards)
+        within = (records["key"] & 2**31 - 1) * buckets >> 31
+        return pack("bucket", records["shard"] // members * buckets + within, records)
+
+
 def _select(records: Records, chosen: np.ndarray) -> Records:
     return {name: values[chosen] for name, values in records.items()}
 
@@ -189,8 +228,8 @@ def _without_repeats(records: Records) -> Records:
     return _select(records, np.flatnonzero(opens_document)[is_new | np.roll(is_new, 1)])
 
 
-def _parcels(records: Records, shard: int, buckets: int) -> Columns:
-    """Address sorted records to their buckets, salting the anchors that have several contents."""
+def _salted(records: Records, shard: int) -> Records:
+    """A shard's sorted records, where those of an anchor with several contents get own keys."""
     starts, sizes = arrays.runs_of(records["key"])
     content = records["content"]
     is_mixed = np.repeat(content[starts] != content[starts + sizes - 1], sizes)
@@ -198,23 +237,35 @@ def _parcels(records: Records, shard: int, buckets: int) -> Columns:
     # One record is enough to tell the other holders that the anchor is disputed.
     is_mixed[starts] = False
     records["key"][is_mixed] += (records["start"][is_mixed] + 1 + (shard << 32)).view(np.uint64)
+    keys = arrays.mix(records["key"]).view(np.int64)
+    return records | {"key": keys, "shard": np.full(len(keys), shard, np.int32)}
 
-    keys = arrays.mix(records.pop("key"))
-    fields = {"key": keys.view(np.int64), **records}
-    return pack("bucket", keys % np.uint64(buckets), fields, shard=shard)
+
+def _in_order(records: Records) -> Records:
+    rank = records.get("doc_id", records["shard"])
+    order = np.lexsort((records["shard"], rank, records["content"], records["key"]))
+    return _select(records, order)
 
 
-def _resolve(records: Records, routing: Routing) -> Columns:
+def _one_per_key(records: Records) -> Records:
+    """The first record of each key, marked as mixed unless all others have its content."""
+    records = _in_order(records)
+    starts, sizes = arrays.runs_of(records["key"])
+    firsts = _select(records, starts)
+    firsts["content"][firsts["content"] != records["content"][starts + sizes - 1]] = _MIXED
+    return firsts
+
+
+def _resolve(records: Records, routing: Routing, sees_all: bool) -> Columns:
     """Parcels of links for the keys of a bucket that are shared or disputed."""
     _, groups = arrays.factorize(records["key"])
-    records = _select(records, (np.bincount(groups)[groups] > 1) | (records["content"] == _MIXED))
-    rank = records.get("doc_id", records["shard"])
-    order = np.lexsort((records["shard"], rank, records["content"], records["key"]))
-    records = _select(records, order)
+    is_relevant = (np.bincount(groups)[groups] > 1) | (records["content"] == _MIXED)
+    records = _in_order(_select(records, is_relevant))
 
     content = records["content"]
     starts, sizes = arrays.runs_of(records["key"])
-    is_unsettled = (content[starts] != content[starts + sizes - 1]) & ~routing.settles(sizes)
+    is_unequal = content[starts] != content[starts + sizes - 1]
+    is_unsettled = is_unequal & ~(routing.settles(sizes) & sees_all)
     is_disputed = np.repeat(is_unsettled | np.logical_or.reduceat(content == _MIXED, starts), sizes)
     # Under a disputed anchor, equal segments still settle each other, and one speaks for them all.
     speaks = is_disputed & (arrays.is_first(records["key"], content) | (content == _MIXED))

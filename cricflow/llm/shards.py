@@ -70,7 +70,8 @@ class Shards:
 
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._least_parts = min(tasks, self.total_bytes // _SMALLEST_PART_BYTES + 1)
-        shard = F.pmod("shard", self.parts_of(shard_bytes)).cast("int")
+        self.count = self.parts_of(shard_bytes)
+        shard = F.pmod("shard", self.count).cast("int")
         self._rows = rows.withColumn("shard", shard).repartition("shard")
 
     def parts_of(self, size: int) -> int:

@@ -5,7 +5,7 @@ import numpy as np
 from cricflow.llm.arrays import is_first
 from cricflow.llm.texts import sliding
 
-# Bytes that one round of comparing suffixes may look at.
+# Bytes that one step of comparing suffixes may look at.
 _COMPARED_BYTES = 1 << 22
 
 
@@ -13,7 +13,7 @@ def suffix_array(raw: bytes) -> np.ndarray:
     """The starts of all suffixes in ascending order; the last byte must not be zero.
 
     Larsson-Sadakane refinement: suffixes are grouped by their first bytes and ranked by their
-    group's place. Each round sorts only the groups that still have several members, by the rank
+    group's place. Each pass sorts only the groups that still have several members, by the rank
     of what follows the part already sorted, and so doubles that part.
     """
     size = len(raw)

@@ -42,6 +42,7 @@ def tokens_of(text: str | None) -> list:
 @pytest.mark.parametrize("depth", [2, 4])
 def test_a_bit_costs_what_it_would_add_to_the_weighted_tree(spark, monkeypatch, depth):
     monkeypatch.setattr(language_model, "_GRAMS_PER_TASK", 50)
+    monkeypatch.setattr(language_model, "_SHARDS_PER_COPY", 2)
     training = [prose(1, 40), prose(2, 30), "", None, "ab", "ab"]
     scored = [prose(1, 5), prose(3, 5), "", None, "a", "never seen: 日本\x00"]
     trees = defaultdict(list)

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cricflow.llm import queries
+from cricflow.llm import overlaps, queries
 from cricflow.llm.repeated_bytes import remove_repeated_bytes
 from cricflow.llm.repeated_phrases import remove_repeated_phrases
 from cricflow.llm.shards import Shards
@@ -26,6 +26,11 @@ CORPORA = {
 }
 
 
+@pytest.fixture(params=[overlaps.SHARDS_PER_GROUP, 4], ids=["one group", "groups of four"])
+def shard_groups(request, monkeypatch):
+    monkeypatch.setattr(overlaps, "SHARDS_PER_GROUP", request.param)
+
+
 def spans_of(places: set[int]) -> tuple:
     runs = [list(run) for _, run in groupby(enumerate(sorted(places)), lambda x: x[1] - x[0])]
     return tuple((run[0][1], run[-1][1] + 1) for run in runs)
@@ -66,7 +71,7 @@ def without_bytes(rows: list, width: int) -> Counter:
     ("corpus", "width", "shard_bytes"),
     [("mixed", 13, 2000), ("mixed", 13, 10**6), ("odd", 13, 50_000), ("two letters", 8, 300)],
 )
-def test_phrases_of_earlier_documents_are_removed(spark, corpus, width, shard_bytes):
+def test_phrases_of_earlier_documents_are_removed(spark, shard_groups, corpus, width, shard_bytes):
     rows = remove_repeated_phrases(documents(spark, CORPORA[corpus]), width, shard_bytes).collect()
     found = Counter(
         (r.doc_id, " ".join(words_of(r.text)), r.n_words, r.n_removed, tuple(r.removed_spans))
@@ -86,7 +91,7 @@ def test_what_stays_keeps_its_white_space(spark):
     ("corpus", "width", "shard_bytes"),
     [("mixed", 200, 2000), ("mixed", 51, 20_000), ("odd", 200, 50_000), ("two letters", 14, 300)],
 )
-def test_strings_that_occur_twice_are_removed(spark, corpus, width, shard_bytes):
+def test_strings_that_occur_twice_are_removed(spark, shard_groups, corpus, width, shard_bytes):
     rows = remove_repeated_bytes(documents(spark, CORPORA[corpus]), width, shard_bytes).collect()
     found = Counter(
         (r.doc_id, bytes(r.kept_bytes), r.n_bytes, r.n_removed, tuple(r.removed_spans))
