@@ -172,6 +172,7 @@ class Tables:
     @_table
     def match_features(self) -> DataFrame:
         """Training rows of the win and score models."""
+        self.pin("silver_matches")
         return overs.match_features(
             self.over_snapshots, self.silver_matches, self.agg_team_performance, self.dim_venues
         )
