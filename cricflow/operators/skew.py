@@ -21,7 +21,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def hot_keys(frame: DataFrame, key: str) -> DataFrame | None:
-    """The table of all hot values of a numeric ``key``, or None if there are none.
+    """The table of all hot values of a fixed-width ``key``, or None if there are none.
 
     Counting reads the key column only and is done in the map tasks for the most part.
     """

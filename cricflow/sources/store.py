@@ -77,18 +77,18 @@ class TableStore:
     def has(self, name: str) -> bool:
         """Whether the table's last write finished, and belongs to the current load."""
         origin = self._origin()
-        if name in origin.get("merged", {}):
-            return True
+        if layout := origin.get("merged", {}).get(name):
+            return self.merged_table(name, *layout).version >= 0
         load_id = _valid_load(origin, name)
         marks = ["_SUCCESS", f"_load-{load_id}"] if load_id else ["_SUCCESS"]
         return all(files.exists(self.spark, f"{self.folder}/{name}/{mark}") for mark in marks)
 
     def read(self, name: str) -> DataFrame:
         """The stored table."""
-        if layout := self._origin().get("merged", {}).get(name):
-            return self.merged_table(name, *layout).read()
         if not self.has(name):
             raise MissingTableError(f"No finished table {name} of the last load in {self.folder}")
+        if layout := self._origin().get("merged", {}).get(name):
+            return self.merged_table(name, *layout).read()
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
