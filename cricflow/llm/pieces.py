@@ -24,6 +24,7 @@ from cricflow.llm.viterbi import NO_PIECE, Lattice, best_pieces
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
 
+_PART_BYTES = 1 << 20
 _LANES_AT_ONCE = 20_000
 
 
@@ -39,8 +40,10 @@ def encode(docs: DataFrame, model_path: str, verify: bool = False) -> DataFrame:
 
     def compute(texts: pa.Array) -> Columns:
         codec = _codec(model.value)
-        ids = codec.encode(texts)
-        same = pc.equal(codec.decode(ids), texts) if verify else None
+        sizes = pc.binary_length(texts).to_numpy()
+        parts = [codec.encode(texts[part]) for part in arrays.slices_by_size(sizes, _PART_BYTES)]
+        ids = pa.chunked_array(parts)
+        same = pc.equal(pa.chunked_array(map(codec.decode, parts)), texts) if verify else None
         return {"ids": ids, "n_tokens": pc.list_value_length(ids), "round_trip": same}
 
     ddl = "ids array<int>, n_tokens long" + ", round_trip boolean" * verify
