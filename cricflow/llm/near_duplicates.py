@@ -5,10 +5,11 @@
    into *neighbourhoods*.
 3. Every link is decided on full sets, within a neighbourhood. A small neighbourhood is one tile
    of work. A large one is cut into blocks that each get its most central node, which links up
-   most members; the rest are then compared with every block, so that nothing is left out.
+   most members. The rest are compared with every block, unless their own shingles prove that they
+   have no link at all; so nothing is left out.
 
-A text is thus shipped about once, and not once per candidate. Only a huge neighbourhood whose
-members mostly fall just short of the threshold costs more than linear work.
+A text is thus shipped about once, and not once per candidate. Only a huge neighbourhood with many
+members that resemble others, but not its centre, costs more than linear work.
 """
 
 import math
@@ -17,7 +18,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cricflow.llm import arrays
@@ -25,6 +26,7 @@ from cricflow.llm.components import connected_components
 from cricflow.llm.lsh_forest import Forest
 from cricflow.llm.minhash import MinHasher, shingle_sets
 from cricflow.llm.runtime import Columns, document_key, stored, valid_text, with_text_columns
+from cricflow.llm.similar_sets import connect, is_enough
 from cricflow.operators.selection import keep_first
 from cricflow.operators.skew import broadcast_if_small, skew_join
 
@@ -144,7 +146,7 @@ def _links(
     def link_tile(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("is_hub", "descending")])
         sets = list(shingle_sets(rows["text"], shingle_words))
-        seeds = _connect(sets, rows["is_hub"].to_numpy(), least)
+        seeds = connect(sets, rows["is_hub"].to_numpy(), least)
         return pa.table({"node": rows["node"], "seed": rows["node"].take(seeds)})
 
     def compared(rows: DataFrame) -> DataFrame:
@@ -164,57 +166,66 @@ def _links(
     within = stored(compared(dealt), "links")
 
     spread = sized.where(F.col("blocks") > 1).join(within.distinct(), "node")
-    across = compared(_remaining_tiles(spread, block_shingles))
+    # From here on, everything linked to the hub counts as the hub, and all else as strays.
+    spread = spread.withColumn("is_hub", F.col("seed") == F.col("hub"))
+    loners = stored(_loners(spread, shingle_words, least, block_shingles), "loners")
+    across = compared(_remaining_tiles(spread.join(loners, "node", "anti"), block_shingles))
     return within.unionByName(across).toDF("a", "b")
 
 
+def _block_counts(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Per neighbourhood with strays: their blocks, those of the rest, and its smallest set size."""
+
+    def blocks_of(chosen: Column) -> Column:
+        return F.ceil(F.sum(F.when(chosen, F.col("n_shingles")).otherwise(0)) / block_shingles)
+
+    counts = members.groupBy("neighbourhood").agg(
+        blocks_of(~F.col("is_hub")).alias("stray_blocks"),
+        blocks_of(F.col("is_hub")).alias("linked_blocks"),
+        F.min("n_shingles").alias("smallest"),
+    )
+    return counts.where(F.col("stray_blocks") > 0)
+
+
+def _loners(
+    members: DataFrame, shingle_words: int, least: Fraction, block_shingles: int
+) -> DataFrame:
+    """The nodes that have too many shingles to themselves for a link in their neighbourhood.
+
+    Pages of one template are such nodes. They are only looked for where strays fill several
+    blocks, since comparing a single block with the rest is cheaper than counting shingles.
+    """
+
+    def listed(texts: pa.Array) -> Columns:
+        return {"shingles": [own.view(np.int64) for own in shingle_sets(texts, shingle_words)]}
+
+    crowds = _block_counts(members, block_shingles).where(F.col("stray_blocks") > 1)
+    members = skew_join(members, crowds, "neighbourhood").withColumn("holder", F.xxhash64("node"))
+    unshared = (
+        with_text_columns(members, listed, "shingles array<long>")
+        .select("neighbourhood", "holder", F.explode_outer("shingles").alias("shingle"))
+        .groupBy(F.xxhash64("neighbourhood", "shingle"))
+        .agg(F.count("*").alias("holders"), F.min("holder").alias("holder"))
+        .where(F.col("holders") == 1)
+        .groupBy("holder")
+        .agg(F.count("*").alias("unshared"))
+    )
+    size = F.col("n_shingles")
+    may_link = is_enough(size - F.col("unshared"), size + F.col("smallest"), least)
+    return members.join(unshared, "holder").where(~may_link).select("node")
+
+
 def _remaining_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Pair the blocks of members not yet linked to their hub with each other and all the rest.
+    """Pair the blocks of strays with each other and with those of all the rest.
 
-    From here on everything linked to the hub counts as the hub. Blocks of strays come first, and
-    a tile is two blocks of which at least the first holds strays.
+    Blocks of strays come first, and a tile is two blocks of which at least the first holds strays.
     """
-    members = members.withColumn("is_hub", F.col("seed") == F.col("hub"))
-    stray_blocks = F.ceil(F.sum("n_shingles") / block_shingles).alias("stray_blocks")
-    strays = members.where(~F.col("is_hub")).groupBy("neighbourhood").agg(stray_blocks)
     lot, first_linked = F.xxhash64("node"), F.col("stray_blocks")
-    own = F.when(F.col("is_hub"), first_linked + F.pmod(lot, F.col("blocks")))
+    own = F.when(F.col("is_hub"), first_linked + F.pmod(lot, F.col("linked_blocks")))
     own = own.otherwise(F.pmod(lot, first_linked))
-    partners = first_linked + F.when(F.col("is_hub"), 0).otherwise(F.col("blocks"))
+    partners = first_linked + F.when(F.col("is_hub"), 0).otherwise(F.col("linked_blocks"))
     return (
-        skew_join(members, strays, "neighbourhood")
+        skew_join(members, _block_counts(members, block_shingles), "neighbourhood")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"block": F.least(own, "partner"), "other_block": F.greatest(own, "partner")})
     )
-
-
-def _connect(sets: list[np.ndarray], is_linked: np.ndarray, least: Fraction) -> np.ndarray:
-    """For each set, the first one that links reach; the leading ``is_linked`` ones are one group.
-
-    A search from each seed compares a reached set with the unreached ones only, so a group of
-    close copies takes one pass, not one per pair.
-    """
-    sizes = np.array([len(shingles) for shingles in sets])
-    distinct, codes = arrays.factorize(np.concatenate(sets))
-    offsets, is_held = arrays.offsets_of(sizes), np.zeros(len(distinct), bool)
-    seeds = np.where(is_linked, 0, -1)
-
-    queue, seed, others = np.flatnonzero(is_linked).tolist(), 0, None
-    while (seeds < 0).any():
-        if not queue:
-            seed = int(np.argmax(seeds < 0))
-            seeds[seed], queue, others = seed, [seed], None
-        if others is None:
-            others = np.flatnonzero(seeds < 0)
-            theirs = codes[arrays.ranges(offsets[others], sizes[others])].astype(np.intp)
-            starts = arrays.offsets_of(sizes[others])[:-1]
-        member = queue.pop()
-        ours = codes[offsets[member] : offsets[member + 1]]
-        is_held[ours] = True
-        common = np.add.reduceat(is_held[theirs], starts, dtype=np.int64)
-        is_held[ours] = False
-        union = sizes[member] + sizes[others] - common
-        similar = others[common * least.denominator >= union * least.numerator]
-        if len(similar):
-            seeds[similar], queue, others = seed, queue + similar.tolist(), None
-    return seeds

@@ -2,15 +2,19 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from cricflow.llm import queries
+from cricflow.llm import near_duplicates, queries
 from cricflow.llm.components import connected_components
 from cricflow.llm.lsh_forest import Forest
 from cricflow.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from cricflow.llm.similar_sets import connect
 from cricflow.sources.batch import small_frame
 from tests.llm import corpora
 from tests.llm.corpora import ascii_lower, documents, edited, prose, words_of
@@ -63,6 +67,34 @@ def test_no_link_is_lost_in_a_crowd_that_spans_many_blocks(spark):
     assert 20 < sum(kept for *_, kept in expected) < 200
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    def words(label: str, count: int) -> str:
+        return " ".join(f"{label}-{n}" for n in range(count))
+
+    template = words("menu", 100)
+    pages = [f"{template} {words(f'page{n}', 16)}" for n in range(200)]
+    twins = [f"{template} {words(f'twin{n // 2}', 8)} {words(f'end{n}', 8)}" for n in range(40)]
+    rows, tiled = list(enumerate(pages + twins)), []
+
+    def counted(members, block_shingles, tiles=near_duplicates._remaining_tiles):
+        tiled.append(members.count())
+        return tiles(members, block_shingles)
+
+    monkeypatch.setattr(near_duplicates, "_remaining_tiles", counted)
+    found = find_near_duplicates(documents(spark, rows), block_shingles=2000)
+    assert records(found.drop("text_hash")) == by_all_pairs(rows, 5)
+    assert tiled == [len(twins)]
+
+
+@given(st.lists(st.sets(st.integers(0, 40), max_size=5), min_size=1, max_size=60))
+def test_links_within_a_tile(changes):
+    sets = [set(range(12)) ^ changed for changed in changes]
+    pairs = combinations(range(len(sets)), 2)
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    seeds = connect([np.array(list(s)) for s in sets], np.zeros(len(sets), bool), Fraction(4, 5))
+    assert seeds.tolist() == list(map(min, groups_of(range(len(sets)), links).values()))
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = corpora.odd_corpus()
     copy_without_id = (None, prose(1, 80))
