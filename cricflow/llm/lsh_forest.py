@@ -1,6 +1,6 @@
 """Candidate pairs from an LSH forest: signatures sorted in several orders.
 
-Each tree takes eight bytes of a signature as a path, and sorting by path lays its leaves side by
+Each tree takes eight labels of a signature as a path, and sorting by path lays its leaves side by
 side. A row's *region* is the shallowest subtree, from a least depth on, that holds only a few
 rows: sparse parts of a tree are searched broadly and crowded parts narrowly. A row's candidates
 are its region and, however crowded the place, its two neighbours in the order. So a row has a
@@ -16,16 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cricflow.llm import arrays
+from cricflow.llm.minhash import LABEL, labels_of
 from cricflow.llm.runtime import prepare, stored
 
-PATH_BYTES = 8
+PATH_LABELS = 8
+PATH_BYTES = PATH_LABELS * LABEL.itemsize
 
 
 @dataclass(frozen=True)
 class Forest:
     """A pair of similarity s shares no subtree with chance ``(1 - s ** least_depth) ** trees``.
 
-    By default that is 3 in a million at 0.8, and 7 in a billion at 0.85.
+    By default that is 3 in a million at 0.8, and 7 in a billion at 0.85. Where the two owe most of
+    their likeness to a template that a crowd shares, only paths with a label from outside the
+    template set them apart, and a pair at the very threshold is missed more often.
     """
 
     trees: int = 32
@@ -33,9 +37,9 @@ class Forest:
     region_rows: int = 8
 
     @property
-    def signature_bytes(self) -> int:
+    def signature_labels(self) -> int:
         """How long a signature must be."""
-        return self.trees * PATH_BYTES
+        return self.trees * PATH_LABELS
 
     def candidates(self, signatures: DataFrame) -> DataFrame:
         """The distinct pairs (a, b), a < b, of candidates among stored (node, signature) rows."""
@@ -57,7 +61,7 @@ class Forest:
         return pairs.select(*ends).distinct()
 
     def neighbours(self, trees: np.ndarray, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The row numbers of the candidate pairs among sorted leaves with these rows of bytes."""
+        """The row numbers of the candidate pairs among sorted leaves with these rows of labels."""
         agreeing = np.logical_and.accumulate(paths[1:] == paths[:-1], axis=1)
         shared = agreeing.sum(axis=1) * (trees[1:] == trees[:-1])
         # The deepest prefix that a row shares with too many others for one region.
@@ -79,8 +83,8 @@ class Forest:
         head = tail = None
         for batch in batches:
             leaves = batch if tail is None else pa.concat_batches([tail, batch])
-            paths = np.frombuffer(b"".join(leaves["path"].to_pylist()), np.uint8)
-            left, right = self.neighbours(leaves["tree"].to_numpy(), paths.reshape(-1, PATH_BYTES))
+            paths = labels_of(leaves["path"], PATH_LABELS)
+            left, right = self.neighbours(leaves["tree"].to_numpy(), paths)
             yield leaves.take(left).append_column("other", leaves["node"].take(right))
             if head is None or len(head) < self.region_rows:
                 head = leaves[: self.region_rows]

@@ -8,6 +8,10 @@ import pyarrow as pa
 from cricflow.llm import arrays
 from cricflow.llm.texts import TextBatch
 
+# A signature holds each minimum as a label: its remainder by the largest 16-bit prime.
+LABEL = np.dtype("<u2")
+_LABELS = 65_521
+
 _SHINGLES_AT_ONCE = 512
 _PART_BYTES = 1 << 18
 
@@ -30,7 +34,7 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> Iterator[np.n
 
 
 class MinHasher:
-    """Signatures of ``size`` bytes: one byte of the least value under each permutation."""
+    """Signatures of ``size`` labels: one for the least value under each permutation."""
 
     def __init__(self, size: int):
         random = arrays.mix(np.arange(1, size + 1, dtype=np.uint64))
@@ -38,11 +42,16 @@ class MinHasher:
         self._addends = (random >> 32).astype(np.uint32)
 
     def signature(self, shingles: np.ndarray) -> bytes:
-        """Two sets agree in a byte with a chance of at least their Jaccard similarity."""
+        """Two sets agree in a label with a chance of at least their Jaccard similarity."""
         least = np.full(len(self._factors), 2**32 - 1, np.uint32)
         for done in range(0, len(shingles), _SHINGLES_AT_ONCE):
             values = shingles[done : done + _SHINGLES_AT_ONCE, None].astype(np.uint32)
             permuted = values * self._factors
             permuted += self._addends
             np.minimum(least, permuted.min(axis=0), out=least)
-        return (least % 251).astype(np.uint8).tobytes()
+        return (least % _LABELS).astype(LABEL).tobytes()
+
+
+def labels_of(signatures: pa.Array, size: int) -> np.ndarray:
+    """Signatures, or parts of them, as rows of ``size`` labels."""
+    return np.frombuffer(b"".join(signatures.to_pylist()), LABEL).reshape(-1, size)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cricflow.llm import arrays
 from cricflow.llm.components import connected_components
 from cricflow.llm.lsh_forest import Forest
-from cricflow.llm.minhash import MinHasher, shingle_sets
+from cricflow.llm.minhash import MinHasher, labels_of, shingle_sets
 from cricflow.llm.runtime import Columns, document_key, stored, valid_text, with_text_columns
 from cricflow.llm.similar_sets import connect, is_enough
 from cricflow.operators.selection import keep_first
@@ -86,7 +86,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 def _sketch(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
     """(rank, node, n_shingles, signature) per row; the least ``rank`` of a group is kept."""
-    hasher = MinHasher(forest.signature_bytes)
+    hasher = MinHasher(forest.signature_labels)
 
     def sketch(texts: pa.Array) -> Columns:
         sets = list(shingle_sets(texts, shingle_words))
@@ -103,13 +103,12 @@ def _sketch(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
 
 
 def _plausible_pairs(nodes: DataFrame, forest: Forest, threshold: float) -> DataFrame:
-    """The candidates (a, b) whose share of equal signature bytes, ``agreement``, allows a link."""
-    size = forest.signature_bytes
+    """The candidates (a, b) whose share of equal signature labels, ``agreement``, allows a link."""
+    size = forest.signature_labels
 
     @F.arrow_udf("double")
     def agreement(left: pa.Array, right: pa.Array) -> pa.Array:
-        ours, theirs = (np.frombuffer(b"".join(x.to_pylist()), np.uint8) for x in (left, right))
-        return pa.array((ours == theirs).reshape(-1, size).mean(axis=1))
+        return pa.array((labels_of(left, size) == labels_of(right, size)).mean(axis=1))
 
     signatures = nodes.select("node", "signature")
     pairs = (

@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 
 from cricflow.llm import near_duplicates, queries
 from cricflow.llm.components import connected_components
-from cricflow.llm.lsh_forest import Forest
+from cricflow.llm.lsh_forest import PATH_BYTES, Forest
+from cricflow.llm.minhash import LABEL, MinHasher
 from cricflow.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from cricflow.llm.similar_sets import connect
 from cricflow.sources.batch import small_frame
@@ -111,9 +112,24 @@ def test_regions_are_deeper_where_a_tree_is_crowded():
     assert set(zip(*pairs)) == in_regions | next_door
 
 
+def test_pairs_at_the_threshold_are_candidates_within_a_crowd():
+    rng, forest, pairs = np.random.default_rng(0), Forest(), 15_000
+    sets = rng.integers(0, 2**63, (2 * pairs, 90), np.uint64)
+    sets[:, :68], sets[1::2, 68:80] = sets[0, :68], sets[::2, 68:80]
+    signatures = b"".join(map(MinHasher(forest.signature_labels).signature, sets))
+    trees = np.frombuffer(signatures, LABEL).reshape(len(sets), forest.trees, -1).swapaxes(0, 1)
+    found = set()
+    for paths in trees:
+        order = np.lexsort((rng.random(len(sets)), *paths.T[::-1]))
+        a, b = (order[end] // 2 for end in forest.neighbours(np.zeros(len(sets)), paths[order]))
+        found.update(a[a == b].tolist())
+    assert len(found) >= 0.999 * pairs
+
+
 def test_equal_signatures_form_chains_across_tasks_and_batches(spark):
     forest = Forest(trees=1)
-    rows = small_frame(spark, [(n, bytes(8)) for n in range(600)], "node long, signature binary")
+    equal = [(n, bytes(PATH_BYTES)) for n in range(600)]
+    rows = small_frame(spark, equal, "node long, signature binary")
     cut_finely = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "20",
