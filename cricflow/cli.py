@@ -30,6 +30,7 @@ from cricflow.quality import checks
 from cricflow.quality.queries import feature_drift_psi
 from cricflow.retrieval.passages import PassageIndex, pages_as_documents
 from cricflow.retrieval.service import answer_with_sources
+from cricflow.retrieval.vectors import VectorIndex, usable
 from cricflow.session import build_session
 from cricflow.sources import feed
 from cricflow.sources.batch import SourceError, read_source, write_csv
@@ -162,6 +163,17 @@ def add_documents(spark: SparkSession, data: str, warehouse: str) -> None:
     index.add("page", pages_as_documents(read_source(spark, data, "pages")))
 
 
+def index_vectors(spark: SparkSession, data: str, warehouse: str) -> None:
+    """Replace the warehouse's vector index by one of the folder's embeddings."""
+    VectorIndex.build(usable(read_source(spark, data, "embeddings"))).save(warehouse)
+
+
+def neighbours(spark: SparkSession, data: str, warehouse: str) -> DataFrame:
+    """Look up five close vectors in the warehouse's index for each of the folder's embeddings."""
+    asked = usable(read_source(spark, data, "embeddings")).withColumnRenamed("vec_id", "query_id")
+    return VectorIndex.load(spark, warehouse).search(asked)
+
+
 def live(spark: SparkSession, inbox: str, warehouse: str, win_model: bool, follow: bool) -> None:
     """Stream live balls into the ball, scoreboard, result and player tables."""
     views = list(balls.SCOREBOARD_VIEWS)
@@ -229,6 +241,8 @@ COMMANDS: tuple[Callable, ...] = (
     add_balls,
     add_profiles,
     add_documents,
+    index_vectors,
+    neighbours,
     live,
     live_feed,
     combine,

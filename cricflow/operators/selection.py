@@ -1,4 +1,4 @@
-"""Pick the first rows of a table or of each of its groups."""
+"""Pick rows: the first of a table or of each of its groups, or those with wanted values."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 Ordering = Sequence[Column | str]
 
+# Up to this many wanted values are named to a scan one by one, and more only by their range.
+_NAMED_VALUES = 64
+
 
 def top_per_group(
     frame: DataFrame, keys: Sequence[str], order: Ordering, count: int, position: str = "position"
@@ -32,3 +35,14 @@ def top_rows(frame: DataFrame, order: Ordering, count: int) -> DataFrame:
     """
     position = F.row_number().over(Window.orderBy(*order))
     return frame.orderBy(*order).limit(count).select(position.alias("position"), "*")
+
+
+def could_be_among(values: DataFrame) -> Column:
+    """A condition on literals, which lets a scan skip files, that all values of a column meet."""
+    column = F.col(values.columns[0])
+    # Through Arrow, a timestamp keeps its zone.
+    few = values.distinct().limit(_NAMED_VALUES + 1).toArrow()[0].to_pylist()
+    if len(few) <= _NAMED_VALUES:
+        return column.isin(few)
+    bounds = values.agg(F.min(column), F.max(column)).toArrow().to_pylist()[0]
+    return column.between(*bounds.values())

@@ -9,8 +9,6 @@ from cricflow.plans.tables import Tables
 from cricflow.retrieval import answers, context, passages, questions, service, vectors
 from cricflow.session import in_parallel, scratch_folder
 
-EMBEDDING_DIMENSIONS = 64
-
 # The session setting that names a language model's factory, as 'package.module:function'.
 LANGUAGE_MODEL = "spark.cricflow.languageModel"
 
@@ -93,8 +91,7 @@ def question_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_topk_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five close neighbours of each stored embedding."""
-    stored = Tables(spark, data_dir).source("embeddings")
-    return vectors.neighbour_graph(vectors.usable(stored, EMBEDDING_DIMENSIONS))
+    return vectors.neighbour_graph(vectors.usable(Tables(spark, data_dir).source("embeddings")))
 
 
 def _parts(tables: Tables) -> DataFrame:

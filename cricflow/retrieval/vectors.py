@@ -6,22 +6,27 @@ are (query_id, position, vec_id, similarity), with ties going to the smaller ``v
 
 import logging
 import math
+import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cricflow.functions.numeric import is_finite
-from cricflow.operators.selection import top_per_group
+from cricflow.operators.selection import could_be_among, top_per_group
 from cricflow.operators.skew import broadcast_if_small
 from cricflow.retrieval.tiles import best_pairs, count_nearer, nearest_pivots, unit_vectors
 from cricflow.session import checkpoint
+from cricflow.sources.files import Journal
+from cricflow.sources.store import MissingTableError, TableStore
 
 log = logging.getLogger(__name__)
 
 NEIGHBOURS = 5
+EMBEDDING_DIMENSIONS = 64
 
 # The most numbers, about 32 MB, that are broadcast as queries or as pivots.
 BROADCAST_ENTRIES = 2**22
@@ -40,7 +45,7 @@ _TRIAL_DEPTH = 10
 _TRIAL_ENTRIES = 2**24
 
 
-def usable(rows: DataFrame, dimensions: int) -> DataFrame:
+def usable(rows: DataFrame, dimensions: int = EMBEDDING_DIMENSIONS) -> DataFrame:
     """The rows whose embedding has a direction: the right length, finite, and not all zero."""
     # Looking for NaN gives null, not false, where an entry is null.
     all_numbers = ~F.array_contains("embedding", F.lit(float("nan")).cast("float"))
@@ -65,34 +70,93 @@ def nearest(queries: DataFrame, vectors: DataFrame, count: int = NEIGHBOURS) ->
     return _ranked(pairs, count)
 
 
+@dataclass(frozen=True)
+class VectorIndex:
+    """Vectors in cells, to be built once and searched many times.
+
+    Every vector joins the cell of its nearest pivot, and a query looks only into the cells of its
+    nearest ``probes``. Pivots are drawn from the vectors, so dense regions get more cells, and a
+    mean cell never exceeds a tile. With 0 probes, every search is exact.
+    """
+
+    pivots: DataFrame
+    members: DataFrame
+    count: int
+    loss: float
+    probes: int
+
+    @classmethod
+    def build(
+        cls,
+        vectors: DataFrame,
+        count: int = NEIGHBOURS,
+        loss: float = ALLOWED_LOSS,
+        typical_queries: DataFrame | None = None,
+    ) -> "VectorIndex":
+        """Index the vectors for searches of ``count`` neighbours.
+
+        The probes are measured to keep the mean similarity within ``loss``, on some of the
+        ``typical_queries`` or else on some vectors, which must then find ``count`` others.
+        """
+        # Ties go to the smaller id, so later copies of a vector can never be among the nearest.
+        firsts = top_per_group(vectors, ["embedding"], ["vec_id"], count)
+        vectors = checkpoint(firsts.select("vec_id", "embedding"))
+        size = vectors.count()
+        if size <= count:
+            return cls(vectors, vectors.withColumn("cell", F.col("vec_id")), count, loss, 0)
+
+        lot = F.pmod(F.xxhash64("vec_id", F.lit(size)), size)
+        cells = max(math.isqrt(size), size // TILE_ROWS, vectors.agg(F.min(lot)).first()[0] + 1)
+        pivots = checkpoint(vectors.where(lot < cells))
+        members = _with_cells(vectors, "vec_id", pivots, 1, loss)
+        members = checkpoint(members.select("vec_id", "embedding", F.col("cells")[0].alias("cell")))
+        occupied = members.select(F.col("cell").alias("vec_id")).distinct()
+        pivots = checkpoint(pivots.join(occupied, "vec_id"))
+        trial, wanted = typical_queries, count
+        if trial is None or trial.isEmpty():
+            trial, wanted = vectors.withColumnRenamed("vec_id", "query_id"), count + 1
+        probes = _probes_needed(trial, members, pivots, wanted, loss)
+        log.info("Looking into %d of about %d cells", probes, cells)
+        return cls(pivots, members, count, loss, probes)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
+        """The index that was saved last in that folder."""
+        state = _published(spark, folder).latest({})
+        if not state:
+            raise MissingTableError(f"No finished vector index in {folder}")
+        store = TableStore(spark, f"{folder}/vector_index/{state.pop('name')}")
+        return cls(store.read("pivots"), store.read("members"), **state)
+
+    def save(self, folder: str) -> None:
+        """Store the index cell by cell. Until it is whole, readers get the one saved before."""
+        spark, name = self.members.sparkSession, uuid.uuid4().hex
+        by_cell = self.members.repartitionByRange("cell", "vec_id").sortWithinPartitions("cell")
+        store = TableStore(spark, f"{folder}/vector_index/{name}")
+        store.replace_all({"pivots": self.pivots, "members": by_cell})
+        state = {"name": name, "count": self.count, "loss": self.loss, "probes": self.probes}
+        _published(spark, folder).append(state)
+
+    def search(self, queries: DataFrame) -> DataFrame:
+        """``count`` similar vectors per query, whose similarities are true but may not be best.
+
+        Only the cells that are looked into are shuffled, and a small search skips all other files.
+        """
+        queries = queries.select("query_id", "embedding")
+        if not self.probes:
+            return nearest(queries, self.members, self.count)
+        visits = checkpoint(_with_cells(queries, "query_id", self.pivots, self.probes, self.loss))
+        is_visited = could_be_among(visits.select(F.explode("cells").alias("cell")))
+        members = self.members.where(is_visited).withColumn("cells", F.array("cell"))
+        return _ranked(_search_cells(visits, members, self.count), self.count)
+
+
 def nearest_approximately(
     queries: DataFrame, vectors: DataFrame, count: int = NEIGHBOURS, loss: float = ALLOWED_LOSS
 ) -> DataFrame:
-    """``count`` similar vectors for each query, whose similarities are true but may not be best.
-
-    Every vector joins the cell of its nearest pivot, and a query looks only into the cells of
-    its nearest few. Pivots are drawn from the vectors, so dense regions get more cells, and a mean
-    cell never exceeds a tile. How many cells to look into is measured, on trial queries, to keep
-    the mean similarity within ``loss``.
-    """
+    """The result of a ``VectorIndex`` that is built for just these queries."""
     queries = checkpoint(queries.select("query_id", "embedding"))
-    # Ties go to the smaller id, so later copies of a vector can never be among the nearest.
-    firsts = top_per_group(vectors, ["embedding"], ["vec_id"], count)
-    vectors = checkpoint(firsts.select("vec_id", "embedding"))
-    size = vectors.count()
-    if size <= count or queries.isEmpty():
-        return nearest(queries, vectors, count)
-
-    lot = F.pmod(F.xxhash64("vec_id", F.lit(size)), size)
-    cells = max(math.isqrt(size), size // TILE_ROWS, vectors.agg(F.min(lot)).first()[0] + 1)
-    pivots = checkpoint(vectors.where(lot < cells))
-    members = checkpoint(_with_cells(vectors, "vec_id", pivots, 1, loss))
-    occupied = members.select(F.col("cells")[0].alias("vec_id")).distinct()
-    pivots = checkpoint(pivots.join(occupied, "vec_id"))
-    probes = _probes_needed(queries, members, pivots, count, loss)
-    log.info("Looking into %d of about %d cells", probes, cells)
-    visits = checkpoint(_with_cells(queries, "query_id", pivots, probes, loss))
-    return _ranked(_search_cells(visits, members, count), count)
+    return VectorIndex.build(vectors, count, loss, queries).search(queries)
 
 
 def neighbour_graph(vectors: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
@@ -102,6 +166,10 @@ def neighbour_graph(vectors: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
     return _ranked(found.where(F.col("query_id") != F.col("vec_id")), count)
 
 
+def _published(spark: SparkSession, folder: str) -> Journal:
+    return Journal(spark, f"{folder}/vector_index/published")
+
+
 def _ranked(pairs: DataFrame, count: int) -> DataFrame:
     best = top_per_group(pairs, ["query_id"], [F.desc("similarity"), "vec_id"], count)
     return best.select("query_id", "position", "vec_id", "similarity")
@@ -217,7 +285,7 @@ def _probes_needed(
     trial = checkpoint(_draw(queries, "query_id", max(min(_TRIAL_QUERIES, affordable), 1)))
     # At most ``depth`` rows for each trial query.
     nearest_members = F.broadcast(_ranked(_scan(trial, members, depth), depth))
-    homes = members.select("vec_id", F.col("cells")[0].alias("cell"))
+    homes = members.select("vec_id", "cell")
     neighbour = F.struct("position", "similarity", "pivot")
     truth = (
         F.broadcast(nearest_members.join(homes, "vec_id"))

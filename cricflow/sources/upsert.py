@@ -10,12 +10,12 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cricflow.operators.combine import union_all
-from cricflow.operators.selection import keep_first
+from cricflow.operators.selection import could_be_among, keep_first
 from cricflow.session import apply_defaults, checkpoint
 from cricflow.sources.batch import small_frame
 from cricflow.sources.files import Journal, list_names
@@ -24,9 +24,6 @@ from cricflow.sources.files import Journal, list_names
 # rewrites, so the number of folders to read grows with the logarithm of the number of batches.
 FOLDERS_PER_REWRITE = 16
 
-# Up to this many wanted values are named to a scan one by one, and more only by their range.
-_NAMED_VALUES = 64
-
 _VERSION = "_version"
 _DELETED = "_deleted"
 
@@ -88,7 +85,7 @@ class UpsertTable:
         folders = self._folders()
         rows = self._scan(folders)
         if matching is not None:
-            rows = rows.where(_could_be_among(matching.select(matching.columns[0])))
+            rows = rows.where(could_be_among(matching.select(matching.columns[0])))
             rows = rows.join(matching, matching.columns, "left_semi")
         if len(folders) > 1 and not self._insert_only:
             rows = self._newest(rows)
@@ -207,14 +204,3 @@ class UpsertTable:
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return keep_first(rows, self.keys, [F.desc(_VERSION)])
-
-
-def _could_be_among(values: DataFrame) -> Column:
-    """A condition on literals, which lets a scan skip files, that all values of a column meet."""
-    column = F.col(values.columns[0])
-    # Through Arrow, a timestamp keeps its zone.
-    few = values.distinct().limit(_NAMED_VALUES + 1).toArrow()[0].to_pylist()
-    if len(few) <= _NAMED_VALUES:
-        return column.isin(few)
-    bounds = values.agg(F.min(column), F.max(column)).toArrow().to_pylist()[0]
-    return column.between(*bounds.values())

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
+from cricflow.cli import main
 from cricflow.retrieval import passages, queries, vectors
 from cricflow.sources.batch import read_source, small_frame
 from tests.support import records, source
@@ -98,6 +99,31 @@ def test_pivots_too_many_to_broadcast_get_cells_of_their_own(spark, monkeypatch,
     assert "of about 80 cells" in caplog.text
 
 
+def test_a_saved_index_is_searched_without_building_it_again(spark, tmp_path, monkeypatch):
+    matrix, asked = random_vectors(2000, 6), random_vectors(200, 7)
+    vectors.VectorIndex.build(stored(spark, matrix)).save(str(tmp_path))
+    monkeypatch.delattr(vectors.VectorIndex, "build")
+    index = vectors.VectorIndex.load(spark, str(tmp_path))
+    questions = stored(spark, asked).withColumnRenamed("vec_id", "query_id")
+
+    truth = cosines(asked, matrix)
+    asking, _, found, similarities = map(np.array, zip(*records(index.search(questions))))
+    assert len(found) == 5 * len(asked) and similarities == approx(truth[asking, found])
+    assert similarities.mean() >= np.sort(truth, axis=1)[:, -5:].mean() - 0.03
+    plan = index.search(questions.limit(1))._jdf.queryExecution().executedPlan().toString()
+    assert "In(cell" in plan
+    assert index.search(questions.limit(0)).isEmpty()
+
+
+def test_vectors_are_indexed_and_looked_up_from_the_command_line(spark, small_dir, tmp_path):
+    folders, output = [small_dir, str(tmp_path)], str(tmp_path / "found")
+    assert main(["neighbours", *folders]) == 1
+    assert main(["index-vectors", *folders]) == 0
+    assert main(["neighbours", *folders, "--output", output]) == 0
+    best = records(spark.read.parquet(output).where("position = 1"), "similarity")
+    assert best == [(approx(1),)] * read_source(spark, small_dir, "embeddings").count()
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_few_vectors_have_all_others_as_neighbours(spark, size):
     found = vectors.neighbour_graph(stored(spark, random_vectors(size, 4)))
