@@ -5,6 +5,9 @@ side. A row's *region* is the shallowest subtree, from a least depth on, that ho
 rows: sparse parts of a tree are searched broadly and crowded parts narrowly. A row's candidates
 are its region and, however crowded the place, its two neighbours in the order. So a row has a
 bounded number of candidates, and a huge group of near copies is spread over all tasks as a chain.
+
+A subtree of the least depth with too many rows for one region is a *crowd*. Its candidates connect
+all its rows but are only some of its pairs, so the caller has to search a crowd as a whole.
 """
 
 from collections.abc import Iterator
@@ -27,9 +30,8 @@ PATH_BYTES = PATH_LABELS * LABEL.itemsize
 class Forest:
     """A pair of similarity s shares no subtree with chance ``(1 - s ** least_depth) ** trees``.
 
-    By default that is 3 in a million at 0.8, and 7 in a billion at 0.85. Where the two owe most of
-    their likeness to a template that a crowd shares, only paths with a label from outside the
-    template set them apart, and a pair at the very threshold is missed more often.
+    By default that is 3 in a million at 0.8, and 7 in a billion at 0.85. Every other pair is a
+    candidate or lies in one crowd.
     """
 
     trees: int = 32
@@ -41,11 +43,14 @@ class Forest:
         """How long a signature must be."""
         return self.trees * PATH_LABELS
 
-    def candidates(self, signatures: DataFrame) -> DataFrame:
-        """The distinct pairs (a, b), a < b, of candidates among stored (node, signature) rows."""
+    def candidates(self, signatures: DataFrame, with_crowds: bool = False) -> DataFrame:
+        """The distinct pairs (a, b), a < b, of candidates among stored (node, signature) rows.
+
+        ``with_crowds`` adds ``in_crowd``, which marks the pairs that chain each crowd together.
+        """
         prepare(signatures.sparkSession)
         node = signatures.schema["node"].dataType.simpleString()
-        ddl = f"tree int, path binary, node {node}, other {node}"
+        ddl = f"tree int, path binary, node {node}, other {node}, in_crowd boolean"
         trees = signatures.withColumn("tree", F.explode(F.lit(list(range(self.trees)))))
         path = F.substring("signature", F.col("tree") * PATH_BYTES + 1, PATH_BYTES)
         leaves = trees.select("tree", path.alias("path"), "node")
@@ -54,19 +59,17 @@ class Forest:
 
         ranges = leaves.repartitionByRange(*order).sortWithinPartitions(*order)
         found = stored(ranges.mapInArrow(self._scan, ddl).hint("rebalance"), "candidates")
-        borders = found.where(F.isnull("other")).drop("other").distinct().repartition("tree")
+        outer = found.where(F.isnull("other")).select(*leaves.columns)
+        borders = outer.distinct().repartition("tree")
         across = borders.sortWithinPartitions(*order).mapInArrow(self._scan, ddl)
         pairs = found.unionByName(across).where(F.isnotnull("other"))
         ends = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
-        return pairs.select(*ends).distinct()
+        marked = pairs.groupBy(*ends).agg(F.bool_or("in_crowd").alias("in_crowd"))
+        return marked if with_crowds else marked.drop("in_crowd")
 
     def neighbours(self, trees: np.ndarray, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row numbers of the candidate pairs among sorted leaves with these rows of labels."""
-        agreeing = np.logical_and.accumulate(paths[1:] == paths[:-1], axis=1)
-        shared = agreeing.sum(axis=1) * (trees[1:] == trees[:-1])
-        # The deepest prefix that a row shares with too many others for one region.
-        crowds = arrays.window_minima(np.pad(shared, self.region_rows), self.region_rows)
-        crowded_depth = -arrays.window_minima(-crowds, self.region_rows + 1)
+        shared, crowded_depth = self._depths(trees, paths)
         region_depth = np.maximum(crowded_depth + 1, self.least_depth)
 
         rows = np.flatnonzero(shared >= self.least_depth)
@@ -78,16 +81,27 @@ class Forest:
             pairs.append((rows, rows + distance))
         return tuple(map(np.concatenate, zip(*pairs)))
 
+    def _depths(self, trees: np.ndarray, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The deepest prefix that a row shares with the next, and with too many for one region."""
+        agreeing = np.logical_and.accumulate(paths[1:] == paths[:-1], axis=1)
+        shared = agreeing.sum(axis=1) * (trees[1:] == trees[:-1])
+        crowds = arrays.window_minima(np.pad(shared, self.region_rows), self.region_rows)
+        return shared, -arrays.window_minima(-crowds, self.region_rows + 1)
+
     def _scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The pairs (node, other) of a sorted range, then its outer leaves without an ``other``."""
         head = tail = None
         for batch in batches:
             leaves = batch if tail is None else pa.concat_batches([tail, batch])
-            paths = labels_of(leaves["path"], PATH_LABELS)
-            left, right = self.neighbours(leaves["tree"].to_numpy(), paths)
-            yield leaves.take(left).append_column("other", leaves["node"].take(right))
+            trees, paths = leaves["tree"].to_numpy(), labels_of(leaves["path"], PATH_LABELS)
+            left, right = self.neighbours(trees, paths)
+            _, crowded_depth = self._depths(trees, paths)
+            in_crowd = (right == left + 1) & (crowded_depth[left] >= self.least_depth)
+            pairs = leaves.take(left).append_column("other", leaves["node"].take(right))
+            yield pairs.append_column("in_crowd", pa.array(in_crowd))
             if head is None or len(head) < self.region_rows:
                 head = leaves[: self.region_rows]
             tail = leaves[-self.region_rows :]
         for leaves in filter(None, (head, tail)):
-            yield leaves.append_column("other", pa.nulls(len(leaves), leaves["node"].type))
+            alone = leaves.append_column("other", pa.nulls(len(leaves), leaves["node"].type))
+            yield alone.append_column("in_crowd", pa.nulls(len(leaves), pa.bool_()))

@@ -2,7 +2,7 @@
 
 1. Documents with equal sets become one *node*, named by a 128-bit digest of the set.
 2. An LSH forest proposes pairs of nodes, and those whose signatures largely agree connect nodes
-   into *neighbourhoods*.
+   into *neighbourhoods*. A crowd, whose pairs are too many to propose, joins one as a whole.
 3. Every link is decided on full sets, within a neighbourhood. A small neighbourhood is one tile
    of work. A large one is cut into blocks that each get its most central node, which links up
    most members. The rest are compared with every block, unless their own shingles prove that they
@@ -103,7 +103,10 @@ def _sketch(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
 
 
 def _plausible_pairs(nodes: DataFrame, forest: Forest, threshold: float) -> DataFrame:
-    """The candidates (a, b) whose share of equal signature labels, ``agreement``, allows a link."""
+    """The candidates (a, b) whose share of equal signature labels, ``agreement``, allows a link.
+
+    The chain of a crowd stays whatever its agreement, since any two of its nodes may be linked.
+    """
     size = forest.signature_labels
 
     @F.arrow_udf("double")
@@ -112,23 +115,26 @@ def _plausible_pairs(nodes: DataFrame, forest: Forest, threshold: float) -> Data
 
     signatures = nodes.select("node", "signature")
     pairs = (
-        forest.candidates(signatures)
+        forest.candidates(signatures, with_crowds=True)
         .join(signatures.toDF("a", "ours"), "a")
         .join(signatures.toDF("b", "theirs"), "b")
         # Behind a generator, the filter cannot make Spark compute the agreement a second time.
-        .select("a", "b", F.explode(F.array(agreement("ours", "theirs"))).alias("agreement"))
+        .withColumn("agreement", F.explode(F.array(agreement("ours", "theirs"))))
     )
     least = threshold - _DEVIATIONS * math.sqrt(threshold * (1 - threshold) / size)
-    return pairs.where(F.col("agreement") >= least)
+    is_plausible = F.col("in_crowd") | (F.col("agreement") >= least)
+    return pairs.where(is_plausible).select("a", "b", "agreement")
 
 
 def _members(docs: DataFrame, nodes: DataFrame, plausible: DataFrame) -> DataFrame:
     """(node, neighbourhood, centrality, n_shingles, text) of the nodes with a plausible pair."""
     ends = plausible.select(F.explode(F.array("a", "b")).alias("node"), "agreement")
+    # Counting one pair more keeps a lone twin in a crowd from outranking a large group's centre.
+    centrality = F.sum("agreement") / (F.count("*") + 1)
     members = (
         connected_components(plausible)
         .toDF("node", "neighbourhood")
-        .join(ends.groupBy("node").agg(F.avg("agreement").alias("centrality")), "node")
+        .join(ends.groupBy("node").agg(centrality.alias("centrality")), "node")
         .join(nodes.select("node", "rank.key", "n_shingles"), "node")
     )
     texts = docs.select(document_key().alias("key"), valid_text())
@@ -210,7 +216,9 @@ def _loners(
         .agg(F.count("*").alias("unshared"))
     )
     size = F.col("n_shingles")
-    may_link = is_enough(size - F.col("unshared"), size + F.col("smallest"), least)
+    shared = size - F.col("unshared")
+    # The best partner holds all the shared shingles, and as few others as its size allows.
+    may_link = is_enough(shared, size + F.greatest(shared, "smallest"), least)
     return members.join(unshared, "holder").where(~may_link).select("node")
 
 

@@ -87,6 +87,16 @@ def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypat
     assert tiled == [len(twins)]
 
 
+def test_nearly_bare_template_pages_are_linked_among_many_longer_ones(spark):
+    def page(number: int, own_words: int) -> tuple[int, str]:
+        words = [f"menu{n}" for n in range(104)] + [f"p{number}-{n}" for n in range(own_words)]
+        return number, " ".join(words)
+
+    rows = [page(0, 5), page(1, 5), *[page(n, 50) for n in range(2, 20_000)]]
+    found = find_near_duplicates(documents(spark, rows))
+    assert records(found.where("not kept"), "doc_id", "component_id") == [(1, 0)]
+
+
 @given(st.lists(st.sets(st.integers(0, 40), max_size=5), min_size=1, max_size=60))
 def test_links_within_a_tile(changes):
     sets = [set(range(12)) ^ changed for changed in changes]
@@ -140,6 +150,27 @@ def test_equal_signatures_form_chains_across_tasks_and_batches(spark):
     assert len(pairs) < 700
 
 
+def test_rows_of_one_subtree_are_candidates_or_one_crowd(spark):
+    forest, sizes = Forest(trees=1), [8, 9, 1, 9, 2, 60, 9, 8, 10]
+    subtrees = np.repeat(np.arange(len(sizes)), sizes)
+    paths = [np.array([subtree] * 5 + [n] * 3, LABEL) for n, subtree in enumerate(subtrees)]
+    leaves = [(n, path.tobytes()) for n, path in enumerate(paths)]
+    rows = small_frame(spark, leaves, "node long, signature binary")
+    cut_finely = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "5",
+    }
+    with settings(spark, cut_finely):
+        pairs = records(forest.candidates(rows, with_crowds=True))
+    crowds = groups_of(range(len(leaves)), [(a, b) for a, b, in_crowd in pairs if in_crowd])
+    for subtree, size in enumerate(sizes):
+        nodes = np.flatnonzero(subtrees == subtree).tolist()
+        if size > forest.region_rows:
+            assert crowds[nodes[0]] == set(nodes)
+        else:
+            assert {(a, b, False) for a, b in combinations(nodes, 2)} <= set(pairs)
+
+
 @pytest.mark.parametrize("edges_per_task", [40, 10_000])
 def test_connected_components(spark, edges_per_task):
     path, star = [(n, n + 1) for n in range(150)], [(1000, 1000 + n) for n in range(100)]
