@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cricflow.llm import arrays
-from cricflow.llm.postings import SEGMENT, Segment, Windows, build_segment
+from cricflow.llm.postings import SEGMENT, WINDOWS, Segment, Windows, build_segment
 from cricflow.llm.runtime import (
     LARGE_ROW_OPTIONS,
     Columns,
@@ -24,11 +24,11 @@ from cricflow.llm.runtime import (
     typed_table,
     valid_text,
 )
-from cricflow.operators.combine import union_all
 from cricflow.operators.skew import broadcast_if_small
 from cricflow.session import scratch_folder
 
 _ROW = f"doc_id array<long>, text_hash array<long>, {SEGMENT}"
+_BLOCK = f"item_ids array<string>, {WINDOWS}"
 _MATCHES = "doc_id long, text_hash long, item_id string, start long, end long"
 _KEY = ["doc_id", "text_hash"]
 
@@ -69,13 +69,16 @@ class PositionalIndex:
         may stand among them. Spans count words from 0, exclude their end, and may overlap.
         ``item_id`` comes back as text. Items are searched in blocks of about ``block_bytes``.
         """
-        items = items.select(F.col("item_id").cast("string"), valid_text())
-        items = stored(items.dropna(subset="text").distinct(), "items")
-        size = items.agg(F.sum(F.octet_length("text").cast("long") + 16)).first()[0] or 0
-        blocks = size // block_bytes + 1
-        block = F.pmod(F.xxhash64("item_id", "text"), blocks)
-        parts = (items.where(block == number).toArrow() for number in range(blocks))
-        return union_all(self._search(part, window_words, slop) for part in parts)
+
+        def search(row: pa.RecordBatch) -> Iterator[Columns]:
+            item_ids, windows = row["item_ids"].flatten(), Windows.from_row(row)
+            for starts, ends, documents, queries in Segment(row).search(windows, slop):
+                keys = {name: row[name].flatten().take(documents) for name in _KEY}
+                yield {**keys, "item_id": item_ids.take(queries), "start": starts, "end": ends}
+
+        # Each task reads its segments and blocks from storage, with no shuffle and no broadcast.
+        blocks = _window_blocks(items, window_words, block_bytes).hint("shuffle_replicate_nl")
+        return map_large_rows(self._segments.crossJoin(blocks), search, _MATCHES)
 
     def contamination(self, items: DataFrame, **options) -> DataFrame:
         """(doc_id, n_words, n_hit, n_items, item_ids, contaminated) for every indexed row.
@@ -111,18 +114,6 @@ class PositionalIndex:
             )
         )
 
-    def _search(self, items: pa.Table, window_words: int, slop: int) -> DataFrame:
-        context = self._segments.sparkSession.sparkContext
-        block = context.broadcast((items["item_id"], Windows.of(items["text"], window_words)))
-
-        def search(row: pa.RecordBatch) -> Iterator[Columns]:
-            item_ids, windows = block.value
-            for starts, ends, documents, queries in Segment(row).search(windows, slop):
-                keys = {name: row[name].flatten().take(documents) for name in _KEY}
-                yield {**keys, "item_id": item_ids.take(queries), "start": starts, "end": ends}
-
-        return map_large_rows(self._segments, search, _MATCHES)
-
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The rows, unchanged, in which ``PositionalIndex.matches`` finds nothing of the items."""
@@ -130,3 +121,22 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame
     hit = stored(found.select(F.struct(*_KEY).alias("key")).distinct(), "contaminated")
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     return rows.join(broadcast_if_small(hit), "key", "anti").select("row.*")
+
+
+def _window_blocks(items: DataFrame, window_words: int, block_bytes: int) -> DataFrame:
+    """A scratch table of the items' windows, with one row for about ``block_bytes`` of text."""
+    spark = items.sparkSession
+    path, schema = scratch_folder(spark, "windows"), arrow_schema(_BLOCK)
+
+    def cut(block: pa.Table) -> pa.Table:
+        item_ids = arrays.lists([0, len(block)], block["item_id"].combine_chunks())
+        windows = Windows.of(block["text"], window_words)
+        return typed_table({"item_ids": item_ids, **windows.to_row()}, schema)
+
+    items = items.select(F.col("item_id").cast("string"), valid_text())
+    items = stored(items.dropna(subset="text").distinct(), "items")
+    size = items.agg(F.sum(F.octet_length("text").cast("long") + 16)).first()[0] or 0
+    number = F.pmod(F.xxhash64("item_id", "text"), size // block_bytes + 1)
+    blocks = items.withColumn("block", number).groupBy("block").applyInArrow(cut, _BLOCK)
+    blocks.write.options(**LARGE_ROW_OPTIONS).parquet(path)
+    return spark.read.schema(_BLOCK).parquet(path)

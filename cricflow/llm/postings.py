@@ -16,6 +16,7 @@ from cricflow.llm.runtime import Columns
 from cricflow.llm.texts import Spans, TextBatch
 
 SEGMENT = "doc_words array<long>, terms binary, frequencies binary, postings binary"
+WINDOWS = "vocabulary binary, codes binary, starts binary, lengths binary, queries binary"
 
 # Terms are runs of ASCII letters, digits and any characters beyond ASCII.
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -41,6 +42,26 @@ class Windows:
         lengths = np.minimum(words.counts, width)[queries]
         return cls(words.strings().dictionary_encode(), starts, lengths, queries)
 
+    @classmethod
+    def from_row(cls, row: pa.RecordBatch) -> "Windows":
+        """The windows that ``to_row`` stored."""
+        vocabulary = TextBatch.of(row["vocabulary"]).words(b" ").strings()
+        codes, *windows = (
+            np.frombuffer(row[name][0].as_buffer(), "<u4").astype(np.int64)
+            for name in ("codes", "starts", "lengths", "queries")
+        )
+        return cls(pa.DictionaryArray.from_arrays(codes, vocabulary), *windows)
+
+    def to_row(self) -> Columns:
+        """The ``WINDOWS`` columns, one row."""
+        return {
+            "vocabulary": [b" ".join(self.terms.dictionary.to_pylist())],
+            "codes": [self.terms.indices.to_numpy().astype("<u4").tobytes()],
+            "starts": [self.starts.astype("<u4").tobytes()],
+            "lengths": [self.lengths.astype("<u4").tobytes()],
+            "queries": [self.queries.astype("<u4").tobytes()],
+        }
+
 
 def build_segment(texts: pa.Array) -> Columns:
     """The ``SEGMENT`` columns, one row, for a batch of texts."""

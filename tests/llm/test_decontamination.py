@@ -84,6 +84,22 @@ def test_contamination_of_odd_documents_by_odd_items(spark, block_bytes):
     assert Counter((*row[:4], tuple(row[4]), row[5]) for row in report.collect()) == expected
 
 
+def test_items_reach_the_index_without_being_collected_or_broadcast(spark, monkeypatch):
+    def refuse(*_):
+        pytest.fail("The items left the executors")
+
+    rows = [(n, f"first{n} second{n} third{n}") for n in range(40)]
+    index = PositionalIndex.build(documents(spark, rows))
+    items = small_frame(spark, [*rows[::2], (99, "?!")], ITEMS)
+    monkeypatch.setattr(type(items), "toArrow", refuse)
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", refuse)
+    found = index.matches(items, block_bytes=20).drop("text_hash")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and "Union" not in plan
+    assert records(found) == [(n, str(n), 0, 3) for n, _ in rows[::2]]
+    assert index.matches(items.where("item_id = 99")).count() == 0
+
+
 def test_only_contaminated_documents_are_dropped(spark):
     rows = [(1, "the quick fox"), (1, "a dog"), (2, "the quick red fox"), (None, "The quick fox")]
     docs, items = documents(spark, rows), small_frame(spark, [(1, "the quick fox")], ITEMS)
