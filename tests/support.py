@@ -1,8 +1,10 @@
 """Helpers to build small inputs and to compare results with expectations."""
 
+import io
 import math
+import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -130,3 +132,11 @@ def _is_close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
     return a == b
+
+
+def shuffles_of(frame: DataFrame, column: str) -> int:
+    """How many of the frame's planned shuffles carry the column."""
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan.getvalue())
+    return sum(bool(re.search(rf"\b{column}#", columns)) for columns in shuffled)

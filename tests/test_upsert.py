@@ -1,9 +1,13 @@
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
+from cricflow.session import shared_folder
 from cricflow.sources import files, upsert
 from cricflow.sources.batch import small_frame
-from tests.support import records
+from cricflow.streaming.landing import PROCESSED, RawTable
+from tests.support import records, shuffles_of
 
 SCHEMA = "match_id bigint, name string, runs bigint"
 
@@ -71,3 +75,28 @@ def test_compacting_keeps_rows_and_version_and_names_what_it_left_behind(spark,
     unused = table.unused_folders()
     assert len(unused) == 2
     assert not any(folder in path for folder in unused for path in table.read().inputFiles())
+
+
+@pytest.mark.parametrize("clustered_by", [None, "match_id"])
+def test_writes_leave_no_copies_of_whole_rows_behind(spark, table, clustered_by):
+    table = upsert.UpsertTable(spark, table.path, SCHEMA, table.keys, clustered_by=clustered_by)
+    groups = small_frame(spark, [[1]], "match_id bigint")
+    with patch.object(upsert, "checkpoint", wraps=upsert.checkpoint) as checkpoint:
+        table.insert_new(small_frame(spark, [(1, "a", 1), (2, "a", 1)], SCHEMA))
+        table.insert_new(small_frame(spark, [(1, "b", 2), (2, "a", 2)], SCHEMA))
+        table.replace_groups(groups, small_frame(spark, [(1, "b", 3)], SCHEMA))
+    assert records(table.read()) == [(1, "b", 3), (2, "a", 1)]
+    assert not any("runs" in call.args[0].columns for call in checkpoint.call_args_list)
+    assert not any("temporary" in name for name in files.list_names(spark, shared_folder(spark)))
+
+
+def test_arrived_rows_come_once_and_unshuffled_also_on_a_replay(spark, tmp_path):
+    raw = RawTable(spark, str(tmp_path), SCHEMA, "name")
+    wanted = F.broadcast(small_frame(spark, [[1]], "match_id bigint"))
+    first = raw.land(small_frame(spark, [(1, "a", 1), (2, "b", 1)], SCHEMA), 0)
+    raw.settle(first, 0, F.lit(PROCESSED))
+    for _ in range(2):
+        second = raw.land(small_frame(spark, [(1, "a", 2), (1, "c", 2)], SCHEMA), 1)
+        assert records(raw.arrived(wanted, 1), "name", "runs") == [("a", 1), ("c", 2)]
+        raw.settle(second, 1, F.lit(PROCESSED))
+    assert shuffles_of(raw.arrived(wanted, 1), "runs") == 0
