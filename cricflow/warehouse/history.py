@@ -40,7 +40,9 @@ class HistoryLoad(StreamJob):
         super().__init__(spark, folder)
         columns = {name: SOURCE_COLUMNS["deliveries"][name] for name in BALL_COLUMNS}
         schema = f"{ddl(columns)}, source string, status string, ingested_at timestamp"
-        self.balls = UpsertTable(spark, f"{folder}/raw_deliveries", schema, BALL_KEY)
+        self.balls = UpsertTable(
+            spark, f"{folder}/raw_deliveries", schema, BALL_KEY, clustered_by="match_id"
+        )
         self.rejected = UpsertTable(
             spark, f"{folder}/rejected_deliveries", schema, ["row_id"], insert_only=True
         )
