@@ -27,8 +27,10 @@ class StarSchema:
             tables.silver_sides,
             self._dimensions,
             tables.hot_matches(),
+            tables.balls_with_copies,
         )
-        return facts.resolve_ids(self._store.replace("fact_ball_events", rows), self._dimensions)
+        stored = self._store.replace("fact_ball_events", rows)
+        return facts.resolve_ids_by_match(stored, self._dimensions)
 
     def store_match_facts(self) -> DataFrame:
         """Replace ``fact_match_results`` and return it with its ids resolved."""

@@ -21,6 +21,8 @@ from cricflow.functions.cricket import (
 from cricflow.functions.numeric import as_column, flag
 from cricflow.operators.ordered import running_totals_by_group
 from cricflow.operators.selection import keep_first
+from cricflow.operators.skew import broadcast_if_small, by_key, split_hot_keys
+from cricflow.session import checkpoint
 from cricflow.sources.schemas import RUNS_COLUMNS
 from cricflow.warehouse.dimensions import line_ups, opponent_of
 
@@ -96,13 +98,18 @@ def ball_facts(
     sides: DataFrame,
     dimensions: Mapping[str, DataFrame],
     hot_matches: DataFrame | None = None,
+    named: DataFrame | None = None,
 ) -> DataFrame:
-    """One fact per ball position: dimension ids, outcome flags, phase and running score."""
+    """One fact per ball position: dimension ids, outcome flags, phase and running score.
+
+    ``named`` may be rows that are cheaper to read than ``balls`` and hold all their names.
+    """
     setting = matches.select("match_id", *_place_and_day()).join(
         line_ups(sides), "match_id", "left"
     )
     facts = ball_progression(balls, hot_matches).join(setting, "match_id")
-    facts = _with_known_ids(facts, dimensions, "batting_team", "non_striker")
+    for role in ("batting_team", "non_striker"):
+        facts = _without_strangers(facts, balls if named is None else named, dimensions, role)
     extras = [F.when(F.col(column) > 0, kind) for kind, column in EXTRAS_TYPES.items()]
     return facts.select(
         *BALL_KEY,
@@ -186,6 +193,37 @@ def resolve_ids(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     return facts.select(*columns)
 
 
+def resolve_ids_by_match(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """``resolve_ids`` for stored facts with many rows per match, which are shuffled only once.
+
+    The few members that a match refers to are looked up first, and brought to its facts together.
+    """
+    foreign_keys = [column for column in facts.columns if column in FOREIGN_KEYS]
+    ordinary, _ = split_hot_keys(facts, "match_id")
+
+    def directory(dimension: str) -> DataFrame:
+        id_column, natural_key = DIMENSION_KEYS[dimension]
+        ids = F.array(*[key for key in foreign_keys if FOREIGN_KEYS[key][0] == dimension])
+        used = ordinary.select("match_id", F.explode(ids).alias(id_column)).distinct()
+        entries = F.collect_list(F.struct(id_column, F.struct(*natural_key)))
+        members = used.join(dimensions[dimension], id_column)
+        return members.groupBy("match_id").agg(F.map_from_entries(entries).alias(dimension))
+
+    def resolved(column: str) -> list[Column]:
+        if column not in FOREIGN_KEYS:
+            return [F.col(column)]
+        dimension, names = FOREIGN_KEYS[column]
+        member = F.try_element_at(dimension, column)
+        return [member[part].alias(n) for part, n in zip(DIMENSION_KEYS[dimension][1], names)]
+
+    def from_directories(rows: DataFrame) -> DataFrame:
+        for dimension in dict.fromkeys(FOREIGN_KEYS[key][0] for key in foreign_keys):
+            rows = rows.join(directory(dimension), "match_id", "left")
+        return rows.select(*[part for column in facts.columns for part in resolved(column)])
+
+    return by_key(facts, "match_id", from_directories, lambda hot: resolve_ids(hot, dimensions))
+
+
 def _members(dimensions: Mapping[str, DataFrame], foreign_key: str) -> DataFrame:
     """A dimension's ids and natural keys, under the names that a foreign key gives them."""
     dimension, names = FOREIGN_KEYS[foreign_key]
@@ -202,5 +240,20 @@ def _with_known_ids(
     return facts
 
 
+def _without_strangers(
+    facts: DataFrame, named: DataFrame, dimensions: Mapping[str, DataFrame], role: str
+) -> DataFrame:
+    """Like ``_with_known_ids``, but by the names that the dimension lacks, which are far fewer."""
+    unknown = named.select(role).distinct().join(_members(dimensions, f"{role}_id"), role, "anti")
+    strangers = broadcast_if_small(checkpoint(unknown.select(member_id(role).alias("_stranger"))))
+    own = F.col(f"{role}_id")
+    return (
+        facts.withColumn(f"{role}_id", member_id(role))
+        .join(strangers, own == F.col("_stranger"), "left")
+        .withColumn(f"{role}_id", F.when(F.isnull("_stranger"), own))
+        .drop("_stranger")
+    )
+
+
 def _place_and_day() -> list[Column]:
     return [member_id("venue", "city").alias("venue_id"), member_id("match_date").alias("date_id")]
